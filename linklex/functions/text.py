@@ -17,7 +17,10 @@ def split_at(text: Column | str, delimiters: str) -> Column:
 
 def trim_padding(token: Column | str) -> Column:
     """Strip spaces and control characters from both ends."""
-    return F.btrim(token, F.lit(PADDING))
+    token = F.col(token) if isinstance(token, str) else token
+    # Few tokens are padded, and looking at two bytes costs far less than trimming by a set.
+    is_padded = (token < "!") | (F.substring(token.cast("binary"), -1, 1) < F.lit(b"!"))
+    return F.when(is_padded, F.btrim(token, F.lit(PADDING))).otherwise(token)
 
 
 def normalize(token: Column | str) -> Column:

@@ -6,14 +6,14 @@ never collide, and its random order keeps long runs of ascending ids from slowin
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.propagation import LinkIndex, own, settle
 from linklex.graph.views import both_ways, neighbour_links, nodes_of
-from linklex.operators.links import in_degree
+from linklex.operators.links import edge_degrees, in_degree
 from linklex.operators.ranking import top_n
 from linklex.operators.skew import join_skewed
 from linklex.scratch import materialize, materialize_counted
@@ -34,18 +34,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, patience: int = 16)
     If the labels have not settled after ``patience`` steps, each label's nodes are contracted into
     one and the smaller graph is solved, so the steps grow only with the logarithm of the diameter.
     """
+    least, changed = F.min("label"), F.col("changed")
+    start = nodes.withColumns({"label": F.xxhash64("node"), "changed": F.lit(True)})
     with LinkIndex(neighbour_links(edges)) as index:
-
-        def step(labels: DataFrame) -> DataFrame:
-            least = F.min("label")
-            return (
-                index.relay(labels, F.col("changed"))
-                .groupBy("node")
-                .agg(least.alias("label"), (least < own("label")).alias("changed"))
-            )
-
-        start = nodes.withColumns({"label": F.xxhash64("node"), "changed": F.lit(True)})
-        labels = settle(start, step, F.col("changed"), patience)
+        step = index.exchange(changed, label=least, changed=least < own("label"))
+        labels = settle(start, step, changed, patience)
         if labels.where("changed").isEmpty():
             return labels.drop("changed")
         bridges = materialize(
@@ -70,43 +63,49 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     in no component and is dropped, which breaks the rest into ever smaller parts.
     """
     links, remaining = materialize_counted(links.where(F.col("src") != F.col("dst")))
-    solved = nodes.select("node", F.col("node").alias("label")).limit(0)
-    for attempt in itertools.count():
-        if not remaining:
-            break
+    closed = F.col("upstream") == F.col("downstream")
+    # A node that no pass puts into a component is left with this label of its own.
+    verdicts = [nodes.select("node", F.lit(0).alias("pass"), F.col("node").alias("label"))]
+    while remaining:
         with LinkIndex(both_ways(links)) as index:
-            state = _least_labels_both_ways(index, links, attempt)
-            closed = F.col("upstream") == F.col("downstream")
-            found = name_groups(state.where(closed).select("node", F.col("upstream").alias("label")))
-            solved = solved.union(found.select("node", "group_id"))
-            links, remaining = materialize_counted(_links_between_equals(index, state.where(~closed)))
-    labels = nodes.join(solved, "node", "left")
-    return materialize(labels.select("node", F.coalesce("label", "node").alias("label")))
+            state = _least_labels_both_ways(index, links, seed=len(verdicts))
+            verdicts.append(state.where(closed).select("node", F.lit(len(verdicts)), "upstream"))
+            undecided = _links_between_equals(index, state.where(~closed))
+            links, remaining = materialize_counted(_without_loose_ends(materialize(undecided)))
+    label = F.struct(F.max("pass"), F.max_by("label", "pass")).alias("label")
+    return reduce(DataFrame.union, verdicts).groupBy("node").agg(label)
 
 
-def _least_labels_both_ways(index: LinkIndex, links: DataFrame, attempt: int) -> DataFrame:
+def _least_labels_both_ways(index: LinkIndex, links: DataFrame, seed: int) -> DataFrame:
     # The most linked node gets the least label of all, so that the main body closes at once.
     pivot = F.lit(top_n(in_degree(links), "page_id", 1).first().page_id).cast("bigint")
-    flip = F.xxhash64(F.lit(attempt), pivot).bitwiseXOR(F.lit(-(2**63)))
-    label = F.xxhash64(F.lit(attempt), "node").bitwiseXOR(flip)
-
-    def step(state: DataFrame) -> DataFrame:
-        stayed, forward = ~F.col("arrived"), F.col("forward")
-        upstream = F.min(F.when(stayed | forward, F.col("upstream")))
-        downstream = F.min(F.when(stayed | ~forward, F.col("downstream")))
-        changed = (upstream < own("upstream")) | (downstream < own("downstream"))
-        return (
-            index.relay(state, F.col("changed"))
-            .groupBy("node")
-            .agg(upstream.alias("upstream"), downstream.alias("downstream"), changed.alias("changed"))
-        )
-
+    flip = F.xxhash64(F.lit(seed), pivot).bitwiseXOR(F.lit(-(2**63)))
+    label = F.xxhash64(F.lit(seed), "node").bitwiseXOR(flip)
     start = nodes_of(links).withColumns(
         {"upstream": label, "downstream": label, "changed": F.lit(True)}
     )
+
+    stayed, forward = ~F.col("arrived"), F.col("forward")
+    upstream = F.min(F.when(stayed | forward, F.col("upstream")))
+    downstream = F.min(F.when(stayed | ~forward, F.col("downstream")))
+    step = index.exchange(
+        F.col("changed"),
+        upstream=upstream,
+        downstream=downstream,
+        changed=(upstream < own("upstream")) | (downstream < own("downstream")),
+    )
     return settle(start, step, F.col("changed")).drop("changed")
 
 
+def _without_loose_ends(links: DataFrame) -> DataFrame:
+    """Drop the links of nodes that have none in or none out, since no cycle runs through those."""
+    through = edge_degrees(links).where((F.col("in_links") > 0) & (F.col("out_links") > 0))
+    for end, size in (("src", "out_links"), ("dst", "in_links")):
+        kept = through.withColumnRenamed("page_id", end)
+        links = join_skewed(links, kept, [end], "left_semi", size)
+    return links.select("src", "dst")
+
+
 def _links_between_equals(index: LinkIndex, state: DataFrame) -> DataFrame:
     """The links that get the same two labels from both of their ends."""
     forward, sender, receiver = F.col("forward"), F.col("src"), F.col("node")

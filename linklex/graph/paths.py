@@ -1,4 +1,4 @@
-"""Breadth-first searches of any depth. Each link carries a message once, when its source is found."""
+"""Breadth-first searches of any depth. A link is used only when its source has just been found."""
 
 from __future__ import annotations
 
@@ -15,23 +15,18 @@ _ALL = _FROM_CENTRE | _TO_CENTRE | _ATTACHED
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """For every reachable ``node``, its ``distance`` and the smallest ``origin`` that close."""
+    fresh = F.col("fresh")
+    start = origins.withColumns(
+        {"distance": F.lit(0), "origin": F.col("node"), "fresh": F.lit(True)}
+    )
     with LinkIndex(links) as index:
-
-        def step(found: DataFrame) -> DataFrame:
-            return (
-                index.relay(found, F.col("fresh"))
-                .groupBy("node")
-                .agg(
-                    F.coalesce(own("distance"), F.min("distance") + 1).alias("distance"),
-                    F.coalesce(own("origin"), F.min("origin")).alias("origin"),
-                    F.bool_and("arrived").alias("fresh"),
-                )
-            )
-
-        start = origins.withColumns(
-            {"distance": F.lit(0), "origin": F.col("node"), "fresh": F.lit(True)}
+        step = index.exchange(
+            fresh,
+            distance=F.coalesce(own("distance"), F.min("distance") + 1),
+            origin=F.coalesce(own("origin"), F.min("origin")),
+            fresh=F.bool_and("arrived"),
         )
-        return settle(start, step, F.col("fresh")).drop("fresh")
+        return settle(start, step, fresh).drop("fresh")
 
 
 def bow_tie(nodes: DataFrame, links: DataFrame, centre: DataFrame) -> DataFrame:
@@ -40,18 +35,10 @@ def bow_tie(nodes: DataFrame, links: DataFrame, centre: DataFrame) -> DataFrame:
     The forward, the backward and the undirected search run together, as three bits of one state.
     """
     passes = F.when(F.col("forward"), _FROM_CENTRE | _ATTACHED).otherwise(_TO_CENTRE | _ATTACHED)
+    merged = F.bit_or(F.col("bits").bitwiseAND(F.coalesce(received(F.col("passes")), F.lit(_ALL))))
+    start = centre.withColumns({"bits": F.lit(_ALL), "fresh": F.lit(True)})
     with LinkIndex(both_ways(links).select("src", "dst", passes.alias("passes"))) as index:
-
-        def step(found: DataFrame) -> DataFrame:
-            carried = F.col("bits").bitwiseAND(F.coalesce(received(F.col("passes")), F.lit(_ALL)))
-            bits = F.bit_or(carried)
-            return (
-                index.relay(found, F.col("fresh"))
-                .groupBy("node")
-                .agg(bits.alias("bits"), (~bits.eqNullSafe(own("bits"))).alias("fresh"))
-            )
-
-        start = centre.withColumns({"bits": F.lit(_ALL), "fresh": F.lit(True)})
+        step = index.exchange(F.col("fresh"), bits=merged, fresh=~merged.eqNullSafe(own("bits")))
         found = settle(start, step, F.col("fresh"))
 
     bits = F.col("bits")

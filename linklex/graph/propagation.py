@@ -7,13 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklex.operators.skew import SHARD, copy_to_shards, deal_to_shards, hot_keys
+from linklex.operators.skew import SHARD, copy_to_shards, deal_to_shards, hot_keys, shard_size
 from linklex.scratch import Checkpoint, materialize_counted
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Each save costs a write, while each unsaved step makes the plan deeper and a lost task dearer.
 STEPS_PER_SAVE = 4
 
-_LINKS_PER_PARTITION = 500_000
+# A partition of the index holds at least the first number of links, and one per core is enough
+# until they hold the second.
+_FEW_LINKS, _MANY_LINKS = 20_000, 500_000
 
 
 class LinkIndex:
@@ -24,19 +28,24 @@ class LinkIndex:
     """
 
     def __init__(self, links: DataFrame) -> None:
-        self.links, self.size = materialize_counted(links)
-        hot, hot_count = materialize_counted(hot_keys(self.links, ["src"]))
-        self._hot = hot if hot_count else None
-        self._keys = ["src", SHARD] if hot_count else ["src"]
-
         spark = links.sparkSession
-        wanted = max(spark.sparkContext.defaultParallelism, self.size // _LINKS_PER_PARTITION)
-        partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        spread = deal_to_shards(self.links, hot, ["src"]) if hot_count else self.links
-        self._cached = (
-            spread.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
+        self.links, size = materialize_counted(links)
+        partitions = min(
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            max(spark.sparkContext.defaultParallelism, size // _MANY_LINKS),
+            size // _FEW_LINKS + 1,
         )
-        self._cached.count()
+
+        self._hot, self._keys, spread = None, ["src"], self.links
+        # A source is split only if it would fill a noticeable part of a partition.
+        limit = max(shard_size(spark), size // (16 * partitions))
+        if size > limit:
+            hot, hot_count = materialize_counted(hot_keys(spread, ["src"], rows_per_shard=limit))
+            if hot_count:
+                self._hot, self._keys = hot, ["src", SHARD]
+                spread = deal_to_shards(spread, hot, ["src"])
+        self._cached = spread.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        self._cached.persist().count()
 
     def __enter__(self) -> LinkIndex:
         return self
@@ -49,26 +58,38 @@ class LinkIndex:
         return sources if self._hot is None else copy_to_shards(sources, self._hot, ["src"])
 
     def follow(self, nodes: DataFrame) -> DataFrame:
-        """Carry every node's row along its links: ``node`` becomes the target, ``src`` the origin."""
+        """Carry each node's row along its links: ``node`` is now the target, ``src`` the origin."""
         moved = self._as_sources(nodes).join(self._cached.hint("merge"), self._keys)
         return moved.withColumnRenamed("dst", "node").drop(SHARD)
 
-    def relay(self, nodes: DataFrame, sending: Column) -> DataFrame:
-        """Like :meth:`follow` for the ``sending`` nodes, but every node also keeps its own row.
+    def relay(self, sending: Column) -> Step:
+        """A step that follows the links of the ``sending`` nodes and keeps every node's row too.
 
         Carried rows have ``arrived`` set. A node's own row may come several times, so read it with
-        :func:`own`. The plan mentions ``nodes`` only once, which lets steps be chained.
+        :func:`own`. The step's plan mentions its input only once, which lets steps be chained.
         """
-        links = self._cached.withColumnsRenamed({key: f"link_{key}" for key in self._keys})
-        matches = [F.col(key) == F.col(f"link_{key}") for key in self._keys]
-        joined = self._as_sources(nodes).join(links.hint("merge"), [*matches, sending], "left")
-        copies = F.when(F.col("dst").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
-        return (
-            joined.withColumn("arrived", F.explode(copies))
-            .withColumn("node", F.when(F.col("arrived"), F.col("dst")).otherwise(F.col("src")))
-            .drop("dst", *self._keys, *[f"link_{key}" for key in self._keys])
+        link_keys = {key: f"link_{key}" for key in self._keys}
+        links = self._cached.withColumnsRenamed(link_keys).hint("merge")
+        matches = [F.col(key) == F.col(link_key) for key, link_key in link_keys.items()]
+        copies = F.expr("explode(if(dst is null, array(false), array(false, true)))")
+        receiver = F.expr("if(arrived, dst, src)")
+        return lambda nodes: (
+            self._as_sources(nodes)
+            .join(links, [*matches, sending], "left")
+            .withColumn("arrived", copies)
+            .withColumn("node", receiver)
         )
 
+    def exchange(self, sending: Column, **state: Column) -> Step:
+        """A step that relays, and makes each node's new ``state`` by aggregating its rows."""
+        relay, columns = self.relay(sending), [value.alias(name) for name, value in state.items()]
+        return lambda nodes: relay(nodes).groupBy("node").agg(*columns)
+
+    def gather(self, **state: Column) -> Step:
+        """A step that follows all links, and makes a new ``state`` from what arrives alone."""
+        columns = [value.alias(name) for name, value in state.items()]
+        return lambda nodes: self.follow(nodes).groupBy("node").agg(*columns)
+
 
 def own(name: str) -> Column:
     """Aggregate of relayed rows: the value that the node itself had, or null if it had no row."""
@@ -80,7 +101,7 @@ def received(value: Column) -> Column:
     return F.when(F.col("arrived"), value)
 
 
-def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply ``step`` exactly ``times`` times and return the saved result."""
     checkpoint = Checkpoint()
     for done in range(1, times + 1):
@@ -90,13 +111,8 @@ def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int)
     return state
 
 
-def settle(
-    state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    busy: Column,
-    max_steps: int | None = None,
-) -> DataFrame:
-    """Apply ``step`` until no row is ``busy``. A step must leave a settled state as it is."""
+def settle(state: DataFrame, step: Step, busy: Column, max_steps: int | None = None) -> DataFrame:
+    """Apply ``step`` until no row is ``busy``, which is checked at every save."""
     checkpoint = Checkpoint()
     done = 0
     while True:

@@ -69,21 +69,19 @@ def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
     say = F.ceil(_RESOLUTION / F.sqrt("count")).alias("say")
     links = join_skewed(neighbours, degrees, ["src"], size="count").select("src", "dst", say)
 
+    vote = received(F.col("say") * F.when(F.col("labelled"), 2).otherwise(1))
+    tally = [own("labelled").alias("held"), F.sum(vote).alias("votes")]
+    labelled = F.coalesce("held", F.lit(False))
+    decision = [
+        F.max_by("topic", F.struct(labelled, "votes", "topic")).alias("topic"),
+        F.bool_or(labelled).alias("labelled"),
+        (F.count("held") == 0).alias("fresh"),
+    ]
+    start = labels.select(F.col("page_id").alias("node"), "topic", F.lit(True).alias("labelled"))
     with LinkIndex(links) as index:
+        relay = index.relay(F.lit(True))
 
         def step(state: DataFrame) -> DataFrame:
-            vote = received(F.col("say") * F.when(F.col("labelled"), 2).otherwise(1))
-            ballots = (
-                index.relay(state, F.lit(True))
-                .groupBy("node", "topic")
-                .agg(own("labelled").alias("held"), F.sum(vote).alias("votes"))
-            )
-            labelled = F.coalesce("held", F.lit(False))
-            return ballots.groupBy("node").agg(
-                F.max_by("topic", F.struct(labelled, "votes", "topic")).alias("topic"),
-                F.bool_or(labelled).alias("labelled"),
-                (F.count("held") == 0).alias("fresh"),
-            )
-
-        start = labels.select(F.col("page_id").alias("node"), "topic", F.lit(True).alias("labelled"))
+            return relay(state).groupBy("node", "topic").agg(*tally).groupBy("node").agg(*decision)
+
         return settle(start, step, F.col("fresh")).select(F.col("node").alias("page_id"), "topic")

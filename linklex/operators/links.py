@@ -6,11 +6,13 @@ target. An *edge* table has one ``src``, ``dst`` row per link. Repeats and self-
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.functions import records
+from linklex.functions.text import join_ids
 from linklex.operators.skew import hot_keys
+from linklex.scratch import materialize_counted
 
 # A long target list is put in order in runs of 2 ** 16 consecutive ids.
 _RUN_BITS = 16
@@ -125,25 +127,26 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
 def list_targets(edges: DataFrame) -> DataFrame:
     """Per source, the text ``targets``: every non-null ``dst``, ascending, joined by spaces.
 
-    Further columns must depend on ``src`` alone and are kept. Repeats are counted instead of
-    gathered, and a hot source is sorted and spelled out in bounded runs by many tasks, so that
-    only its finished text meets in one row.
+    Further columns must depend on ``src`` alone and are kept. A hot source is sorted and spelled
+    out by many tasks, in runs of bounded length, so that only its finished text meets in one row.
     """
     keys = [name for name in edges.columns if name != "dst"]
-    counted = edges.groupBy(*keys, "dst").agg(F.count("*").cast("int").alias("copies"))
-    run = F.when(F.col("_shards").isNotNull(), F.coalesce(F.shiftright("dst", _RUN_BITS), F.lit(0)))
-    spelled = F.repeat(F.concat(F.col("dst").cast("string"), F.lit(" ")), F.col("copies"))
-
-    def in_order_of(order: str):
-        parts = F.sort_array(F.collect_list(F.struct(order, "targets")))
-        return F.array_join(parts["targets"], "").alias("targets")
-
-    runs = (
-        counted.join(F.broadcast(hot_keys(counted, ["src"])), "src", "left")
-        .withColumns({"run": run, "targets": spelled})
-        .groupBy(*keys, "run")
-        .agg(in_order_of("dst"))
+    listed = join_ids(F.sort_array(F.collect_list("dst"))).alias("targets")
+    hot, hot_count = materialize_counted(hot_keys(edges, ["src"]))
+    if not hot_count:
+        return edges.groupBy(*keys).agg(listed)
+
+    def strung_by(order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
+
+    long_lists = (
+        edges.join(F.broadcast(hot), "src", "left_semi")
+        .groupBy(*keys, "dst")
+        .agg(F.expr("repeat(dst || ' ', int(count(*)))").alias("text"))
+        .groupBy(*keys, F.shiftright("dst", _RUN_BITS).alias("run"))
+        .agg(strung_by("dst").alias("text"))
+        .groupBy(*keys)
+        .agg(F.rtrim(strung_by("run")).alias("targets"))
     )
-    short_lists = runs.where(F.col("run").isNull()).drop("run")
-    long_lists = runs.where(F.col("run").isNotNull()).groupBy(*keys).agg(in_order_of("run"))
-    return short_lists.unionByName(long_lists).withColumn("targets", F.rtrim("targets"))
+    short_lists = edges.join(F.broadcast(hot), "src", "left_anti").groupBy(*keys).agg(listed)
+    return short_lists.unionByName(long_lists)

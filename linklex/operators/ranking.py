@@ -27,18 +27,18 @@ def frequency_order() -> list[Column]:
 
 
 def top_n(counts: DataFrame, key: str, n: int = 10) -> DataFrame:
-    """The top list of a whole table. Every task keeps its best ``n`` rows, and only those meet."""
+    """The top list of a table, as one partition. Only each task's best ``n`` rows ever meet."""
     require_positive(n=n)
-    return counts.orderBy(F.desc("cnt"), F.desc(key)).limit(n).orderBy("cnt", key)
+    return counts.orderBy(F.desc("cnt"), F.desc(key)).limit(n).coalesce(1).orderBy("cnt", key)
 
 
 def sort_by_frequency(counts: DataFrame, n: int | None = None) -> DataFrame:
-    """Word counts in frequency order; only the first ``n``, if given."""
+    """Word counts in frequency order; if ``n`` is given, only the first, as one partition."""
     ordered = counts.orderBy(*frequency_order())
     if n is None:
         return ordered
     require_positive(n=n)
-    return ordered.limit(n)
+    return ordered.limit(n).coalesce(1).orderBy(*frequency_order())
 
 
 def sort_by_key(rows: DataFrame, key: str) -> DataFrame:

@@ -8,20 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARD = "_shard"
 
-# The session setting for the number of rows from which a key is split, and its default.
+# The session setting for the number of rows above which a key is split.
 ROWS_PER_SHARD_SETTING = "spark.linklex.rowsPerShard"
-DEFAULT_ROWS_PER_SHARD = 50_000
 
 # The bound on the broadcast list of hot keys. A key that misses the list is still joined in full,
 # unsplit, but then it holds less than a 100,000th of the rows.
 MAX_HOT_KEYS = 100_000
 
 
+def shard_size(spark: SparkSession) -> int:
+    """How many rows of one key a task is given."""
+    return int(spark.conf.get(ROWS_PER_SHARD_SETTING, "50000"))
+
+
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], size: str | None = None, rows_per_shard: int | None = None
 ) -> DataFrame:
@@ -29,8 +33,7 @@ def hot_keys(
 
     If ``rows`` is already one row per key, ``size`` names the column with the key's row count.
     """
-    setting = rows.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD))
-    limit = rows_per_shard or int(setting)
+    limit = rows_per_shard or shard_size(rows.sparkSession)
     if size is None:
         rows, size = rows.groupBy(*keys).count(), "count"
     return (
@@ -63,11 +66,16 @@ def join_skewed(
 ) -> DataFrame:
     """Join distinct ``rows``, whose keys may be very uneven, to a lookup with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``lookup`` already knows how
-    many rows each key has, name that column as ``size`` to save a pass over ``rows``.
+    ``how`` is ``inner``, ``left_semi`` or ``left``. If ``lookup`` already knows how many rows each
+    key has, name that column as ``size`` to save a pass over ``rows``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied lookup rows")
+    if how not in ("inner", "left_semi", "left"):
+        raise ValueError(f"a {how} join cannot be split into shards")
+    # Spark would add these filters to the join alone. Stating them before the hot keys are counted
+    # keeps both uses of a table alike, so that they share its shuffle.
+    for key in keys:
+        lookup = lookup.where(F.col(key).isNotNull())
+        rows = rows if how == "left" else rows.where(F.col(key).isNotNull())
     hot = hot_keys(lookup if size else rows, keys, size, rows_per_shard)
     return (
         deal_to_shards(rows, hot, keys)

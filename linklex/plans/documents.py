@@ -20,23 +20,19 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the line counts are sorted; the texts meet their starting places in a join.
     """
-    pieces = F.split("text", r"\r\n|\r|\n")
-    has_open_end = (F.element_at("pieces", -1) != "").cast("int")
-    documents = (
-        Site(spark, data_dir)
-        .table("documents")
-        .where(F.col("text").isNotNull())
-        .select("doc_id", pieces.alias("pieces"))
-        .withColumn("lines", F.size("pieces") - 1 + has_open_end)
-    )
-    ends = running_totals(documents.select("doc_id", "lines"), ["doc_id"], end=F.col("lines"))
-    lines = F.posexplode(F.slice("pieces", 1, F.col("lines"))).alias("place", "text")
-    line_no = F.col("end") - F.col("lines") + F.col("place")
+    unified = F.replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    documents = Site(spark, data_dir).table("documents").where(F.col("text").isNotNull())
+    documents = documents.select("doc_id", F.split(unified, "\n").alias("pieces"))
+
+    length = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
+    lengths = materialize(documents.select("doc_id", length.alias("length")))
+    ends = running_totals(lengths, ["doc_id"], end=F.col("length"))
+
+    lines = F.posexplode(F.slice("pieces", 1, F.col("length"))).alias("place", "text")
     return (
-        documents.drop("lines")
-        .join(ends, "doc_id")
-        .select("doc_id", "lines", "end", lines)
-        .select(line_no.alias("line_no"), "doc_id", "text")
+        documents.join(ends, "doc_id")
+        .select("doc_id", (F.col("end") - F.col("length")).alias("start"), lines)
+        .select((F.col("start") + F.col("place")).alias("line_no"), "doc_id", "text")
     )
 
 

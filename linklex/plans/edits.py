@@ -17,17 +17,17 @@ from linklex.stores.pages import DUMP_BATCH, IN_DEGREE_SCHEMA, PageStore
 
 
 def _in_batches(updates: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the updates into ranges of ids, each named after its content so that a repeat is known."""
+    """Cut the updates into ranges of ids. The names recur only if the same updates do."""
     require_positive(batches=batches)
     update_id = F.col("update_id")
-    first, last = updates.agg(F.min(update_id), F.max(update_id)).first()
-    if first is None:
-        return
-    width = F.lit(str((last - first) // batches + 1)).cast("decimal(20,0)")
-    ranges = updates.groupBy(F.call_function("div", update_id.cast("decimal(20,0)") - first, width))
     checksum = F.sum(F.xxhash64(update_id).cast("decimal(20,0)"))
-    for _, low, high, digest in sorted(ranges.agg(F.min(update_id), F.max(update_id), checksum).collect()):
-        yield f"updates_{low}_{high}_{digest}", updates.where(update_id.between(low, high))
+    first, last, digest = updates.agg(F.min(update_id), F.max(update_id), checksum).first()
+    if digest is None:
+        return
+    width = (last - first) // batches + 1
+    for low in range(first, last + 1, width):
+        high = min(low + width - 1, last)
+        yield f"updates_{digest}_{low}_{high}", updates.where(update_id.between(low, high))
 
 
 def _load_dump(site: Site, output: str) -> PageStore:

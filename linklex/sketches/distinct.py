@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.graph.propagation import LinkIndex, repeat
@@ -15,9 +15,18 @@ FINE_PRECISION = 14
 COARSE_PRECISION = 10
 
 
+def _estimate(sketch: Column | str) -> Column:
+    """A sketch's estimate, the same in whatever order its items came.
+
+    A sketch that was never merged uses an estimator that depends on that order; merging it with
+    itself switches to the one that reads the registers alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def distinct_referrers(edges: DataFrame) -> DataFrame:
     """Per linked ``page_id``: its exact ``cnt`` of links and an ``estimate`` of their sources."""
-    sources = F.hll_sketch_estimate(F.hll_sketch_agg("src", FINE_PRECISION))
+    sources = _estimate(F.hll_sketch_agg("src", FINE_PRECISION))
     return (
         edges.where(F.col("dst").isNotNull())
         .groupBy(F.col("dst").alias("page_id"))
@@ -38,8 +47,8 @@ def vocabulary_sizes(summaries: DataFrame) -> DataFrame:
     return summaries.select(
         "day",
         "cnt",
-        F.hll_sketch_estimate("sketch").alias("day_estimate"),
-        F.hll_sketch_estimate(to_date).alias("total_estimate"),
+        _estimate("sketch").alias("day_estimate"),
+        _estimate(to_date).alias("total_estimate"),
     )
 
 
@@ -52,15 +61,11 @@ def reach(edges: DataFrame, clicks: int = 3) -> DataFrame:
     require_positive(clicks=clicks)
     loops = nodes_of(edges).select("node", "node")
     with LinkIndex(distinct_links(edges.where(F.col("src") != F.col("dst"))).union(loops)) as index:
-
-        def step(sets: DataFrame) -> DataFrame:
-            return index.follow(sets).groupBy("node").agg(F.hll_union_agg("sketch").alias("sketch"))
-
         referrers = index.links.groupBy(F.col("dst").alias("node")).agg(
             F.hll_sketch_agg("src", COARSE_PRECISION).alias("sketch")
         )
-        sets = repeat(referrers, step, clicks - 1)
-    return sets.select("node", F.hll_sketch_estimate("sketch").alias("estimate"))
+        sets = repeat(referrers, index.gather(sketch=F.hll_union_agg("sketch")), clicks - 1)
+    return sets.select("node", _estimate("sketch").alias("estimate"))
 
 
 def referrer_overlap(edges: DataFrame, n: int = 20) -> DataFrame:

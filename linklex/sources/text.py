@@ -18,10 +18,10 @@ MAX_DELIMITER_BYTES = 64 * 1024
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def _typed_key(key: Column, key_type: str) -> Column:
+def _is_numeric(key_type: str) -> bool:
     if key_type not in ("string", "bigint"):
         raise ValueError(f"key_type must be 'string' or 'bigint', not {key_type!r}")
-    return key if key_type == "string" else records.parse_id(key)
+    return key_type == "bigint"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +32,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_counts(spark: SparkSession, path: str, key_type: str = "string") -> DataFrame:
     """The valid ``key<TAB>count`` lines as ``key`` and ``cnt``. Keys are words or page ids."""
     counts = parse_counts(read_lines(spark, path))
-    return counts.withColumn("key", _typed_key(F.col("key"), key_type)).dropna(subset=["key"])
+    if _is_numeric(key_type):
+        return counts.withColumn("key", records.parse_id(F.col("key"))).dropna(subset=["key"])
+    return counts
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
@@ -50,11 +52,11 @@ def read_lookup(spark: SparkSession, path: str, key_type: str = "string") -> Dat
     lines between them are skipped, but any other line fails the job.
     """
     lines, line = read_lines(spark, path), F.col("text")
-    if key_type == "string":
+    if not _is_numeric(key_type):
         return lines.select(line.alias("key"))
+    page_id = F.when(line.rlike(r"\A\s*[+-]?[0-9]+\s*\z"), trim_padding(line).try_cast("bigint"))
     complaint = F.raise_error(F.concat(F.lit(f"not a page id in {path}: "), line))
-    key = F.coalesce(_typed_key(trim_padding(line), key_type), complaint)
-    return lines.where(~records.is_blank(line)).select(key.alias("key"))
+    return lines.where(~records.is_blank(line)).select(F.coalesce(page_id, complaint).alias("key"))
 
 
 def read_delimiters(spark: SparkSession, path: str) -> str:

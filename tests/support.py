@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linklex.sources.tables import SCHEMAS
 
@@ -44,6 +44,11 @@ def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     )
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
 def write_site(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder with the given rows. The other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
