@@ -10,25 +10,12 @@ from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
-from linklex import streaming
 from linklex.jobs import files, launcher
 from linklex.plans import REPORTS
 from linklex.scratch import scratch_scope
 from linklex.session import get_session
 from linklex.sources.tables import SCHEMAS, read_table, table_path, write_table
-
-# Each live table with the tables that it follows as feeds and those that it takes as fixed.
-LIVE_TABLES = {
-    "title_count": (streaming.TitleCounts, ["titles"], ["stop_words"]),
-    "daily_top_words": (streaming.DailyTopWords, ["titles"], ["stop_words"]),
-    "sliding_top_links": (streaming.SlidingTopLinks, ["crawl_links"], []),
-    "league_ranks": (streaming.LeagueRanks, ["crawl_links"], ["league"]),
-    "orphan_pages": (streaming.OrphanPages, ["link_lines"], []),
-    "distinct_links": (streaming.DistinctLinks, ["crawl_links"], []),
-    "live_in_degree": (streaming.LiveInDegree, ["page_updates"], []),
-    "link_bursts": (streaming.LinkBursts, ["crawl_links"], []),
-    "early_links": (streaming.EarlyLinks, ["titles", "crawl_links"], []),
-}
+from linklex.streaming import LIVE_TABLES, read_feed
 
 
 def launch(spark: SparkSession, letter: str, project: str, n: int = 5) -> None:
@@ -54,12 +41,11 @@ def follow(
     spark: SparkSession, live_table: str, data_dir: str, output: str, interval: str | None = None
 ) -> None:
     """Keep a live table current with the files that arrive in the table folders of DATA_DIR."""
-    table, feeds, fixed = LIVE_TABLES[live_table]
-    files.require_apart(spark, output, *[table_path(data_dir, name) for name in feeds + fixed])
-    table(spark, output, interval).follow(
-        *[streaming.read_feed(spark, table_path(data_dir, name), name) for name in feeds],
-        *[read_table(spark, data_dir, name) for name in fixed],
-    ).wait()
+    table = LIVE_TABLES[live_table]
+    files.require_apart(spark, output, *[table_path(data_dir, name) for name in SCHEMAS])
+    feeds = [read_feed(spark, table_path(data_dir, name), name) for name in table.FEEDS]
+    fixed = [read_table(spark, data_dir, name) for name in table.FIXED]
+    table(spark, output, interval).follow(*feeds, *fixed).wait()
 
 
 COMMANDS: Sequence[Callable[..., None]] = (
@@ -120,9 +106,11 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(function=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-            option = f"-{name}" if len(name) == 1 else f"--{name.replace('_', '-')}"
-            is_required = parameter.default is parameter.empty
-            command.add_argument(name if is_required else option, **_PARAMETERS[name])
+            if parameter.default is parameter.empty:
+                command.add_argument(name, **_PARAMETERS[name])
+            else:
+                flag = f"-{name}" if len(name) == 1 else f"--{name.replace('_', '-')}"
+                command.add_argument(flag, default=parameter.default, **_PARAMETERS[name])
     return parser
 
 

@@ -36,12 +36,14 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same or one lies inside the other."""
+def overlap(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder is, holds or lies inside a path, or one of the matches of a glob pattern."""
 
-    def qualified(path: str) -> str:
-        system, location = _resolve(spark, path)
+    def qualified(system, location) -> str:
         return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    shorter, longer = sorted((qualified(first), qualified(second)), key=len)
-    return longer.startswith(shorter)
+    own = qualified(*_resolve(spark, folder))
+    system, location = _resolve(spark, pattern)
+    matches = [status.getPath() for status in system.globStatus(location) or ()]
+    others = [qualified(system, match) for match in (location, *matches)]
+    return any(other.startswith(own) or own.startswith(other) for other in others)

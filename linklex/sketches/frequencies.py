@@ -57,21 +57,16 @@ def frequent_words(words: DataFrame, share: float = 0.001) -> DataFrame:
     if not 0.0001 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
     counters, most_reported = F.lit(math.ceil(14 / share)), F.lit(math.ceil(2 / share))
-    sketch = (
-        words.withColumn("merger", F.spark_partition_id() % _MERGERS)
-        .groupBy("merger")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),
-            F.count("*").alias("total"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-            F.sum("total").alias("total"),
-        )
-    )
+    summarized = F.call_function("approx_top_k_accumulate", F.col("word"), counters)
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        sketch.where(F.col("total") > 0)
+        words.withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(summarized.alias("sketch"), F.count("*").alias("total"))
+        # Spark cannot combine zero sketches. This key is always true, but without words has no row.
+        .groupBy(F.col("total") > 0)
+        .agg(combined.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(leaders).alias("word", "estimate"), "total")
         .where(F.col("estimate") >= 0.75 * share * F.col("total"))
     )

@@ -32,6 +32,7 @@ def _timed_sightings(links: DataFrame) -> DataFrame:
 class SlidingTopLinks(LiveTopLists):
     """The most sighted link targets in windows of 24 hours that start every six hours, UTC."""
 
+    FEEDS = ("crawl_links",)
     SCHEMA = "window_start timestamp, page_id bigint, cnt bigint, pos int"
     KEY = ("window_start",)
     ITEM = "page_id"
@@ -50,6 +51,8 @@ class SlidingTopLinks(LiveTopLists):
 class LeagueRanks(LiveTable):
     """A league's ranking by incoming links. One link can move every rank, so it is replaced whole."""
 
+    FEEDS = ("crawl_links",)
+    FIXED = ("league",)
     SCHEMA = "page_id bigint, cnt bigint, rank bigint"
     KEY = ("page_id",)
 
@@ -67,6 +70,7 @@ class OrphanPages(LiveTable):
     Invalid lines are appended to the Parquet table ``rejected`` in the same folder.
     """
 
+    FEEDS = ("link_lines",)
     SCHEMA = "page_id bigint, first_line_no bigint"
     KEY = ("page_id",)
 
@@ -97,6 +101,7 @@ class DistinctLinks(LiveTable):
     Sightings are remembered in a table of their own, so that a copy is known however late it comes.
     """
 
+    FEEDS = ("crawl_links",)
     SCHEMA = "src bigint, dst bigint, first_seen timestamp, last_seen timestamp, sightings bigint"
     KEY = ("src", "dst")
 
@@ -133,6 +138,7 @@ class DistinctLinks(LiveTable):
 class LiveInDegree(LiveTable):
     """Incoming links and referrers under a stream of page edits, starting from an empty graph."""
 
+    FEEDS = ("page_updates",)
     SCHEMA = IN_DEGREE_SCHEMA
     KEY = ("page_id",)
 
@@ -156,6 +162,7 @@ class LinkBursts(LiveTable):
     replaces all spells of the pages it touches.
     """
 
+    FEEDS = ("crawl_links",)
     SCHEMA = "page_id bigint, first_seen timestamp, last_seen timestamp, cnt bigint"
     KEY = ("page_id",)
     MAX_GAP = timedelta(minutes=30)
@@ -182,6 +189,7 @@ class EarlyLinks(LiveTable):
     only for its own titles and for those within a day of its sightings.
     """
 
+    FEEDS = ("titles", "crawl_links")
     SCHEMA = (
         "line_no bigint, page_id bigint, cnt bigint, first_link_at timestamp,"
         " seen_at timestamp, day bigint"

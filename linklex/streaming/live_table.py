@@ -50,6 +50,10 @@ class LiveTable:
     ``"1 minute"`` it runs until stopped; without one it takes the files that are there and ends.
     """
 
+    # The tables that ``follow`` takes as streams, and those that it takes as fixed after them.
+    FEEDS: ClassVar[Sequence[str]]
+    FIXED: ClassVar[Sequence[str]] = ()
+
     SCHEMA: ClassVar[str]
     KEY: ClassVar[Sequence[str]]
 

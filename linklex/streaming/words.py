@@ -15,6 +15,8 @@ from linklex.streaming.live_table import LiveTable, LiveTopLists
 class TitleCounts(LiveTable):
     """How often each word has occurred in titles, and when it was first and last seen."""
 
+    FEEDS = ("titles",)
+    FIXED = ("stop_words",)
     SCHEMA = "word string, cnt bigint, first_seen timestamp, last_seen timestamp"
     KEY = ("word",)
 
@@ -35,6 +37,8 @@ class TitleCounts(LiveTable):
 class DailyTopWords(LiveTopLists):
     """The most frequent title words of each UTC day. A late title corrects its day's list."""
 
+    FEEDS = ("titles",)
+    FIXED = ("stop_words",)
     SCHEMA = "day date, word string, cnt bigint, pos int"
     KEY = ("day",)
     ITEM = "word"

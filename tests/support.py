@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from linklex import filesystem
 from linklex.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -69,6 +74,24 @@ def lines_in(folder: Path) -> list[list[str]]:
     return [part.read_bytes().decode("utf-8-sig").split("\n")[:-1] for part in parts]
 
 
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def interrupt_commit(number: int, within: str = "") -> Iterator[None]:
+    """Crash just before the given commit, from 1, to a table whose path contains ``within``."""
+    create_marker, commits = filesystem.create_marker, itertools.count(1)
+
+    def create_or_crash(spark: SparkSession, path: str) -> None:
+        if within in path and next(commits) == number:
+            raise Interrupted
+        create_marker(spark, path)
+
+    with mock.patch.object(filesystem, "create_marker", create_or_crash):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
