@@ -18,11 +18,18 @@ from linklex.scratch import materialize_counted
 _RUN_BITS = 16
 
 
-def parse_adjacency(lines: DataFrame, text: str = "text") -> DataFrame:
-    """Replace the text of every valid link line by ``src`` and ``dsts``, and skip other lines."""
+def parse_adjacency(lines: DataFrame, text: str = "text", strict: bool = False) -> DataFrame:
+    """Replace the text of every valid link line by ``src`` and ``dsts``.
+
+    Other lines are skipped. With ``strict``, only blank ones are, and the rest fail the job.
+    """
     line = F.col(text)
+    keep = records.is_link_line(line)
+    if strict:
+        complaint = F.raise_error(F.concat(F.lit("invalid link line: "), line))
+        keep = F.when(keep, True).when(records.is_blank(line), False).otherwise(complaint)
     return (
-        lines.where(records.is_link_line(line))
+        lines.where(keep)
         .withColumns({"src": records.link_source(line), "dsts": records.link_targets(line)})
         .drop(text)
     )

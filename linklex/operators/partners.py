@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.operators.ranking import first_per_group
-from linklex.operators.skew import join_skewed
+from linklex.operators.skew import hot_keys, join_skewed
 from linklex.scratch import materialize, materialize_counted
 
 # How many of a group's rows one task pairs with the others.
@@ -54,6 +54,11 @@ def top_partners(
     return first_per_group(candidates, ["item"], [F.desc("shared"), tie_break("partner")], n)
 
 
+def _pair_in_tiles(partners: DataFrame, items: DataFrame) -> DataFrame:
+    tiled = hot_keys(partners, ["group"], rows_per_shard=_TILE)
+    return join_skewed(partners, items, ["group"], hot=tiled)
+
+
 def _weight_of(groups: Column) -> Column:
     total = F.aggregate(groups, F.lit(0).cast("bigint"), lambda sum_, group: sum_ + group["weight"])
     return F.coalesce(total, F.lit(0))
@@ -77,7 +82,7 @@ def _counted_partners(members: DataFrame, min_shared: int) -> DataFrame:
     )
     items = members.where(counted).select("group", "item", "profile", "weight")
     pairs = (
-        join_skewed(partners, items, ["group"], rows_per_shard=_TILE)
+        _pair_in_tiles(partners, items)
         .where(~F.col("partner_counted") | (F.col("item") < F.col("partner")))
         .groupBy(
             F.least("item", "partner").alias("low"),
@@ -114,12 +119,10 @@ def _profile_partners(
     representatives = materialize(
         first_per_group(heads, ["group", "head"], [tie_break("item")], n + 1)
     )
-    matches = join_skewed(
-        representatives.select("group", F.col("item").alias("partner"), F.col("head").alias("other")),
+    matches = _pair_in_tiles(
+        representatives.select("group", "item", "head").toDF("group", "partner", "partner_head"),
         representatives.where(F.col("pos") == 1).select("group", "head"),
-        ["group"],
-        rows_per_shard=_TILE,
-    ).withColumn("shared", _weight_of(F.array_intersect("head", "other")))
+    ).withColumn("shared", _weight_of(F.array_intersect("head", "partner_head")))
     best = first_per_group(
         matches.where(F.col("shared") >= min_shared),
         ["group", "head"],

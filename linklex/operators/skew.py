@@ -62,12 +62,12 @@ def join_skewed(
     keys: Sequence[str],
     how: str = "inner",
     size: str | None = None,
-    rows_per_shard: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join distinct ``rows``, whose keys may be very uneven, to a lookup with few rows per key.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left``. If ``lookup`` already knows how many rows each
-    key has, name that column as ``size`` to save a pass over ``rows``.
+    ``how`` is ``inner``, ``left_semi`` or ``left``. Finding the hot keys takes a pass over ``rows``,
+    unless ``size`` names a column of ``lookup`` with each key's row count, or ``hot`` lists them.
     """
     if how not in ("inner", "left_semi", "left"):
         raise ValueError(f"a {how} join cannot be split into shards")
@@ -76,7 +76,8 @@ def join_skewed(
     for key in keys:
         lookup = lookup.where(F.col(key).isNotNull())
         rows = rows if how == "left" else rows.where(F.col(key).isNotNull())
-    hot = hot_keys(lookup if size else rows, keys, size, rows_per_shard)
+    if hot is None:
+        hot = hot_keys(lookup if size else rows, keys, size)
     return (
         deal_to_shards(rows, hot, keys)
         .join(copy_to_shards(lookup, hot, keys), [*keys, SHARD], how)

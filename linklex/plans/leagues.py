@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linklex.operators.counts import add_up, summarize_counts
 from linklex.operators.links import in_degree, league_links, weighted_edges
 from linklex.operators.ranking import rank_by_count
-from linklex.operators.skew import join_skewed
+from linklex.operators.skew import hot_keys, join_skewed
 from linklex.plans.site import Site
 from linklex.scratch import materialize
 
@@ -34,19 +34,37 @@ def league_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawled links from each league to each, and their share of those that leave the first.
-
-    The links are added up between the two joins, so the leagues of a link's ends are not multiplied
-    out link by link.
-    """
+    """The crawled links from each league to each, and their share of all that the first sends."""
     site = Site(spark, data_dir)
-    links = weighted_edges(site.crawl.where(F.col("dst").isNotNull()))
-    leaving = join_skewed(links, site.members.toDF("from_league", "src"), ["src"])
-    leaving = materialize(add_up(leaving, "from_league", "dst"))
-    arriving = join_skewed(leaving, site.members.toDF("to_league", "dst"), ["dst"])
-    flows = materialize(add_up(arriving, "from_league", "to_league"))
-
-    totals = flows.groupBy("from_league").agg(F.sum("cnt").alias("total"), F.count("*").alias("flows"))
+    flows = materialize(_flows(site.crawl, materialize(site.members)))
+    totals = flows.groupBy("from_league").agg(
+        F.sum("cnt").alias("total"), F.count("*").alias("flows")
+    )
     share = (F.col("cnt") / F.col("total")).alias("share")
     shared = join_skewed(flows, totals, ["from_league"], size="flows")
     return shared.select("from_league", "to_league", "cnt", share)
+
+
+def _flows(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Count the edges by the leagues of their ends.
+
+    The end that is in fewer leagues is resolved first, and the links are added up before the other
+    end is, so a page in very many leagues is not multiplied out for each of its links.
+    """
+    links, leagues_per_page = weighted_edges(edges), members.groupBy("page_id").count()
+    for end in ("src", "dst"):
+        leagues = leagues_per_page.toDF(end, f"{end}_leagues")
+        links = join_skewed(links, leagues, [end], hot=hot_keys(edges, [end]))
+
+    links = materialize(links.withColumn("swap", F.col("src_leagues") > F.col("dst_leagues")))
+    links = links.selectExpr(
+        "if(swap, dst, src) as first", "if(swap, src, dst) as second", "swap", "cnt"
+    )
+    halfway = join_skewed(links, members.toDF("first_league", "first"), ["first"])
+    halfway = materialize(add_up(halfway, "first_league", "second", "swap"))
+    resolved = join_skewed(halfway, members.toDF("second_league", "second"), ["second"]).selectExpr(
+        "if(swap, second_league, first_league) as from_league",
+        "if(swap, first_league, second_league) as to_league",
+        "cnt",
+    )
+    return add_up(resolved, "from_league", "to_league")

@@ -7,10 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklex.operators.counts import add_up
+
 # A row of the count-min sketch overcounts by more than 0.00001 of the total with a probability
-# below 1 / e, so all five rows do with one below 1%.
+# below 1 / e, so all four rows do with one below 2%.
 WIDTH = math.ceil(math.e / 0.00001)
-DEPTH = 5
+DEPTH = 4
 
 # How many tasks merge the frequent-item sketches before a single one merges theirs.
 _MERGERS = 256
@@ -24,26 +26,26 @@ def _cells(page: str) -> Column:
 
 
 def summarize_links(edges: DataFrame) -> DataFrame:
-    """A count-min sketch of the link targets: ``cell`` and ``cnt`` for the cells above zero.
+    """A count-min sketch of the link targets: always ``DEPTH * WIDTH`` rows of ``cell``, ``cnt``.
 
-    It never has more than ``DEPTH * WIDTH`` rows. Two sketches merge by adding equal cells.
+    Two sketches merge by adding the counts of equal cells.
     """
-    targets = edges.where(F.col("dst").isNotNull())
-    cells = targets.select(F.explode(_cells("dst")).alias("cell"))
-    return cells.groupBy("cell").agg(F.count("*").alias("cnt"))
+    hits = edges.where(F.col("dst").isNotNull()).select(F.explode(_cells("dst")), F.lit(1))
+    blank = edges.sparkSession.range(DEPTH * WIDTH).select("id", F.lit(0))
+    return add_up(hits.union(blank).toDF("cell", "cnt"), "cell")
 
 
 def estimate_in_degree(summary: DataFrame, pages: DataFrame) -> DataFrame:
     """Per distinct ``page_id``: an ``estimate`` that is never too low, and the ``total`` of links."""
-    total = summary.where(F.col("cell") < WIDTH).agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
+    total = summary.where(F.col("cell") < WIDTH).agg(F.sum("cnt")).scalar()
     return (
         pages.select("page_id")
         .dropna()
         .distinct()
         .withColumn("cell", F.explode(_cells("page_id")))
-        .join(summary, "cell", "left")
+        .join(summary, "cell")
         .groupBy("page_id")
-        .agg(F.min(F.coalesce("cnt", F.lit(0))).alias("estimate"))
+        .agg(F.min("cnt").alias("estimate"))
         .withColumn("total", total)
     )
 

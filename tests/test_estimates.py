@@ -92,7 +92,7 @@ def test_any_league_can_be_answered_from_the_stored_summary(spark, site, in_degr
         assert total == in_degree.total()
 
     summary = spark.read.parquet(str(tmp_path))
-    assert summary.where(f"cell not between 0 and {DEPTH * WIDTH - 1}").isEmpty()
+    assert summary.count() == DEPTH * WIDTH
     assert rows_of(estimate_in_degree(summary, frame(spark, [(3,)], "page_id bigint")))[0] in result
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linklex.functions.records import link_line_status
@@ -53,6 +54,15 @@ def test_random_link_lines(session, lines):
     assert parse_with_spark(session, lines) == list(map(parse_by_hand, lines))
 
 
+def test_strict_parsing_skips_blank_lines_only(spark):
+    def parse(*lines):
+        return rows_of(parse_adjacency(frame(spark, list(zip(lines)), "text string"), strict=True))
+
+    assert parse("1: 2", " ", None) == [(1, [2])]
+    with pytest.raises(PySparkException, match="invalid link line: 1 2"):
+        parse("1: 2", "1 2")
+
+
 def test_a_line_may_have_very_many_targets(spark):
     line = "1: " + " ".join(map(str, range(300_000)))
     assert parse_with_spark(spark, [line, line + " x"]) == [
