@@ -32,7 +32,7 @@ def is_link_line(line: Column) -> Column:
 
 
 def link_line_status(line: Column) -> Column:
-    """``ok``, or the line's first fault: ``blank``, ``no_colon``, ``bad_source``, ``bad_target``."""
+    """``ok``, or the first fault: ``blank``, ``no_colon``, ``bad_source``, ``bad_target``."""
     return (
         F.when(is_link_line(line), "ok")
         .when(is_blank(line), "blank")

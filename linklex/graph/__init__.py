@@ -1 +1,5 @@
-"""Graph algorithms. *Nodes* have a unique ``node`` column, and *links* distinct ``src``, ``dst``."""
+"""Graph algorithms.
+
+*Nodes* have a unique ``node`` column and *links* distinct ``src``, ``dst`` rows. *Edges* are raw:
+they may repeat, and their ``dst`` may be null.
+"""

@@ -5,14 +5,26 @@ See Brandes and Pich, "Centrality estimation in large networks" (2007).
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.propagation import LinkIndex
 from linklex.operators.ranking import require_positive
-from linklex.scratch import materialize, materialize_counted
+from linklex.scratch import Checkpoint, materialize, materialize_counted
+
+
+class _Pile:
+    """A union that is saved now and then as it grows, so that its plan stays small."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self._parts, self._checkpoint = rows, 1, Checkpoint()
+
+    def add(self, rows: DataFrame) -> None:
+        self.rows, self._parts = self.rows.union(rows.select(*self.rows.columns)), self._parts + 1
+        if self._parts % 12 == 0:
+            self.rows = self._checkpoint.save(self.rows)
 
 
 def betweenness(nodes: DataFrame, links: DataFrame, pivots: int = 32, seed: int = 0) -> DataFrame:
@@ -29,51 +41,45 @@ def betweenness(nodes: DataFrame, links: DataFrame, pivots: int = 32, seed: int
         sources = forward.links.select(F.col("src").alias("node")).distinct()
         chosen = sources.orderBy(F.xxhash64(F.lit(seed), "node")).limit(pivots)
         scale = max(sources.count() / pivots, 1.0)
-        layers = _layers(forward, chosen)
-        shares = _dependencies(backward, layers[1:])
-    return (
-        reduce(DataFrame.unionByName, shares, nodes.withColumn("dependency", F.lit(0.0)))
-        .groupBy("node")
-        .agg((scale * F.sum("dependency")).alias("betweenness"))
-    )
-
-
-def _layers(forward: LinkIndex, pivots: DataFrame) -> list[DataFrame]:
-    """For each distance, the nodes that far from a ``pivot``, with their shortest ``paths``."""
-    start = pivots.withColumns({"pivot": F.col("node"), "paths": F.lit(1.0)})
-    layer, size = materialize_counted(start)
-    layers = []
-    while size:
-        layers.append(layer)
-        visited = reduce(DataFrame.union, layers).select("node", "pivot", F.lit(0.0))
+        shares = _Pile(nodes.withColumn("dependency", F.lit(0.0)))
+        for layer in _with_dependencies(backward, list(_layers(forward, chosen))):
+            shares.add(layer.where(F.col("dependency") > 0))
+    return shares.rows.groupBy("node").agg((scale * F.sum("dependency")).alias("betweenness"))
+
+
+def _layers(forward: LinkIndex, pivots: DataFrame) -> Iterator[DataFrame]:
+    """For each distance from 1, the nodes that far from a ``pivot``, by so many ``paths``."""
+    layer = materialize(pivots.withColumns({"pivot": F.col("node"), "paths": F.lit(1.0)}))
+    visited = _Pile(layer.select("node", "pivot"))
+    while True:
         layer, size = materialize_counted(
             forward.follow(layer)
             .select("node", "pivot", "paths")
-            .union(visited)
+            .union(visited.rows.withColumn("paths", F.lit(0.0)))
             .groupBy("node", "pivot")
             .agg(F.sum("paths").alias("paths"), (F.min("paths") > 0).alias("fresh"))
             .where("fresh")
             .drop("fresh")
         )
-    return layers
+        if not size:
+            return
+        visited.add(layer)
+        yield layer
 
 
-def _dependencies(backward: LinkIndex, layers: list[DataFrame]) -> list[DataFrame]:
+def _with_dependencies(backward: LinkIndex, layers: list[DataFrame]) -> Iterator[DataFrame]:
     """From the farthest layer inwards, how many of a pivot's targets depend on each node."""
     if not layers:
-        return []
-    outer, shares = layers[-1].withColumn("dependency", F.lit(0.0)), []
+        return
+    per_path = ((1 + F.col("dependency")) / F.col("paths")).alias("per_path")
+    dependency = F.coalesce(F.max("paths") * F.sum("per_path"), F.lit(0.0)).alias("dependency")
+    outer = layers[-1].withColumn("dependency", F.lit(0.0))
     for layer in reversed(layers[:-1]):
-        per_path = ((1 + F.col("dependency")) / F.col("paths")).alias("per_path")
         outer = materialize(
             backward.follow(outer.select("node", "pivot", per_path))
             .unionByName(layer, allowMissingColumns=True)
             .groupBy("node", "pivot")
-            .agg(
-                F.max("paths").alias("paths"),
-                F.coalesce(F.max("paths") * F.sum("per_path"), F.lit(0.0)).alias("dependency"),
-            )
+            .agg(F.max("paths").alias("paths"), dependency)
             .where(F.col("paths").isNotNull())
         )
-        shares.append(outer.select("node", "dependency"))
-    return shares
+        yield outer

@@ -32,13 +32,11 @@ def count_triangles(edges: DataFrame) -> DataFrame:
             F.collect_list(F.when(upwards, F.col("dst")).otherwise(F.col("src"))).alias("above_low")
         )
     )
-    closed = join_skewed(
-        lists.where(F.size("above_low") > 1).withColumn("middle", F.explode("above_low")),
-        lists.toDF("middle", "above_middle"),
-        ["middle"],
-    ).select("low", "middle", F.explode(F.array_intersect("above_low", "above_middle")).alias("top"))
+    sides = lists.where(F.size("above_low") > 1).withColumn("middle", F.explode("above_low"))
     triangles = (
-        closed.select(F.explode(F.array("low", "middle", "top")).alias("node"))
+        join_skewed(sides, lists.toDF("middle", "above_middle"), ["middle"])
+        .withColumn("top", F.explode(F.array_intersect("above_low", "above_middle")))
+        .select(F.explode(F.array("low", "middle", "top")).alias("node"))
         .groupBy("node")
         .agg(F.count("*").alias("triangles"))
     )

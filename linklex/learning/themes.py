@@ -7,7 +7,6 @@ too little to tell several themes apart within one text.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,38 +39,41 @@ def fit_themes(
 ) -> Themes:
     """Fit the model to distinct ``page_id``, ``word`` rows, however large the vocabulary."""
     require_positive(themes=themes, iterations=iterations)
-    names = [f"t{theme}" for theme in range(themes)]
-    total = " + ".join(names)
-
-    def as_shares(log_weights: DataFrame) -> DataFrame:
-        weights = [f"exp({name} - greatest({', '.join(names)}, null)) as {name}" for name in names]
-        shares = [f"{name} / ({total}) as {name}" for name in names]
-        return log_weights.selectExpr("node", *weights).selectExpr("node", *shares)
+    columns = [f"theme_{theme}" for theme in range(themes)]
+    sums = {column: F.sum(column) for column in columns}
+    noise = {column: F.xxhash64(F.lit(seed), F.lit(column), "node") / 2.0**61 for column in columns}
 
     with (
-        LinkIndex(words.select("page_id", "word").toDF("src", "dst")) as to_words,
-        LinkIndex(to_words.links.toDF("dst", "src")) as to_pages,
+        LinkIndex(words.select("page_id", "word").toDF("src", "dst")) as by_page,
+        LinkIndex(by_page.links.toDF("dst", "src")) as by_word,
     ):
-        noise = [(F.xxhash64(F.lit(seed), F.lit(name), "node") / 2.0**61).alias(name) for name in names]
-        pages = to_words.links.select(F.col("src").alias("node")).distinct()
-        pages, checkpoint = as_shares(pages.select("node", *noise)), Checkpoint()
-        sums = {name: F.sum(name).alias(name) for name in names}
+        to_words, to_pages = by_page.gather(**sums), by_word.gather(**sums)
+        start = by_page.links.select(F.col("src").alias("node")).distinct().withColumns(noise)
+        pages, checkpoint = _as_shares(start, columns), Checkpoint()
         for _ in range(iterations):
-            counts = to_words.follow(pages).groupBy("node").agg(*sums.values())
-            counts = checkpoint.save(counts, vocabulary=F.count("*"), **sums)
+            counts = checkpoint.save(to_words(pages), vocabulary=F.count("*"), **sums)
             unseen = smoothing * max(checkpoint.metrics["vocabulary"], 1)
-            log_chances = {
-                name: F.log(F.col(name) + smoothing) - math.log((checkpoint.metrics[name] or 0) + unseen)
-                for name in names
-            }
-            carried = to_pages.follow(counts.withColumns(log_chances))
-            pages = as_shares(carried.groupBy("node").agg(*sums.values()))
+            totals = {column: (checkpoint.metrics[column] or 0) + unseen for column in columns}
+            log_chances = [f"ln(({c} + {smoothing}D) / {totals[c]}D) as {c}" for c in columns]
+            pages = _as_shares(to_pages(counts.selectExpr("node", *log_chances)), columns)
         pages = materialize(pages)
 
-    by_theme = F.posexplode(F.array(*names))
+    by_theme = F.posexplode(F.array(*columns))
     return Themes(
         words=counts.select("*", by_theme.alias("theme", "cnt")).selectExpr(
-            "node as word", "theme", "cnt", f"cnt / ({total}) as lean"
+            "node as word", "theme", "cnt", f"cnt / ({' + '.join(columns)}) as lean"
         ),
         pages=pages.select(F.col("node").alias("page_id"), by_theme.alias("theme", "share")),
     )
+
+
+def _as_shares(log_weights: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn each row's log weights into shares. Subtracting the greatest avoids underflow."""
+    greatest, total = f"array_max(array({', '.join(columns)}))", " + ".join(columns)
+    weights = [f"exp({column} - greatest) as {column}" for column in columns]
+    shares = [f"{column} / ({total}) as {column}" for column in columns]
+    return (
+        log_weights.withColumn("greatest", F.expr(greatest))
+        .selectExpr("node", *weights)
+        .selectExpr("node", *shares)
+    )

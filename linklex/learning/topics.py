@@ -45,13 +45,12 @@ def classify_by_words(words: DataFrame, labels: DataFrame, smoothing: float = 0.
         "is_first", F.row_number().over(Window.partitionBy("word").orderBy("topic")) == 1
     )
     known_words = F.sum("firsts").over(Window.partitionBy("page_id"))
+    score = F.col("prior") + known_words * F.col("per_word") + F.col("evidence") / _RESOLUTION
     scores = (
         join_skewed(words.join(labels, "page_id", "left_anti"), marked, ["word"])
         .groupBy("page_id", "topic", "prior", "per_word")
         .agg(F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("firsts"))
-        .withColumn(
-            "score", F.col("prior") + known_words * F.col("per_word") + F.col("evidence") / _RESOLUTION
-        )
+        .withColumn("score", score)
     )
     best = first_per_group(scores, ["page_id"], [F.desc("score"), "topic"], 1)
     return best.select("page_id", "topic")

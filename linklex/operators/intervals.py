@@ -43,7 +43,7 @@ def count_following(probes: DataFrame, sightings: DataFrame, span: timedelta) ->
     """For every probe, the sightings of its page from its instant until just before ``span`` later.
 
     ``probes`` has a unique ``line_no``, ``page_id`` and ``seen_at``. ``sightings`` has one positive
-    ``cnt`` per ``page_id`` and ``seen_at``. The probes come back with ``cnt`` and ``first_link_at``.
+    ``cnt`` per ``page_id`` and ``seen_at``. The probes gain ``cnt`` and ``first_link_at``.
 
     A range join would pair all probes of a page with all its sightings. Instead both ends of every
     range are sorted in among the sightings, and the count is the difference of two running totals.

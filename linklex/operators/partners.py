@@ -68,7 +68,8 @@ def _profiles(wide: DataFrame, max_profile: int) -> DataFrame:
     """The ``profile`` of every item that is in some wide group and is no hub."""
     largest = first_per_group(wide, ["item"], [F.desc("size"), "group"], max_profile + 1)
     groups = F.sort_array(F.collect_list(F.struct("size", "group", "weight")), asc=False)
-    return largest.groupBy("item").agg(groups.alias("profile")).where(F.size("profile") <= max_profile)
+    profiles = largest.groupBy("item").agg(groups.alias("profile"))
+    return profiles.where(F.size("profile") <= max_profile)
 
 
 def _counted_partners(members: DataFrame, min_shared: int) -> DataFrame:

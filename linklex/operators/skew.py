@@ -66,7 +66,7 @@ def join_skewed(
 ) -> DataFrame:
     """Join distinct ``rows``, whose keys may be very uneven, to a lookup with few rows per key.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left``. Finding the hot keys takes a pass over ``rows``,
+    ``how`` is ``inner``, ``left_semi`` or ``left``. Finding hot keys takes a pass over ``rows``,
     unless ``size`` names a column of ``lookup`` with each key's row count, or ``hot`` lists them.
     """
     if how not in ("inner", "left_semi", "left"):

@@ -16,7 +16,8 @@ def tokens_of(table: str, text: str) -> str:
     return f"""(
         SELECT *, lower({trimmed("token")}) AS word
         FROM (
-            SELECT * EXCLUDE (pieces), generate_subscripts(pieces, 1) AS pos, unnest(pieces) AS token
+            SELECT * EXCLUDE (pieces), generate_subscripts(pieces, 1) AS pos,
+                unnest(pieces) AS token
             FROM (SELECT * EXCLUDE ({text}), {pieces(text)} AS pieces FROM {table})
         )
     )"""

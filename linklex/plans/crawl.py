@@ -16,10 +16,10 @@ from linklex.sources.text import write_keys
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For incoming and for outgoing links, how many pages have each number, or at least that many."""
+    """How many pages have each number of incoming or of outgoing links, or at least that many."""
     degrees = edge_degrees(Site(spark, data_dir).crawl).toDF("page_id", "in", "out")
-    histogram = count_histogram(degrees.unpivot([], ["in", "out"], "direction", "cnt"), ["direction"])
-    return histogram.select(
+    counts = degrees.unpivot([], ["in", "out"], "direction", "cnt")
+    return count_histogram(counts, ["direction"]).select(
         "direction",
         F.col("cnt").alias("degree"),
         F.col("equal").alias("n_pages"),
@@ -28,7 +28,7 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of pages that link to each other, with the links each way. No self-join is needed."""
+    """The pairs of pages that link to each other, with the links each way."""
     src, dst = F.col("src"), F.col("dst")
     return (
         Site(spark, data_dir)
@@ -55,12 +55,15 @@ def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         nodes_of(crawl)
         .join(count_triangles(crawl), "node", "left")
-        .select(F.col("node").alias("page_id"), "neighbours", "triangles", clustering.alias("clustering"))
+        .withColumnRenamed("node", "page_id")
+        .withColumn("clustering", clustering)
         .fillna(0)
     )
 
 
-def write_adjacency_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_adjacency_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the crawl as a link dump, one line per source, which the link jobs can read."""
     lists = list_targets(Site(spark, data_dir).crawl.select("src", "dst"))
     line = F.concat(F.col("src").cast("string"), F.lit(": "), "targets")

@@ -32,7 +32,8 @@ FROM pairs QUALIFY pos <= 5
 PAGE_TRIANGLES = f"""
 WITH links AS {NEIGHBOURS}, pairs AS (SELECT * FROM links WHERE src < dst), corners AS (
     SELECT unnest([a.src, a.dst, b.dst]) AS page_id
-    FROM pairs a JOIN pairs b ON a.dst = b.src WHERE (a.src, b.dst) IN (SELECT (src, dst) FROM pairs)
+    FROM pairs a JOIN pairs b ON a.dst = b.src
+    WHERE (a.src, b.dst) IN (SELECT (src, dst) FROM pairs)
 ), counts AS (
     SELECT page_id,
         (SELECT count(*) FROM links WHERE src = page.page_id) AS neighbours,

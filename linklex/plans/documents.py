@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklex.operators.numbering import running_totals
+from linklex.operators.numbering import explode_range, running_totals
 from linklex.operators.ranking import count_histogram, first_per_group, top_n_per_group
 from linklex.operators.skew import join_skewed
 from linklex.operators.tokens import count_tokens, plain_words
 from linklex.plans.site import Site
 from linklex.scratch import materialize
 
-_PLACES_PER_ROW = 10_000
-
 
 def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every document with its place in the whole corpus, from 0, by ``doc_id``.
@@ -72,13 +70,8 @@ def word_frequency_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     and the vocabulary is never sorted.
     """
     first, last = F.col("greater") + 1, F.col("greater") + F.col("equal")
-    stretch = F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, last))
-    points = (
-        count_histogram(_counts_by_language(Site(spark, data_dir)), ["lang"])
-        .withColumn("start", F.explode(F.sequence(first, last, F.lit(_PLACES_PER_ROW))))
-        .repartition(spark.sparkContext.defaultParallelism, "lang", "start")
-        .withColumn("place", F.explode(stretch))
-    )
+    histogram = count_histogram(_counts_by_language(Site(spark, data_dir)), ["lang"])
+    points = explode_range(histogram, first, last, "place")
     y, x = F.log("cnt"), F.log("place")
     return (
         points.groupBy("lang")

@@ -22,7 +22,7 @@ from linklex.sources.text import write_pairs
 
 
 def parse_adjacency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the dump into the tables ``adjacency`` and ``rejected``, and report on every line."""
+    """Validate the dump into the tables ``adjacency`` and ``rejected``; report on every line."""
     output = output or scratch_path(spark)
     lines = Site(spark, data_dir).table("link_lines")
     checked = lines.withColumn("status", records.link_line_status(F.col("line")))
@@ -64,11 +64,12 @@ def dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that are linked to but have no line, with their links and distinct referrers."""
     site = Site(spark, data_dir)
+    sources = site.adjacency.select(F.col("src").alias("page_id")).distinct()
     return (
         links.weighted_edges(site.dump_edges)
         .groupBy(F.col("dst").alias("page_id"))
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("referrers"))
-        .join(site.adjacency.select(F.col("src").alias("page_id")).distinct(), "page_id", "left_anti")
+        .join(sources, "page_id", "left_anti")
     )
 
 
@@ -115,8 +116,9 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     lines, in_dump, titled = F.col("lines"), F.col("in_dump"), F.col("titled")
+    skipped = site.table("link_lines").count() - F.coalesce(F.sum(lines), F.lit(0))
     problems = pages.agg(
-        (site.table("link_lines").count() - F.coalesce(F.sum(lines), F.lit(0))).alias("skipped_lines"),
+        skipped.alias("skipped_lines"),
         F.count_if(lines > 1).alias("repeated_sources"),
         F.count_if(in_dump & ~titled).alias("untitled_pages"),
         F.count_if(titled & (lines == 0)).alias("titles_without_line"),

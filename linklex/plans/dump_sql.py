@@ -46,9 +46,11 @@ FROM {CURRENT_TITLES} FULL JOIN sources USING (page_id) FULL JOIN {DUMP_COUNTS}
 """
 
 INPUT_INTEGRITY_REPORT = f"""
-WITH adjacency AS {ADJACENCY}, dumped AS {DUMP_PAGES},
-    named AS (SELECT DISTINCT page_id, title FROM titles WHERE page_id IS NOT NULL AND title IS NOT NULL)
-SELECT 'skipped_lines' AS problem, count(*) AS cnt FROM link_lines ANTI JOIN adjacency USING (line_no)
+WITH adjacency AS {ADJACENCY}, dumped AS {DUMP_PAGES}, named AS (
+    SELECT DISTINCT page_id, title FROM titles WHERE page_id IS NOT NULL AND title IS NOT NULL
+)
+SELECT 'skipped_lines' AS problem, count(*) AS cnt
+    FROM link_lines ANTI JOIN adjacency USING (line_no)
 UNION ALL SELECT 'repeated_sources', count(*)
     FROM (SELECT src FROM adjacency GROUP BY src HAVING count(*) > 1)
 UNION ALL SELECT 'untitled_pages', count(*) FROM dumped ANTI JOIN named USING (page_id)

@@ -14,7 +14,9 @@ from linklex.sources.tables import write_table
 _PERCENTILES = (50, 90, 99)
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_vocabulary_size(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a small summary of each day's title words, and estimate the vocabulary from those."""
     site = Site(spark, data_dir)
     summaries = distinct.summarize_days(daily_words(site.titles, site.stop_words))
@@ -32,7 +34,9 @@ def approx_distinct_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.distinct_referrers(Site(spark, data_dir).crawl)
 
 
-def approx_league_in_degree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_league_in_degree(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one summary of the links that can serve any league, and answer this league from it."""
     site = Site(spark, data_dir)
     summary = write_table(frequencies.summarize_links(site.crawl), output)
@@ -52,7 +56,7 @@ def approx_in_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_page_reach(spark: SparkSession, data_dir: str, clicks: int = 3) -> DataFrame:
-    """About how many pages lead to each page within a few clicks: popularity beyond direct links."""
+    """About how many pages lead to each page within a few clicks, not only directly."""
     return distinct.reach(Site(spark, data_dir).crawl, clicks).toDF("page_id", "estimate")
 
 

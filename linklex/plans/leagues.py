@@ -28,7 +28,7 @@ def rank_all_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five whole-number statistics of each league's crawled links; unlinked members count as 0."""
+    """The five statistics of each league's crawled links, with unlinked members counted as 0."""
     statistics = summarize_counts(Site(spark, data_dir).member_counts, ["league_id"])
     return statistics.withColumnsRenamed({"n_keys": "members", "n_zeros": "unlinked"})
 

@@ -5,7 +5,8 @@ from linklex.plans.common_sql import CRAWL_COUNTS, DUMP_COUNTS, DUMP_EDGES, stat
 _MEMBERS = "(SELECT DISTINCT league_id, page_id FROM league_members WHERE page_id IS NOT NULL)"
 
 MEMBER_COUNTS = f"""(
-    SELECT league_id, coalesce(cnt, 0) AS cnt FROM {_MEMBERS} LEFT JOIN {CRAWL_COUNTS} USING (page_id)
+    SELECT league_id, coalesce(cnt, 0) AS cnt
+    FROM {_MEMBERS} LEFT JOIN {CRAWL_COUNTS} USING (page_id)
 )"""
 
 LEAGUE_BACKLINKS = f"""

@@ -31,7 +31,7 @@ def draw_titles(titles: DataFrame, seed: str, draws: int) -> DataFrame:
 def sample_lines(
     spark: SparkSession, data_dir: str, seed: str = "42", lines_per_draw: int = 5
 ) -> DataFrame:
-    """A repeatable sample of title lines with replacement, one draw per ``lines_per_draw`` lines."""
+    """A repeatable sample of titles with replacement, one draw per ``lines_per_draw`` lines."""
     titles = Site(spark, data_dir).titles
     return draw_titles(titles, seed, -(-titles.count() // lines_per_draw))
 
@@ -44,7 +44,7 @@ def sampled_top_words(
     draws: int = 10_000,
     n: int = 20,
 ) -> DataFrame:
-    """The most frequent strict words in a seeded sample of titles. ``output`` gets the words alone."""
+    """The most frequent strict words in a seeded sample of titles; ``output`` lists the words."""
     site = Site(spark, data_dir)
     drawn = draw_titles(site.titles, seed, draws).withColumnRenamed("title", "text")
     place = F.row_number().over(Window.orderBy(*frequency_order()))

@@ -21,7 +21,8 @@ def title_inverted_index(
 ) -> DataFrame:
     """Write, for each word, the sorted ids of the pages that ever had it in a title, in blocks."""
     site = Site(spark, data_dir)
-    postings = title_words(site.titles.select("page_id", "title").dropna(), site.stop_words).distinct()
+    titles = site.titles.select("page_id", "title").dropna()
+    postings = title_words(titles, site.stop_words).distinct()
     block_no = F.call_function("div", F.col("place") - 1, F.lit(block_size))
     index = (
         running_totals(postings, ["page_id"], ["word"], place=F.lit(1))

@@ -25,7 +25,8 @@ FROM postings GROUP BY ALL
 """
 
 WORD_LINK_POPULARITY = f"""
-SELECT word, count(*) AS n_pages, count(*) FILTER (cnt = 0) AS unlinked, sum(cnt)::BIGINT AS in_links
+SELECT word, count(*) AS n_pages, count(*) FILTER (cnt = 0) AS unlinked,
+    sum(cnt)::BIGINT AS in_links
 FROM {_WORDS_WITH_LINKS} GROUP BY word
 """
 

@@ -28,7 +28,7 @@ from linklex.sources.text import write_pairs
 
 
 def tokenize_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a token table for reuse: each piece of a title, its word, and whether that is stopped."""
+    """Write a token table for reuse: each piece of a title, its word, and a stop-word mark."""
     site = Site(spark, data_dir)
     pieces = F.posexplode(split_at("title", DELIMITERS)).alias("place", "token")
     stopped = site.stop_words.distinct().withColumn("is_stop", F.lit(True))
@@ -41,7 +41,9 @@ def tokenize_titles(spark: SparkSession, data_dir: str, output: str | None = Non
     return write_table(tokens.select("line_no", "pos", "token", "word", "is_stop"), output)
 
 
-def frequency_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def frequency_dictionary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """All title words by frequency, with the share of the text that the words so far cover.
 
     The ``word<TAB>count`` files written to ``output`` give that order when read by name.
@@ -63,7 +65,10 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         plain.union(strict)
         .groupBy("word")
-        .agg(F.count_if(~F.col("strict")).alias("plain_cnt"), F.count_if("strict").alias("strict_cnt"))
+        .agg(
+            F.count_if(~F.col("strict")).alias("plain_cnt"),
+            F.count_if("strict").alias("strict_cnt"),
+        )
     )
     return exclude_words(counts.where(F.col("plain_cnt") != F.col("strict_cnt")), site.stop_words)
 
@@ -111,7 +116,7 @@ def stop_list_review(spark: SparkSession, data_dir: str, min_percent: int = 1) -
 
 
 def title_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
-    """Pairs of consecutive title words that recur, and their ``lift`` over what chance would give."""
+    """Pairs of consecutive title words that recur, and their ``lift`` over mere chance."""
     site = Site(spark, data_dir)
     words, pairs = F.col("words"), F.size("words") - 1
     consecutive = F.arrays_zip(F.slice(words, 1, pairs), F.slice(words, 2, pairs))

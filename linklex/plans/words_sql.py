@@ -28,7 +28,9 @@ WHERE p.cnt IS DISTINCT FROM s.cnt
 """
 
 WORD_CASE_VARIANTS = f"""
-WITH forms AS (SELECT word, {trimmed("token")} AS form, count(*) AS n FROM {TITLE_WORDS} GROUP BY ALL)
+WITH forms AS (
+    SELECT word, {trimmed("token")} AS form, count(*) AS n FROM {TITLE_WORDS} GROUP BY ALL
+)
 SELECT word, sum(n)::BIGINT AS cnt, count(*) AS forms,
     first(form ORDER BY n DESC, form) AS usual_form, max(n) AS usual_cnt
 FROM forms GROUP BY word HAVING count(*) > 1

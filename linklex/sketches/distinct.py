@@ -9,6 +9,7 @@ from linklex.graph.propagation import LinkIndex, repeat
 from linklex.graph.views import distinct_links, nodes_of
 from linklex.operators.links import in_degree
 from linklex.operators.ranking import require_positive, top_n
+from linklex.sketches.merging import with_merger
 
 # A sketch of precision p keeps at most 2 ** p entries, for a standard error near 2 ** (-p / 2).
 FINE_PRECISION = 14
@@ -38,7 +39,13 @@ def summarize_days(words: DataFrame) -> DataFrame:
     """Per ``day``: the ``cnt`` of word occurrences and a ``sketch`` of the words, 16 KB at most."""
     # Hashing first makes the empty word count, which the sketch would otherwise ignore.
     sketch = F.hll_sketch_agg(F.xxhash64("word"), FINE_PRECISION)
-    return words.groupBy("day").agg(F.count("*").alias("cnt"), sketch.alias("sketch"))
+    return (
+        with_merger(words)
+        .groupBy("day", "merger")
+        .agg(F.count("*").alias("cnt"), sketch.alias("sketch"))
+        .groupBy("day")
+        .agg(F.sum("cnt").alias("cnt"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def vocabulary_sizes(summaries: DataFrame) -> DataFrame:
@@ -74,9 +81,11 @@ def referrer_overlap(edges: DataFrame, n: int = 20) -> DataFrame:
         F.col("page_id").alias("dst"), F.row_number().over(Window.orderBy("page_id")).alias("place")
     )
     sketches = (
-        edges.join(F.broadcast(leaders), "dst")
+        with_merger(edges.select("src", "dst").join(F.broadcast(leaders), "dst"))
+        .groupBy("dst", "place", "merger")
+        .agg(F.theta_sketch_agg("src", FINE_PRECISION).alias("sketch"))
         .groupBy("dst", "place")
-        .agg(F.theta_sketch_agg("src", FINE_PRECISION))
+        .agg(F.theta_union_agg("sketch", FINE_PRECISION))
     )
     earlier_places = F.explode(F.sequence(F.lit(0), F.col("place") - 1))
     pairs = sketches.toDF("page_a", "place", "a").join(

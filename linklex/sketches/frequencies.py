@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.operators.counts import add_up
+from linklex.sketches.merging import with_merger
 
 # A row of the count-min sketch overcounts by more than 0.00001 of the total with a probability
 # below 1 / e, so all four rows do with one below 2%.
 WIDTH = math.ceil(math.e / 0.00001)
 DEPTH = 4
 
-# How many tasks merge the frequent-item sketches before a single one merges theirs.
-_MERGERS = 256
-
 
 def _cells(page: str) -> Column:
     """The cells of a page, one in each row. Cells are numbered through all rows."""
@@ -36,7 +34,7 @@ def summarize_links(edges: DataFrame) -> DataFrame:
 
 
 def estimate_in_degree(summary: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per distinct ``page_id``: an ``estimate`` that is never too low, and the ``total`` of links."""
+    """Per ``page_id``: an ``estimate`` that is never too low, and the ``total`` of links."""
     total = summary.where(F.col("cell") < WIDTH).agg(F.sum("cnt")).scalar()
     return (
         pages.select("page_id")
@@ -63,7 +61,7 @@ def frequent_words(words: DataFrame, share: float = 0.001) -> DataFrame:
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        words.withColumn("merger", F.spark_partition_id() % _MERGERS)
+        with_merger(words)
         .groupBy("merger")
         .agg(summarized.alias("sketch"), F.count("*").alias("total"))
         # Spark cannot combine zero sketches. This key is always true, but without words has no row.

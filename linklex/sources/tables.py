@@ -42,7 +42,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     cores = spark.sparkContext.defaultParallelism
     size = filesystem.size_in_bytes(spark, table_path(data_dir, "documents"))
-    return documents.repartition(cores, "doc_id") if size < cores * _FEW_BYTES_PER_CORE else documents
+    if size < cores * _FEW_BYTES_PER_CORE:
+        return documents.repartition(cores, "doc_id")
+    return documents
 
 
 def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:

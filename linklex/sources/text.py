@@ -42,7 +42,9 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
 
     Only LF ends a line here, as in the files that :func:`write_pairs` makes.
     """
-    return spark.read.schema("text string, run_no bigint").text(path, lineSep="\n")
+    lines = spark.read.text(path, lineSep="\n")
+    run_no = F.col("run_no") if lines.inputFiles() else F.lit(None)
+    return lines.select(F.col("value").alias("text"), run_no.cast("bigint").alias("run_no"))
 
 
 def read_lookup(spark: SparkSession, path: str, key_type: str = "string") -> DataFrame:

@@ -36,15 +36,20 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A table at ``path`` as it was when opened, plus what this object merges. One writer at a time.
+    """A table at ``path`` as it was when opened, plus what this object merges.
 
     A key may have several rows; a batch replaces them together. After ``compact_after`` batches of
     changes the whole table is written anew, which bounds the work of a read. Older folders are left
-    in place, so DataFrames that were read earlier stay valid.
+    in place, so DataFrames that were read earlier stay valid. There must be only one writer.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        compact_after: int = 16,
     ) -> None:
         self._spark, self._path, self._key = spark, path, list(key)
         self._fields = StructType.fromDDL(schema).fields

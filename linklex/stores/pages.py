@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linklex.operators.links import explode_links
 from linklex.operators.ranking import first_per_group
+from linklex.sources.tables import SCHEMAS
 from linklex.stores.keyed_table import KeyedTable
 
 IN_DEGREE_SCHEMA = "page_id bigint, cnt bigint, referrers bigint"
@@ -20,10 +21,8 @@ class PageStore:
     A deleted page keeps a row, so that an older edit that arrives late cannot bring it back.
     """
 
-    SCHEMA = "src bigint, dsts array<bigint>, removed boolean, edited_at timestamp, update_id bigint"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["src"])
+        self._table = KeyedTable(spark, path, SCHEMAS["page_updates"], ["src"])
 
     def load(self, adjacency: DataFrame) -> None:
         """Start from a dump, which is older than any edit. Loading again changes nothing."""

@@ -49,7 +49,7 @@ class SlidingTopLinks(LiveTopLists):
 
 
 class LeagueRanks(LiveTable):
-    """A league's ranking by incoming links. One link can move every rank, so it is replaced whole."""
+    """A league's ranking by incoming links, replaced whole since one link can move many ranks."""
 
     FEEDS = ("crawl_links",)
     FIXED = ("league",)

@@ -24,7 +24,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -70,8 +72,9 @@ class LiveTable:
     def wait(self) -> Self:
         """Block until the stream has ended, and raise its error if it failed."""
         try:
-            for query in self._queries:
-                query.awaitTermination()
+            running = list(self._queries)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self

@@ -80,7 +80,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for _ in range(120)
         ],
         "page_topics": [(member, maybe(rng.choice(["art", "sport"]))) for member in _PAGES[:12]],
-        "stop_words": [(word,) for word in ("the", "of", "of", "New", "york ", "unused", "t", None)],
+        "stop_words": list(zip(["the", "of", "of", "New", "york ", "unused", "t", None])),
         "documents": [
             (5 * number - 7, maybe(text(25, [" ", ". ", "\n", "\r", "\r\n", "\n\n", "\x0b"])))
             + (rng.choice(["en", "EN", "unknown", None]),)

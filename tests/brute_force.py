@@ -1,9 +1,9 @@
-"""Slow but plain graph computations on lists of ``(src, dst)`` edges, in which ``dst`` may be None."""
+"""Slow but plain graph computations on lists of ``(src, dst)`` edges; ``dst`` may be None."""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import islice, permutations
 
 import numpy as np
 
@@ -100,3 +100,20 @@ def modularity(edges, community):
     inside = sum(community[a] == community[b] for a in neighbours for b in neighbours[a])
     volumes = Counter(community[a] for a in neighbours for _ in neighbours[a])
     return inside / ends - sum((volume / ends) ** 2 for volume in volumes.values())
+
+
+def split_in_time(sightings, horizon):
+    """The targets of each source before the last ``horizon``, and the pairs seen within it."""
+    cutoff = max(seen_at for *_, seen_at in sightings) - horizon
+    known = targets_of([(src, dst) for src, dst, seen_at in sightings if seen_at < cutoff])
+    return dict(known), {(src, dst) for src, dst, seen_at in sightings if seen_at >= cutoff}
+
+
+def most_popular_suggestions(known, n):
+    popularity = Counter(dst for targets in known.values() for dst in targets)
+    popular = sorted(popularity, key=lambda page: (-popularity[page], -page))
+    return {
+        (src, dst)
+        for src, targets in known.items()
+        for dst in islice((page for page in popular if page != src and page not in targets), n)
+    }

@@ -59,8 +59,8 @@ def test_an_unknown_letter_fails_and_writes_nothing(project, letter):
 
 def test_the_exit_status_reaches_the_shell(tmp_path):
     command = [sys.executable, "-m", "linklex", "launch", "G", str(tmp_path)]
-    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True)
-    assert finished.returncode == 1 and "invalid choice" in finished.stderr
+    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True)
+    assert finished.returncode == 1 and b"invalid choice" in finished.stderr
 
 
 def test_a_rerun_replaces_half_written_output(project):
@@ -85,7 +85,8 @@ def test_each_file_is_sorted_and_lists_are_single_files(project, as_if_large):
 
 def test_side_files_are_honoured(project):
     (project / "underscore").write_text("_")
-    options = ["--stop-words", project / "misc/stopwords.txt", "--delimiters", project / "underscore"]
+    options = ["--stop-words", project / "misc/stopwords.txt"]
+    options += ["--delimiters", project / "underscore"]
     assert run("title-count", project / "titles", project / "out", *options) == 0
     words = {line.split("\t")[0] for lines in lines_in(project / "out") for line in lines}
     assert words == {"list", "schools", "list-of-schools", "(2009)", "don't", "new york, new list"}

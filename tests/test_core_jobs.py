@@ -101,7 +101,8 @@ def _draws(seed: str, draws: int, population: int) -> Counter:
 
 
 def test_draws_follow_the_trimmed_and_lowercased_seed(spark):
-    assert dict(rows_of(linklex.sample_positions(spark, " Ann\t", 500, 37))) == _draws("ann", 500, 37)
+    sample = linklex.sample_positions(spark, " Ann\t", 500, 37)
+    assert dict(rows_of(sample)) == _draws("ann", 500, 37)
     assert rows_of(linklex.sample_positions(spark, "ann", 500, 0)) == []
 
 

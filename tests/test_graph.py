@@ -104,10 +104,8 @@ def test_strong_components(spark, site, edges):
 def test_click_distance_prefers_the_smallest_member(spark, site, edges):
     pages, targets = brute_force.pages_of(edges), brute_force.targets_of(edges)
     reach = {member: brute_force.distances(member, targets) for member in set(LEAGUE) & set(pages)}
-    expected = [
-        (page, *min(((far[page], m) for m, far in reach.items() if page in far), default=(None,) * 2))
-        for page in pages
-    ]
+    ways = {page: [(far[page], m) for m, far in reach.items() if page in far] for page in pages}
+    expected = [(page, *min(ways[page], default=(None, None))) for page in pages]
     assert sorted(rows_of(structure.league_click_distance(spark, site))) == expected
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -32,7 +32,8 @@ def tables():
     def title(page: int) -> str:
         return "List of " + " ".join(f"{topic_of(page)}{rng.randrange(20)}" for _ in range(3))
 
-    titles = [(page, title(page + 1)) for page in PAGES[:9]] + [(page, title(page)) for page in PAGES]
+    replaced = [(page, title(page + 1)) for page in PAGES[:9]]
+    titles = replaced + [(page, title(page)) for page in PAGES]
     titles += [(UNKNOWN_WORDS, "alone"), (NO_WORDS, "of ..."), (None, "art1"), (5, None)]
     links = [(page, rng.choice(PAGES[page % 3 :: 3])) for page in PAGES for _ in range(5)]
     links += [(page, 1) for page in PAGES] + [(page, rng.choice(PAGES)) for page in PAGES[::2]]
@@ -122,27 +123,21 @@ def test_the_blocked_search_finds_most_true_neighbours(spark):
 def test_suggested_links_beat_the_most_popular_targets(spark):
     sample = sample_site("sf0.01")
     sightings = rows_of(run_sql("FROM crawl_links WHERE src <> dst AND seen_at NOTNULL", sample))
-    cutoff = max(seen_at for *_, seen_at in sightings) - timedelta(days=7)
-    known = brute_force.targets_of([(src, dst) for src, dst, seen in sightings if seen < cutoff])
-    later = {(src, dst) for src, dst, seen_at in sightings if seen_at >= cutoff}
-    popularity = Counter(dst for targets in known.values() for dst in targets)
-    popular = sorted(popularity, key=lambda page: (-popularity[page], -page))[:200]
-    baseline = {
-        (src, dst)
-        for src, targets in known.items()
-        for dst in [page for page in popular if page != src and page not in targets][:10]
-    }
+    known, later = brute_force.split_in_time(sightings, timedelta(days=7))
+    targets = set().union(*known.values())
+    baseline = brute_force.most_popular_suggestions(known, 10)
 
     result = rows_of(models.link_prediction(spark, sample))
     suggested = {(src, dst) for src, dst, _ in result}
     assert {(src, pos) for src, _, pos in result} == {(s, p) for s in known for p in range(1, 11)}
     assert len(suggested) == len(result)
-    assert all(dst in popularity and dst != src and dst not in known[src] for src, dst in suggested)
+    assert all(dst in targets and dst != src and dst not in known[src] for src, dst in suggested)
     assert len(suggested & later) >= 1.15 * len(baseline & later)
 
 
 def test_suggestions_use_only_what_was_known_before_the_cutoff(spark, tmp_path):
     known = [(1, 2, at()), (1, 2, at(days=9)), (3, 2, at(days=1)), (3, 4, at(days=1))]
-    ignored = [(1, 9, at(days=2)), (8, 4, at(days=5)), (5, 5, at(days=50)), (6, None, at()), (7, 2, None)]
-    site = write_site(tmp_path, crawl_links=known + ignored + [(4, 1, at())])
+    too_late = [(1, 9, at(days=2)), (8, 4, at(days=5))]
+    ignored = [(5, 5, at(days=50)), (6, None, at()), (7, 2, None)]
+    site = write_site(tmp_path, crawl_links=known + too_late + ignored + [(4, 1, at())])
     assert sorted(rows_of(models.link_prediction(spark, site))) == [(1, 4, 1), (3, 1, 1), (4, 2, 1)]

@@ -15,7 +15,7 @@ from linklex.operators import tokens
 from linklex.operators.counts import count_statistics
 from linklex.operators.intervals import count_following, merge_spells
 from linklex.operators.links import list_targets
-from linklex.operators.numbering import number_rows, running_totals
+from linklex.operators.numbering import explode_range, number_rows, running_totals
 from linklex.operators.partners import top_partners
 from linklex.operators.ranking import rank_by_count
 from linklex.operators.skew import SHARD, deal_to_shards, hot_keys, join_skewed
@@ -32,7 +32,7 @@ def test_a_sharded_join_equals_the_plain_one(spark, as_if_large, how):
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")))
+    rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id) as key")
     hot = hot_keys(rows, ["key"], rows_per_shard=500)
     assert rows_of(hot) == [(0, 20)]
     sizes = deal_to_shards(rows, hot, ["key"]).groupBy("key", SHARD).count()
@@ -46,13 +46,21 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
 
 
 def test_running_totals_carry_over_within_a_group_only(spark, as_if_large):
-    rows = [(group, at_, at_ % 5) for group, size in zip("abcd", (3, 200, 1, 60)) for at_ in range(size)]
+    sizes = {"a": 3, "b": 200, "c": 1, "d": 60}
+    rows = [(group, n, n % 5) for group, size in sizes.items() for n in range(size)]
     table = frame(spark, rows[::-1], "group string, at bigint, amount bigint")
     totals = running_totals(table, ["at"], ["group"], total=F.col("amount"), place=F.lit(1))
     expected = [(*row, sum(n % 5 for n in range(row[1] + 1)), row[1] + 1) for row in rows]
     assert sorted(rows_of(totals)) == expected
 
 
+def test_long_ranges_are_exploded_in_full(spark):
+    ranges = frame(spark, [(1, 1), (5, 30_004), (-3, 9_997)], "low bigint, high bigint")
+    exploded = explode_range(ranges, F.col("low"), F.col("high"), "n")
+    expected = [(low, high, n) for low, high in rows_of(ranges) for n in range(low, high + 1)]
+    assert sorted(rows_of(exploded)) == sorted(expected)
+
+
 def test_ranks_leave_a_gap_after_ties(spark, as_if_large):
     counts = frame(spark, list(enumerate([1] * 8 + [2, 2, 3])), "page_id bigint, cnt bigint")
     assert [rank for *_, rank in sorted(rows_of(rank_by_count(counts)))] == [0] * 8 + [8, 8, 10]
@@ -75,16 +83,16 @@ def test_statistics_are_exact_for_any_counts(spark, counts):
 def test_top_partners_are_exact_however_the_work_is_split(spark, max_narrow, max_profile, sign):
     rng = random.Random(max_narrow)
     sizes = [300, 280, 40, 25, 12, 12, 1] + [rng.randint(2, 7) for _ in range(80)]
-    groups = [(rng.sample(range(max(size + 20, 50)), size), rng.choice([1, 1, 2])) for size in sizes]
+    groups = [(rng.sample(range(max(n + 20, 50)), n), rng.choice([1, 1, 2])) for n in sizes]
     shared = defaultdict(Counter)
     for members, weight in groups:
         for item, partner in permutations(members, 2):
             shared[item][partner] += weight
     expected = [
-        (item, partner, partners[partner], pos)
-        for item, partners in shared.items()
-        for pos, partner in enumerate(sorted(partners, key=lambda p: (-partners[p], sign * p))[:3], 1)
-        if partners[partner] >= 2
+        (item, partner, scores[partner], pos)
+        for item, scores in shared.items()
+        for pos, partner in enumerate(sorted(scores, key=lambda p: (-scores[p], sign * p))[:3], 1)
+        if scores[partner] >= 2
     ]
 
     rows = [(group, item, weight) for group, (items, weight) in enumerate(groups) for item in items]

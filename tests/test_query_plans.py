@@ -59,7 +59,7 @@ def test_a_link_line_is_split_once(site, plan_of):
 
 def test_a_small_league_filters_links_before_they_are_counted(site, plan_of):
     plan = plan_of(linklex.popularity_league(site.adjacency, site.league))
-    assert plan.index("partial_count") < plan.index("LeftSemi") < plan.index("Generate explode(dsts")
+    assert plan.index("partial_count") < plan.index("LeftSemi") < plan.index("explode(dsts")
 
 
 def test_side_tables_are_broadcast_only_when_small(site, configure, plan_of):

@@ -32,7 +32,7 @@ def sighted_words(tables):
 
 
 def timed_links(tables):
-    return [(dst, seen_at) for _, dst, seen_at in tables["crawl_links"] if dst is not None and seen_at]
+    return [(dst, seen) for _, dst, seen in tables["crawl_links"] if dst is not None and seen]
 
 
 def grouped(pairs):
@@ -83,7 +83,7 @@ def orphan_pages(tables):
 
 
 def distinct_links(tables):
-    links = grouped(((src, dst), seen) for src, dst, seen in tables["crawl_links"] if dst is not None)
+    links = grouped((link[:2], link[2]) for link in tables["crawl_links"] if link[1] is not None)
     return [(*pair, *extent(seen), len(set(seen) - {None})) for pair, seen in links]
 
 

@@ -46,7 +46,8 @@ def test_lookup_of_words_is_untrimmed(spark, tmp_path):
 def test_lookup_of_ids_allows_padding_but_no_other_text(spark, tmp_path):
     (tmp_path / "good").write_text(f"03\n\n 5\t\n{2**63 - 1}")
     (tmp_path / "bad").write_text("3\n4.5\n")
-    assert rows_of(read_lookup(spark, str(tmp_path / "good"), "bigint")) == [(3,), (5,), (2**63 - 1,)]
+    good = read_lookup(spark, str(tmp_path / "good"), "bigint")
+    assert rows_of(good) == [(3,), (5,), (2**63 - 1,)]
     with pytest.raises(PySparkException, match="not a page id"):
         read_lookup(spark, str(tmp_path / "bad"), "bigint").collect()
 
@@ -64,7 +65,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path,
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.openCostInBytes", "1")
     configure("spark.sql.files.minPartitionNum", "1")
-    for name, numbers in {"a": range(5), "b": range(5, 3000), "c": [], "d": range(3000, 3400)}.items():
+    files = {"a": range(5), "b": range(5, 3000), "c": [], "d": range(3000, 3400)}
+    for name, numbers in files.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
     numbered = number_lines(read_lines(spark, str(tmp_path)))
     assert sorted(rows_of(numbered)) == [(number, str(number)) for number in range(3400)]
