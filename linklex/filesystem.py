@@ -36,6 +36,20 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` unless ``path`` is free or holds only what a job writes, even in part.
+
+    That is part files and hidden entries. A mistyped output path then destroys nothing else.
+    """
+
+    def count(pattern: str) -> int:
+        return len(system.globStatus(location.suffix(f"/{pattern}")) or ())
+
+    system, location = _resolve(spark, path)
+    if system.exists(location) and (system.isFile(location) or count("[^_.]*") > count("part-*")):
+        raise ValueError(f"{path} holds something other than earlier output")
+
+
 def overlap(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether a folder is, holds or lies inside a path, or one of the matches of a glob pattern."""
 

@@ -1,8 +1,8 @@
 """The core jobs from input files to an output folder of text.
 
-Every job replaces what its output folder held before, finished or not, and refuses an output that
-overlaps one of its inputs. Jobs that meet malformed lines keep them in the output's ``_rejected``
-folder, which readers of the result skip because of the underscore.
+Every job replaces its earlier output, finished or not, but refuses a folder that holds other files
+or overlaps one of its inputs. Jobs that meet malformed lines keep them in the output's
+``_rejected`` folder, which readers of the result skip because of the underscore.
 """
 
 from __future__ import annotations

@@ -34,12 +34,12 @@ def top_partners(
 ) -> DataFrame:
     """Each item's first ``n`` partners among those that share at least ``min_shared`` with it.
 
-    ``memberships`` has distinct ``group``, ``item`` rows, and the ``weight`` that the group adds to
-    each of its pairs. ``tie_break`` is ``F.asc`` or ``F.desc``. The last two arguments only shift
-    work between the two methods. Returns ``item``, ``partner``, ``shared`` and ``pos``.
+    ``memberships`` has distinct ``group``, ``item`` rows. ``tie_break`` is ``F.asc`` or ``F.desc``.
+    The last two arguments only shift work between the two methods. Returns ``item``, ``partner``,
+    the number of ``shared`` groups and ``pos``.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    sized = join_skewed(memberships, sizes.where(F.col("size") > 1), ["group"], size="size")
+    groups = materialize(_distinct_groups(memberships))
+    sized = join_skewed(memberships, groups, ["group"], size="size")
     sized = materialize(sized.withColumn("wide", F.col("size") > max_narrow))
     profiles, profiled = materialize_counted(_profiles(sized.where("wide"), max_profile))
 
@@ -54,6 +54,21 @@ def top_partners(
     return first_per_group(candidates, ["item"], [F.desc("shared"), tie_break("partner")], n)
 
 
+def _distinct_groups(memberships: DataFrame) -> DataFrame:
+    """One ``group`` for each set of two or more items, with its number of copies as ``weight``.
+
+    Sets are compared by their ``size`` and a 128-bit fingerprint, so none has to be gathered.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
+    return (
+        memberships.groupBy("group")
+        .agg(F.count("*").alias("size"), *halves)
+        .where(F.col("size") > 1)
+        .groupBy("size", "high", "low")
+        .agg(F.min("group").alias("group"), F.count("*").alias("weight"))
+    )
+
+
 def _pair_in_tiles(partners: DataFrame, items: DataFrame) -> DataFrame:
     tiled = hot_keys(partners, ["group"], rows_per_shard=_TILE)
     return join_skewed(partners, items, ["group"], hot=tiled)

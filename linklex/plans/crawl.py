@@ -42,8 +42,7 @@ def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_cited_pages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For every page, the pages that are linked from most of the same sources, two at least."""
     links = distinct_links(Site(spark, data_dir).crawl).where(F.col("src") != F.col("dst"))
-    memberships = links.toDF("group", "item").withColumn("weight", F.lit(1))
-    related = top_partners(memberships, n, min_shared=2, tie_break=F.desc)
+    related = top_partners(links.toDF("group", "item"), n, min_shared=2, tie_break=F.desc)
     return related.toDF("page_id", "related_id", "shared", "pos")
 
 

@@ -16,7 +16,7 @@ from linklex.operators.ranking import rank_by_count, sort_by_key
 from linklex.operators.skew import join_skewed
 from linklex.operators.titles import current_titles
 from linklex.plans.site import Site
-from linklex.scratch import materialize, scratch_path
+from linklex.scratch import materialize, materialize_counted, scratch_path
 from linklex.sources.tables import write_table
 from linklex.sources.text import write_pairs
 
@@ -142,3 +142,22 @@ def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     change = F.when(F.col("new"), "added").otherwise("dropped").alias("change")
     changes = pairs.where(F.col("old") != F.col("new")).select("src", "dst", change).dropna()
     return join_skewed(changes, sources.where("in_both"), ["src"], "left_semi")
+
+
+def popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the standing of each page that is linked in both has moved from the dump to the crawl.
+
+    A standing is the share of those pages with fewer incoming links, which makes the two comparable
+    although the crawl may sight a link many times.
+    """
+    site = Site(spark, data_dir)
+    dumped = links.in_degree(site.dump_edges).toDF("page_id", "old")
+    crawled = links.in_degree(site.crawl).toDF("page_id", "new")
+    counts, pages = materialize_counted(dumped.join(crawled, "page_id"))
+    return (
+        rank_by_count(counts.unpivot("page_id", ["old", "new"], "side", "cnt"), ["side"])
+        .groupBy("page_id")
+        .pivot("side", ["old", "new"])
+        .agg(F.max("cnt").alias("cnt"), F.max(F.col("rank") / pages).alias("standing"))
+        .withColumn("move", F.col("new_standing") - F.col("old_standing"))
+    )

@@ -3,6 +3,7 @@
 from linklex.plans.common_sql import (
     ADJACENCY,
     CHECKED_LINES,
+    CRAWL_COUNTS,
     CRAWL_EDGES,
     CURRENT_TITLES,
     DUMP_COUNTS,
@@ -70,3 +71,11 @@ WITH dumped AS {DUMP_EDGES}, crawled AS (SELECT src, dst FROM {CRAWL_EDGES}), ch
 SELECT * FROM changes
 WHERE src IN (SELECT src FROM {ADJACENCY} INTERSECT SELECT src FROM crawl_links)
 """
+
+POPULARITY_MOVERS = f"""
+SELECT page_id,
+    dumped.cnt AS old_cnt, (rank() OVER (ORDER BY old_cnt) - 1) / count(*) OVER () AS old_standing,
+    crawled.cnt AS new_cnt, (rank() OVER (ORDER BY new_cnt) - 1) / count(*) OVER () AS new_standing,
+    new_standing - old_standing AS move
+FROM {DUMP_COUNTS} dumped JOIN {CRAWL_COUNTS} crawled USING (page_id)
+"""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from linklex.operators.counts import add_up, summarize_counts
 from linklex.operators.links import in_degree, league_links, weighted_edges
-from linklex.operators.ranking import rank_by_count
+from linklex.operators.ranking import rank_by_count, top_n_per_group
 from linklex.operators.skew import hot_keys, join_skewed
+from linklex.operators.titles import current_titles, distinct_title_words
+from linklex.operators.tokens import count_tokens
 from linklex.plans.site import Site
 from linklex.scratch import materialize
 
@@ -33,6 +35,14 @@ def league_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.withColumnsRenamed({"n_keys": "members", "n_zeros": "unlinked"})
 
 
+def league_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """What each league is about: the words that the most of its members have in their titles."""
+    site = Site(spark, data_dir)
+    titled = join_skewed(site.members, current_titles(site.titles), ["page_id"])
+    counts = count_tokens(distinct_title_words(titled, site.stop_words), by=["league_id"])
+    return top_n_per_group(counts, ["league_id"], "word", n)
+
+
 def league_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled links from each league to each, and their share of all that the first sends."""
     site = Site(spark, data_dir)

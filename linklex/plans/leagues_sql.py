@@ -1,6 +1,14 @@
 """What the reports on leagues return, in SQL."""
 
-from linklex.plans.common_sql import CRAWL_COUNTS, DUMP_COUNTS, DUMP_EDGES, statistics_of
+from linklex.plans.common_sql import (
+    CRAWL_COUNTS,
+    CURRENT_TITLES,
+    DUMP_COUNTS,
+    DUMP_EDGES,
+    NOT_STOPPED,
+    statistics_of,
+    tokens_of,
+)
 
 _MEMBERS = "(SELECT DISTINCT league_id, page_id FROM league_members WHERE page_id IS NOT NULL)"
 
@@ -25,6 +33,16 @@ SELECT league_id, n_keys AS members, n_zeros AS unlinked,
 FROM {statistics_of(MEMBER_COUNTS, "league_id")}
 """
 
+LEAGUE_TOP_WORDS = f"""
+WITH kept AS (
+    SELECT league_id, word, count(DISTINCT page_id) AS cnt
+    FROM league_members JOIN {tokens_of(CURRENT_TITLES, "title")} USING (page_id)
+    WHERE {NOT_STOPPED} GROUP BY league_id, word
+    QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY cnt DESC, word DESC) <= 5
+)
+SELECT *, row_number() OVER (PARTITION BY league_id ORDER BY cnt, word)::INT AS pos FROM kept
+"""
+
 LEAGUE_LINK_FLOWS = f"""
 SELECT a.league_id AS from_league, b.league_id AS to_league, count(*) AS cnt,
     count(*) / sum(count(*)) OVER (PARTITION BY a.league_id) AS share

@@ -12,7 +12,7 @@ from linklex.operators.numbering import running_totals
 from linklex.operators.partners import top_partners
 from linklex.operators.ranking import first_per_group, frequency_order, sort_by_frequency
 from linklex.operators.skew import join_skewed
-from linklex.operators.titles import daily_words
+from linklex.operators.titles import daily_words, distinct_title_words
 from linklex.operators.tokens import (
     count_tokens,
     exclude_words,
@@ -139,14 +139,9 @@ def title_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> Dat
 def word_cooccurrence(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For every title word, the words that share the most titles with it, two at least."""
     site = Site(spark, data_dir)
-    # Titles with the same words become one group, so that copies cost nothing further.
-    memberships = materialize(
-        word_lists(site.titles, "line_no", site.stop_words, "title")
-        .groupBy(F.sort_array(F.array_distinct("words")).alias("words"))
-        .agg(F.min("line_no").alias("group"), F.count("*").alias("weight"))
-        .select("group", F.explode("words").alias("item"), "weight")
-    )
-    titles = memberships.groupBy("item").agg(F.sum("weight").alias("titles"))
+    words = distinct_title_words(site.titles.select("line_no", "title"), site.stop_words)
+    memberships = materialize(words.toDF("group", "item"))
+    titles = memberships.groupBy("item").agg(F.count("*").alias("titles"))
     return (
         top_partners(memberships, n, min_shared=2, tie_break=F.asc)
         .join(titles, "item")

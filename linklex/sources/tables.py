@@ -51,5 +51,6 @@ def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path``, or make a scratch table, and return a scan of it."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
+    filesystem.require_replaceable(spark, path)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

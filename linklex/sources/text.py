@@ -75,6 +75,8 @@ def write_lines(rows: DataFrame, line: Column, path: str, mode: str = "overwrite
     Readers drop a U+FEFF at the start of a file as an encoding mark. A file whose first line really
     begins with that character therefore gets such a mark in front of it.
     """
+    if mode == "overwrite":
+        filesystem.require_replaceable(rows.sparkSession, path)
     lines = rows.select(
         F.coalesce(line, F.lit("")).alias("text"),
         F.monotonically_increasing_id().alias("serial"),

@@ -24,6 +24,7 @@ ODD_LINK_LINES = [
 _ODD_COUNT_LINES = [
     *(None, "", " ", "list", "list\t", "list\t-1", "list\t1.5", "list\t1\t2", "list\t 1", "3\t2\r"),
     *("\t4", "List\t2", '"q\t3', "03\t5", "+3\t1", "7\t0", "list\t1234567890123", f"{_BOM}mark\t9"),
+    *("two\nlines\x0b0\t50", "list\t60\n"),
     *["huge\t999999999999"] * 3,
 ]
 

@@ -113,6 +113,8 @@ def test_bad_arguments_fail_without_touching_anything(project):
     assert run("word-count", project / "titles", project) == 1
     assert run("word-count", project / "misc", project / "misc/out") == 1
     assert run("word-count", project / "m*/*.txt", project / "misc") == 1
+    assert run("word-count", project / "titles", project / "misc") == 1
+    assert run("word-count", project / "titles", project / "links") == 1
     assert run("sampled-top-words", project / "titles", project / "out") == 1
     assert sorted(project.rglob("*")) == before
 

@@ -83,11 +83,12 @@ def test_statistics_are_exact_for_any_counts(spark, counts):
 def test_top_partners_are_exact_however_the_work_is_split(spark, max_narrow, max_profile, sign):
     rng = random.Random(max_narrow)
     sizes = [300, 280, 40, 25, 12, 12, 1] + [rng.randint(2, 7) for _ in range(80)]
-    groups = [(rng.sample(range(max(n + 20, 50)), n), rng.choice([1, 1, 2])) for n in sizes]
+    groups = [rng.sample(range(max(size + 20, 50)), size) for size in sizes]
+    groups += groups[1::3]
     shared = defaultdict(Counter)
-    for members, weight in groups:
+    for members in groups:
         for item, partner in permutations(members, 2):
-            shared[item][partner] += weight
+            shared[item][partner] += 1
     expected = [
         (item, partner, scores[partner], pos)
         for item, scores in shared.items()
@@ -95,19 +96,18 @@ def test_top_partners_are_exact_however_the_work_is_split(spark, max_narrow, max
         if scores[partner] >= 2
     ]
 
-    rows = [(group, item, weight) for group, (items, weight) in enumerate(groups) for item in items]
-    memberships = frame(spark, rows, "group bigint, item bigint, weight bigint")
+    rows = [(group, item) for group, members in enumerate(groups) for item in members]
+    memberships = frame(spark, rows, "group bigint, item bigint")
     found = top_partners(memberships, 3, 2, F.asc if sign > 0 else F.desc, max_narrow, max_profile)
     assert sorted(rows_of(found)) == sorted(expected)
 
 
-def test_huge_groups_are_not_paired_out(spark):
-    size = 100_000
-    memberships = spark.range(size).select(
-        F.explode(F.lit([1, 2])).alias("group"), F.col("id").alias("item"), F.lit(1).alias("weight")
-    )
-    partners = top_partners(memberships, 2, 2, F.asc).groupBy("partner", "shared").count()
-    assert sorted(rows_of(partners)) == [(0, 2, size - 1), (1, 2, size - 1), (2, 2, 2)]
+def test_huge_groups_and_their_copies_are_not_paired_out(spark):
+    size = 50_000
+    copied = spark.range(size * 40).selectExpr(f"id div {size} as group", f"id % {size} as item")
+    larger = spark.range(size + 1).selectExpr("-1 as group", "id as item")
+    partners = top_partners(copied.union(larger), 2, 2, F.asc).groupBy("partner", "shared").count()
+    assert sorted(rows_of(partners)) == [(0, 41, size - 1), (1, 41, size - 1), (2, 41, 2)]
 
 
 def test_a_long_target_list_is_joined_from_runs_in_order(spark, as_if_large):
