@@ -25,21 +25,22 @@ def saved_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league's ranking in every saved run, beside each member's last rank before it."""
     site = Site(spark, data_dir)
-    counts = (
-        parse_counts(site.table("saved_counts").where(F.col("kind") == "page"), "line")
-        .withColumn("page_id", parse_id(F.col("key")))
-    )
+    lines = site.table("saved_counts").where(F.col("kind") == "page")
+    counts = parse_counts(lines, "line").withColumn("page_id", parse_id(F.col("key")))
     totals = add_up(counts, "run_no", "page_id").join(site.league, "page_id", "left_semi")
     ranks = rank_by_count(totals.where(F.col("cnt") > 0), ["run_no"])
     previous = F.lag("rank").over(Window.partitionBy("page_id").orderBy("run_no"))
     return ranks.select("run_no", "page_id", "cnt", "rank", previous.alias("prev_rank"))
 
 
-def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_saved_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, titles_batch: str = "titles"
+) -> DataFrame:
     """Keep a table of word totals: merge in each saved run, then the words of the titles.
 
     ``output`` holds the table ``totals`` and the ``rejected`` lines. Batches are named, so running
-    again on the same ``output`` merges only what is missing.
+    again on the same ``output`` merges only what is missing. Give each new delivery of titles a
+    ``titles_batch`` name of its own.
     """
     site, output = Site(spark, data_dir), output or scratch_path(spark)
     lines = site.table("saved_counts").where(F.col("kind") == "word")
@@ -55,5 +56,5 @@ def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None =
         saved = run.withColumns({"word": F.col("key"), "saved_cnt": cnt, "new_cnt": none})
         totals.accumulate(f"run-{run_no}", saved, sums)
     arrived = title_count(site.title_texts, site.stop_words)
-    totals.accumulate("titles", arrived.withColumns({"saved_cnt": none, "new_cnt": cnt}), sums)
+    totals.accumulate(titles_batch, arrived.withColumns({"saved_cnt": none, "new_cnt": cnt}), sums)
     return totals.read()

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.functions.times import DAY, period_number
+from linklex.functions.times import DAY, micros, period_number
 from linklex.operators.intervals import count_following, merge_spells
 from linklex.operators.links import (
     in_degree,
@@ -36,16 +36,29 @@ class SlidingTopLinks(LiveTopLists):
     SCHEMA = "window_start timestamp, page_id bigint, cnt bigint, pos int"
     KEY = ("window_start",)
     ITEM = "page_id"
+    SLIDE = timedelta(hours=6)
+    SLIDES_PER_WINDOW = 4
 
-    def follow(self, links: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> Self:
+    # A sighting lies in several consecutive windows. Keeping their counts in one state row makes
+    # it cost about one lookup in the state store instead of one for each window.
+    _WINDOWS_PER_ROW = 16
+
+    def follow(self, links: DataFrame) -> Self:
         """Follow a stream of link sightings."""
+        latest = period_number("seen_at", self.SLIDE)
+        windows = F.array(*[latest - back for back in range(self.SLIDES_PER_WINDOW)])
+        slot = F.pmod("window", F.lit(self._WINDOWS_PER_ROW))
+        slots = F.array(*[F.count_if(slot == number) for number in range(self._WINDOWS_PER_ROW)])
+        start = F.timestamp_micros((F.col("first_window") + F.col("slot")) * micros(self.SLIDE))
         counts = (
             _timed_sightings(links)
-            .select(F.window("seen_at", length, slide), "page_id")
-            .groupBy(F.col("window.start").alias("window_start"), "page_id")
-            .agg(F.count("*").alias("cnt"))
+            .withColumn("window", F.explode(windows))
+            .groupBy("page_id", (F.col("window") - slot).alias("first_window"))
+            .agg(slots.alias("slots"))
+            .select("page_id", "first_window", F.posexplode("slots").alias("slot", "cnt"))
+            .where(F.col("cnt") > 0)
         )
-        return self._follow(counts)
+        return self._follow(counts.select(start.alias("window_start"), "page_id", "cnt"))
 
 
 class LeagueRanks(LiveTable):
@@ -159,12 +172,12 @@ class LinkBursts(LiveTable):
     """Spells in which a page was sighted at least five times without a pause of over 30 minutes.
 
     Shorter spells are stored too, since later or late sightings may extend or join them. A batch
-    replaces all spells of the pages it touches.
+    rewrites only the spells near its own sightings, and deletes those that another has absorbed.
     """
 
     FEEDS = ("crawl_links",)
     SCHEMA = "page_id bigint, first_seen timestamp, last_seen timestamp, cnt bigint"
-    KEY = ("page_id",)
+    KEY = ("page_id", "first_seen")
     MAX_GAP = timedelta(minutes=30)
     MIN_SIGHTINGS = 5
 
@@ -178,8 +191,19 @@ class LinkBursts(LiveTable):
         return super().read().where(F.col("cnt") >= self.MIN_SIGHTINGS)
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
-        known = self._table.read(matching=rows.select("page_id").distinct())
-        self._table.merge(batch, merge_spells(known.unionByName(rows), self.MAX_GAP))
+        reach = rows.groupBy("page_id").agg(
+            (F.unix_micros(F.min("first_seen")) - micros(self.MAX_GAP)).alias("earliest"),
+            (F.unix_micros(F.max("last_seen")) + micros(self.MAX_GAP)).alias("latest"),
+        )
+        near = materialize(
+            self._table.read(matching=reach.select("page_id"))
+            .join(reach, "page_id")
+            .where("unix_micros(last_seen) >= earliest and unix_micros(first_seen) <= latest")
+            .select(*rows.columns)
+        )
+        merged = materialize(merge_spells(near.unionByName(rows), self.MAX_GAP))
+        absorbed = near.join(merged, list(self.KEY), "left_anti").withColumn("cnt", F.lit(0))
+        self._table.merge(batch, merged.unionByName(absorbed), delete=F.col("cnt") == 0)
 
 
 class EarlyLinks(LiveTable):
