@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from linklex.operators.skew import SHARD, copy_to_shards, deal_to_shards, hot_keys, shard_size
 from linklex.scratch import Checkpoint, materialize_counted
+from linklex.session import preferring
 
 Step = Callable[[DataFrame], DataFrame]
 
 # Each save costs a write, while each unsaved step makes the plan deeper and a lost task dearer.
 STEPS_PER_SAVE = 4
 
+# Without a stage number in their class names, chained steps share one piece of compiled code.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 # A partition of the index holds at least the first number of links, and one per core is enough
 # until they hold the second.
 _FEW_LINKS, _MANY_LINKS = 20_000, 500_000
@@ -101,24 +106,28 @@ def received(value: Column) -> Column:
     return F.when(F.col("arrived"), value)
 
 
+def _advance(
+    state: DataFrame, step: Step, times: int, checkpoint: Checkpoint, **metrics: Column
+) -> DataFrame:
+    for _ in range(times):
+        state = step(state)
+    with preferring(state.sparkSession, _SHARED_CODE):
+        return checkpoint.save(state, **metrics)
+
+
 def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply ``step`` exactly ``times`` times and return the saved result."""
     checkpoint = Checkpoint()
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_SAVE == 0 or done == times:
-            state = checkpoint.save(state)
+    for done in range(0, times, STEPS_PER_SAVE):
+        state = _advance(state, step, min(STEPS_PER_SAVE, times - done), checkpoint)
     return state
 
 
-def settle(state: DataFrame, step: Step, busy: Column, max_steps: int | None = None) -> DataFrame:
+def settle(state: DataFrame, step: Step, busy: Column, max_steps: float = math.inf) -> DataFrame:
     """Apply ``step`` until no row is ``busy``, which is checked at every save."""
-    checkpoint = Checkpoint()
-    done = 0
+    checkpoint, done = Checkpoint(), 0
     while True:
-        for _ in range(STEPS_PER_SAVE):
-            state = step(state)
+        state = _advance(state, step, STEPS_PER_SAVE, checkpoint, busy=F.count_if(busy))
         done += STEPS_PER_SAVE
-        state = checkpoint.save(state, busy=F.count_if(busy))
-        if not checkpoint.metrics["busy"] or (max_steps and done >= max_steps):
+        if not checkpoint.metrics["busy"] or done >= max_steps:
             return state

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linklex.graph.propagation import LinkIndex, own, received, settle
+from linklex.graph.propagation import LinkIndex, own, received, repeat
 from linklex.graph.views import neighbour_links
 from linklex.operators.ranking import first_per_group
 from linklex.operators.skew import join_skewed
@@ -56,12 +56,12 @@ def classify_by_words(words: DataFrame, labels: DataFrame, smoothing: float = 0.
     return best.select("page_id", "topic")
 
 
-def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Label propagation: a ``topic`` for each ``page_id`` that some labelled page is joined to.
+def classify_by_neighbours(edges: DataFrame, labels: DataFrame, steps: int = 6) -> DataFrame:
+    """Label propagation: a ``topic`` for each ``page_id`` within ``steps`` of a labelled page.
 
-    Unlabelled pages adopt the topic with the most votes among their neighbours, step after step,
-    until no page gets its first topic. A vote weighs less the more neighbours the voter has, since
-    a page that everything links to says little, and double if the voter's topic is a label.
+    In each step the unlabelled pages adopt the topic with the most votes among their neighbours.
+    A vote weighs less the more neighbours the voter has, since a page that everything links to says
+    little, and double if the voter's topic is a label.
     """
     neighbours = neighbour_links(edges)
     degrees = neighbours.groupBy("src").count()
@@ -74,7 +74,6 @@ def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
     decision = [
         F.max_by("topic", F.struct(labelled, "votes", "topic")).alias("topic"),
         F.bool_or(labelled).alias("labelled"),
-        (F.count("held") == 0).alias("fresh"),
     ]
     start = labels.select(F.col("page_id").alias("node"), "topic", F.lit(True).alias("labelled"))
     with LinkIndex(links) as index:
@@ -83,4 +82,4 @@ def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
         def step(state: DataFrame) -> DataFrame:
             return relay(state).groupBy("node", "topic").agg(*tally).groupBy("node").agg(*decision)
 
-        return settle(start, step, F.col("fresh")).select(F.col("node").alias("page_id"), "topic")
+        return repeat(start, step, steps).select(F.col("node").alias("page_id"), "topic")

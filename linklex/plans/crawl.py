@@ -16,7 +16,10 @@ from linklex.sources.text import write_keys
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pages have each number of incoming or of outgoing links, or at least that many."""
+    """How many pages have each number of incoming or of outgoing links, or at least that many.
+
+    Returns the ``direction``, ``in`` or ``out``, the ``degree``, ``n_pages`` and ``n_at_least``.
+    """
     degrees = edge_degrees(Site(spark, data_dir).crawl).toDF("page_id", "in", "out")
     counts = degrees.unpivot([], ["in", "out"], "direction", "cnt")
     return count_histogram(counts, ["direction"]).select(
@@ -28,7 +31,11 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of pages that link to each other, with the links each way."""
+    """The pairs of pages that link to each other, with the links each way.
+
+    Link exchanges inflate popularity. Returns the smaller id as ``page_a``, then ``page_b``,
+    ``cnt_ab`` and ``cnt_ba``.
+    """
     src, dst = F.col("src"), F.col("dst")
     return (
         Site(spark, data_dir)
@@ -40,14 +47,22 @@ def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_cited_pages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """For every page, the pages that are linked from most of the same sources, two at least."""
+    """For every page, the pages that are linked from most of the same sources, two at least.
+
+    Returns ``page_id``, ``related_id``, the number of ``shared`` sources and ``pos`` from 1. The
+    greater id wins a tie. Repeats and self-links are ignored.
+    """
     links = distinct_links(Site(spark, data_dir).crawl).where(F.col("src") != F.col("dst"))
     related = top_partners(links.toDF("group", "item"), n, min_shared=2, tie_break=F.desc)
     return related.toDF("page_id", "related_id", "shared", "pos")
 
 
 def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's neighbours, the linked pairs among them, and their share of all such pairs."""
+    """Every page's neighbours, the linked pairs among them, and their share of all such pairs.
+
+    Directions are ignored. Returns ``page_id``, ``neighbours``, ``triangles`` and ``clustering``,
+    which is 0 with fewer than two neighbours.
+    """
     crawl = Site(spark, data_dir).crawl
     neighbours = F.col("neighbours").cast("double")
     clustering = F.when(neighbours > 1, 2 * F.col("triangles") / (neighbours * (neighbours - 1)))
@@ -63,7 +78,10 @@ def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_adjacency_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the crawl as a link dump, one line per source, which the link jobs can read."""
+    """Write the crawl as a link dump, one line per source, which the link jobs can read.
+
+    Returns ``src`` and its ``line``, in which the targets ascend and repeats are kept.
+    """
     lists = list_targets(Site(spark, data_dir).crawl.select("src", "dst"))
     line = F.concat(F.col("src").cast("string"), F.lit(": "), "targets")
     lines = materialize(lists.select("src", line.alias("line")))

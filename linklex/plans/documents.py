@@ -35,7 +35,11 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Each document's most characteristic words, by count times inverse document frequency."""
+    """Each document's most characteristic words, by count times inverse document frequency.
+
+    Returns ``doc_id``, ``word``, its ``cnt`` there, the ``n_docs`` that hold it, the ``score`` and
+    ``pos`` from 1. Scores that agree to six decimals tie, and the smaller word wins.
+    """
     site = Site(spark, data_dir)
     words = plain_words(site.documents.select("doc_id", "text"), site.stop_words)
     counts = materialize(count_tokens(words, by=["doc_id"]))
@@ -55,7 +59,11 @@ def _counts_by_language(site: Site) -> DataFrame:
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The most frequent words of each language, with their share of that language's words."""
+    """The most frequent words of each language, with their share of that language's words.
+
+    Returns one ascending top list per ``lang``: ``word``, ``cnt``, ``share`` and ``pos``. A missing
+    language counts as ``unknown``.
+    """
     counts = _counts_by_language(Site(spark, data_dir))
     totals = counts.groupBy("lang").agg(F.sum("cnt").alias("total"))
     share = (F.col("cnt") / F.col("total")).alias("share")
@@ -68,6 +76,9 @@ def word_frequency_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The order among equal counts does not matter, so the places come from the histogram of counts
     and the vocabulary is never sorted.
+
+    Returns ``lang``, ``n_words``, ``slope``, ``intercept`` and ``r_squared`` for the languages
+    whose counts are not all equal. Natural text has a slope near -1.
     """
     first, last = F.col("greater") + 1, F.col("greater") + F.col("equal")
     histogram = count_histogram(_counts_by_language(Site(spark, data_dir)), ["lang"])

@@ -22,7 +22,11 @@ from linklex.sources.text import write_pairs
 
 
 def parse_adjacency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the dump into the tables ``adjacency`` and ``rejected``; report on every line."""
+    """Validate the dump into the tables ``adjacency`` and ``rejected``; report on every line.
+
+    Returns ``line_no`` and ``status``, and for valid lines ``src``, the ``targets`` as listed and
+    ``n_targets``.
+    """
     output = output or scratch_path(spark)
     lines = Site(spark, data_dir).table("link_lines")
     checked = lines.withColumn("status", records.link_line_status(F.col("line")))
@@ -50,19 +54,29 @@ def in_degree_all(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def rank_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every linked page with the number of linked pages that have fewer incoming links."""
+    """Every linked page with the number of linked pages that have fewer incoming links.
+
+    Returns ``page_id``, ``cnt`` and ``rank``, as if the whole dump were one league.
+    """
     return rank_by_count(links.in_degree(Site(spark, data_dir).dump_edges))
 
 
 def dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that have a line but link to nothing, with the links that lead into them."""
+    """The pages that have a line but link to nothing, with the links that lead into them.
+
+    Readers who arrive there cannot click on. A page that links only to itself is not one of them.
+    Returns ``page_id`` and ``cnt``.
+    """
     pages = links.page_profiles(Site(spark, data_dir).adjacency)
     dead_ends = pages.where((F.col("lines") > 0) & (F.col("out_links") == 0))
     return dead_ends.select("page_id", F.col("in_links").alias("cnt"))
 
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that are linked to but have no line, with their links and distinct referrers."""
+    """The pages that are linked to but have no line, with their links and distinct referrers.
+
+    These are the pages most worth writing next. Returns ``page_id``, ``cnt`` and ``referrers``.
+    """
     site = Site(spark, data_dir)
     sources = site.adjacency.select(F.col("src").alias("page_id")).distinct()
     return (
@@ -74,7 +88,11 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that would go if orphans were deleted again and again, and in which wave."""
+    """The pages that would go if orphans were deleted again and again, and in which wave.
+
+    Returns ``page_id`` and ``round_no``, which is 1 for today's orphans. Pages on a cycle, or
+    reachable from one, never go.
+    """
     site = Site(spark, data_dir)
     sources = site.adjacency.select(F.col("src").alias("node"))
     waves = peel(sources, distinct_links(site.dump_edges), minimum=1)
@@ -82,7 +100,11 @@ def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one table of all pages with their titles and link counts, to read results by name."""
+    """Write one table of all pages with their titles and link counts, to read results by name.
+
+    Returns ``page_id``, the current ``title``, ``in_links``, ``out_links``, ``has_line`` and
+    ``is_orphan``, for every id in the dump or in the titles.
+    """
     site = Site(spark, data_dir)
     has_line = F.col("lines") > 0
     catalog = (
@@ -96,7 +118,11 @@ def page_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count six ways in which the dump, the titles and the league can disagree."""
+    """Count six ways in which the dump, the titles and the league can disagree.
+
+    Worth running before the jobs. Always returns six ``problem``, ``cnt`` rows; the first counts
+    lines and the others count pages.
+    """
     site = Site(spark, data_dir)
     names = site.titles.dropna(subset=["page_id", "title"]).groupBy("page_id")
     traces = [
@@ -129,7 +155,11 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links added or dropped between the dump and the crawl, for sources that are in both."""
+    """The links added or dropped between the dump and the crawl, for sources that are in both.
+
+    A page that the crawler missed does not lose its links that way. Returns ``src``, ``dst`` and
+    the ``change``, ``added`` or ``dropped``.
+    """
     site = Site(spark, data_dir)
     crawled = site.crawl.select("src", "dst", F.lit(True).alias("crawled"))
     dumped = site.adjacency.select("src", F.explode_outer("dsts"), F.lit(False))

@@ -44,6 +44,9 @@ def apply_page_updates(
 
     ``output`` holds the table ``pages`` and the ``rejected`` lines. Running again on the same
     ``output``, also after a stop, merges only what is missing.
+
+    A page's latest edit decides, by ``edited_at`` and then ``update_id``. Returns ``src``, its
+    ascending ``targets`` and that ``update_id``, which is null for an unedited page.
     """
     site = Site(spark, data_dir)
     pages = _load_dump(site, output or scratch_path(spark))
@@ -59,6 +62,8 @@ def refresh_in_degree(
     """Merge the effect of the edits into the dump's stored link counts and list what changed.
 
     ``output`` holds the tables ``in_degree`` and ``pages``, and the ``rejected`` lines.
+
+    Returns ``page_id``, ``old_cnt`` and ``new_cnt`` where the two differ.
     """
     site, output = Site(spark, data_dir), output or scratch_path(spark)
     pages = _load_dump(site, output)

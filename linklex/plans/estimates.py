@@ -17,34 +17,53 @@ _PERCENTILES = (50, 90, 99)
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a small summary of each day's title words, and estimate the vocabulary from those."""
+    """Store a small summary of each day's title words, and estimate the vocabulary from those.
+
+    Returns the UTC ``day``, its exact ``cnt`` of occurrences, the ``day_estimate`` of its distinct
+    words and the ``total_estimate`` to date, with a standard error under 1%.
+    """
     site = Site(spark, data_dir)
     summaries = distinct.summarize_days(daily_words(site.titles, site.stop_words))
     return distinct.vocabulary_sizes(write_table(summaries, output))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """The words that make up ``share`` of all title words, found without counting every word."""
+    """The words that make up ``share`` of all title words, found without counting every word.
+
+    None is missed, and none with under half that share is reported. Returns ``word``, the
+    ``estimate`` of its count and the exact ``total``.
+    """
     site = Site(spark, data_dir)
     return frequencies.frequent_words(plain_words(site.title_texts, site.stop_words), share)
 
 
 def approx_distinct_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different pages link to each page, which repeated links cannot inflate."""
+    """About how many different pages link to each page, which repeated links cannot inflate.
+
+    Returns ``page_id``, the exact ``cnt`` of links and the ``estimate``, with a standard error
+    under 1%.
+    """
     return distinct.distinct_referrers(Site(spark, data_dir).crawl)
 
 
 def approx_league_in_degree(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store one summary of the links that can serve any league, and answer this league from it."""
+    """Store one summary of the links that can serve any league, and answer this league from it.
+
+    Returns ``page_id``, the ``estimate`` and the ``total`` of links. No estimate is too low, and
+    few are too high by more than a 100,000th of the total.
+    """
     site = Site(spark, data_dir)
     summary = write_table(frequencies.summarize_links(site.crawl), output)
     return frequencies.estimate_in_degree(summary, site.league)
 
 
 def approx_in_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of each league's links, within a 10,000th of its members."""
+    """The median and upper percentiles of each league's links, within a 10,000th of its members.
+
+    Unlinked members count as 0. Returns ``league_id``, ``members``, ``p50``, ``p90`` and ``p99``.
+    """
     values = F.percentile_approx("cnt", [percent / 100 for percent in _PERCENTILES], 10_000)
     columns = [F.col("values")[place].alias(f"p{p}") for place, p in enumerate(_PERCENTILES)]
     return (
@@ -56,10 +75,18 @@ def approx_in_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_page_reach(spark: SparkSession, data_dir: str, clicks: int = 3) -> DataFrame:
-    """About how many pages lead to each page within a few clicks, not only directly."""
+    """About how many pages lead to each page within a few clicks, not only directly.
+
+    Returns ``page_id`` and the ``estimate``, which includes the page itself and has a standard
+    error near 3%.
+    """
     return distinct.reach(Site(spark, data_dir).crawl, clicks).toDF("page_id", "estimate")
 
 
 def approx_referrer_overlap(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """About how far every two of the most linked pages are linked from the same sources."""
+    """About how far every two of the most linked pages are linked from the same sources.
+
+    Returns ``page_a``, the greater ``page_b`` and the ``overlap``: the referrers of both as a share
+    of the referrers of either.
+    """
     return distinct.referrer_overlap(Site(spark, data_dir).crawl, n)

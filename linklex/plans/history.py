@@ -16,14 +16,22 @@ from linklex.stores.keyed_table import KeyedTable
 
 
 def saved_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five whole-number statistics of every saved run and kind, for comparing the runs."""
+    """The five whole-number statistics of every saved run and kind, for comparing the runs.
+
+    Lines with the same key add up first. Returns ``run_no``, ``kind``, ``n_keys``, ``mean_cnt``,
+    ``sum_cnt``, ``min_cnt``, ``max_cnt`` and ``var_cnt``.
+    """
     counts = parse_counts(Site(spark, data_dir).table("saved_counts"), "line")
     totals = add_up(counts, "run_no", "kind", "key")
     return summarize_counts(totals, ["run_no", "kind"]).drop("n_zeros")
 
 
 def league_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The league's ranking in every saved run, beside each member's last rank before it."""
+    """The league's ranking in every saved run, beside each member's last rank before it.
+
+    Returns ``run_no``, ``page_id``, ``cnt``, ``rank`` and ``prev_rank``, which is null in the first
+    run in which the member has a link.
+    """
     site = Site(spark, data_dir)
     lines = site.table("saved_counts").where(F.col("kind") == "page")
     counts = parse_counts(lines, "line").withColumn("page_id", parse_id(F.col("key")))

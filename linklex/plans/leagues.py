@@ -16,27 +16,40 @@ from linklex.scratch import materialize
 
 
 def league_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages of the dump link to each member of the league, and how often."""
+    """Which pages of the dump link to each member of the league, and how often.
+
+    This shows what a member's rank rests on. Returns the member's ``page_id``, ``src`` and ``cnt``.
+    """
     site = Site(spark, data_dir)
     backlinks = league_links(weighted_edges(site.dump_edges), site.league)
     return backlinks.select(F.col("dst").alias("page_id"), "src", "cnt")
 
 
 def rank_all_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the linked members of every league, of any size, by their incoming links in the dump."""
+    """Rank the linked members of every league, of any size, by their incoming links in the dump.
+
+    Returns ``league_id``, ``page_id``, ``cnt`` and ``rank``, where 0 is the least popular.
+    """
     site = Site(spark, data_dir)
     linked = join_skewed(site.members, in_degree(site.dump_edges), ["page_id"])
     return rank_by_count(materialize(linked.select("league_id", "page_id", "cnt")), ["league_id"])
 
 
 def league_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five statistics of each league's crawled links, with unlinked members counted as 0."""
+    """The five statistics of each league's crawled links, with unlinked members counted as 0.
+
+    Returns ``league_id``, ``members``, ``unlinked``, ``mean_cnt``, ``sum_cnt``, ``min_cnt``,
+    ``max_cnt`` and ``var_cnt``.
+    """
     statistics = summarize_counts(Site(spark, data_dir).member_counts, ["league_id"])
     return statistics.withColumnsRenamed({"n_keys": "members", "n_zeros": "unlinked"})
 
 
 def league_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """What each league is about: the words that the most of its members have in their titles."""
+    """What each league is about: the words that the most of its members have in their titles.
+
+    Returns one ascending top list per ``league_id``: ``word``, the ``cnt`` of members and ``pos``.
+    """
     site = Site(spark, data_dir)
     titled = join_skewed(site.members, current_titles(site.titles), ["page_id"])
     counts = count_tokens(distinct_title_words(titled, site.stop_words), by=["league_id"])
@@ -44,7 +57,11 @@ def league_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 
 
 def league_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawled links from each league to each, and their share of all that the first sends."""
+    """The crawled links from each league to each, and their share of all that the first sends.
+
+    A link counts once for every league of its source and every league of its target. Returns
+    ``from_league``, ``to_league``, ``cnt`` and ``share``.
+    """
     site = Site(spark, data_dir)
     flows = materialize(_flows(site.crawl, materialize(site.members)))
     totals = flows.groupBy("from_league").agg(

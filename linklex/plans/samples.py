@@ -31,7 +31,11 @@ def draw_titles(titles: DataFrame, seed: str, draws: int) -> DataFrame:
 def sample_lines(
     spark: SparkSession, data_dir: str, seed: str = "42", lines_per_draw: int = 5
 ) -> DataFrame:
-    """A repeatable sample of titles with replacement, one draw per ``lines_per_draw`` lines."""
+    """A repeatable sample of titles with replacement, one draw per ``lines_per_draw`` lines.
+
+    Returns each drawn row's ``position`` from 0, its ``line_no`` and ``title``, and as ``weight``
+    how often it was drawn. The number of draws is rounded up.
+    """
     titles = Site(spark, data_dir).titles
     return draw_titles(titles, seed, -(-titles.count() // lines_per_draw))
 
@@ -44,7 +48,11 @@ def sampled_top_words(
     draws: int = 10_000,
     n: int = 20,
 ) -> DataFrame:
-    """The most frequent strict words in a seeded sample of titles; ``output`` lists the words."""
+    """The most frequent strict words in a seeded sample of titles; ``output`` lists the words.
+
+    Returns ``word``, its ``cnt`` in the sample and ``pos`` from 1, in frequency order. A line that
+    is drawn twice counts twice.
+    """
     site = Site(spark, data_dir)
     drawn = draw_titles(site.titles, seed, draws).withColumnRenamed("title", "text")
     place = F.row_number().over(Window.orderBy(*frequency_order()))
@@ -54,7 +62,11 @@ def sampled_top_words(
 
 
 def replay_drawn_samples(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Each user's most frequent strict words over the title lines that the user drew."""
+    """Each user's most frequent strict words over the title lines that the user drew.
+
+    User names are trimmed and lowercased. Returns ``user_name``, ``word``, ``cnt`` and ``pos`` from
+    1, in frequency order.
+    """
     site = Site(spark, data_dir)
     draws = (
         site.table("drawn_lines")

@@ -19,7 +19,11 @@ from linklex.sources.tables import write_table
 def title_inverted_index(
     spark: SparkSession, data_dir: str, output: str | None = None, block_size: int = 1000
 ) -> DataFrame:
-    """Write, for each word, the sorted ids of the pages that ever had it in a title, in blocks."""
+    """Write, for each word, the sorted ids of the pages that ever had it in a title, in blocks.
+
+    Returns ``word``, ``block_no`` from 0, ``n_pages`` and the ``page_ids`` as text. Blocks keep the
+    rows small however common a word is.
+    """
     site = Site(spark, data_dir)
     titles = site.titles.select("page_id", "title").dropna()
     postings = title_words(titles, site.stop_words).distinct()
@@ -42,7 +46,11 @@ def _words_with_links(site: Site) -> DataFrame:
 
 
 def word_link_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title word: its pages, how many of them nothing links to, and the links to the others."""
+    """Per title word: its pages, how many of them nothing links to, and the links to the others.
+
+    Only current titles count, each once per word. Returns ``word``, ``n_pages``, ``unlinked`` and
+    ``in_links``.
+    """
     return (
         _words_with_links(Site(spark, data_dir))
         .groupBy("word")
@@ -55,7 +63,11 @@ def word_link_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_pages_per_word(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The answer to every one-word search: the most linked pages whose title holds the word."""
+    """The answer to every one-word search: the most linked pages whose title holds the word.
+
+    Returns ``word``, ``page_id``, its ``cnt`` of links and ``pos`` from 1. The greater id wins a
+    tie, and unlinked pages take part.
+    """
     words = _words_with_links(Site(spark, data_dir)).select("word", "page_id", "cnt")
     return first_per_group(words, ["word"], [F.desc("cnt"), F.desc("page_id")], n)
 
@@ -64,6 +76,9 @@ def orphan_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each orphan of the crawl, a page that could link to it.
 
     That is the most linked page among those with the rarest of the orphan's title words.
+
+    Returns ``page_id``, that ``word`` and the ``suggested_id``; both are null if no linked page
+    shares a word with the orphan.
     """
     site = Site(spark, data_dir)
     pages = materialize(edge_degrees(site.crawl).select("page_id", "in_links"))

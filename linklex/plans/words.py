@@ -28,7 +28,11 @@ from linklex.sources.text import write_pairs
 
 
 def tokenize_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a token table for reuse: each piece of a title, its word, and a stop-word mark."""
+    """Write a token table for reuse: each piece of a title, its word, and a stop-word mark.
+
+    Returns ``line_no``, the piece's ``pos`` from 1, the ``token`` as written, its normalized
+    ``word`` and ``is_stop``.
+    """
     site = Site(spark, data_dir)
     pieces = F.posexplode(split_at("title", DELIMITERS)).alias("place", "token")
     stopped = site.stop_words.distinct().withColumn("is_stop", F.lit(True))
@@ -58,7 +62,11 @@ def frequency_dictionary(
 
 
 def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the plain and the strict tokenizer count differently, with both counts."""
+    """The words that the plain and the strict tokenizer count differently, with both counts.
+
+    This explains why a sample's top words differ from the full count's. Returns ``word``,
+    ``plain_cnt`` and ``strict_cnt``, either of which may be 0.
+    """
     site = Site(spark, data_dir)
     plain = plain_words(site.title_texts, stop_words=()).withColumn("strict", F.lit(False))
     strict = strict_words(site.title_texts, stop_words=()).withColumn("strict", F.lit(True))
@@ -74,7 +82,11 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title words that are written in several ways, each with its most frequent spelling."""
+    """The title words that are written in several ways, each with its most frequent spelling.
+
+    Returns ``word``, its ``cnt``, its number of ``forms``, the ``usual_form`` (the smallest, on a
+    tie) and that form's ``usual_cnt``.
+    """
     site = Site(spark, data_dir)
     pieces = tokenize_delimiters(site.title_texts).withColumn("word", trim_padding("word"))
     forms = count_tokens(pieces).toDF("form", "cnt").withColumn("word", F.lower("form"))
@@ -116,7 +128,12 @@ def stop_list_review(spark: SparkSession, data_dir: str, min_percent: int = 1) -
 
 
 def title_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
-    """Pairs of consecutive title words that recur, and their ``lift`` over mere chance."""
+    """Pairs of consecutive title words that recur, and their ``lift`` over mere chance.
+
+    Stop words are removed first, so a pair may have had one between its words. Returns
+    ``first_word``, ``second_word``, ``cnt`` and ``lift``: the count divided by what it would be if
+    first and second words were matched at random, among all pairs, rare ones too.
+    """
     site = Site(spark, data_dir)
     words, pairs = F.col("words"), F.size("words") - 1
     consecutive = F.arrays_zip(F.slice(words, 1, pairs), F.slice(words, 2, pairs))
@@ -137,7 +154,11 @@ def title_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> Dat
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """For every title word, the words that share the most titles with it, two at least."""
+    """For every title word, the words that share the most titles with it, two at least.
+
+    Returns ``word``, ``companion``, the title rows they are in ``together``, the ``share`` that
+    those make of the word's rows, and ``pos`` from 1. The smaller companion wins a tie.
+    """
     site = Site(spark, data_dir)
     words = distinct_title_words(site.titles.select("line_no", "title"), site.stop_words)
     memberships = materialize(words.toDF("group", "item"))
@@ -151,7 +172,11 @@ def word_cooccurrence(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day: the words that arrived in titles, the new ones, and the vocabulary so far."""
+    """Day by day: the words that arrived in titles, the new ones, and the vocabulary so far.
+
+    Returns the UTC ``day``, its ``cnt`` of occurrences, its ``distinct_words``, the ``new_words``
+    among them and the ``vocabulary`` to date. Both windows see one row per day at most.
+    """
     site = Site(spark, data_dir)
     is_new = F.col("day") == F.min("day").over(Window.partitionBy("word"))
     days = (
@@ -170,7 +195,11 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_words(
     spark: SparkSession, data_dir: str, n: int = 10, days: int = 7, min_count: int = 3
 ) -> DataFrame:
-    """Each day's title words that rose most against the ``days`` before, once those are covered."""
+    """Each day's title words that rose most against the ``days`` before, once those are covered.
+
+    Returns the UTC ``day``, ``word``, that day's ``cnt``, the ``prior_cnt``, the ``rise``, which is
+    ``cnt / (prior_cnt + 1)``, and ``pos`` from 1. The smaller word wins a tie.
+    """
     site = Site(spark, data_dir)
     counts = materialize(count_tokens(daily_words(site.titles, site.stop_words), by=["day"]))
     before = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-days, -1)

@@ -1,8 +1,9 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Session settings. Library functions work with any session; no result depends on these."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split an oversized join partition even where the next operator must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep the generated code of a whole loop, so that no iteration compiles it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -19,3 +22,16 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``settings`` laid over the library's own."""
     builder = SparkSession.builder.appName("linklex").config(map={**SETTINGS, **(settings or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of ``settings`` that the user has left open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linklex.operators.ranking import top_n_per_group
 from linklex.scratch import materialize, scratch_scope
+from linklex.session import preferring
 from linklex.sources.tables import SCHEMAS
 from linklex.stores.keyed_table import KeyedTable
 
@@ -32,19 +32,6 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the user left open, for the queries started in the block."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class LiveTable:
     """A stored table in ``folder``, together with the stream that keeps it current.
 
@@ -106,7 +93,7 @@ class LiveTable:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
-        with _state_on_disk(self._spark):
+        with preferring(self._spark, _STATE_SETTINGS):
             self._queries.append(writer.trigger(**self._trigger).start())
 
 
