@@ -18,8 +18,9 @@ from linklex.functions.lexicon import DELIMITERS, STOP_WORDS
 from linklex.jobs import links, words
 from linklex.operators.counts import add_up, invalid_count_lines, parse_counts
 from linklex.operators.links import invalid_link_lines, parse_adjacency
-from linklex.operators.numbering import number_lines
+from linklex.operators.numbering import lines_numbered_in_place
 from linklex.operators.ranking import sort_by_key, top_n_per_group
+from linklex.operators.sampling import sample_positions, take_rows
 from linklex.operators.tokens import StopWords
 from linklex.sources.tables import write_table
 from linklex.sources.text import (
@@ -131,9 +132,10 @@ def sampled_top_words(
 ) -> None:
     """List the most frequent words of a seeded sample of lines, the most frequent first."""
     require_apart(spark, output, source, stop_words)
-    lines = number_lines(read_lines(spark, source))
-    top = words.sampled_top_words(lines, seed, draws, n, _stop_words(spark, stop_words))
-    write_keys(top.select("word"), output)
+    with lines_numbered_in_place(read_lines(spark, source)) as (lines, population):
+        drawn = take_rows(lines, sample_positions(spark, seed, draws, population))
+        top = words.top_drawn_words(drawn, _stop_words(spark, stop_words), n)
+        write_keys(top.select("word"), output)
 
 
 def orphan_pages(spark: SparkSession, source: str, output: str, strict: bool = False) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linklex import explode_links, parse_adjacency, read_lines
 from linklex.plans import crawl, dump, edits, history, samples, words
 from linklex.scratch import Checkpoint, materialize, scratch_path, scratch_scope
+from linklex.session import preferring
 from linklex.stores.keyed_table import KeyedTable
 from tests.awkward_site import awkward_tables
 from tests.support import Interrupted, frame, interrupt_commit, lines_in, rows_of, write_site
@@ -52,6 +53,14 @@ def test_a_cluster_must_name_the_shared_folder():
     assert scratch_path(cluster).startswith("hdfs:///shared/linklex-")
 
 
+def test_preferred_settings_yield_to_the_user_and_do_not_outlast_their_block(spark, configure):
+    configure("example.chosen", "by the user")
+    with preferring(spark, {"example.chosen": "no", "example.open": "yes"}):
+        assert spark.conf.get("example.chosen") == "by the user"
+        assert spark.conf.get("example.open") == "yes"
+    assert spark.conf.get("example.open", None) is None
+
+
 @pytest.mark.parametrize("compact_after", [1, 2, 16])
 def test_batches_insert_replace_and_delete_whole_keys(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after)

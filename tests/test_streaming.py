@@ -1,4 +1,4 @@
-"""Live tables against plain Python, over shuffled deliveries with a crash and restarts between."""
+"""Live tables against plain Python, over shuffled deliveries with crashes and restarts between."""
 
 from __future__ import annotations
 
@@ -145,6 +145,13 @@ class Feeds:
         fixed = [frame(spark, TABLES[table], SCHEMAS[table]) for table in kind.FIXED]
         return kind(spark, str(self.root / "live"), interval).follow(*streams, *fixed)
 
+    def forget_last_batch(self):
+        """Leave the checkpoint as a crash would that came just after the table took a batch."""
+        commits = self.root / "live/checkpoints/table/commits"
+        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+        for commit in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:
+            commit.unlink()
+
     def catch_up(self):
         return sorted(rows_of(self.start().wait().read()))
 
@@ -155,12 +162,13 @@ def few_state_partitions(configure):
 
 
 @pytest.mark.parametrize("definition", DEFINITIONS)
-def test_the_table_is_right_after_every_delivery_and_after_a_crash(spark, tmp_path, definition):
+def test_the_table_is_right_after_every_delivery_and_after_crashes(spark, tmp_path, definition):
     feeds = Feeds(spark, tmp_path, definition.__name__)
     for third in range(3):
         for feed in feeds.kind.FEEDS:
             feeds.deliver(feed, random.Random(4).sample(TABLES[feed], len(TABLES[feed]))[third::3])
         if third == 1:
+            feeds.forget_last_batch()
             with interrupt_commit(1, "/table/"), pytest.raises(StreamingQueryException):
                 feeds.catch_up()
         assert feeds.catch_up() == sorted(definition(feeds.delivered))

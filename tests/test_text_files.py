@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from linklex import number_lines, read_counts, read_lines, read_lookup, write_keys, write_pairs
+from linklex.operators.numbering import lines_numbered_in_place
 from linklex.sources.text import read_delimiters
 from tests.support import frame, lines_in, rows_of
 
@@ -68,5 +69,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path,
     files = {"a": range(5), "b": range(5, 3000), "c": [], "d": range(3000, 3400)}
     for name, numbers in files.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
-    numbered = number_lines(read_lines(spark, str(tmp_path)))
-    assert sorted(rows_of(numbered)) == [(number, str(number)) for number in range(3400)]
+    lines, expected = read_lines(spark, str(tmp_path)), [(n, str(n)) for n in range(3400)]
+    assert sorted(rows_of(number_lines(lines))) == expected
+    with lines_numbered_in_place(lines) as (numbered, total):
+        assert (sorted(rows_of(numbered)), total) == (expected, 3400)
+        assert rows_of(numbered.where("text = '3100'")) == [(3100, "3100")]
