@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +51,18 @@ class LinkIndex:
                 self._hot, self._keys = hot, ["src", SHARD]
                 spread = deal_to_shards(spread, hot, ["src"])
         self._cached = spread.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
-        self._cached.persist().count()
 
     def __enter__(self) -> LinkIndex:
+        with ExitStack() as cleanup:
+            cleanup.enter_context(preferring(self.links.sparkSession, _SHARED_CODE))
+            cleanup.callback(self._cached.unpersist)
+            # Spark plans with a cache's partitioning only once the cache is filled.
+            self._cached.persist().count()
+            self._cleanup = cleanup.pop_all()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._cached.unpersist()
+        self._cleanup.close()
 
     def _as_sources(self, nodes: DataFrame) -> DataFrame:
         sources = nodes.withColumnRenamed("node", "src")
@@ -106,20 +112,13 @@ def received(value: Column) -> Column:
     return F.when(F.col("arrived"), value)
 
 
-def _advance(
-    state: DataFrame, step: Step, times: int, checkpoint: Checkpoint, **metrics: Column
-) -> DataFrame:
-    for _ in range(times):
-        state = step(state)
-    with preferring(state.sparkSession, _SHARED_CODE):
-        return checkpoint.save(state, **metrics)
-
-
 def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply ``step`` exactly ``times`` times and return the saved result."""
     checkpoint = Checkpoint()
-    for done in range(0, times, STEPS_PER_SAVE):
-        state = _advance(state, step, min(STEPS_PER_SAVE, times - done), checkpoint)
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % STEPS_PER_SAVE == 0 or done == times:
+            state = checkpoint.save(state)
     return state
 
 
@@ -127,7 +126,8 @@ def settle(state: DataFrame, step: Step, busy: Column, max_steps: float = math.i
     """Apply ``step`` until no row is ``busy``, which is checked at every save."""
     checkpoint, done = Checkpoint(), 0
     while True:
-        state = _advance(state, step, STEPS_PER_SAVE, checkpoint, busy=F.count_if(busy))
-        done += STEPS_PER_SAVE
+        for _ in range(STEPS_PER_SAVE):
+            state = step(state)
+        state, done = checkpoint.save(state, busy=F.count_if(busy)), done + STEPS_PER_SAVE
         if not checkpoint.metrics["busy"] or done >= max_steps:
             return state

@@ -33,9 +33,10 @@ def distances(start, steps):
     """The distance of every page that ``steps`` leads to from ``start``."""
     found, queue = {start: 0}, [start]
     for page in queue:
-        for following in steps[page] - found.keys():
-            found[following] = found[page] + 1
-            queue.append(following)
+        for following in steps[page]:
+            if following not in found:
+                found[following] = found[page] + 1
+                queue.append(following)
     return found
 
 
