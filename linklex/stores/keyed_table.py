@@ -41,6 +41,9 @@ class KeyedTable:
     A key may have several rows; a batch replaces them together. After ``compact_after`` batches of
     changes the whole table is written anew, which bounds the work of a read. Older folders are left
     in place, so DataFrames that were read earlier stay valid. There must be only one writer.
+
+    For a table that grows with time, ``period`` names a whole-number column such as a day. Lookups
+    by it then skip the files and row groups that are older than anything they ask for.
     """
 
     def __init__(
@@ -50,11 +53,12 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         compact_after: int = 16,
+        period: str | None = None,
     ) -> None:
         self._spark, self._path, self._key = spark, path, list(key)
         self._fields = StructType.fromDDL(schema).fields
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
-        self._compact_after = compact_after
+        self._compact_after, self._period = compact_after, period
         markers = filesystem.list_names(spark, f"{path}/commits")
         self._commits = [_Commit.from_marker(marker) for marker in markers]
 
@@ -80,7 +84,8 @@ class KeyedTable:
             return
         self._commit(batch, rows, is_whole=not self._commits, delete=delete)
         if len(self._since_whole(self._commits)) > self._compact_after:
-            self._commit("", self.read(), is_whole=True)
+            whole = self.read().sortWithinPartitions(self._period) if self._period else self.read()
+            self._commit("", whole, is_whole=True)
 
     def accumulate(
         self,
@@ -131,8 +136,12 @@ class KeyedTable:
         self._commits.append(commit)
 
     def _read(self, commits: list[_Commit], matching: DataFrame | None) -> DataFrame:
+        is_recent = F.lit(True)
+        if commits and matching is not None and self._period in matching.columns:
+            is_recent = F.col(self._period) >= matching.agg(F.min(self._period)).first()[0]
+
         def scan(chosen: list[_Commit]) -> DataFrame:
-            rows = self._scan(chosen)
+            rows = self._scan(chosen).where(is_recent)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         needed = self._since_whole(commits)

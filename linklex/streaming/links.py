@@ -29,6 +29,10 @@ def _timed_sightings(links: DataFrame) -> DataFrame:
     return links.select(F.col("dst").alias("page_id"), "seen_at").dropna()
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", period_number("seen_at", DAY))
+
+
 class SlidingTopLinks(LiveTopLists):
     """The most sighted link targets in windows of 24 hours that start every six hours, UTC."""
 
@@ -124,16 +128,18 @@ class DistinctLinks(LiveTable):
 
     @cached_property
     def _sightings(self) -> KeyedTable:
-        schema, key = "src bigint, dst bigint, seen_at timestamp", ["src", "dst", "seen_at"]
-        return KeyedTable(self._spark, f"{self._folder}/sightings", schema, key)
+        schema = "src bigint, dst bigint, seen_at timestamp, day bigint"
+        key = ["src", "dst", "seen_at", "day"]
+        return KeyedTable(self._spark, f"{self._folder}/sightings", schema, key, period="day")
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
-        timed = rows.dropna().distinct()
+        timed = materialize(_with_day(rows.dropna().distinct()))
         known = self._sightings.read(matching=timed)
         self._sightings.merge(batch, timed.join(known, timed.columns, "left_anti"))
 
         _, fresh = self._sightings.changes(batch)
-        news = fresh.unionByName(rows.where(F.col("seen_at").isNull())).withColumns(
+        untimed = _with_day(rows.where(F.col("seen_at").isNull()))
+        news = fresh.unionByName(untimed).withColumns(
             {
                 "first_seen": F.col("seen_at"),
                 "last_seen": F.col("seen_at"),
@@ -219,12 +225,13 @@ class EarlyLinks(LiveTable):
         " seen_at timestamp, day bigint"
     )
     KEY = ("line_no",)
+    PERIOD = "day"
 
     def follow(self, titles: DataFrame, links: DataFrame) -> Self:
         """Follow a stream of titles and a stream of link sightings."""
         appearances = titles.select("line_no", "page_id", "seen_at").dropna()
         both = appearances.unionByName(_timed_sightings(links), allowMissingColumns=True)
-        return self._follow(both.withColumn("day", period_number("seen_at", DAY)))
+        return self._follow(_with_day(both))
 
     def read(self) -> DataFrame:
         """The counts after the last finished batch."""
@@ -234,7 +241,7 @@ class EarlyLinks(LiveTable):
     def _sightings(self) -> KeyedTable:
         schema = "page_id bigint, day bigint, seen_at timestamp, cnt bigint"
         key = ["page_id", "day", "seen_at"]
-        return KeyedTable(self._spark, f"{self._folder}/sightings", schema, key)
+        return KeyedTable(self._spark, f"{self._folder}/sightings", schema, key, period="day")
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
         def days_beside(timed: DataFrame, offset: int) -> DataFrame:
@@ -248,4 +255,4 @@ class EarlyLinks(LiveTable):
         titles = materialize(touched.union(rows.where(F.col("line_no").isNotNull())))
         sightings = materialize(self._sightings.read(matching=days_beside(titles, 1)))
         counted = count_following(titles.drop("day"), sightings.drop("day"), DAY)
-        self._table.merge(batch, counted.withColumn("day", period_number("seen_at", DAY)))
+        self._table.merge(batch, _with_day(counted))

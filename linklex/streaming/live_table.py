@@ -43,8 +43,10 @@ class LiveTable:
     FEEDS: ClassVar[Sequence[str]]
     FIXED: ClassVar[Sequence[str]] = ()
 
+    # How the rows are stored; see ``KeyedTable``.
     SCHEMA: ClassVar[str]
     KEY: ClassVar[Sequence[str]]
+    PERIOD: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         self._spark, self._folder = spark, folder
@@ -76,7 +78,8 @@ class LiveTable:
         self._table.merge(batch, rows)
 
     def _open(self) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/table", self.SCHEMA, self.KEY)
+        path = f"{self._folder}/table"
+        return KeyedTable(self._spark, path, self.SCHEMA, self.KEY, period=self.PERIOD)
 
     def _follow(self, stream: DataFrame, output_mode: str = "update") -> Self:
         def handle(rows: DataFrame, batch_id: int) -> None:

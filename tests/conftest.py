@@ -18,8 +18,6 @@ def session():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            # On tiny inputs the JVM's optimizing compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

@@ -80,6 +80,18 @@ def test_batches_insert_replace_and_delete_whole_keys(spark, tmp_path, compact_a
     assert [rows_of(side) for side in reopened.changes("third")] == [[("c", 4)], [("b", 6)]]
 
 
+def test_a_lookup_by_period_skips_older_data_in_the_scan(spark, tmp_path, capsys):
+    schema = "day bigint, key string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["day", "key"], compact_after=2, period="day")
+    for day in range(4):
+        table.merge(f"day {day}", frame(spark, [(day, "a"), (day, "b")], schema))
+    found = table.read(matching=frame(spark, [(3, "a"), (2, "b")], schema))
+    assert sorted(rows_of(found)) == [(2, "b"), (3, "a")]
+    assert table.read(matching=frame(spark, [], schema)).isEmpty()
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(day,2)" in capsys.readouterr().out
+
+
 def test_a_batch_that_was_cut_short_is_invisible_and_can_be_done_again(spark, tmp_path):
     def add(batch: str, value: int) -> list[tuple]:
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
