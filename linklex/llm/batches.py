@@ -56,6 +56,12 @@ def list_array(parts: list[np.ndarray] | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts))
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of some bytes between consecutive 64-bit offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -77,14 +83,14 @@ def random_numbers(seed: int, count: int) -> np.ndarray:
 class CharacterTable:
     """A number for every character, worked out only up to the highest code point met so far."""
 
-    def __init__(self, number_of: Callable[[str], int]) -> None:
-        self._number_of, self._numbers = number_of, np.empty(0, np.int64)
+    def __init__(self, number_of: Callable[[str], int], dtype: type = np.int64) -> None:
+        self._number_of, self._numbers = number_of, np.empty(0, dtype)
 
     def look_up(self, points: np.ndarray) -> np.ndarray:
         """The numbers of the given code points."""
-        missing = range(len(self._numbers), int(points.max(initial=0)) + 1)
-        if missing:
-            self._numbers = np.append(self._numbers, [self._number_of(chr(p)) for p in missing])
+        if missing := range(len(self._numbers), int(points.max(initial=0)) + 1):
+            more = np.fromiter(map(self._number_of, map(chr, missing)), self._numbers.dtype)
+            self._numbers = np.append(self._numbers, more)
         return self._numbers[points]
 
 

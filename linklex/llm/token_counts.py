@@ -13,34 +13,50 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Sequence
-from functools import lru_cache, partial
-from operator import sub
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linklex.llm.batches import apply_in_slices, list_array, struct_array, text_or_empty
+from linklex.llm.batches import (
+    apply_in_slices,
+    binary_array,
+    list_array,
+    struct_array,
+    text_or_empty,
+)
+from linklex.llm.pieces import PieceCutter
 from linklex.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
-# A task remembers the tables of so many pieces.
-_REMEMBERED_PIECES = 1 << 18
+# The larger a slice, the more of its pieces share their rows of the table.
+_SLICE_BYTES = 1 << 23
 
-# The pieces that fall apart when they lose their last letter.
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+
+def _contents(values: pa.Array) -> np.ndarray:
+    """The bytes of a new binary array, end to end, as signed numbers."""
+    return np.frombuffer(values.buffers()[2], np.int8, values.total_values_length)
+
+
+def _shared_lengths(pieces: pa.Array) -> np.ndarray:
+    """How many leading bytes each of some sorted, distinct pieces shares with the one before."""
+    data, lengths = _contents(pieces), pc.binary_length(pieces).to_numpy()
+    starts, places = np.cumsum(lengths) - lengths, np.arange(len(data))
+    within = places - np.repeat(starts, lengths)
+    previous = np.repeat(np.append(0, lengths[:-1]), lengths)
+    differs = (within >= previous) | (data != data[places - previous])
+    return np.minimum.reduceat(np.where(differs, within, len(data)), starts)
 
 
 class PrefixCounter:
-    """Builds the table of single texts inside a task."""
+    """Builds the tables of a batch of texts."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._wide_gaps = regex.compile(r"\s\s+").finditer
-        self._steps = lru_cache(_REMEMBERED_PIECES)(self._piece_steps)
+        self._specials, self._cutter = Vocabulary({}, vocabulary.specials), PieceCutter()
         self._single = [vocabulary.ranks[bytes([byte])] for byte in range(256)]
 
         # For each token: what it makes with a token on its left; and the tokens that stand at its
@@ -48,22 +64,21 @@ class PrefixCounter:
         self._merges = {token: {} for token in self._single}
         self._endings = {token: ((token, 1, math.inf),) for token in self._single}
         for spelling, token in sorted(vocabulary.ranks.items(), key=lambda item: item[1]):
-            last, counts = self._table(spelling)
+            self._extend(last := [-1], counts := [0], spelling)
             if counts[-1] == 2:
                 *inner, (right, length, _) = self._endings[last[-1]]
                 self._merges[right][last[-1 - length]], self._merges[token] = token, {}
                 whole = (token, len(spelling), math.inf)
                 self._endings[token] = (*inner, (right, length, token), whole)
 
-    def _table(self, piece: bytes) -> tuple[list[int], list[int]]:
-        """The last token and the count of every prefix of one piece.
+    def _extend(self, last: list[int], counts: list[int], more: bytes) -> None:
+        """Add a row for each byte to the table of a piece: its last token and its count.
 
         A new byte takes a token from the end of the prefix before it if that merge outranks the
         one that would absorb the token there, and then tries the same further to the left.
         """
         merges, endings, single = self._merges, self._endings, self._single
-        last, counts = [-1], [0]
-        for start, byte in enumerate(piece):
+        for start, byte in enumerate(more, len(last) - 1):
             token = single[byte]
             while start:
                 partners = merges[token]
@@ -75,68 +90,68 @@ class PrefixCounter:
                     break
             last.append(token)
             counts.append(counts[start] + 1)
-        return last, counts
-
-    def _piece_steps(self, piece: str) -> bytes:
-        """By how much each character changes the count of one piece, as signed bytes."""
-        encoded = piece.encode()
-        _, counts = self._table(encoded)
-        if len(encoded) > len(piece):
-            counts = [n for n, byte in zip(counts, encoded + b" ") if not 0x80 <= byte < 0xC0]
-        elif piece in _LONG_CONTRACTIONS:
-            counts[2] = 2
-        return array("b", map(sub, counts[1:], counts)).tobytes()
-
-    def _count(self, pieces: list[str]) -> int:
-        return sum(array("b", b"".join(map(self._steps, pieces))))
-
-    def _ordinary_counts(self, text: str) -> np.ndarray:
-        steps = b"\0" + b"".join(map(self._steps, self._split(text)))
-        counts = np.frombuffer(steps, np.int8).cumsum(dtype=np.int32)
-        # A run of white space is two pieces before a word, but only one at the end of a prefix.
-        for gap in self._wide_gaps(text):
-            counts[gap.end()] = counts[gap.start()] + self._count([gap[0]])
-        return counts
 
-    def _special_counts(self, before: str, special: str) -> np.ndarray:
+    def _steps(self, pieces: pa.Array) -> np.ndarray:
+        """By how much each byte changes the count. Pieces that begin alike share those rows."""
+        encoded = pieces.dictionary_encode()
+        order = pc.sort_indices(encoded.dictionary)
+        distinct = encoded.dictionary.take(order)
+        last, counts, tables = [-1], [0], array("i")
+        spellings = distinct.to_numpy(zero_copy_only=False)
+        for piece, shared in zip(spellings, _shared_lengths(distinct).tolist()):
+            del last[shared + 1 :], counts[shared + 1 :]
+            self._extend(last, counts, piece[shared:])
+            tables.fromlist(counts)
+
+        rows = np.array(tables)
+        offsets = np.append(0, np.cumsum(pc.binary_length(distinct)))
+        steps = binary_array(np.diff(rows)[rows[1:] > 0].astype(np.int8), offsets)
+        return _contents(steps.take(np.argsort(order)).take(encoded.indices))
+
+    def _count_piece(self, piece: str) -> int:
+        self._extend([-1], counts := [0], piece.encode())
+        return counts[-1]
+
+    def _ordinary_tables(self, texts: list[str]) -> Iterator[np.ndarray]:
+        pieces, joined = self._cutter.cut(texts), "\0".join(texts)
+        counts = np.zeros(len(pieces.leading), np.int32)
+        counts[1:] = self._steps(pieces.spellings)[:-1]
+        counts = np.cumsum(counts, out=counts)[pieces.leading]
+        # A run of white space is two pieces before a word, but only one at the end of a prefix.
+        count_gap = cache(self._count_piece)
+        for start, end in pieces.gaps:
+            counts[end] = counts[start] + count_gap(joined[start:end])
+        for table in np.split(counts, np.cumsum([len(text) + 1 for text in texts])[:-1]):
+            table -= table[0]
+            yield table
+
+    def _special_table(self, before: str, special: str) -> np.ndarray:
         """What a special string adds: it is ordinary text until its last character is there."""
-        tail = self._split(before)[-2:]
-        begun = ["".join(tail) + special[:end] for end in range(1, len(special))]
-        added = [self._count(self._split(text)) - self._count(tail) for text in begun]
-        return np.array([0, *added, 1], np.int32)
-
-    def counts(self, text: str) -> np.ndarray:
-        """At each index from 0 to its length, the tokens of the text's prefix of that length."""
-        counts, start = np.zeros(len(text) + 1, np.int32), 0
-        parts = self._vocabulary.split_specials(text)
-        for place, part in enumerate(parts):
-            if place % 2:
-                added = self._special_counts(parts[place - 1], part)
-            else:
-                added = self._ordinary_counts(part)
-            counts[start : start + len(added)] = counts[start] + added
-            start += len(part)
-        return counts
-
-    def counts_batch(self, texts: pa.Array) -> pa.ListArray:
-        """The table of every text."""
-        return list_array([self.counts(text) for text in texts.to_pylist()])
-
-    def summary_batch(self, budgets: Sequence[int], texts: pa.Array) -> pa.StructArray:
-        """Every text's ``n_tokens`` and, for each budget, its ``fitting_chars``."""
-        tables = [self.counts(text) for text in texts.to_pylist()]
-        fitting = [[np.flatnonzero(table <= budget)[-1] for budget in budgets] for table in tables]
-        return struct_array(
-            n_tokens=np.array([table[-1] for table in tables], np.int64),
-            fitting_chars=list_array(np.array(fitting, np.int64)),
-        )
+        tail = "".join(regex.findall(SPLIT_PATTERN, before)[-2:])
+        begun = [regex.findall(SPLIT_PATTERN, tail + special[:end]) for end in range(len(special))]
+        counts = [sum(map(self._count_piece, pieces)) for pieces in begun]
+        return np.array([*counts, counts[0] + 1], np.int32) - counts[0]
+
+    def tables(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """For each text, at each index from 0 to its length, the tokens of the prefix that long."""
+        split = [self._specials.split_specials(text) for text in texts]
+        ordinary = self._ordinary_tables([part for parts in split for part in parts[::2]])
+        for parts in split:
+            tables = [next(ordinary)]
+            for before, special in zip(parts[::2], parts[1::2]):
+                added = self._special_table(before, special) + tables[-1][-1]
+                tables += [added[1:-1], next(ordinary) + added[-1]]
+            yield np.concatenate(tables)
 
 
 def prefix_counts(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The table to store: element ``i``, from 0, counts the tokens of the first ``i`` characters."""
-    return apply_in_slices(
-        text_or_empty(text), lambda: PrefixCounter(vocabulary).counts_batch, "array<int>"
-    )
+    """The table to store: at index ``i``, from 0, the tokens of the first ``i`` characters."""
+    counter = PrefixCounter(vocabulary)
+
+    def compute(texts: pa.Array) -> pa.Array:
+        return list_array(list(counter.tables(texts.to_pylist())))
+
+    return apply_in_slices(text_or_empty(text), lambda: compute, "array<int>", _SLICE_BYTES)
 
 
 def tokens_in_prefix(counts: Column, chars: Column | int) -> Column:
@@ -154,15 +169,26 @@ def truncate(text: Column | str, counts: Column, budget: Column | int) -> Column
     return F.left(text_or_empty(text), fitting_chars(counts, budget))
 
 
-def token_summary(text: Column | str, vocabulary: Vocabulary, budgets: Sequence[int] = ()) -> Column:
+def token_summary(
+    text: Column | str, vocabulary: Vocabulary, budgets: Sequence[int] = ()
+) -> Column:
     """A struct of a text's ``n_tokens`` and the array of its ``fitting_chars`` for each budget.
 
     For budgets that are known beforehand, this spares moving the table out of the task.
     """
     if min(budgets, default=0) < 0:
         raise ValueError("a budget cannot be negative")
-    return apply_in_slices(
-        text_or_empty(text),
-        lambda: partial(PrefixCounter(vocabulary).summary_batch, budgets),
-        "n_tokens bigint, fitting_chars array<bigint>",
-    )
+    counter = PrefixCounter(vocabulary)
+
+    def compute(texts: pa.Array) -> pa.Array:
+        answers = np.array(
+            [
+                [table[-1], *(np.flatnonzero(table <= budget)[-1] for budget in budgets)]
+                for table in counter.tables(texts.to_pylist())
+            ],
+            np.int64,
+        )
+        return struct_array(n_tokens=answers[:, 0], fitting_chars=list_array(answers[:, 1:]))
+
+    returns = "n_tokens bigint, fitting_chars array<bigint>"
+    return apply_in_slices(text_or_empty(text), lambda: compute, returns, _SLICE_BYTES)
