@@ -11,7 +11,7 @@ Zhang, "EmbedJoin", 2017).
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +19,15 @@ import numpy as np
 from linklex.llm.batches import code_points, random_numbers, scramble
 
 # The coins lie on one tape. Each walk starts so far after the last, and each character reads the
-# tape at an offset of its own below this.
-_STRIDE = 1 << 16
+# tape at an offset of its own below this, so the cells in use stay in the processor's cache.
+_STRIDE = 1 << 12
 
 # Texts of similar length walk side by side, in a matrix of about so many characters.
 _MATRIX_CHARS = 1 << 20
 
+# Gives, for places by text, walk and sample, after how many steps the walk has left them.
+_Trail = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class EditEmbedding:
@@ -46,12 +49,13 @@ class EditEmbedding:
         result = np.zeros((len(texts), self.bands, self.band_size), np.uint8)
         tape, waiting = self._tape(lengths.max(initial=0)), np.argsort(-lengths)
         waiting = waiting[: np.count_nonzero(lengths)]
+        space = np.empty(self.walks * (_MATRIX_CHARS + lengths.max(initial=0)), np.int64)
         while len(waiting):
             group, waiting = np.split(waiting, [_MATRIX_CHARS // lengths[waiting[0]] + 1])
             points = np.zeros((len(group), lengths[group[0]]), np.uint32)
             for row, text in zip(points, group):
                 row[: lengths[text]] = code_points(texts[text])
-            samples = self._sample(points, lengths[group], self._walk(points, tape))
+            samples = self._sample(points, lengths[group], self._walk(points, tape, space))
             result[group] = samples.reshape(len(group), self.bands, self.band_size)
         return result
 
@@ -61,18 +65,17 @@ class EditEmbedding:
         moves = np.where(random_numbers(self.seed, cells) >> 63, np.arange(1, cells + 1), cells)
         return np.minimum.accumulate(moves[::-1])[::-1].copy()
 
-    def _walk(self, points: np.ndarray, tape: np.ndarray) -> np.ndarray:
-        """By place, walk and text: after how many steps the walk has left that place."""
-        offsets = (points.T * np.uint32(0x9E3779B1) // _STRIDE).astype(np.int64, order="C")
-        starts = np.arange(self.walks)[:, None] * _STRIDE
-        trail = np.empty((len(offsets), self.walks, len(points)), np.int64)
-        cursor = starts + offsets[0]
+    def _walk(self, points: np.ndarray, tape: np.ndarray, space: np.ndarray) -> _Trail:
+        """Take all walks over a matrix of texts, a character at a time."""
+        hashed = points * np.uint32(0x9E3779B1) // (2**32 // _STRIDE)
+        offsets, walks = hashed.T.astype(np.int64, order="C"), np.arange(self.walks)[:, None]
+        trail = space[: self.walks * points.size].reshape(len(offsets), self.walks, len(points))
+        cursor = walks * _STRIDE + offsets[0]
         for cells, shift in zip(trail, np.diff(offsets, axis=0, append=0)):
             tape.take(cursor, out=cells, mode="clip")
             np.add(cells, shift, out=cursor)
-        trail -= offsets[:, None, :]
-        trail -= starts
-        return trail
+        texts = np.arange(len(points))[:, None, None]
+        return lambda places: trail[places, walks, texts] - offsets[places, texts] - walks * _STRIDE
 
     def _sampled_steps(self, totals: np.ndarray) -> np.ndarray:
         """By text, walk and sample: a step that is uniform below the walk's total.
@@ -91,15 +94,16 @@ class EditEmbedding:
             steps[:, walk, sample] = stations[stations.searchsorted(totals[:, walk]) - 1]
         return steps
 
-    def _sample(self, points: np.ndarray, lengths: np.ndarray, trail: np.ndarray) -> np.ndarray:
-        texts, walks = np.arange(len(points))[:, None, None], np.arange(self.walks)[:, None]
-        steps = self._sampled_steps(trail[lengths - 1, :, np.arange(len(points))])
+    def _sample(self, points: np.ndarray, lengths: np.ndarray, trail: _Trail) -> np.ndarray:
+        last = lengths[:, None, None] - 1
+        steps = self._sampled_steps(trail(last)[:, :, 0])
         # Bisect for the first place that the walk has not left by each sampled step.
         places = np.zeros_like(steps)
-        for bit in reversed(range(len(trail).bit_length())):
-            passed = np.minimum(places + (1 << bit), len(trail))
-            places = np.where(trail[passed - 1, walks, texts] <= steps, passed, places)
-        return scramble(steps << 21 | points[texts, places]).astype(np.uint8)
+        for bit in reversed(range(points.shape[1].bit_length())):
+            passed = np.minimum(places + (1 << bit) - 1, last)
+            places = np.where(trail(passed) <= steps, passed + 1, places)
+        characters = points[np.arange(len(points))[:, None, None], places]
+        return scramble(steps << 21 | characters).astype(np.uint8)
 
 
 def _common_length(one: str, other: str, start: int, other_start: int) -> int:
