@@ -5,7 +5,9 @@ A written table cuts a plan's lineage, outlives any executor and tells the optim
 
 from __future__ import annotations
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,7 +27,10 @@ _paths_in_scope: ContextVar[list[str] | None] = ContextVar("paths_in_scope", def
 
 @functools.cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="linklex-")
+    """For a local session that names no folder: a new one, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="linklex-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,14 +42,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """Name an unused path in the shared checkpoint folder."""
+def _new_path(spark: SparkSession, label: str, scope: list[str] | None) -> str:
     path = f"{_shared_folder(spark)}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex}"
-    if (paths := _paths_in_scope.get()) is not None:
-        paths.append(path)
+    if scope is not None:
+        scope.append(path)
     return path
 
 
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """Name an unused path in the shared checkpoint folder."""
+    return _new_path(spark, label, _paths_in_scope.get())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends.
@@ -62,9 +71,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 class Checkpoint:
-    """The latest state of a loop. Saving a state removes the table of the state before it."""
+    """The latest state of a loop. Saving a state removes the table of the state before it.
+
+    Its tables belong to the scope that it was made in, so a pass can have a scope of its own.
+    """
 
     def __init__(self) -> None:
+        self._scope = _paths_in_scope.get()
         self._path: str | None = None
         self.metrics: dict[str, Any] = {}
 
@@ -74,7 +87,7 @@ class Checkpoint:
         The aggregates in ``metrics`` are computed during the write and left in ``self.metrics``.
         """
         spark = rows.sparkSession
-        path = scratch_path(spark)
+        path = _new_path(spark, "table", self._scope)
         if metrics:
             observation = Observation()
             named = [metric.alias(name) for name, metric in metrics.items()]
@@ -88,6 +101,19 @@ class Checkpoint:
         return spark.read.schema(rows.schema).parquet(path)
 
 
+class Pile:
+    """A union that is saved now and then as it grows, so that its plan stays small."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self._parts, self._checkpoint = rows, 1, Checkpoint()
+
+    def add(self, rows: DataFrame) -> None:
+        """Append those columns of ``rows`` that the pile has."""
+        self.rows, self._parts = self.rows.union(rows.select(*self.rows.columns)), self._parts + 1
+        if self._parts % 12 == 0:
+            self.rows = self._checkpoint.save(self.rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a scan of it."""
     return Checkpoint().save(rows)
