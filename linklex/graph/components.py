@@ -11,13 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.propagation import LinkIndex, own, settle
+from linklex.graph.propagation import LinkIndex, own, search, settle
 from linklex.graph.views import both_ways, neighbour_links, nodes_of
 from linklex.operators.links import edge_degrees, in_degree
 from linklex.operators.ranking import top_n
 from linklex.operators.skew import join_skewed
 from linklex.scratch import materialize, materialize_counted
 
+_LEAST_LABEL = -(2**63)
+
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """Turn ``node``, ``label`` into ``node``, ``group_id`` (the least node) and ``group_size``."""
@@ -38,8 +40,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, patience: int = 16)
     start = nodes.withColumns({"label": F.xxhash64("node"), "changed": F.lit(True)})
     with LinkIndex(neighbour_links(edges)) as index:
         step = index.exchange(changed, label=least, changed=least < own("label"))
-        labels = settle(start, step, changed, patience)
-        if labels.where("changed").isEmpty():
+        labels, is_over = settle(start, step, changed, patience)
+        if is_over:
             return labels.drop("changed")
         bridges = materialize(
             index.follow(labels)
@@ -79,7 +81,7 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _least_labels_both_ways(index: LinkIndex, links: DataFrame, seed: int) -> DataFrame:
     # The most linked node gets the least label of all, so that the main body closes at once.
     pivot = F.lit(top_n(in_degree(links), "page_id", 1).first().page_id).cast("bigint")
-    flip = F.xxhash64(F.lit(seed), pivot).bitwiseXOR(F.lit(-(2**63)))
+    flip = F.xxhash64(F.lit(seed), pivot).bitwiseXOR(F.lit(_LEAST_LABEL))
     label = F.xxhash64(F.lit(seed), "node").bitwiseXOR(flip)
     start = nodes_of(links).withColumns(
         {"upstream": label, "downstream": label, "changed": F.lit(True)}
@@ -88,13 +90,16 @@ def _least_labels_both_ways(index: LinkIndex, links: DataFrame, seed: int) -> Da
     stayed, forward = ~F.col("arrived"), F.col("forward")
     upstream = F.min(F.when(stayed | forward, F.col("upstream")))
     downstream = F.min(F.when(stayed | ~forward, F.col("downstream")))
-    step = index.exchange(
+    is_final = (F.greatest("upstream", "downstream") == _LEAST_LABEL) & ~F.col("changed")
+    return search(
+        index,
+        start,
         F.col("changed"),
+        lambda state: state.where(is_final),
         upstream=upstream,
         downstream=downstream,
         changed=(upstream < own("upstream")) | (downstream < own("downstream")),
-    )
-    return settle(start, step, F.col("changed")).drop("changed")
+    ).drop("changed")
 
 
 def _without_loose_ends(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.propagation import LinkIndex, own, received, settle
+from linklex.graph.propagation import LinkIndex, own, received, search
 from linklex.graph.views import both_ways
 
 # How a node is connected to the centre, as bits.
@@ -20,13 +20,15 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
         {"distance": F.lit(0), "origin": F.col("node"), "fresh": F.lit(True)}
     )
     with LinkIndex(links) as index:
-        step = index.exchange(
+        return search(
+            index,
+            start,
             fresh,
+            lambda state: state.where(~fresh),
             distance=F.coalesce(own("distance"), F.min("distance") + 1),
             origin=F.coalesce(own("origin"), F.min("origin")),
             fresh=F.bool_and("arrived"),
-        )
-        return settle(start, step, fresh).drop("fresh")
+        ).drop("fresh")
 
 
 def bow_tie(nodes: DataFrame, links: DataFrame, centre: DataFrame) -> DataFrame:
@@ -38,8 +40,14 @@ def bow_tie(nodes: DataFrame, links: DataFrame, centre: DataFrame) -> DataFrame:
     merged = F.bit_or(F.col("bits").bitwiseAND(F.coalesce(received(F.col("passes")), F.lit(_ALL))))
     start = centre.withColumns({"bits": F.lit(_ALL), "fresh": F.lit(True)})
     with LinkIndex(both_ways(links).select("src", "dst", passes.alias("passes"))) as index:
-        step = index.exchange(F.col("fresh"), bits=merged, fresh=~merged.eqNullSafe(own("bits")))
-        found = settle(start, step, F.col("fresh"))
+        found = search(
+            index,
+            start,
+            F.col("fresh"),
+            lambda state: state.where((F.col("bits") == _ALL) & ~F.col("fresh")),
+            bits=merged,
+            fresh=~merged.eqNullSafe(own("bits")),
+        )
 
     bits = F.col("bits")
     region = (

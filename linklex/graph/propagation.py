@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklex.graph.views import nodes_of
 from linklex.operators.skew import SHARD, copy_to_shards, deal_to_shards, hot_keys, shard_size
-from linklex.scratch import Checkpoint, materialize_counted
+from linklex.scratch import Checkpoint, materialize, materialize_counted
 from linklex.session import preferring
 
 Step = Callable[[DataFrame], DataFrame]
@@ -18,6 +20,9 @@ Step = Callable[[DataFrame], DataFrame]
 # Each save costs a write, while each unsaved step makes the plan deeper and a lost task dearer.
 STEPS_PER_SAVE = 4
 
+# A search that is still running after so many steps looks for links that it can leave behind.
+STEPS_BEFORE_SHEDDING = 16
+
 # Without a stage number in their class names, chained steps share one piece of compiled code.
 _SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
@@ -42,7 +47,7 @@ class LinkIndex:
             size // _FEW_LINKS + 1,
         )
 
-        self._hot, self._keys, spread = None, ["src"], self.links
+        self.size, self._hot, self._keys, spread = size, None, ["src"], self.links
         # A source is split only if it would fill a noticeable part of a partition.
         limit = max(shard_size(spark), size // (16 * partitions))
         if size > limit:
@@ -50,7 +55,8 @@ class LinkIndex:
             if hot_count:
                 self._hot, self._keys = hot, ["src", SHARD]
                 spread = deal_to_shards(spread, hot, ["src"])
-        self._cached = spread.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        is_first = F.row_number().over(Window.partitionBy(*self._keys).orderBy("dst")) == 1
+        self._cached = spread.repartition(partitions, *self._keys).withColumn("_first", is_first)
 
     def __enter__(self) -> LinkIndex:
         with ExitStack() as cleanup:
@@ -71,18 +77,25 @@ class LinkIndex:
     def follow(self, nodes: DataFrame) -> DataFrame:
         """Carry each node's row along its links: ``node`` is now the target, ``src`` the origin."""
         moved = self._as_sources(nodes).join(self._cached.hint("merge"), self._keys)
-        return moved.withColumnRenamed("dst", "node").drop(SHARD)
+        return moved.withColumnRenamed("dst", "node").drop(SHARD, "_first")
+
+    def without_sources(self, nodes: DataFrame) -> DataFrame:
+        """The links that start at none of ``nodes``."""
+        sources = self._as_sources(nodes.select("node")).hint("merge")
+        return self._cached.join(sources, self._keys, "left_anti").select(*self.links.columns)
 
     def relay(self, sending: Column) -> Step:
         """A step that follows the links of the ``sending`` nodes and keeps every node's row too.
 
-        Carried rows have ``arrived`` set. A node's own row may come several times, so read it with
+        Carried rows have ``arrived`` set. A node's own row comes once per shard, so read it with
         :func:`own`. The step's plan mentions its input only once, which lets steps be chained.
         """
         link_keys = {key: f"link_{key}" for key in self._keys}
         links = self._cached.withColumnsRenamed(link_keys).hint("merge")
         matches = [F.col(key) == F.col(link_key) for key, link_key in link_keys.items()]
-        copies = F.expr("explode(if(dst is null, array(false), array(false, true)))")
+        copies = F.expr(
+            "explode(if(dst is null, array(false), if(_first, array(false, true), array(true))))"
+        )
         receiver = F.expr("if(arrived, dst, src)")
         return lambda nodes: (
             self._as_sources(nodes)
@@ -122,12 +135,45 @@ def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     return state
 
 
-def settle(state: DataFrame, step: Step, busy: Column, max_steps: float = math.inf) -> DataFrame:
-    """Apply ``step`` until no row is ``busy``, which is checked at every save."""
+def settle(
+    state: DataFrame, step: Step, busy: Column, max_steps: float = math.inf
+) -> tuple[DataFrame, bool]:
+    """Apply ``step`` until no row is ``busy``, as checked at every save; tell whether none is."""
     checkpoint, done = Checkpoint(), 0
     while True:
         for _ in range(STEPS_PER_SAVE):
             state = step(state)
         state, done = checkpoint.save(state, busy=F.count_if(busy)), done + STEPS_PER_SAVE
         if not checkpoint.metrics["busy"] or done >= max_steps:
-            return state
+            return state, not checkpoint.metrics["busy"]
+
+
+def search(
+    index: LinkIndex,
+    state: DataFrame,
+    sending: Column,
+    spent: Callable[[DataFrame], DataFrame],
+    busy: Column | None = None,
+    **update: Column,
+) -> DataFrame:
+    """Exchange until no node is ``busy``, by default ``sending``, over fewer and fewer links.
+
+    ``spent`` picks from a state the nodes that will never send again. Whenever their links make up
+    half of the index, it is rebuilt without those, and nodes that have no link left are moved out
+    of the state. So the steps along a long tail do not pay for the body behind it.
+    """
+    finished, patience, busy = [], STEPS_BEFORE_SHEDDING, sending if busy is None else busy
+    with ExitStack() as smaller_index:
+        while True:
+            state, is_over = settle(state, index.exchange(sending, **update), busy, patience)
+            if is_over:
+                return reduce(DataFrame.unionByName, finished, state)
+            live, size = materialize_counted(index.without_sources(spent(state)))
+            if 2 * size > index.size:
+                patience *= 2
+                continue
+            linked = materialize(nodes_of(live))
+            finished.append(state.join(linked, "node", "left_anti"))
+            state, patience = state.join(linked, "node", "left_semi"), STEPS_BEFORE_SHEDDING
+            smaller_index.close()
+            index = smaller_index.enter_context(LinkIndex(live))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.propagation import LinkIndex, own, received, repeat
+from linklex.graph.propagation import LinkIndex, own, received, settle
 from linklex.graph.views import neighbour_links
-from linklex.operators.ranking import first_per_group
 from linklex.operators.skew import join_skewed
 from linklex.scratch import materialize
 
@@ -25,43 +24,49 @@ def classify_by_words(words: DataFrame, labels: DataFrame, smoothing: float = 0.
     """Multinomial naive Bayes: a ``topic`` for each unlabelled ``page_id`` with a known word.
 
     ``words`` has distinct ``page_id``, ``word`` rows. The model holds only the pairs of word and
-    topic that were seen, and a page chooses among the topics seen with one of its words.
+    topic that were seen, but every topic is scored. The topic that sorts first wins a tie.
     """
     seen = materialize(words.join(labels, "page_id").groupBy("word", "topic").count())
-    vocabulary = seen.select("word").distinct().count()
+    vocabulary = max(seen.select("word").distinct().count(), 1)
     per_word = F.log(smoothing / (F.sum("count") + smoothing * vocabulary))
     topics = (
-        seen.groupBy("topic")
-        .agg(per_word.alias("per_word"))
-        .join(labels.groupBy("topic").agg(F.log(F.count("*")).alias("prior")), "topic")
-    )
-    evidence = (F.log1p(F.col("count") / smoothing) * _RESOLUTION).cast("bigint")
-    model = materialize(
-        join_skewed(seen.select("word", "topic", evidence.alias("evidence")), topics, ["topic"])
+        seen.select("topic", "count")
+        .union(labels.select("topic", F.lit(0)))
+        .groupBy("topic")
+        .agg(F.log(F.count_if(F.col("count") == 0)).alias("prior"), per_word.alias("per_word"))
+        .agg(F.collect_list(F.struct("*")))
     )
 
-    # Marking one row of each word lets the same join count a page's known words.
-    marked = model.withColumn(
-        "is_first", F.row_number().over(Window.partitionBy("word").orderBy("topic")) == 1
+    # Each word also has a row without a topic, which lets the same sum count a page's known words.
+    evidence = (F.log1p(F.col("count") / smoothing) * _RESOLUTION).cast("bigint")
+    model = seen.select("word", "topic", evidence.alias("evidence")).union(
+        seen.select("word", F.lit(None), F.lit(1)).distinct()
     )
-    known_words = F.sum("firsts").over(Window.partitionBy("page_id"))
-    score = F.col("prior") + known_words * F.col("per_word") + F.col("evidence") / _RESOLUTION
-    scores = (
-        join_skewed(words.join(labels, "page_id", "left_anti"), marked, ["word"])
-        .groupBy("page_id", "topic", "prior", "per_word")
-        .agg(F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("firsts"))
-        .withColumn("score", score)
+    has_topic = F.col("topic").isNotNull()
+    by_topic = F.map_from_entries(F.collect_list(F.when(has_topic, F.struct("topic", "evidence"))))
+
+    def ranked(topic: Column) -> Column:
+        support = F.coalesce(F.col("by_topic")[topic["topic"]], F.lit(0)) / _RESOLUTION
+        score = topic["prior"] + F.col("known_words") * topic["per_word"] + support
+        return F.struct((-score).alias("cost"), topic["topic"].alias("topic"))
+
+    return (
+        join_skewed(words.join(labels, "page_id", "left_anti"), model, ["word"])
+        .groupBy("page_id", "topic")
+        .agg(F.sum("evidence").alias("evidence"))
+        .groupBy("page_id")
+        .agg(by_topic.alias("by_topic"), F.min_by("evidence", has_topic).alias("known_words"))
+        .withColumn("topics", topics.scalar())
+        .select("page_id", F.array_min(F.transform("topics", ranked))["topic"].alias("topic"))
     )
-    best = first_per_group(scores, ["page_id"], [F.desc("score"), "topic"], 1)
-    return best.select("page_id", "topic")
 
 
-def classify_by_neighbours(edges: DataFrame, labels: DataFrame, steps: int = 6) -> DataFrame:
-    """Label propagation: a ``topic`` for each ``page_id`` within ``steps`` of a labelled page.
+def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label propagation: a ``topic`` for each ``page_id`` that any path joins to a labelled page.
 
     In each step the unlabelled pages adopt the topic with the most votes among their neighbours.
     A vote weighs less the more neighbours the voter has, since a page that everything links to says
-    little, and double if the voter's topic is a label.
+    little, and double if the voter's topic is a label. Voting ends when it reaches no further page.
     """
     neighbours = neighbour_links(edges)
     degrees = neighbours.groupBy("src").count()
@@ -74,6 +79,7 @@ def classify_by_neighbours(edges: DataFrame, labels: DataFrame, steps: int = 6)
     decision = [
         F.max_by("topic", F.struct(labelled, "votes", "topic")).alias("topic"),
         F.bool_or(labelled).alias("labelled"),
+        (F.count("held") == 0).alias("is_new"),
     ]
     start = labels.select(F.col("page_id").alias("node"), "topic", F.lit(True).alias("labelled"))
     with LinkIndex(links) as index:
@@ -82,4 +88,5 @@ def classify_by_neighbours(edges: DataFrame, labels: DataFrame, steps: int = 6)
         def step(state: DataFrame) -> DataFrame:
             return relay(state).groupBy("node", "topic").agg(*tally).groupBy("node").agg(*decision)
 
-        return repeat(start, step, steps).select(F.col("node").alias("page_id"), "topic")
+        topics, _ = settle(start, step, F.col("is_new"))
+    return topics.select(F.col("node").alias("page_id"), "topic")
