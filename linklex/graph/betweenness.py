@@ -1,62 +1,121 @@
-"""Betweenness, estimated from the shortest paths that start at a sample of nodes.
+"""Betweenness, estimated from the shortest paths that start or end at a sample of nodes.
 
-See Brandes and Pich, "Centrality estimation in large networks" (2007).
+See Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality" (2008). A
+path can be found from either end, and each end credits the nodes on it by how far away they are. So
+a node does not look important just because it lies next to a sampled one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.propagation import LinkIndex
+from linklex.graph.views import both_ways
+from linklex.operators.numbering import number_rows
 from linklex.operators.ranking import require_positive
-from linklex.scratch import Checkpoint, materialize, materialize_counted
-
-
-class _Pile:
-    """A union that is saved now and then as it grows, so that its plan stays small."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows, self._parts, self._checkpoint = rows, 1, Checkpoint()
-
-    def add(self, rows: DataFrame) -> None:
-        self.rows, self._parts = self.rows.union(rows.select(*self.rows.columns)), self._parts + 1
-        if self._parts % 12 == 0:
-            self.rows = self._checkpoint.save(self.rows)
-
+from linklex.scratch import Checkpoint, Pile, materialize, materialize_counted, scratch_scope
+
+# Distances are shortened by this at both ends of a path, which leaves next to no credit for the
+# first node after a pivot, while the two credits of every node still add up to 1.
+_MARGIN = 0.9
+
+# So many pivots at most are searched from together, which bounds the disk space of a batch.
+_LARGEST_BATCH = 256
+
+
+def betweenness(
+    nodes: DataFrame,
+    links: DataFrame,
+    max_error: float = 0.2,
+    leaders: int = 100,
+    pivots: int = 64,
+    seed: int = 0,
+) -> DataFrame:
+    """Every ``node`` with an estimate of its ``betweenness`` and that one's ``standard_error``.
+
+    Betweenness is the sum, over all ordered pairs of other nodes, of the share of their shortest
+    directed paths that pass through the node. After the first ``pivots``, more are added until the
+    standard errors of the ``leaders`` are at most the fraction ``max_error`` of their estimates, on
+    average. If all nodes have been used by then, the result is exact.
+    """
+    require_positive(pivots=pivots, leaders=leaders)
+    if max_error <= 0:
+        raise ValueError("max_error must be positive")
+    with LinkIndex(both_ways(links.where(F.col("src") != F.col("dst")))) as index:
+        starts = index.links.select(F.col("src").alias("node"), F.col("forward").alias("outward"))
+        drawn = [F.xxhash64(F.lit(seed), "node", "outward"), "node", "outward"]
+        pool, population = materialize_counted(number_rows(starts.distinct(), drawn, "pivot"))
+
+        sums = nodes.withColumns({"total": F.lit(0.0), "squares": F.lit(0.0)})
+        checkpoint, used, wanted = Checkpoint(), 0, pivots
+        while used < min(wanted, population):
+            end = min(wanted, population, used + _LARGEST_BATCH)
+            with scratch_scope(nodes.sparkSession):
+                credits = _credits(index, pool.where(F.col("pivot").between(used, end - 1)))
+                more = sums.union(credits.withColumn("squares", F.col("credit") ** 2))
+                added = more.groupBy("node").sum("total", "squares")
+                sums = checkpoint.save(added.toDF("node", "total", "squares"))
+            used = end
+            error = _relative_error(_estimates(sums, used, population), leaders)
+            # The error falls with the root of the sample. A tenth more makes another batch rare.
+            wanted = math.ceil(1.1 * used * (error / max_error) ** 2) if error > max_error else used
+    return _estimates(sums, used, population)
+
+
+def _estimates(sums: DataFrame, used: int, population: int) -> DataFrame:
+    mean = F.col("total") / max(used, 1)
+    variance = F.greatest(F.col("squares") - used * mean**2, F.lit(0.0)) / max(used - 1, 1)
+    error = F.sqrt(variance * (population * (population - used) / max(used, 1)))
+    estimates = sums.select("node", population * mean, error)
+    return estimates.toDF("node", "betweenness", "standard_error")
+
+
+def _relative_error(estimates: DataFrame, leaders: int) -> float:
+    leading = estimates.orderBy(F.desc("betweenness"), "node").limit(leaders)
+    (error,) = leading.agg(F.avg(F.try_divide("standard_error", "betweenness"))).first()
+    return round(error or 0, 6)
+
+
+def _credits(index: LinkIndex, pivots: DataFrame) -> DataFrame:
+    """A ``node``, ``credit`` row for every pivot on whose shortest paths the node lies.
+
+    ``beyond`` sums, over the targets behind a node, its share of their paths by their distance.
+    """
+    layers, key = list(_layers(index, pivots)), ["node", "pivot", "outward"]
+    credits = Pile(pivots.select("node", F.lit(0.0).alias("credit")))
+    outer = layers.pop().withColumn("beyond", F.lit(0.0))
+    while distance := len(layers):
+        per_path = (1 / (distance + 1 - 2 * _MARGIN) + F.col("beyond")) / F.col("paths")
+        beyond = F.coalesce(F.max("paths") * F.sum("per_path"), F.lit(0.0))
+        outer = materialize(
+            index.follow(outer.select(*key, per_path.alias("per_path")))
+            .where(F.col("forward") != F.col("outward"))
+            .unionByName(layers.pop(), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(F.max("paths").alias("paths"), beyond.alias("beyond"))
+            .where(F.col("paths").isNotNull())
+        )
+        credit = (distance - _MARGIN) * F.col("beyond")
+        credits.add(outer.where(F.col("beyond") > 0).withColumn("credit", credit))
+    return credits.rows
 
-def betweenness(nodes: DataFrame, links: DataFrame, pivots: int = 32, seed: int = 0) -> DataFrame:
-    """Every ``node`` with an unbiased estimate of its ``betweenness`` along directed links.
 
-    That is the sum, over all ordered pairs of other nodes, of the share of their shortest paths
-    that pass through it. It is exact if ``pivots`` is at least the number of nodes with a link out.
-    """
-    require_positive(pivots=pivots)
-    with (
-        LinkIndex(links.where(F.col("src") != F.col("dst"))) as forward,
-        LinkIndex(forward.links.toDF("dst", "src")) as backward,
-    ):
-        sources = forward.links.select(F.col("src").alias("node")).distinct()
-        chosen = sources.orderBy(F.xxhash64(F.lit(seed), "node")).limit(pivots)
-        scale = max(sources.count() / pivots, 1.0)
-        shares = _Pile(nodes.withColumn("dependency", F.lit(0.0)))
-        for layer in _with_dependencies(backward, list(_layers(forward, chosen))):
-            shares.add(layer.where(F.col("dependency") > 0))
-    return shares.rows.groupBy("node").agg((scale * F.sum("dependency")).alias("betweenness"))
-
-
-def _layers(forward: LinkIndex, pivots: DataFrame) -> Iterator[DataFrame]:
+def _layers(index: LinkIndex, pivots: DataFrame) -> Iterator[DataFrame]:
     """For each distance from 1, the nodes that far from a ``pivot``, by so many ``paths``."""
-    layer = materialize(pivots.withColumns({"pivot": F.col("node"), "paths": F.lit(1.0)}))
-    visited = _Pile(layer.select("node", "pivot"))
+    key = ["node", "pivot", "outward"]
+    layer = materialize(pivots.withColumn("paths", F.lit(1.0)))
+    visited = Pile(layer.select(*key))
     while True:
         layer, size = materialize_counted(
-            forward.follow(layer)
-            .select("node", "pivot", "paths")
+            index.follow(layer)
+            .where(F.col("forward") == F.col("outward"))
+            .select(*key, "paths")
             .union(visited.rows.withColumn("paths", F.lit(0.0)))
-            .groupBy("node", "pivot")
+            .groupBy(*key)
             .agg(F.sum("paths").alias("paths"), (F.min("paths") > 0).alias("fresh"))
             .where("fresh")
             .drop("fresh")
@@ -65,21 +124,3 @@ def _layers(forward: LinkIndex, pivots: DataFrame) -> Iterator[DataFrame]:
             return
         visited.add(layer)
         yield layer
-
-
-def _with_dependencies(backward: LinkIndex, layers: list[DataFrame]) -> Iterator[DataFrame]:
-    """From the farthest layer inwards, how many of a pivot's targets depend on each node."""
-    if not layers:
-        return
-    per_path = ((1 + F.col("dependency")) / F.col("paths")).alias("per_path")
-    dependency = F.coalesce(F.max("paths") * F.sum("per_path"), F.lit(0.0)).alias("dependency")
-    outer = layers[-1].withColumn("dependency", F.lit(0.0))
-    for layer in reversed(layers[:-1]):
-        outer = materialize(
-            backward.follow(outer.select("node", "pivot", per_path))
-            .unionByName(layer, allowMissingColumns=True)
-            .groupBy("node", "pivot")
-            .agg(F.max("paths").alias("paths"), dependency)
-            .where(F.col("paths").isNotNull())
-        )
-        yield outer

@@ -95,6 +95,32 @@ def betweenness(edges):
     return scores
 
 
+def brandes(edges):
+    """Exact betweenness for graphs that are too large for :func:`betweenness`."""
+    targets, scores = targets_of(edges), dict.fromkeys(pages_of(edges), 0.0)
+    for start in scores:
+        far, paths, behind = distances(start, targets), Counter({start: 1}), Counter()
+        steps = [(a, b) for a in far for b in targets[a] if far[b] == far[a] + 1]
+        for a, b in steps:
+            paths[b] += paths[a]
+        for a, b in reversed(steps):
+            behind[a] += paths[a] / paths[b] * (1 + behind[b])
+        for page in behind.keys() - {start}:
+            scores[page] += behind[page]
+    return scores
+
+
+def cuts(edges):
+    """Each page that splits its island, with its pieces and the pages outside the largest."""
+    found, around = [], neighbours_of(edges)
+    for page in pages_of(edges):
+        without = neighbours_of([edge for edge in edges if page not in edge])
+        sizes = list(map(len, {frozenset(distances(other, without)) for other in around[page]}))
+        if len(sizes) > 1:
+            found.append((page, len(sizes), sum(sizes) - max(sizes)))
+    return found
+
+
 def modularity(edges, community):
     neighbours = neighbours_of(edges)
     ends = sum(map(len, neighbours.values()))

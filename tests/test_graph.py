@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from linklex.graph import propagation
 from linklex.graph.components import connected_components, name_groups
 from linklex.graph.views import nodes_of
 from linklex.plans import dump, structure
@@ -133,7 +135,9 @@ def test_orphan_cascade_stops_at_cycles(spark, tmp_path, edges, as_if_large):
 
 def test_betweenness_is_exact_when_every_source_is_a_pivot(spark, site, edges):
     result = structure.approx_betweenness(spark, site, pivots=1000)
-    assert dict(rows_of(result)) == pytest.approx(brute_force.betweenness(edges))
+    scores = rows_of(result)
+    assert dict(row[:2] for row in scores) == pytest.approx(brute_force.betweenness(edges))
+    assert {error for *_, error in scores} == {0}
 
 
 def test_sampled_betweenness_finds_the_bridge(spark, tmp_path):
@@ -141,7 +145,8 @@ def test_sampled_betweenness_finds_the_bridge(spark, tmp_path):
     halves = [(low + rng.randrange(30), low + rng.randrange(30)) for low in (0, 30) * 150]
     edges = halves + [(0, 99), (99, 0), (30, 99), (99, 30)]
     site = write_site(tmp_path, crawl_links=[(*edge, None) for edge in edges])
-    estimates = dict(rows_of(structure.approx_betweenness(spark, site, pivots=16)))
+    result = structure.approx_betweenness(spark, site, pivots=16)
+    estimates = dict(rows_of(result.drop("standard_error")))
     assert set(sorted(estimates, key=estimates.get)[-3:]) == {0, 30, 99}
     assert estimates[99] == pytest.approx(brute_force.betweenness(edges)[99], rel=0.15)
 
@@ -162,3 +167,69 @@ def test_communities_have_high_modularity_whatever_the_row_order(spark, tmp_path
 
     reordered = write_site(tmp_path, crawl_links=[(*edge, None) for edge in edges[::-1] + edges])
     assert sorted(rows_of(structure.link_communities(spark, reordered))) == found
+
+
+def test_communities_converge_on_the_sample(spark):
+    sample = sample_site("sf0.01")
+    edges = rows_of(run_sql("SELECT src, dst FROM crawl_links", sample))
+    division = dict(row[:2] for row in rows_of(structure.link_communities(spark, sample)))
+    assert brute_force.modularity(edges, division) >= 0.54
+
+
+def test_sampled_betweenness_meets_its_error_and_finds_the_leading_pages(spark):
+    sample = sample_site("sf0.001")
+    exact = brute_force.brandes(rows_of(run_sql("SELECT src, dst FROM crawl_links", sample)))
+    leading = sorted(rows_of(structure.approx_betweenness(spark, sample)), key=lambda row: -row[1])
+    pages, estimates, errors = map(np.array, zip(*leading[:100]))
+    assert len(set(pages) & set(sorted(exact, key=exact.get)[-100:])) >= 80
+    assert 0 < np.mean(errors / estimates) <= 0.2
+    assert np.mean(np.abs(estimates - [exact[page] for page in pages]) < 3 * errors) > 0.85
+
+
+def test_cut_pages(spark, site, edges):
+    assert sorted(rows_of(structure.cut_pages(spark, site))) == brute_force.cuts(edges)
+
+
+def test_cut_pages_of_rings_chains_and_a_sparse_tangle(spark, tmp_path):
+    rng = random.Random(5)
+    rings = [*pairwise([*range(9), 0]), *pairwise([10, 11, 12, 13, 10, 14, 15, 10, 16, 17])]
+    edges = rings + [(100 + rng.randrange(150), 100 + rng.randrange(150)) for _ in range(160)]
+    site = write_site(tmp_path, crawl_links=[(*edge, None) for edge in edges])
+    assert sorted(rows_of(structure.cut_pages(spark, site))) == brute_force.cuts(edges)
+
+
+BODY = [(src, dst) for src in range(20) for dst in range(20) if src != dst]
+TAIL = list(range(100, 120))
+
+
+@pytest.mark.parametrize(
+    ("report", "tail", "expected"),
+    [
+        (structure.league_click_distance, [0, *TAIL], (119, 21, 1)),
+        (structure.bow_tie_regions, [0, *TAIL], (119, "out")),
+        (structure.strong_components, [0, *TAIL, 100], (119, 100, 20)),
+        (dump.orphan_cascade, [*TAIL, 0], (119, 20)),
+        (partial(structure.dense_core, min_neighbours=2), [*TAIL, 19], (19, 19)),
+    ],
+)
+def test_the_steps_along_a_tail_leave_the_body_behind(
+    spark, tmp_path, monkeypatch, report, tail, expected
+):
+    sizes, exchange = [], propagation.LinkIndex.exchange
+
+    def watched(index, *arguments, **state):
+        sizes.append(index.size)
+        return exchange(index, *arguments, **state)
+
+    monkeypatch.setattr(propagation.LinkIndex, "exchange", watched)
+    monkeypatch.setattr(propagation, "STEPS_BEFORE_SHEDDING", 4)
+    edges = BODY + list(pairwise(tail))
+    site = write_site(
+        tmp_path,
+        crawl_links=[(*edge, None) for edge in edges],
+        link_lines=[(number, f"{src}: {dst}") for number, (src, dst) in enumerate(edges)],
+        league=[(1,)],
+    )
+    result = sorted(rows_of(report(spark, site)))
+    assert result[-1] == expected and len(result) == len({row[0] for row in result}) in (20, 40)
+    assert sizes[0] > len(BODY) and max(sizes[1:]) <= 2 * len(tail)
