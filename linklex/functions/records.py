@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 _ID = r"[+-]?+[0-9]{1,18}+"
 _SOURCE = rf"\A\s*+{_ID}\s*+:"
 _LINK_LINE = rf"{_SOURCE}\s*+(?:{_ID}(?:\s++{_ID})*+\s*+)?+(?::|\z)"
-_COUNT_LINE = r"\A[^\t]*+\t[0-9]{1,12}\z"
+
+# In the files of saved runs, a longer count is damage. Elsewhere a count may be any bigint.
+SAVED_COUNT_DIGITS, BIGINT_DIGITS = 12, 19
 
 
 def is_blank(line: Column) -> Column:
@@ -53,9 +55,10 @@ def link_targets(line: Column) -> Column:
     return F.regexp_extract_all(listed, F.lit(r"\S+"), 0).try_cast("array<bigint>")
 
 
-def is_count_line(line: Column) -> Column:
-    """Whether a line is a key, which may be empty, a tab and a count of up to twelve digits."""
-    return line.rlike(_COUNT_LINE)
+def is_count_line(line: Column, digits: int = SAVED_COUNT_DIGITS) -> Column:
+    """Whether a line is a key, which may be empty, a tab and a bigint of up to so many digits."""
+    is_well_formed = line.rlike(rf"\A[^\t]*+\t[0-9]{{1,{digits}}}\z")
+    return is_well_formed & count_value(line).isNotNull()
 
 
 def count_key(line: Column) -> Column:

@@ -23,8 +23,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",
 }
 
-# Below this many stored bytes per core, a table has too few row groups to keep the cores busy.
-_FEW_BYTES_PER_CORE = 32 * 1024 * 1024
+# The session setting for dealing out a corpus that has too few row groups to keep all cores busy.
+DOCUMENT_PARTITIONS_SETTING = "spark.linklex.documentPartitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,13 +38,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the long texts. A small corpus is dealt out to all cores; a large one is not moved."""
+    """Scan the long texts. They are not moved, unless the session names a number of partitions."""
     documents = read_table(spark, data_dir, "documents")
-    cores = spark.sparkContext.defaultParallelism
-    size = filesystem.size_in_bytes(spark, table_path(data_dir, "documents"))
-    if size < cores * _FEW_BYTES_PER_CORE:
-        return documents.repartition(cores, "doc_id")
-    return documents
+    partitions = spark.conf.get(DOCUMENT_PARTITIONS_SETTING, None)
+    return documents.repartition(int(partitions), "doc_id") if partitions else documents
 
 
 def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:

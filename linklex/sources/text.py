@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linklex import filesystem
 from linklex.functions import records
 from linklex.functions.text import trim_padding
-from linklex.operators.counts import parse_counts
+from linklex.sources.tables import write_table
 
 MAX_DELIMITER_BYTES = 64 * 1024
 
@@ -29,12 +29,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("text string").text(path)
 
 
-def read_counts(spark: SparkSession, path: str, key_type: str = "string") -> DataFrame:
-    """The valid ``key<TAB>count`` lines as ``key`` and ``cnt``. Keys are words or page ids."""
-    counts = parse_counts(read_lines(spark, path))
+def read_counts(
+    spark: SparkSession,
+    path: str,
+    key_type: str = "string",
+    strict: bool = False,
+    rejected: str | None = None,
+) -> DataFrame:
+    """The ``key<TAB>count`` lines as ``key`` and ``cnt``. Keys are words or page ids.
+
+    A count is any bigint that is not negative. Lines that are neither valid nor blank are skipped.
+    They are also written to the Parquet table ``rejected`` if that is given, and with ``strict``
+    they fail the job.
+    """
+    lines, line = read_lines(spark, path), F.col("text")
+    key = records.count_key(line)
     if _is_numeric(key_type):
-        return counts.withColumn("key", records.parse_id(F.col("key"))).dropna(subset=["key"])
-    return counts
+        key = F.when(key.rlike(r"\A[+-]?[0-9]+\z"), key.try_cast("bigint"))
+    is_valid = records.is_count_line(line, records.BIGINT_DIGITS) & key.isNotNull()
+    if rejected:
+        write_table(lines.where(~is_valid & ~records.is_blank(line)), rejected)
+    if strict:
+        complaint = F.raise_error(F.concat(F.lit(f"not a count line in {path}: "), line))
+        is_valid = F.when(is_valid, True).when(records.is_blank(line), False).otherwise(complaint)
+    return lines.where(is_valid).select(key.alias("key"), records.count_value(line).alias("cnt"))
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:

@@ -30,6 +30,8 @@ _ARROW_TYPES = {
 
 def sample_site(name: str) -> str:
     """The folder of one of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -74,3 +74,19 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path,
     with lines_numbered_in_place(lines) as (numbered, total):
         assert (sorted(rows_of(numbered)), total) == (expected, 3400)
         assert rows_of(numbered.where("text = '3100'")) == [(3100, "3100")]
+
+
+def test_the_greatest_ids_and_counts_come_back(spark, tmp_path):
+    pairs = [(2**63 - 1, 2**63 - 1), (-(2**63), 10**12)]
+    write_pairs(frame(spark, pairs, "page_id bigint, cnt bigint").coalesce(1), str(tmp_path))
+    assert rows_of(read_counts(spark, str(tmp_path), "bigint", strict=True)) == pairs
+
+
+def test_bad_count_lines_are_set_aside_or_fail_the_job(spark, tmp_path):
+    # Two of these lines are broken on purpose.
+    (tmp_path / "counts").write_text(f"a\t1\n\nb\t{2**63}\nno tab\n")
+    path, rejected = str(tmp_path / "counts"), str(tmp_path / "rejected")
+    assert rows_of(read_counts(spark, path, rejected=rejected)) == [("a", 1)]
+    assert rows_of(spark.read.parquet(rejected)) == [(f"b\t{2**63}",), ("no tab",)]
+    with pytest.raises(PySparkException, match="not a count line"):
+        read_counts(spark, path, strict=True).collect()
