@@ -1,4 +1,4 @@
-"""Spells and time-range counts over the sightings of pages."""
+"""Spells and time-range counts over the sightings of pages, and the periods of links."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.functions.times import micros, period_number
+from linklex.operators.links import explode_links
 from linklex.operators.numbering import running_totals
+from linklex.operators.ranking import first_per_group
 from linklex.operators.skew import join_skewed
 from linklex.scratch import materialize
 
@@ -68,3 +70,35 @@ def count_following(probes: DataFrame, sightings: DataFrame, span: timedelta) ->
     return join_skewed(counted, next_sighting, ["before"], "left").select(
         "line_no", "page_id", "seen_at", "cnt", first_link_at
     )
+
+
+def link_periods(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every unbroken period in which a source had a target, from a dump and the edits after it.
+
+    The dump is version 0 of a source and its edits are numbered in time. A version that has a link
+    marks both itself and the next one; where only one of two marks falls, a period begins or ends.
+    Numbering is done by running totals, so the most edited page is spread over many tasks.
+    """
+    edits = first_per_group(updates, ["src", "edited_at"], [F.desc("update_id")], 1).select(
+        "src", "edited_at", F.when(~F.col("removed"), F.col("dsts")).alias("dsts")
+    )
+    edits = materialize(running_totals(edits, ["edited_at"], ["src"], version=F.lit(1)))
+    versions = edits.drop("edited_at").unionByName(adjacency.withColumn("version", F.lit(0)))
+    turns = materialize(
+        explode_links(versions)
+        .selectExpr("src", "dst", "stack(2, version, true, version + 1, false) (version, begins)")
+        .groupBy("src", "dst", "version")
+        .agg(F.bool_or("begins").alias("begins"), F.bool_and("begins").alias("was_absent"))
+        .where(F.col("begins") == F.col("was_absent"))
+    )
+    # The version after a source's last has no time, just as the dump has none.
+    timed = join_skewed(turns, edits.drop("dsts"), ["src", "version"], "left")
+    timed = materialize(timed.where(F.col("begins") | F.col("edited_at").isNotNull()))
+    return (
+        running_totals(timed, ["version"], ["src", "dst"], period_no=F.col("begins").cast("int"))
+        .groupBy("src", "dst", F.col("period_no").cast("int").alias("period_no"))
+        .agg(
+            F.max(F.when(F.col("begins"), F.col("edited_at"))).alias("valid_from"),
+            F.max(F.when(~F.col("begins"), F.col("edited_at"))).alias("valid_to"),
+        )
+    )

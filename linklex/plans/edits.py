@@ -7,13 +7,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex.functions.text import join_ids
+from linklex.operators.intervals import link_periods
 from linklex.operators.links import invalid_link_lines, list_targets
 from linklex.operators.ranking import require_positive
 from linklex.plans.site import Site
 from linklex.scratch import materialize, scratch_path
 from linklex.sources.tables import write_table
-from linklex.stores.keyed_table import KeyedTable
-from linklex.stores.pages import DUMP_BATCH, IN_DEGREE_SCHEMA, PageStore
+from linklex.stores.pages import DUMP_BATCH, PageStore, in_degree_table
 
 
 def _in_batches(updates: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
@@ -52,8 +53,16 @@ def apply_page_updates(
     pages = _load_dump(site, output or scratch_path(spark))
     for batch, updates in _in_batches(site.table("page_updates"), batches):
         pages.apply(batch, updates)
-    edges = materialize(pages.read()).withColumn("dst", F.explode_outer("dsts")).drop("dsts")
-    return list_targets(edges).select("src", "targets", "update_id")
+
+    # Only a source that has several lines in the dump needs its targets brought together.
+    lines = pages.table.as_of(DUMP_BATCH).groupBy("src").count()
+    scattered, current = materialize(lines.where(F.col("count") > 1).select("src")), pages.read()
+    edges = current.join(scattered, "src").withColumn("dst", F.explode_outer("dsts")).drop("dsts")
+    return (
+        current.join(scattered, "src", "left_anti")
+        .select("src", join_ids(F.sort_array("dsts")).alias("targets"), "update_id")
+        .unionByName(list_targets(edges))
+    )
 
 
 def refresh_in_degree(
@@ -67,7 +76,7 @@ def refresh_in_degree(
     """
     site, output = Site(spark, data_dir), output or scratch_path(spark)
     pages = _load_dump(site, output)
-    counts = KeyedTable(spark, f"{output}/in_degree", IN_DEGREE_SCHEMA, ["page_id"])
+    counts = in_degree_table(spark, f"{output}/in_degree")
     pages.refresh_in_degree(counts)
     for batch, updates in _in_batches(site.table("page_updates"), batches):
         pages.apply(batch, updates)
@@ -77,3 +86,13 @@ def refresh_in_degree(
     new = counts.read().select("page_id", F.col("cnt").alias("new_cnt"))
     both = old.join(new, "page_id", "full").fillna(0, ["old_cnt", "new_cnt"])
     return both.where(F.col("old_cnt") != F.col("new_cnt"))
+
+
+def link_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every period in which a link existed, so that the graph can be read as of any moment.
+
+    Returns ``src``, ``dst``, ``period_no`` from 1, and the edits' times ``valid_from``, null for a
+    link of the dump, and ``valid_to``, null while it lasts. Of simultaneous edits the last counts.
+    """
+    site = Site(spark, data_dir)
+    return write_table(link_periods(site.adjacency, site.table("page_updates")), output)

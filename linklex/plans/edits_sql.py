@@ -22,3 +22,23 @@ WITH edited AS (SELECT dst AS page_id, count(*) AS cnt FROM {_CURRENT_EDGES} GRO
 SELECT page_id, coalesce(dumped.cnt, 0) AS old_cnt, coalesce(edited.cnt, 0) AS new_cnt
 FROM {DUMP_COUNTS} dumped FULL JOIN edited USING (page_id) WHERE old_cnt <> new_cnt
 """
+
+LINK_HISTORY = f"""
+WITH states AS (
+    SELECT src, NULL AS edited_at, flatten(list(dsts)) AS dsts FROM {ADJACENCY} GROUP BY src
+    UNION ALL
+    SELECT src, edited_at, CASE WHEN NOT removed THEN dsts END FROM page_updates
+    QUALIFY row_number() OVER (PARTITION BY src, edited_at ORDER BY update_id DESC) = 1
+),
+versions AS (
+    SELECT *, row_number() OVER in_time AS number, lead(edited_at) OVER in_time AS replaced_at
+    FROM states WINDOW in_time AS (PARTITION BY src ORDER BY edited_at NULLS FIRST)
+),
+held AS (
+    SELECT *, number - row_number() OVER (PARTITION BY src, dst ORDER BY number) AS missed
+    FROM (SELECT * EXCLUDE (dsts), unnest(list_distinct(dsts)) AS dst FROM versions)
+)
+SELECT src, dst, (row_number() OVER (PARTITION BY src, dst ORDER BY missed))::INT AS period_no,
+    first(edited_at ORDER BY number) AS valid_from, last(replaced_at ORDER BY number) AS valid_to
+FROM held GROUP BY src, dst, missed
+"""

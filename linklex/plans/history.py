@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklex.functions.records import parse_id
@@ -12,7 +12,7 @@ from linklex.operators.ranking import rank_by_count
 from linklex.plans.site import Site
 from linklex.scratch import scratch_path
 from linklex.sources.tables import write_table
-from linklex.stores.keyed_table import KeyedTable
+from linklex.stores.keyed_table import KeyedTable, RunningTotals
 
 
 def saved_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,28 +41,51 @@ def league_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select("run_no", "page_id", "cnt", "rank", previous.alias("prev_rank"))
 
 
-def merge_saved_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, titles_batch: str = "titles"
-) -> DataFrame:
+def _checksum(*columns: str) -> Column:
+    """Aggregate: a number that depends on all rows, with their repeats, but not on their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+
+def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of word totals: merge in each saved run, then the words of the titles.
 
-    ``output`` holds the table ``totals`` and the ``rejected`` lines. Batches are named, so running
-    again on the same ``output`` merges only what is missing. Give each new delivery of titles a
-    ``titles_batch`` name of its own.
+    ``output`` holds the tables ``totals`` and ``titles``, and the ``rejected`` lines. Running again
+    on the same ``output`` merges only what is new: further runs, and the title rows that it has not
+    seen, whether they come alone or together with the old ones. A run is final, so one that comes
+    back with other lines raises ``ValueError`` before anything is merged.
     """
     site, output = Site(spark, data_dir), output or scratch_path(spark)
-    lines = site.table("saved_counts").where(F.col("kind") == "word")
-    write_table(invalid_count_lines(lines, "line"), f"{output}/rejected")
-
     schema = "word string, saved_cnt bigint, new_cnt bigint, cnt bigint"
-    totals = KeyedTable(spark, f"{output}/totals", schema, ["word"])
     sums = {name: F.sum(name) for name in ("saved_cnt", "new_cnt", "cnt")}
+    totals = RunningTotals(spark, f"{output}/totals", schema, ["word"], sums)
     cnt, none = F.col("cnt"), F.lit(0)
 
-    for (run_no,) in sorted(lines.select("run_no").distinct().collect()):
-        run = parse_counts(lines.where(F.col("run_no") == run_no), "line")
-        saved = run.withColumns({"word": F.col("key"), "saved_cnt": cnt, "new_cnt": none})
-        totals.accumulate(f"run-{run_no}", saved, sums)
-    arrived = title_count(site.title_texts, site.stop_words)
-    totals.accumulate(titles_batch, arrived.withColumns({"saved_cnt": none, "new_cnt": cnt}), sums)
+    lines = site.table("saved_counts").where(F.col("kind") == "word")
+    saved = parse_counts(lines, "line").withColumnRenamed("key", "word")
+    runs = sorted(saved.groupBy("run_no").agg(_checksum("word", "cnt")).collect())
+    merged = dict(batch.split("_") for batch in totals.batches)
+    for run_no, checksum in runs:
+        if merged.get(f"run-{run_no}", str(checksum)) != str(checksum):
+            raise ValueError(f"run {run_no} was merged before, with other counts")
+
+    write_table(invalid_count_lines(lines, "line"), f"{output}/rejected")
+    for run_no, checksum in runs:
+        run = saved.where(F.col("run_no") == run_no)
+        totals.add(f"run-{run_no}_{checksum}", run.withColumns({"saved_cnt": cnt, "new_cnt": none}))
+    titles = _enter_titles(site, f"{output}/titles")
+    for batch in titles.batches:
+        if batch not in totals.batches:
+            arrived = title_count(titles.added(batch).select("text"), site.stop_words)
+            totals.add(batch, arrived.withColumns({"saved_cnt": none, "new_cnt": cnt}))
     return totals.read()
+
+
+def _enter_titles(site: Site, path: str) -> KeyedTable:
+    """The table of all title rows seen so far, in which the site's new ones are now a batch."""
+    seen = KeyedTable(site.spark, path, "line_no bigint, text string", ["line_no", "text"])
+    delivered = site.titles.select("line_no", F.col("title").alias("text")).dropna()
+    checksum, first = delivered.agg(_checksum("line_no", "text"), F.min("line_no")).first()
+    if checksum is not None:
+        known = seen.read(where=F.col("line_no") >= first)
+        seen.merge(f"titles_{checksum}", delivered.join(known, delivered.columns, "left_anti"))
+    return seen

@@ -1,8 +1,8 @@
 """Inserts, updates and deletes on plain Parquet, which has no ``MERGE``.
 
 A batch writes only the rows it changes, into a folder of its own, and then an empty marker file
-with the batch's name. Readers see only marked folders and take each key from the latest that has
-it. So a batch that is cut short changes nothing, and one that comes again is recognized.
+with the batch's name. Readers see only marked folders and combine what those hold of each key. So a
+batch that is cut short changes nothing, and one that comes again is recognized.
 """
 
 from __future__ import annotations
@@ -16,34 +16,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linklex import filesystem
-from linklex.scratch import materialize, scratch_scope
+
+# A lookup tells the scan which clusters it needs, if they are no more than this.
+_MAX_LISTED_CLUSTERS = 1_000
 
 
 class _Commit(NamedTuple):
+    """A written folder, which takes the place of all versions from ``since`` up to its own."""
+
     version: int
-    is_whole: bool
+    since: int
     batch: str
 
     @property
     def marker(self) -> str:
-        extent = "whole" if self.is_whole else "changes"
-        return f"{self.version:012d}.{extent}.{quote(self.batch, safe='')}"
+        return f"{self.version:012d}.{self.since}.{quote(self.batch, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> _Commit:
-        version, extent, batch = marker.split(".", 2)
-        return cls(int(version), extent == "whole", unquote(batch))
+        version, since, batch = marker.split(".", 2)
+        return cls(int(version), int(since), unquote(batch))
+
+
+def _in_force(commits: list[_Commit]) -> list[_Commit]:
+    parts: list[_Commit] = []
+    for commit in commits:
+        parts = [*(part for part in parts if part.version < commit.since), commit]
+    return parts
 
 
 class KeyedTable:
     """A table at ``path`` as it was when opened, plus what this object merges.
 
-    A key may have several rows; a batch replaces them together. After ``compact_after`` batches of
-    changes the whole table is written anew, which bounds the work of a read. Older folders are left
-    in place, so DataFrames that were read earlier stay valid. There must be only one writer.
+    A key may have several rows; a batch replaces them together. There must be only one writer.
+    After ``compact_after`` batches the newest folders are written anew as one, which bounds the
+    work of a read. A folder takes part only once as much has been written after it as it holds, so
+    a small batch never rewrites a large table.
 
-    For a table that grows with time, ``period`` names a whole-number column such as a day. Lookups
-    by it then skip the files and row groups that are older than anything they ask for.
+    ``cluster`` names a whole-number column, such as a day or a hash of the key. Rows with the same
+    value are stored together, and lookups by it skip the files and row groups of other values.
     """
 
     def __init__(
@@ -53,109 +64,125 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         compact_after: int = 16,
-        period: str | None = None,
+        cluster: str | None = None,
     ) -> None:
         self._spark, self._path, self._key = spark, path, list(key)
         self._fields = StructType.fromDDL(schema).fields
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
-        self._compact_after, self._period = compact_after, period
+        self._compact_after, self._cluster = compact_after, cluster
         markers = filesystem.list_names(spark, f"{path}/commits")
         self._commits = [_Commit.from_marker(marker) for marker in markers]
+        self._written: set[str] = set()
 
     @property
     def batches(self) -> list[str]:
         """The names of the batches that have taken effect, oldest first."""
         return [commit.batch for commit in self._commits if commit.batch]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with some row of ``matching``.
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only those that agree with some row of ``matching`` and ``where``.
 
-        The columns of ``matching`` must be ones that never change for a key.
+        The columns of ``matching`` must be ones that never change for a key. Once ``where`` holds
+        for a key, it must hold for all that later batches write of that key.
         """
-        return self._read(self._commits, matching)
+        return self._read(self._commits, matching, where)
 
     def as_of(self, batch: str) -> DataFrame:
         """The rows as they were just after a batch."""
-        return self._read(self._commits[: self._version_of(batch) + 1], None)
+        return self._read(self._commits[: self._version_of(batch) + 1])
 
     def merge(self, batch: str, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or replace the keys of ``rows``, but remove those for which ``delete`` holds."""
-        if batch in self.batches:
-            return
-        self._commit(batch, rows, is_whole=not self._commits, delete=delete)
-        if len(self._since_whole(self._commits)) > self._compact_after:
-            whole = self.read().sortWithinPartitions(self._period) if self._period else self.read()
-            self._commit("", whole, is_whole=True)
-
-    def accumulate(
-        self,
-        batch: str,
-        rows: DataFrame,
-        aggregates: Mapping[str, Column],
-        delete: Column | None = None,
-    ) -> None:
-        """Merge the result of aggregating ``rows`` together with the stored rows of their keys.
-
-        Each column's aggregate must be one that can be applied in stages, as sum, min and max can.
-        """
-        if batch in self.batches:
-            return
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        rows = rows.groupBy(*self._key).agg(*named)
-        with scratch_scope(self._spark):
-            if self._commits:
-                rows = materialize(rows)
-                known = self.read(matching=rows.select(*self._key))
-                rows = known.unionByName(rows).groupBy(*self._key).agg(*named)
-            self.merge(batch, rows, delete)
+        if batch not in self.batches:
+            self._commit(batch, rows, len(self._commits), delete)
+            self._compact()
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if batch not in self.batches:
-            self._commit(batch, rows, is_whole=True)
+            self._commit(batch, rows, since=0)
+
+    def added(self, batch: str) -> DataFrame:
+        """The rows that a merged batch put in."""
+        return self._live(self._scan([self._commits[self._version_of(batch)]]))
 
     def changes(self, batch: str) -> tuple[DataFrame, DataFrame]:
         """The rows that a merged batch took out and the rows that it put in."""
         version = self._version_of(batch)
-        written = self._scan([self._commits[version]])
-        return self._read(self._commits[:version], written.select(*self._key)), self._live(written)
+        keys = self._scan([self._commits[version]]).select(*self._key)
+        return self._read(self._commits[:version], keys), self.added(batch)
+
+    def superseded(self, keep: int = 16) -> list[str]:
+        """The folders that no read of the last ``keep`` versions needs. They may be removed."""
+        older = self._commits[: max(len(self._commits) - keep, 0)]
+        return sorted(map(self._folder, set(older) - set(_in_force(older))))
+
+    def expire(self, keep: int = 16) -> None:
+        """Remove the superseded folders that this object wrote itself. It touches no others."""
+        for folder in self._written.intersection(self.superseded(keep)):
+            filesystem.remove(self._spark, folder)
+            self._written.remove(folder)
 
     def _version_of(self, batch: str) -> int:
         return [commit.batch for commit in self._commits].index(batch)
 
     def _commit(
-        self, batch: str, rows: DataFrame, is_whole: bool, delete: Column | None = None
+        self, batch: str, rows: DataFrame, since: int, delete: Column | None = None
     ) -> None:
-        commit = _Commit(len(self._commits), is_whole, batch)
-        rows.select(
+        commit = _Commit(len(self._commits), since, batch)
+        rows = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self._fields],
             F.lit(commit.version).cast("bigint").alias("_version"),
             (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias("_deleted"),
-        ).write.mode("overwrite").parquet(self._folder(commit))
+        )
+        if self._cluster:
+            rows = rows.hint("rebalance", self._cluster).sortWithinPartitions(self._cluster)
+        rows.write.mode("overwrite").parquet(self._folder(commit))
         filesystem.create_marker(self._spark, f"{self._path}/commits/{commit.marker}")
         self._commits.append(commit)
+        self._written.add(self._folder(commit))
 
-    def _read(self, commits: list[_Commit], matching: DataFrame | None) -> DataFrame:
-        is_recent = F.lit(True)
-        if commits and matching is not None and self._period in matching.columns:
-            is_recent = F.col(self._period) >= matching.agg(F.min(self._period)).first()[0]
+    def _compact(self) -> None:
+        parts = _in_force(self._commits)
+        if len(parts) <= max(self._compact_after, 1):
+            return
+        sizes = [filesystem.size_in_bytes(self._spark, self._folder(part)) for part in parts]
+        outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        if outgrown:
+            chosen = parts[outgrown[0] :]
+            rows = self._combine(self._scan(chosen[:1]), self._scan(chosen[1:]))
+            # A deletion has to be remembered only while an older folder may hold its key.
+            rows = rows if chosen[0].since else rows.where(~F.col("_deleted"))
+            self._commit("", rows, chosen[0].since, F.col("_deleted"))
+
+    def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+        latest = later.withColumn("age", age).where(F.col("age") == 1).drop("age")
+        return oldest.join(later, self._key, "left_anti").unionByName(latest)
+
+    def _in_clusters_of(self, matching: DataFrame) -> Column:
+        wanted = matching.select(self._cluster).dropna().distinct().orderBy(self._cluster)
+        values = [value for (value,) in wanted.take(_MAX_LISTED_CLUSTERS + 1)]
+        if not values:
+            return F.lit(False)
+        is_listed = F.expr(f"{self._cluster} in ({', '.join(map(str, values))})")
+        is_recent = F.col(self._cluster) >= values[0]
+        return is_recent if len(values) > _MAX_LISTED_CLUSTERS else is_recent & is_listed
+
+    def _read(
+        self, commits: list[_Commit], matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        where = F.lit(True) if where is None else where
+        if commits and matching is not None and self._cluster in matching.columns:
+            where &= self._in_clusters_of(matching)
 
         def scan(chosen: list[_Commit]) -> DataFrame:
-            rows = self._scan(chosen).where(is_recent)
+            rows = self._scan(chosen).where(where)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        needed = self._since_whole(commits)
-        rows = scan(needed[:1])
-        if len(needed) > 1:
-            changed = scan(needed[1:])
-            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-            latest = changed.withColumn("age", age).where(F.col("age") == 1).drop("age")
-            rows = rows.join(changed, self._key, "left_anti").unionByName(latest)
-        return self._live(rows)
-
-    @staticmethod
-    def _since_whole(commits: list[_Commit]) -> list[_Commit]:
-        return commits[max((commit.version for commit in commits if commit.is_whole), default=0) :]
+        parts = _in_force(commits)
+        oldest = scan(parts[:1])
+        return self._live(self._combine(oldest, scan(parts[1:])) if parts[1:] else oldest)
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/data/{commit.version:012d}"
@@ -166,3 +193,38 @@ class KeyedTable:
 
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col("_deleted")).select(*[field.name for field in self._fields])
+
+
+class RunningTotals(KeyedTable):
+    """A table whose batches add to their keys instead of replacing them.
+
+    A batch is aggregated and appended without reading anything that is stored; reads and
+    compactions fold the batches together. So each of the ``totals`` must be an aggregate that can
+    be applied in stages, as sum, min and max can. A key is deleted when ``is_void`` holds for its
+    totals, which must mean that they add nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        totals: Mapping[str, Column],
+        is_void: Column | None = None,
+        compact_after: int = 16,
+        cluster: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, key, compact_after, cluster)
+        self._totals = [total.alias(name) for name, total in totals.items()]
+        self._is_void = F.lit(False) if is_void is None else is_void
+
+    def add(self, batch: str, rows: DataFrame) -> None:
+        """Count ``rows`` in, unless the batch has been added before."""
+        self.merge(batch, self._fold(rows), F.col("_deleted"))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._key).agg(*self._totals).withColumn("_deleted", self._is_void)
+
+    def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        return self._fold(oldest.unionByName(later))

@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 from linklex.operators.links import explode_links
 from linklex.operators.ranking import first_per_group
 from linklex.sources.tables import SCHEMAS
-from linklex.stores.keyed_table import KeyedTable
+from linklex.stores.keyed_table import KeyedTable, RunningTotals
 
 IN_DEGREE_SCHEMA = "page_id bigint, cnt bigint, referrers bigint"
 
 DUMP_BATCH = "dump"
 
+# Pages are stored in so many slots by a hash of their id, so that a few edits read a few slots.
+_SLOTS = 1 << 16
+
+
+def in_degree_table(spark: SparkSession, path: str) -> RunningTotals:
+    """The stored incoming links and referrers of every linked page."""
+    sums = {"cnt": F.sum("cnt"), "referrers": F.sum("referrers")}
+    is_void = (F.col("cnt") == 0) & (F.col("referrers") == 0)
+    return RunningTotals(spark, path, IN_DEGREE_SCHEMA, ["page_id"], sums, is_void)
+
+
+def _with_slot(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("slot", F.pmod(F.xxhash64("src"), F.lit(_SLOTS)))
+
 
 class PageStore:
     """The current outgoing links of every page.
@@ -22,21 +36,23 @@ class PageStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, SCHEMAS["page_updates"], ["src"])
+        schema = f"{SCHEMAS['page_updates']}, slot bigint"
+        self.table = KeyedTable(spark, path, schema, ["slot", "src"], cluster="slot")
 
     def load(self, adjacency: DataFrame) -> None:
         """Start from a dump, which is older than any edit. Loading again changes nothing."""
-        if self._table.batches and DUMP_BATCH not in self._table.batches:
+        if self.table.batches and DUMP_BATCH not in self.table.batches:
             raise ValueError("a dump can only be loaded before the first edit")
         unedited = {"removed": F.lit(False), "edited_at": F.lit(None), "update_id": F.lit(None)}
-        self._table.merge(DUMP_BATCH, adjacency.withColumns(unedited))
+        self.table.merge(DUMP_BATCH, _with_slot(adjacency).withColumns(unedited))
 
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Merge each page's latest update, unless the stored version is as late or later."""
         version = F.struct("edited_at", "update_id")
+        updates = _with_slot(updates)
         latest = first_per_group(updates, ["src"], [F.desc("edited_at"), F.desc("update_id")], 1)
         stored = (
-            self._table.read(matching=latest.select("src"))
+            self.table.read(matching=updates.select("slot", "src").distinct())
             .where(F.col("update_id").isNotNull())
             .select("src", version.alias("stored_version"))
         )
@@ -44,24 +60,22 @@ class PageStore:
             F.col("stored_version").isNull() | (version > F.col("stored_version"))
         )
         targets = F.coalesce(F.when(~F.col("removed"), F.array_compact("dsts")), F.array())
-        self._table.merge(batch, newer.withColumn("dsts", targets))
+        self.table.merge(batch, newer.withColumn("dsts", targets))
 
     def read(self) -> DataFrame:
         """The adjacency table, with the ``update_id`` of each edited page."""
-        return self._table.read().where(~F.col("removed")).select("src", "dsts", "update_id")
+        return self.table.read().where(~F.col("removed")).select("src", "dsts", "update_id")
 
-    def refresh_in_degree(self, counts: KeyedTable) -> None:
+    def refresh_in_degree(self, counts: RunningTotals) -> None:
         """Merge into ``counts`` the effect of every batch it lacks, such as one cut off by a stop.
 
         Only the changed pages are looked at: their old links are taken back and their new ones
         added. A page that falls to zero is deleted.
         """
         counted = set(counts.batches)
-        sums = {"cnt": F.sum("cnt"), "referrers": F.sum("referrers")}
-        for batch in self._table.batches:
+        for batch in self.table.batches:
             if batch not in counted:
-                differences = _link_differences(*self._table.changes(batch))
-                counts.accumulate(batch, differences, sums, delete=F.col("cnt") == 0)
+                counts.add(batch, _link_differences(*self.table.changes(batch)))
 
 
 def _link_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import cached_property
 from typing import Self
@@ -20,8 +21,8 @@ from linklex.operators.links import (
 )
 from linklex.operators.ranking import rank_by_count
 from linklex.scratch import materialize
-from linklex.stores.keyed_table import KeyedTable
-from linklex.stores.pages import IN_DEGREE_SCHEMA, PageStore
+from linklex.stores.keyed_table import KeyedTable, RunningTotals
+from linklex.stores.pages import IN_DEGREE_SCHEMA, PageStore, in_degree_table
 from linklex.streaming.live_table import LiveTable, LiveTopLists
 
 
@@ -29,8 +30,8 @@ def _timed_sightings(links: DataFrame) -> DataFrame:
     return links.select(F.col("dst").alias("page_id"), "seen_at").dropna()
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", period_number("seen_at", DAY))
+def _with_day(rows: DataFrame, instant: str = "seen_at") -> DataFrame:
+    return rows.withColumn("day", period_number(instant, DAY))
 
 
 class SlidingTopLinks(LiveTopLists):
@@ -116,6 +117,7 @@ class DistinctLinks(LiveTable):
     """Every linked pair with its first and last sighting and its number of distinct sightings.
 
     Sightings are remembered in a table of their own, so that a copy is known however late it comes.
+    A batch reads only its own days of that table, and nothing of the pairs.
     """
 
     FEEDS = ("crawl_links",)
@@ -130,14 +132,25 @@ class DistinctLinks(LiveTable):
     def _sightings(self) -> KeyedTable:
         schema = "src bigint, dst bigint, seen_at timestamp, day bigint"
         key = ["src", "dst", "seen_at", "day"]
-        return KeyedTable(self._spark, f"{self._folder}/sightings", schema, key, period="day")
+        return KeyedTable(self._spark, f"{self._folder}/sightings", schema, key, cluster="day")
+
+    def _helpers(self) -> Sequence[KeyedTable]:
+        return [self._sightings]
+
+    def _open(self) -> RunningTotals:
+        totals = {
+            "first_seen": F.min("first_seen"),
+            "last_seen": F.max("last_seen"),
+            "sightings": F.sum("sightings"),
+        }
+        return RunningTotals(self._spark, f"{self._folder}/table", self.SCHEMA, self.KEY, totals)
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
         timed = materialize(_with_day(rows.dropna().distinct()))
         known = self._sightings.read(matching=timed)
         self._sightings.merge(batch, timed.join(known, timed.columns, "left_anti"))
 
-        _, fresh = self._sightings.changes(batch)
+        fresh = self._sightings.added(batch)
         untimed = _with_day(rows.where(F.col("seen_at").isNull()))
         news = fresh.unionByName(untimed).withColumns(
             {
@@ -146,12 +159,7 @@ class DistinctLinks(LiveTable):
                 "sightings": F.col("seen_at").isNotNull().cast("bigint"),
             }
         )
-        totals = {
-            "first_seen": F.min("first_seen"),
-            "last_seen": F.max("last_seen"),
-            "sightings": F.sum("sightings"),
-        }
-        self._table.accumulate(batch, news, totals)
+        self._table.add(batch, news)
 
 
 class LiveInDegree(LiveTable):
@@ -169,6 +177,12 @@ class LiveInDegree(LiveTable):
     def _pages(self) -> PageStore:
         return PageStore(self._spark, f"{self._folder}/pages")
 
+    def _helpers(self) -> Sequence[KeyedTable]:
+        return [self._pages.table]
+
+    def _open(self) -> RunningTotals:
+        return in_degree_table(self._spark, f"{self._folder}/table")
+
     def _merge(self, batch: str, rows: DataFrame) -> None:
         self._pages.apply(batch, rows)
         self._pages.refresh_in_degree(self._table)
@@ -178,12 +192,14 @@ class LinkBursts(LiveTable):
     """Spells in which a page was sighted at least five times without a pause of over 30 minutes.
 
     Shorter spells are stored too, since later or late sightings may extend or join them. A batch
-    rewrites only the spells near its own sightings, and deletes those that another has absorbed.
+    skips the spells that ended on a day before its own sightings, rewrites only those near them,
+    and deletes those that another has absorbed.
     """
 
     FEEDS = ("crawl_links",)
-    SCHEMA = "page_id bigint, first_seen timestamp, last_seen timestamp, cnt bigint"
+    SCHEMA = "page_id bigint, first_seen timestamp, last_seen timestamp, cnt bigint, day bigint"
     KEY = ("page_id", "first_seen")
+    CLUSTER = "day"
     MAX_GAP = timedelta(minutes=30)
     MIN_SIGHTINGS = 5
 
@@ -194,22 +210,24 @@ class LinkBursts(LiveTable):
 
     def read(self) -> DataFrame:
         """The spells that are long enough, after the last finished batch."""
-        return super().read().where(F.col("cnt") >= self.MIN_SIGHTINGS)
+        return super().read().where(F.col("cnt") >= self.MIN_SIGHTINGS).drop("day")
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
         reach = rows.groupBy("page_id").agg(
             (F.unix_micros(F.min("first_seen")) - micros(self.MAX_GAP)).alias("earliest"),
             (F.unix_micros(F.max("last_seen")) + micros(self.MAX_GAP)).alias("latest"),
         )
+        first_day = (reach.agg(F.min("earliest")).first()[0] or 0) // micros(DAY)
         near = materialize(
-            self._table.read(matching=reach.select("page_id"))
+            self._table.read(matching=reach.select("page_id"), where=F.col("day") >= first_day)
             .join(reach, "page_id")
             .where("unix_micros(last_seen) >= earliest and unix_micros(first_seen) <= latest")
             .select(*rows.columns)
         )
         merged = materialize(merge_spells(near.unionByName(rows), self.MAX_GAP))
         absorbed = near.join(merged, list(self.KEY), "left_anti").withColumn("cnt", F.lit(0))
-        self._table.merge(batch, merged.unionByName(absorbed), delete=F.col("cnt") == 0)
+        changed = _with_day(merged.unionByName(absorbed), "last_seen")
+        self._table.merge(batch, changed, delete=F.col("cnt") == 0)
 
 
 class EarlyLinks(LiveTable):
@@ -225,7 +243,7 @@ class EarlyLinks(LiveTable):
         " seen_at timestamp, day bigint"
     )
     KEY = ("line_no",)
-    PERIOD = "day"
+    CLUSTER = "day"
 
     def follow(self, titles: DataFrame, links: DataFrame) -> Self:
         """Follow a stream of titles and a stream of link sightings."""
@@ -238,10 +256,13 @@ class EarlyLinks(LiveTable):
         return super().read().drop("seen_at", "day")
 
     @cached_property
-    def _sightings(self) -> KeyedTable:
+    def _sightings(self) -> RunningTotals:
         schema = "page_id bigint, day bigint, seen_at timestamp, cnt bigint"
-        key = ["page_id", "day", "seen_at"]
-        return KeyedTable(self._spark, f"{self._folder}/sightings", schema, key, period="day")
+        path, key = f"{self._folder}/sightings", ["page_id", "day", "seen_at"]
+        return RunningTotals(self._spark, path, schema, key, {"cnt": F.sum("cnt")}, cluster="day")
+
+    def _helpers(self) -> Sequence[KeyedTable]:
+        return [self._sightings]
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
         def days_beside(timed: DataFrame, offset: int) -> DataFrame:
@@ -249,7 +270,7 @@ class EarlyLinks(LiveTable):
             return timed.select("page_id", days).distinct()
 
         new_links = rows.where(F.col("line_no").isNull()).withColumn("cnt", F.lit(1))
-        self._sightings.accumulate(batch, new_links, {"cnt": F.sum("cnt")})
+        self._sightings.add(batch, new_links)
 
         touched = self._table.read(matching=days_beside(new_links, -1)).select(*rows.columns)
         titles = materialize(touched.union(rows.where(F.col("line_no").isNotNull())))

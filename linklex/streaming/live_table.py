@@ -46,7 +46,7 @@ class LiveTable:
     # How the rows are stored; see ``KeyedTable``.
     SCHEMA: ClassVar[str]
     KEY: ClassVar[Sequence[str]]
-    PERIOD: ClassVar[str | None] = None
+    CLUSTER: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         self._spark, self._folder = spark, folder
@@ -73,13 +73,24 @@ class LiveTable:
         while self._queries:
             self._queries.pop().stop()
 
+    def superseded(self) -> list[str]:
+        """The folders of old versions that may be removed.
+
+        A running stream removes those that it wrote itself, but none from before its start.
+        """
+        return [path for table in (self._table, *self._helpers()) for path in table.superseded()]
+
+    def _helpers(self) -> Sequence[KeyedTable]:
+        """The further tables that ``_merge`` keeps."""
+        return ()
+
     def _merge(self, batch: str, rows: DataFrame) -> None:
         """Bring the table up to date with one micro-batch."""
         self._table.merge(batch, rows)
 
     def _open(self) -> KeyedTable:
         path = f"{self._folder}/table"
-        return KeyedTable(self._spark, path, self.SCHEMA, self.KEY, period=self.PERIOD)
+        return KeyedTable(self._spark, path, self.SCHEMA, self.KEY, cluster=self.CLUSTER)
 
     def _follow(self, stream: DataFrame, output_mode: str = "update") -> Self:
         def handle(rows: DataFrame, batch_id: int) -> None:
@@ -90,6 +101,8 @@ class LiveTable:
                 return
             with scratch_scope(self._spark):
                 self._merge(batch, rows)
+            for table in (self._table, *self._helpers()):
+                table.expire()
 
         self._start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), "table")
         return self

@@ -14,7 +14,7 @@ from linklex import explode_links, parse_adjacency, read_lines
 from linklex.plans import crawl, dump, edits, history, samples, words
 from linklex.scratch import Checkpoint, materialize, scratch_path, scratch_scope
 from linklex.session import preferring
-from linklex.stores.keyed_table import KeyedTable
+from linklex.stores.keyed_table import KeyedTable, RunningTotals
 from tests.awkward_site import awkward_tables
 from tests.support import Interrupted, frame, interrupt_commit, lines_in, rows_of, write_site
 
@@ -80,9 +80,9 @@ def test_batches_insert_replace_and_delete_whole_keys(spark, tmp_path, compact_a
     assert [rows_of(side) for side in reopened.changes("third")] == [[("c", 4)], [("b", 6)]]
 
 
-def test_a_lookup_by_period_skips_older_data_in_the_scan(spark, tmp_path, capsys):
+def test_a_lookup_by_cluster_skips_other_data_in_the_scan(spark, tmp_path, capsys):
     schema = "day bigint, key string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["day", "key"], compact_after=2, period="day")
+    table = KeyedTable(spark, str(tmp_path), schema, ["day", "key"], compact_after=2, cluster="day")
     for day in range(4):
         table.merge(f"day {day}", frame(spark, [(day, "a"), (day, "b")], schema))
     found = table.read(matching=frame(spark, [(3, "a"), (2, "b")], schema))
@@ -92,10 +92,38 @@ def test_a_lookup_by_period_skips_older_data_in_the_scan(spark, tmp_path, capsys
     assert "GreaterThanOrEqual(day,2)" in capsys.readouterr().out
 
 
+def test_small_batches_are_compacted_and_expired_without_rewriting_a_large_table(spark, tmp_path):
+    def open_table() -> RunningTotals:
+        sums, is_void = {"value": F.sum("value")}, F.col("value") == 0
+        return RunningTotals(spark, str(tmp_path), SCHEMA, ["key"], sums, is_void, compact_after=2)
+
+    earlier_run = open_table()
+    earlier_run.add("large", spark.range(50_000).selectExpr("string(id) as key", "3 as value"))
+    earlier_run.add("first", frame(spark, [("0", -3)], SCHEMA))
+    table = open_table()
+    for number in range(4):
+        table.add(f"small {number}", frame(spark, [("1", 1), ("new", 2)], SCHEMA))
+    table.expire(keep=0)
+
+    folders = sorted((tmp_path / "data").iterdir())
+    assert [pq.read_table(folder).num_rows > 10 for folder in folders[:2]] == [True, False]
+    assert len(folders) <= 4 and table.superseded(keep=0)[0] == str(folders[1])
+    totals = dict(rows_of(open_table().read()))
+    assert (len(totals), "0" in totals, totals["1"], totals["new"]) == (50_000, False, 7, 8)
+
+
+def test_a_deletion_outlives_a_compaction_that_spares_the_deleted_row(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table.merge("large", spark.range(50_000).selectExpr("string(id) as key", "id as value"))
+    for key in "123":
+        table.merge(key, frame(spark, [(key, -1)], SCHEMA), delete=F.col("value") < 0)
+    assert table.superseded(keep=0) and table.read().count() == 49_997
+
+
 def test_a_batch_that_was_cut_short_is_invisible_and_can_be_done_again(spark, tmp_path):
     def add(batch: str, value: int) -> list[tuple]:
-        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-        table.accumulate(batch, frame(spark, [("a", value)], SCHEMA), {"value": F.sum("value")})
+        table = RunningTotals(spark, str(tmp_path), SCHEMA, ["key"], {"value": F.sum("value")})
+        table.add(batch, frame(spark, [("a", value)], SCHEMA))
         return rows_of(table.read())
 
     add("one", 1)
