@@ -18,22 +18,34 @@ from linklex.sources.tables import SCHEMAS, read_table, table_path, write_table
 from linklex.streaming import LIVE_TABLES, read_feed
 
 
-def launch(spark: SparkSession, letter: str, project: str, n: int = 5) -> None:
+def launch(spark: SparkSession, letter: str, project: str, n: int = 5, quiet: bool = False) -> None:
     """Run one of the six standard jobs on a project folder and print what it wrote."""
     lines = launcher.launch(spark, letter, launcher.Project(project), n)
-    for line in lines.toLocalIterator():
-        print(line.text)
+    if not quiet:
+        for line in lines.toLocalIterator():
+            print(line.text)
 
 
-def report(spark: SparkSession, report_name: str, data_dir: str, output: str) -> None:
+def report(
+    spark: SparkSession,
+    report_name: str,
+    data_dir: str,
+    output: str,
+    parameter: Sequence[str] | None = None,
+) -> None:
     """Run a report on a folder of tables and write its rows as Parquet to OUTPUT/result.
 
     Whatever else the report stores goes to OUTPUT/stored.
     """
     files.require_apart(spark, output, *[table_path(data_dir, name) for name in SCHEMAS])
     function = REPORTS[report_name]
-    stores = "output" in inspect.signature(function).parameters
-    options = {"output": f"{output}/stored"} if stores else {}
+    declared = inspect.signature(function).parameters
+    settable = [name for name in declared if name not in ("spark", "data_dir", "output")]
+    options = {"output": f"{output}/stored"} if "output" in declared else {}
+    for name, equals, value in (setting.partition("=") for setting in parameter or ()):
+        if name not in settable or not equals:
+            raise ValueError(f"{report_name} takes NAME=VALUE only for the names {settable}")
+        options[name] = type(declared[name].default)(value)
     write_table(function(spark, data_dir, **options), f"{output}/result")
 
 
@@ -82,6 +94,12 @@ _PARAMETERS = {
     "draws": {"type": _positive, "help": "number of lines to draw (default: %(default)s)"},
     "n": {"type": _positive, "help": "length of the top list (default: %(default)s)"},
     "strict": {"action": "store_true", "help": "fail on an invalid line"},
+    "quiet": {"action": "store_true", "help": "only write the output, without printing it"},
+    "parameter": {
+        "action": "append",
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the report, such as n=5; may be given several times",
+    },
     "letter": {"choices": launcher.LETTERS},
     "project": {"help": "folder with titles, links and misc"},
     "report_name": {"choices": sorted(REPORTS), "metavar": "report", "help": "%(choices)s"},

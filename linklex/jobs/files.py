@@ -2,7 +2,8 @@
 
 Every job replaces its earlier output, finished or not, but refuses a folder that holds other files
 or overlaps one of its inputs. Jobs that meet malformed lines keep them in the output's
-``_rejected`` folder, which readers of the result skip because of the underscore.
+``_rejected`` folder, which readers of the result skip because of the underscore. ``_SUCCESS``
+appears only when both are written.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from linklex.operators.numbering import lines_numbered_in_place
 from linklex.operators.ranking import sort_by_key, top_n_per_group
 from linklex.operators.sampling import sample_positions, take_rows
 from linklex.operators.tokens import StopWords
+from linklex.session import overriding
 from linklex.sources.tables import write_table
 from linklex.sources.text import (
     read_delimiters,
@@ -58,6 +60,14 @@ def _title_inputs(
     return read_lines(spark, source), _stop_words(spark, stop_words), characters
 
 
+@contextmanager
+def _marked_finished_last(spark: SparkSession, output: str) -> Iterator[None]:
+    """Hold back the ``_SUCCESS`` file of an output until all writes in the block are done."""
+    with overriding(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        yield
+    filesystem.create_marker(spark, f"{output}/_SUCCESS")
+
+
 @contextmanager
 def _link_dump(spark: SparkSession, source: str, output: str, strict: bool) -> Iterator[DataFrame]:
     """Yield the parsed dump and, once the result is written, put the invalid lines beside it."""
@@ -66,9 +76,10 @@ def _link_dump(spark: SparkSession, source: str, output: str, strict: bool) -> I
     invalid = invalid_link_lines(lines.withColumn("file", F.col("_metadata.file_path")))
     if strict and (culprit := invalid.first()):
         raise InvalidLineError(f"{culprit.status} in {culprit.file}: {culprit.text!r}")
-    yield parse_adjacency(lines)
-    if not strict:
-        write_table(invalid, f"{output}/{REJECTED}")
+    with _marked_finished_last(spark, output):
+        yield parse_adjacency(lines)
+        if not strict:
+            write_table(invalid, f"{output}/{REJECTED}")
 
 
 def word_count(spark: SparkSession, source: str, output: str) -> None:
@@ -171,5 +182,6 @@ def top_saved_words(spark: SparkSession, source: str, output: str, n: int = 10)
     require_apart(spark, output, source)
     lines = read_runs(spark, source)
     totals = add_up(parse_counts(lines), "run_no", F.col("key").alias("word"))
-    write_table(top_n_per_group(totals, ["run_no"], "word", n), output)
-    write_table(invalid_count_lines(lines), f"{output}/{REJECTED}")
+    with _marked_finished_last(spark, output):
+        write_table(top_n_per_group(totals, ["run_no"], "word", n), output)
+        write_table(invalid_count_lines(lines), f"{output}/{REJECTED}")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+import linklex
 from linklex.cli import main
 from linklex.functions.lexicon import DELIMITERS
+from linklex.jobs import files
 from linklex.sources.tables import SCHEMAS
 from linklex.streaming import DistinctLinks
-from tests.support import arrow_table, lines_in, rows_of, write_site
+from tests.support import Interrupted, arrow_table, frame, lines_in, rows_of, write_site
 from tests.test_core_jobs import LINKS, TITLES
 
 LAUNCHED = {
@@ -127,6 +131,58 @@ def test_the_sample_depends_on_the_normalized_seed(project):
     assert words[0] == "list" and set(words) == {"list", "new", "schools", "stop", "york"}
 
 
+@pytest.mark.parametrize("seed", ["ann", "bob"])
+def test_the_seed_decides_the_words_in_the_command_the_report_and_the_job(spark, tmp_path, seed):
+    titles = [f"w{first}{second}" for first in "abcdefgh" for second in "abcdefgh"]
+    draws = (hashlib.sha1(f"{seed}:{number}".encode()).hexdigest() for number in range(40))
+    counts = Counter(titles[int(draw[:15], 16) % len(titles)] for draw in draws)
+    expected = sorted(counts, key=lambda word: (-counts[word], word))[:5]
+
+    (tmp_path / "titles").write_text("\n".join(titles))
+    options = [seed, "--draws", 40, "-n", 5]
+    assert run("sampled-top-words", tmp_path / "titles", tmp_path / "command", *options) == 0
+    site = write_site(tmp_path / "site", titles=[(n, n, t, None) for n, t in enumerate(titles)])
+    options = [f"--parameter={setting}" for setting in (f"seed={seed}", "draws=40", "n=5")]
+    assert run("report", "sampled_top_words", site, tmp_path / "report", *options) == 0
+    assert lines_in(tmp_path / "command") == lines_in(tmp_path / "report/stored") == [expected]
+
+    docs = frame(spark, list(enumerate(titles)), "line_no bigint, text string")
+    assert [word for word, _ in rows_of(linklex.sampled_top_words(docs, seed, 40, 5))] == expected
+
+
+def test_an_unknown_report_parameter_is_refused(spark, tmp_path, capsys):
+    site = write_site(tmp_path / "site")
+    assert run("report", "co_cited_pages", site, tmp_path / "out", "--parameter", "m=3") == 1
+    assert "only for the names ['n']" in capsys.readouterr().err
+
+
+def test_a_link_job_is_marked_finished_only_after_its_rejected_lines(project, monkeypatch):
+    def crash(*_):
+        raise Interrupted
+
+    assert run("orphan-pages", project / "links", project / "out") == 0
+    assert (project / "out/_SUCCESS").exists()
+    monkeypatch.setattr(files, "write_table", crash)
+    assert run("orphan-pages", project / "links", project / "out") == 1
+    assert lines_in(project / "out") and not (project / "out/_SUCCESS").exists()
+
+
+def test_later_deliveries_of_titles_are_merged_once_and_a_changed_run_is_refused(spark, tmp_path):
+    def merge(titles: list[tuple], counts: list[str]) -> tuple[int, dict]:
+        rows = [(line_no, None, title, None) for line_no, title in titles]
+        saved = [(1, "word", line) for line in counts]
+        site = write_site(tmp_path / "site", titles=rows, saved_counts=saved)
+        status = run("report", "merge_saved_counts", site, tmp_path / "out")
+        result = pq.read_table(tmp_path / "out/result", columns=["word", "cnt"])
+        return status, dict(rows_of(result))
+
+    first, second, saved = [(1, "apple")], [(2, "pear apple")], ["apple\t10"]
+    assert merge(first, saved) == (0, {"apple": 11})
+    assert merge(second, saved) == merge(second, saved) == (0, {"apple": 12, "pear": 1})
+    assert merge([*first, *second, (3, "pear")], saved) == (0, {"apple": 12, "pear": 2})
+    assert merge(first, [*saved, "plum\t1"]) == (1, {"apple": 12, "pear": 2})
+
+
 def test_top_saved_words_add_up_each_run(spark, tmp_path):
     for run_no, content in {1: "a\t2\nb\t3\na\t2\nbroken\n", 2: "c\t1\nd\t1\n\n"}.items():
         (tmp_path / f"runs/run_no={run_no}").mkdir(parents=True)
