@@ -8,6 +8,7 @@ too little to tell several themes apart within one text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ class Themes:
     """A fitted model: ``word``, ``theme``, ``cnt`` rows and ``page_id``, ``theme``, ``share`` rows.
 
     ``cnt`` is the word's expected number of pages within the theme, and ``lean`` the part of all
-    its pages that this makes. The shares of a page add up to 1.
+    its pages that this makes. The shares of a page add up to 1. ``likelihoods`` has the
+    logarithm of the texts' likelihood after each iteration.
     """
 
     words: DataFrame
     pages: DataFrame
+    likelihoods: list[float]
 
     def leading_words(self, n: int = 10) -> DataFrame:
         """Per theme, the ``n`` words that are both frequent in it and particular to it."""
@@ -35,10 +38,20 @@ class Themes:
 
 
 def fit_themes(
-    words: DataFrame, themes: int = 10, iterations: int = 15, smoothing: float = 0.5, seed: int = 0
+    words: DataFrame,
+    themes: int = 10,
+    tolerance: float = 1e-4,
+    smoothing: float = 0.5,
+    seed: int = 0,
 ) -> Themes:
-    """Fit the model to distinct ``page_id``, ``word`` rows, however large the vocabulary."""
-    require_positive(themes=themes, iterations=iterations)
+    """Fit the model to distinct ``page_id``, ``word`` rows, however large the vocabulary.
+
+    Fitting ends once two iterations in a row have each raised the log-likelihood by less than the
+    fraction ``tolerance``.
+    """
+    require_positive(themes=themes)
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     columns = [f"theme_{theme}" for theme in range(themes)]
     sums = {column: F.sum(column) for column in columns}
     noise = {column: F.xxhash64(F.lit(seed), F.lit(column), "node") / 2.0**61 for column in columns}
@@ -47,11 +60,16 @@ def fit_themes(
         LinkIndex(words.select("page_id", "word").toDF("src", "dst")) as by_page,
         LinkIndex(by_page.links.toDF("dst", "src")) as by_word,
     ):
-        to_words, to_pages = by_page.gather(**sums), by_word.gather(**sums)
-        start = by_page.links.select(F.col("src").alias("node")).distinct().withColumns(noise)
-        pages, checkpoint = _as_shares(start, columns), Checkpoint()
-        for _ in range(iterations):
-            counts = checkpoint.save(to_words(pages), vocabulary=F.count("*"), **sums)
+        # Each page hands its log-likelihood to its words in equal parts, so that one sum has it.
+        fit = F.sum("fit")
+        to_words = by_page.gather(fit=fit, **sums)
+        to_pages = by_word.gather(count=F.count("*"), **sums)
+        start = by_page.links.groupBy(F.col("src").alias("node")).count().withColumns(noise)
+        pages, checkpoint, fits = _as_shares(start, columns), Checkpoint(), []
+        # The first sum comes from the random start and is no likelihood.
+        while not _has_converged(fits[1:], tolerance):
+            counts = checkpoint.save(to_words(pages), vocabulary=F.count("*"), fit=fit, **sums)
+            fits.append(checkpoint.metrics["fit"] or 0.0)
             unseen = smoothing * max(checkpoint.metrics["vocabulary"], 1)
             totals = {column: (checkpoint.metrics[column] or 0) + unseen for column in columns}
             log_chances = [f"ln(({c} + {smoothing}D) / {totals[c]}D) as {c}" for c in columns]
@@ -64,9 +82,15 @@ def fit_themes(
             "node as word", "theme", "cnt", f"cnt / ({' + '.join(columns)}) as lean"
         ),
         pages=pages.select(F.col("node").alias("page_id"), by_theme.alias("theme", "share")),
+        likelihoods=fits[1:],
     )
 
 
+def _has_converged(likelihoods: list[float], tolerance: float) -> bool:
+    gains = [(later - earlier, later) for earlier, later in pairwise(likelihoods[-3:])]
+    return len(gains) == 2 and all(gain <= tolerance * abs(level) for gain, level in gains)
+
+
 def _as_shares(log_weights: DataFrame, columns: list[str]) -> DataFrame:
     """Turn each row's log weights into shares. Subtracting the greatest avoids underflow."""
     greatest, total = f"array_max(array({', '.join(columns)}))", " + ".join(columns)
@@ -74,6 +98,6 @@ def _as_shares(log_weights: DataFrame, columns: list[str]) -> DataFrame:
     shares = [f"{column} / ({total}) as {column}" for column in columns]
     return (
         log_weights.withColumn("greatest", F.expr(greatest))
-        .selectExpr("node", *weights)
-        .selectExpr("node", *shares)
+        .selectExpr("node", "count", "greatest", *weights)
+        .selectExpr("node", f"(greatest + ln({total})) / count as fit", *shares)
     )

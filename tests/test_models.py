@@ -5,15 +5,19 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from linklex.learning.embeddings import nearest_vectors
+from linklex.learning import link_prediction
+from linklex.learning.neighbours import nearest_vectors
+from linklex.learning.themes import fit_themes
+from linklex.learning.topics import classify_by_words
 from linklex.plans import models
 from tests import brute_force
-from tests.support import at, rows_of, run_sql, sample_site, write_site
+from tests.support import at, frame, rows_of, run_sql, sample_site, write_site
 
 TOPICS = ("art", "food", "sport")
 PAGES = range(300)
@@ -77,6 +81,32 @@ def test_nothing_is_predicted_without_training_labels(spark, tables, tmp_path, r
     assert report(spark, site).collect() == []
 
 
+def test_a_label_reaches_the_end_of_a_long_chain(spark, tmp_path):
+    links = [(*link, None) for link in [*pairwise(range(1, 32)), (101, 102)]]
+    labels = [(1, "art"), (101, "sport"), (102, "sport")]
+    site = write_site(tmp_path, crawl_links=links, page_topics=labels)
+    expected = [(page, "art", False) for page in range(2, 32)]
+    assert sorted(rows_of(models.topic_from_links(spark, site))) == expected
+
+
+def test_a_topic_can_win_without_having_been_seen_with_any_of_the_words(spark):
+    labels = [(0, "rare")] + [(page, "usual") for page in range(1, 60)]
+    words = [(0, f"word{number}") for number in range(9)] + [(1, "other"), (99, "word0")]
+    found = classify_by_words(
+        frame(spark, words, "page_id bigint, word string"),
+        frame(spark, labels, "page_id bigint, topic string"),
+    )
+    assert rows_of(found) == [(99, "usual")]
+
+
+def test_fitting_themes_ends_on_its_tolerance(spark, tables):
+    titles = tables["titles"][9 : 9 + len(PAGES)]
+    words = {(page, word) for _, page, title, _ in titles for word in title.split()}
+    model = fit_themes(frame(spark, sorted(words), "page_id bigint, word string"), 3, 1e-3)
+    small = np.diff(model.likelihoods) <= 1e-3 * np.abs(model.likelihoods[1:])
+    assert list(small[1:] & small[:-1]) == [False] * (len(small) - 2) + [True] and not small[0]
+
+
 def test_themes_recover_the_planted_topics(spark, site):
     mixes = defaultdict(dict)
     for page, _, share, leading_words in rows_of(models.title_topic_model(spark, site, themes=5)):
@@ -112,16 +142,16 @@ def test_pages_are_nearest_to_pages_of_their_topic(spark, as_if_large, site):
     assert {page: cosine for page, _, cosine, _ in similar} == pytest.approx(cosines, abs=1e-4)
 
 
-def test_the_blocked_search_finds_most_true_neighbours(spark):
+def test_the_search_finds_the_true_neighbours_across_hundreds_of_blocks(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(60, 16)).repeat(50, axis=0) + 0.4 * rng.normal(size=(3000, 16))
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype("float32")
     exact = np.argsort(3 * np.eye(3000) - points @ points.T)[:, :5]
 
     vectors = spark.createDataFrame(pa.table({"node": range(3000), "vector": list(points)}))
-    found = rows_of(nearest_vectors(vectors, n=5, block_size=128))
+    found = rows_of(nearest_vectors(vectors, n=5, block_size=12))
     assert len(found) == 3000 * 5
-    assert np.mean([neighbour in exact[node] for node, neighbour, *_ in found]) > 0.9
+    assert np.mean([neighbour in exact[node] for node, neighbour, *_ in found]) >= 0.95
 
 
 def test_suggested_links_beat_the_most_popular_targets(spark):
@@ -139,6 +169,24 @@ def test_suggested_links_beat_the_most_popular_targets(spark):
     assert len(suggested & later) >= 1.15 * len(baseline & later)
 
 
+def test_the_same_links_in_another_order_give_the_same_suggestions(spark, tmp_path):
+    sample = sample_site("sf0.001")
+    rows = rows_of(run_sql("FROM crawl_links", sample))
+    shuffled = write_site(tmp_path, crawl_links=random.Random(1).sample(rows, len(rows)))
+    first, second = (rows_of(models.link_prediction(spark, site)) for site in (sample, shuffled))
+    assert sorted(first) == sorted(second)
+
+
+def test_a_shared_hub_counts_without_being_paired_out(spark):
+    around_hub = [(0, page) for page in range(1, 201)] + [(300, 7)]
+    elsewhere = [(page, 500) for page in (301, 302, 303)] + [(1, 600), (2000, 601)]
+    known = frame(spark, around_hub + elsewhere, "src bigint, dst bigint")
+    model = link_prediction.LinkModel(per_share=1.0, per_link_back=0.0, per_closeness=1e-5)
+    best = {src: dst for src, dst, _ in rows_of(link_prediction.best_new_links(known, model, 1))}
+    assert (best[1], best[2000]) == (7, 500)
+    assert link_prediction._candidates(known, known.limit(0), 1).count() < 5 * len(around_hub)
+
+
 def test_suggestions_use_only_what_was_known_before_the_cutoff(spark, tmp_path):
     known = [(1, 2, at()), (1, 2, at(days=9)), (3, 2, at(days=1)), (3, 4, at(days=1))]
     too_late = [(1, 9, at(days=2)), (8, 4, at(days=5))]
