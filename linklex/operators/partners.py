@@ -6,12 +6,18 @@ them is the intersection of their profiles. Items with equal profiles are interc
 for the tie-break, so a few representatives stand for all of them: a group that holds a third of
 the table costs one row per member instead of one per pair.
 
-An item in too many wide groups for a profile is a *hub*. Its pairs are counted like narrow ones.
+Where profiles are too diverse for that, each item first finds some good partners. The worst of
+those is a bar: only the item's rarest groups can hold a partner that reaches it, and only one whose
+own profile weighs as much. That prunes most pairs but not their growth: if many items have
+unrelated profiles over the same few groups, the work is still quadratic in the size of a group.
+
+An item in too many wide groups for a profile is a *hub*. Its pairs are counted like narrow ones,
+which is quadratic too if a group is full of hubs. Both cases are spread over tasks, in tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +29,9 @@ from linklex.scratch import materialize, materialize_counted
 # How many of a group's rows one task pairs with the others.
 _TILE = 256
 
+# To find its bar, an item meets so many of each group's heaviest profiles for each partner wanted.
+_SCOUTS_PER_PARTNER = 6
+
 
 def top_partners(
     memberships: DataFrame,
@@ -46,11 +55,7 @@ def top_partners(
     members = materialize(join_skewed(sized, profiles, ["item"], "left"))
     candidates = _counted_partners(members, min_shared)
     if profiled:
-        candidates = (
-            candidates.unionByName(_profile_partners(profiles, n, min_shared, tie_break))
-            .groupBy("item", "partner")
-            .agg(F.max("shared").alias("shared"))
-        )
+        candidates = _with_profile_partners(candidates, profiles, n, min_shared, tie_break)
     return first_per_group(candidates, ["item"], [F.desc("shared"), tie_break("partner")], n)
 
 
@@ -69,9 +74,8 @@ def _distinct_groups(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _pair_in_tiles(partners: DataFrame, items: DataFrame) -> DataFrame:
-    tiled = hot_keys(partners, ["group"], rows_per_shard=_TILE)
-    return join_skewed(partners, items, ["group"], hot=tiled)
+def _pair_in_tiles(rows: DataFrame, others: DataFrame, on: Sequence[str] = ("group",)) -> DataFrame:
+    return join_skewed(rows, others, on, hot=hot_keys(rows, on, rows_per_shard=_TILE))
 
 
 def _weight_of(groups: Column) -> Column:
@@ -117,10 +121,14 @@ def _counted_partners(members: DataFrame, min_shared: int) -> DataFrame:
     return pairs.select(F.inline(both_ways), "shared")
 
 
-def _profile_partners(
-    profiles: DataFrame, n: int, min_shared: int, tie_break: Callable[[str], Column]
+def _with_profile_partners(
+    counted: DataFrame,
+    profiles: DataFrame,
+    n: int,
+    min_shared: int,
+    tie_break: Callable[[str], Column],
 ) -> DataFrame:
-    """Enough pairs to include every top partner that an item meets in profiles alone.
+    """Add enough pairs to include every top partner that an item meets in profiles alone.
 
     Two such items are compared in their smallest common group, where only the *head* of each
     profile, up to that group, matters. In their other groups they score too low, which is harmless.
@@ -129,24 +137,48 @@ def _profile_partners(
     heads = (
         profiles.select("item", "profile", F.posexplode("profile.group").alias("place", "group"))
         .select("item", "group", F.slice("profile", 1, F.col("place") + 1).alias("head"))
-        .where(_weight_of(F.col("head")) >= min_shared)
+        .withColumn("heft", _weight_of(F.col("head")))
+        .where(F.col("heft") >= min_shared)
     )
     # One more than n everywhere, since an item may be among its own best matches.
-    representatives = materialize(
+    representatives, size = materialize_counted(
         first_per_group(heads, ["group", "head"], [tie_break("item")], n + 1)
     )
-    matches = _pair_in_tiles(
-        representatives.select("group", "item", "head").toDF("group", "partner", "partner_head"),
-        representatives.where(F.col("pos") == 1).select("group", "head"),
-    ).withColumn("shared", _weight_of(F.array_intersect("head", "partner_head")))
-    best = first_per_group(
-        matches.where(F.col("shared") >= min_shared),
-        ["group", "head"],
-        [F.desc("shared"), tie_break("partner")],
-        n + 1,
-    )
-    return (
-        join_skewed(heads, best, ["group", "head"])
-        .where(F.col("item") != F.col("partner"))
-        .select("item", "partner", "shared")
-    )
+    renamed = {"item": "partner", "head": "partner_head"}
+    partners = representatives.drop("pos").withColumnsRenamed(renamed)
+    probes = representatives.where(F.col("pos") == 1).select("group", "head")
+    order = [F.desc("shared"), tie_break("partner")]
+
+    def with_best_of(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        scored = pairs.withColumn("shared", _weight_of(F.array_intersect("head", "partner_head")))
+        enough = scored.where(F.col("shared") >= min_shared).drop("partner_head", "heft")
+        best = first_per_group(enough, probes.columns, order, n + 1)
+        return (
+            join_skewed(heads, best, probes.columns)
+            .where(F.col("item") != F.col("partner"))
+            .select("item", "partner", "shared")
+            .unionByName(known)
+            .groupBy("item", "partner")
+            .agg(F.max("shared").alias("shared"))
+        )
+
+    scouts = _SCOUTS_PER_PARTNER * (n + 1)
+    all_pairs = F.count("*").cast("double") * F.count_if(F.col("pos") == 1)
+    work = representatives.groupBy("group").agg(all_pairs.alias("pairs"))
+    if (work.agg(F.sum("pairs")).first()[0] or 0) <= 4 * scouts * size:
+        return with_best_of(_pair_in_tiles(partners, probes), counted)
+
+    heaviest = first_per_group(partners, ["group"], [F.desc("heft"), tie_break("partner")], scouts)
+    scouted = with_best_of(_pair_in_tiles(probes, heaviest), counted)
+    so_far = materialize(first_per_group(scouted, ["item"], order, n))
+    bars = so_far.where(F.col("pos") == n).select("item", F.col("shared").alias("bar"))
+    barred = join_skewed(heads, bars, ["item"], "left").fillna(min_shared, ["bar"])
+    return with_best_of(_pairs_above_bars(barred, partners), so_far.drop("pos"))
+
+
+def _pairs_above_bars(heads: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pair each head that weighs as much as its ``bar`` with the partners that do too."""
+    probes = heads.where("heft >= bar").groupBy("group", "head").agg(F.min("bar").alias("bar"))
+    hefts = partners.select("group", "heft").distinct()
+    wanted = materialize(join_skewed(materialize(probes), hefts, ["group"]).where("heft >= bar"))
+    return _pair_in_tiles(wanted, partners, ("group", "heft"))

@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linklex.functions.times import utc_date
-from linklex.operators import tokens
+from linklex.operators import partners, tokens
 from linklex.operators.counts import count_statistics
 from linklex.operators.intervals import count_following, merge_spells
 from linklex.operators.links import list_targets
@@ -102,12 +103,32 @@ def test_top_partners_are_exact_however_the_work_is_split(spark, max_narrow, max
     assert sorted(rows_of(found)) == sorted(expected)
 
 
+@pytest.mark.parametrize("items", [500, 1000])
+def test_overlapping_wide_groups_are_pruned_exactly(spark, monkeypatch, items):
+    member = np.random.default_rng(items).random((items, 24)) < 0.5
+    shared = member.astype(int) @ member.T - 99 * np.eye(items, dtype=int)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :2]
+    expected = [(i, p, shared[i, p], n + 1) for i in range(items) for n, p in enumerate(best[i])]
+
+    counted, pairs_above_bars = [], partners._pairs_above_bars
+
+    def watched(*tables):
+        pairs = pairs_above_bars(*tables)
+        counted.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(partners, "_pairs_above_bars", watched)
+    memberships = frame(spark, np.argwhere(member.T).tolist(), "group bigint, item bigint")
+    assert sorted(rows_of(top_partners(memberships, 2, 2, F.asc))) == sorted(expected)
+    assert 0 < sum(counted) < (member.sum(axis=0) ** 2).sum() / 7
+
+
 def test_huge_groups_and_their_copies_are_not_paired_out(spark):
     size = 50_000
     copied = spark.range(size * 40).selectExpr(f"id div {size} as group", f"id % {size} as item")
     larger = spark.range(size + 1).selectExpr("-1 as group", "id as item")
-    partners = top_partners(copied.union(larger), 2, 2, F.asc).groupBy("partner", "shared").count()
-    assert sorted(rows_of(partners)) == [(0, 41, size - 1), (1, 41, size - 1), (2, 41, 2)]
+    found = top_partners(copied.union(larger), 2, 2, F.asc).groupBy("partner", "shared").count()
+    assert sorted(rows_of(found)) == [(0, 41, size - 1), (1, 41, size - 1), (2, 41, 2)]
 
 
 def test_a_long_target_list_is_joined_from_runs_in_order(spark, as_if_large):
