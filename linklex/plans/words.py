@@ -12,6 +12,7 @@ from linklex.operators.numbering import running_totals
 from linklex.operators.partners import top_partners
 from linklex.operators.ranking import first_per_group, frequency_order, sort_by_frequency
 from linklex.operators.skew import join_skewed
+from linklex.operators.spelling import likelier_spellings
 from linklex.operators.titles import daily_words, distinct_title_words
 from linklex.operators.tokens import (
     count_tokens,
@@ -210,3 +211,13 @@ def trending_words(
         .withColumn("rise", F.col("cnt") / (F.col("prior_cnt") + 1))
     )
     return first_per_group(risers, ["day"], [F.desc("rise"), "word"], n)
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Likely misspellings among the title words, each with a far more frequent word one edit away.
+
+    Returns ``word``, ``cnt``, the most frequent ``suggestion`` with at least ``factor`` times that
+    count, and ``suggestion_cnt``. The smaller suggestion wins a tie.
+    """
+    site = Site(spark, data_dir)
+    return likelier_spellings(title_count(site.title_texts, site.stop_words), factor)

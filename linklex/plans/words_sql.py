@@ -88,3 +88,16 @@ SELECT *, cnt / (prior_cnt + 1) AS rise,
     row_number() OVER (PARTITION BY day ORDER BY rise DESC, word)::INT AS pos
 FROM compared QUALIFY pos <= 10
 """
+
+SPELLING_SUGGESTIONS = f"""
+WITH counts AS (FROM {TITLE_COUNTS} WHERE word <> ''),
+cuts AS (SELECT *, unnest(range(length(word) + 1)) AS kept FROM counts),
+patterns AS (
+    SELECT word, cnt, left(word, kept) AS head, substr(word, kept + 1) AS tail FROM cuts
+    UNION ALL
+    SELECT word, cnt, left(word, kept), substr(word, kept + 2) FROM cuts WHERE kept < length(word)
+)
+SELECT rare.word, rare.cnt, usual.word AS suggestion, usual.cnt AS suggestion_cnt
+FROM patterns rare JOIN patterns usual USING (head, tail) WHERE usual.cnt >= 10 * rare.cnt
+QUALIFY row_number() OVER (PARTITION BY rare.word ORDER BY usual.cnt DESC, usual.word) = 1
+"""

@@ -65,7 +65,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (7 * number - 20, maybe(rng.choice([page(), 60, 61, 99])), title, maybe(instant()))
             for number, title in rng.sample(list(enumerate(titles)), len(titles))
         ]
-        + [(5000, 98, None, at())],
+        + [(5000, 98, None, at()), (5001, None, "lisst lost lit 😀list lsit", None)],
         "link_lines": [(3 * number, line) for number, line in enumerate(links + links[:3])],
         "crawl_links": crawl + crawl[:20],
         "page_updates": updates + updates[:5],
