@@ -97,17 +97,22 @@ def betweenness(edges):
 
 def brandes(edges):
     """Exact betweenness for graphs that are too large for :func:`betweenness`."""
-    targets, scores = targets_of(edges), dict.fromkeys(pages_of(edges), 0.0)
-    for start in scores:
-        far, paths, behind = distances(start, targets), Counter({start: 1}), Counter()
-        steps = [(a, b) for a in far for b in targets[a] if far[b] == far[a] + 1]
-        for a, b in steps:
-            paths[b] += paths[a]
-        for a, b in reversed(steps):
-            behind[a] += paths[a] / paths[b] * (1 + behind[b])
-        for page in behind.keys() - {start}:
-            scores[page] += behind[page]
-    return scores
+    pages = pages_of(edges)
+    src, dst = np.searchsorted(pages, sorted({edge for edge in edges if edge[1] is not None})).T
+    scores, degrees = np.zeros(len(pages)), np.bincount(src, minlength=len(pages))
+    for start in np.unique(src):
+        paths, behind, layers = np.zeros(len(pages)), np.zeros(len(pages)), []
+        arrived = np.bincount([start], minlength=len(pages))
+        while arrived.any():
+            paths += arrived
+            steps = np.flatnonzero(np.repeat(arrived > 0, degrees))
+            steps = steps[paths[dst[steps]] == 0]
+            layers.append((src[steps], dst[steps]))
+            arrived = np.bincount(dst[steps], paths[src[steps]], len(pages))
+        for near, far in layers[:0:-1]:
+            np.add.at(behind, near, paths[near] / paths[far] * (1 + behind[far]))
+        scores += behind
+    return dict(zip(pages, scores))
 
 
 def cuts(edges):
