@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from linklex.llm.batches import CharacterTable, binary_array, code_points
 
 _OTHER, _LETTER, _DIGIT, _WHITE, _END = range(5)
-_KIND = regex.compile(r"(\p{L})|(\p{N})|(\s)|")
+
+# Which characters are letters depends on the version of Unicode, so a tokenizer's own matcher is
+# asked. With one of these patterns, it encodes the characters of that kind and skips all others.
+_BYTES = {bytes([byte]): byte for byte in range(256)}
+_MATCHERS = {
+    kind: tiktoken.Encoding("kind", pat_str=pattern, mergeable_ranks=_BYTES, special_tokens={})
+    for kind, pattern in {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _WHITE: r"\s"}.items()
+}
 
 
 def _kind_of(character: str) -> int:
-    return _KIND.match(character).lastindex or _OTHER
+    return next((kind for kind, by in _MATCHERS.items() if by.encode_ordinary(character)), _OTHER)
 
 
 class Pieces(NamedTuple):
@@ -50,7 +58,7 @@ class PieceCutter:
         # The last white character before a visible one leaves its run. A space joins what follows.
         starts[:-1] |= white[:-1] & visible[1:]
         starts[1:] &= ~((points[:-1] == ord(" ")) & visible[1:])
-        for contraction in regex.finditer("'(?:s|t|re|ve|m|ll|d)", joined):
+        for contraction in re.finditer("'(?:s|t|re|ve|m|ll|d)", joined):
             if starts[contraction.start()]:
                 starts[contraction.start() + 1], starts[contraction.end()] = False, True
 

@@ -37,6 +37,11 @@ def test_every_prefix_has_its_exact_count(counter, ids_of, texts):
         assert table.tolist() == [len(ids_of(text[:end])) for end in range(len(text) + 1)]
 
 
+def test_characters_are_classed_as_the_library_classes_them(counter, ids_of):
+    texts = [f"a{chr(point)}'s 1{chr(point)}" for point in range(0x2100)]
+    assert [table[-1] for table in counter.tables(texts)] == [len(ids_of(text)) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def cutter():
     return PieceCutter()
