@@ -70,7 +70,7 @@ class ChainModel:
 
 
 def fit_chains(
-    features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, penalty: float = 0.5
+    features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, penalty: float = 0.1
 ) -> ChainModel:
     """The most likely model under a Gaussian prior of precision ``penalty``."""
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from linklex.llm.batches import CharacterTable, code_points, split_words
 
 FEATURES = (
+    "certainty",
     "length",
     "capitals",
     "digits",
@@ -29,6 +30,9 @@ FEATURES = (
 # Marks that divide or end a plain sentence, in Latin, Arabic, Devanagari and East Asian writing.
 _PAUSE_MARKS = ".,;:،।、。，"
 
+# A short line says little, so its features are scaled down: to a half at this length.
+_HALF_CERTAIN_CHARS = 40
+
 _KINDS = _LETTER, _CAPITAL, _DIGIT, _SPACE, _PAUSE, _SYMBOL = range(6)
 
 
@@ -96,6 +100,7 @@ class LineReader:
         keys = owners << 32 | lines.dictionary_encode().indices.to_numpy()
         _, places, uses = np.unique(keys, return_inverse=True, return_counts=True)
         features = _word_features(lines) | {
+            "certainty": np.ones(len(lines)),
             "length": np.log1p(lengths) / 8,
             "capitals": counts[_CAPITAL] / (counts[_CAPITAL] + counts[_LETTER] + 2),
             "digits": _share(counts[_DIGIT], lengths),
@@ -105,7 +110,9 @@ class LineReader:
             "ends_in_pause": kinds[feeds - 1] == _PAUSE,
             "repeated_line": (uses[places] > 1) & (lengths > 0),
         }
-        return Lines(np.column_stack([features[name] for name in FEATURES]), lengths, sizes)
+        certainty = lengths / (lengths + _HALF_CERTAIN_CHARS)
+        scaled = [certainty * features[name] for name in FEATURES]
+        return Lines(np.column_stack(scaled), lengths, sizes)
 
 
 def with_neighbours(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:

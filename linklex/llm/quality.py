@@ -22,9 +22,9 @@ from linklex.llm.crf import ChainModel, fit_chains
 from linklex.llm.line_features import FEATURES, LineReader, with_neighbours
 from linklex.operators.ranking import require_positive
 
-# Labels are per document, so within one the label never changes. Joining so many documents into
-# each training chain shows the model where good text gives way to bad.
-_DOCUMENTS_PER_CHAIN = 3
+# Labels are per document, so within one the label never changes. Every fourth training chain joins
+# two documents, which shows the model where good text gives way to bad.
+_DOCUMENTS_PER_CHAIN = 1.25
 
 
 def fit_quality_model(
@@ -71,7 +71,8 @@ def fit_quality_model(
 
     rows = sample["features"].combine_chunks()
     sizes = rows.value_lengths().to_numpy() // len(FEATURES)
-    chains = np.bincount(np.arange(len(sizes)) // _DOCUMENTS_PER_CHAIN, sizes).astype(np.int64)
+    chain_numbers = (np.arange(len(sizes)) / _DOCUMENTS_PER_CHAIN).astype(np.int64)
+    chains = np.bincount(chain_numbers, sizes).astype(np.int64)
     matrix = with_neighbours(rows.flatten().to_numpy().reshape(-1, len(FEATURES)), chains)
     return fit_chains(matrix, chains, np.repeat(sample["good"].to_numpy(), sizes).astype(float))
 
