@@ -61,7 +61,7 @@ def _record_id(*names: str) -> str:
 
 def _derive(source_headers: str, source_block: bytes) -> Iterator[tuple]:
     _, fields = parse_fields(source_headers)
-    source = {name.lower(): value for name, value in reversed(fields)}
+    source = {name.lower(): value for name, value in reversed(fields) if value}
     block_digest = source.get("warc-block-digest") or _digest(source_block)
     source_id = source.get("warc-record-id") or _record_id(source_headers, block_digest)
     uri, date = source.get("warc-target-uri"), source.get("warc-date")
