@@ -85,11 +85,12 @@ def edit_groups(
     joins the documents with exactly its text, if there are any.
     """
     digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+    length = F.length(text_or_empty()).alias("length")
     rows = materialize(
-        docs.select("doc_id", digest, fingerprint("text", embedding).alias("fingerprint"))
+        docs.select("doc_id", digest, length, fingerprint("text", embedding).alias("fingerprint"))
     )
     classes = materialize(
-        rows.groupBy("digest", "fingerprint")
+        rows.groupBy("digest", "length", "fingerprint")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .dropna()
     )
@@ -98,8 +99,9 @@ def edit_groups(
         F.xxhash64(F.lit(band), F.substring("fingerprint", band * digits + 1, digits))
         for band in range(embedding.bands)
     ]
-    members = classes.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
-    groups = with_component(classes.drop("fingerprint"), _connect(docs, members, max_edits))
+    members = classes.select("doc_id", "length", F.explode(F.array(*bands)).alias("bucket"))
+    components = _connect(docs, members, max_edits)
+    groups = with_component(classes.select("doc_id", "digest", "copies"), components)
     joined = join_skewed(rows, groups.drop("doc_id"), ["digest"], "left", size="copies")
     return joined.select("doc_id", "fingerprint", "component_id")
 
@@ -119,6 +121,7 @@ def _connect(docs: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
 
     Each pass compares a bucket with a few of its members, the pivots, which then leave it. A bucket
     is done as soon as the rest are connected, which for copies of one text is after a pass or two.
+    Only a bucket of many texts that are of one length and yet too far apart takes quadratic work.
     """
 
     def verify(pairs: pa.ListArray) -> pa.Array:
@@ -132,11 +135,12 @@ def _connect(docs: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
     components, pivots_per_bucket = members.select("doc_id", "component_id").limit(0), 1
     while remaining:
         pivots = materialize(first_per_group(members, ["bucket"], ["doc_id"], pivots_per_bucket))
-        named = pivots.selectExpr("bucket", "doc_id as pivot_id", "component_id as pivot_component")
+        named = pivots.select("bucket", F.struct("doc_id", "component_id", "length").alias("pivot"))
         pairs = materialize(
             join_skewed(members, named, ["bucket"])
-            .where(F.col("component_id") != F.col("pivot_component"))
-            .select("doc_id", "pivot_id")
+            .where(F.col("component_id") != F.col("pivot.component_id"))
+            .where(F.abs(F.col("length") - F.col("pivot.length")) <= max_edits)
+            .select("doc_id", F.col("pivot.doc_id").alias("pivot_id"))
             .distinct()
         )
         halves = join_skewed(pairs, texts.toDF("pivot_id", "pivot_text"), ["pivot_id"])
