@@ -15,7 +15,7 @@ from linklex.llm.near_dedup import drop_near_copies
 from linklex.llm.packing import cut_documents, place_pieces
 from linklex.llm.quality import keep_good_documents
 from linklex.llm.shingles import Resemblance
-from linklex.scratch import Checkpoint, scratch_path
+from linklex.scratch import Checkpoint, scratch_path, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written and read back."""
     docs, checkpoint = queries.read_corpus(spark, sf_dir), Checkpoint()
     for _, stage in STAGES:
-        docs = checkpoint.save(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = checkpoint.save(stage(spark, docs, sf_dir))
     return docs
