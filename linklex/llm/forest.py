@@ -84,21 +84,35 @@ def plant(signed: DataFrame, resemblance: Resemblance, leaf_size: int) -> DataFr
         .withColumn("neighbours", F.array_compact(F.transform("following", as_neighbour)))
         .select(
             *["doc_id", "size", "region", "crowded", "neighbours"],
-            (F.count_if("crowded").over(by_document) > _STRAY_CROWDS).alias("in_crowd"),
+            F.count_if("crowded").over(by_document).alias("crowded_trees"),
             F.sum("depth").over(by_document).alias("centrality"),
         )
     )
 
 
+def in_crowd() -> Column:
+    """Whether a row of the forest belongs to a document that is in a crowd."""
+    return F.col("crowded_trees") > _STRAY_CROWDS
+
+
 def candidates(forest: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Distinct ``doc_id``, ``other_id`` pairs to confirm, a bounded number for each ``doc_id``.
 
-    Those are its neighbours in small regions and, if it is in a crowd, the neighbours with the
-    longest prefixes over all trees and the most central documents of its regions.
+    Those are its neighbours in small regions, unless they meet in too few trees to be linked. If it
+    is in a crowd, the neighbours with the longest prefixes over all trees and the most central
+    documents of its regions come too.
     """
-    sparse = forest.where(~F.col("crowded")).select("doc_id", F.explode("neighbours.other_id"))
+    pair = ["doc_id", "other_id"]
+    sparse = (
+        forest.where(~F.col("crowded"))
+        .select("doc_id", "crowded_trees", F.inline("neighbours"))
+        .groupBy(F.greatest(*pair).alias("later"), F.least(*pair).alias("earlier"))
+        .agg((F.count("*") + F.min("crowded_trees")).alias("most_meetings"))
+        .where(F.col("most_meetings") > _STRAY_CROWDS)
+        .drop("most_meetings")
+    )
 
-    dense = forest.where(F.col("crowded") & F.col("in_crowd"))
+    dense = forest.where(F.col("crowded") & in_crowd())
     nearest = dense.select("doc_id", F.inline("neighbours"), F.lit("neighbour").alias("kind"))
     centres = dense.groupBy("region").agg(
         F.max(F.struct("centrality", "doc_id", "size")).alias("centre"), F.count("*").alias("count")
@@ -112,4 +126,4 @@ def candidates(forest: DataFrame, resemblance: Resemblance) -> DataFrame:
     scored = nearest.union(central).groupBy("doc_id", "kind", "other_id").sum("prefix")
     order = [F.desc("sum(prefix)"), "other_id"]
     tries = first_per_group(scored, ["doc_id", "kind"], order, _FIRST_TRIES)
-    return tries.select("doc_id", "other_id").union(sparse).distinct()
+    return tries.select(*pair).union(sparse).distinct()

@@ -73,13 +73,13 @@ def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance())
 
 def _connect(docs: DataFrame, trees: DataFrame, resemblance: Resemblance) -> DataFrame:
     pairs = materialize(forest.candidates(trees, resemblance))
-    crowd = trees.where("in_crowd").select("doc_id")
+    crowd = trees.where(forest.in_crowd()).select("doc_id")
     paired = pairs.select(F.explode(F.array("doc_id", "other_id")))
     texts = materialize(with_ids(docs.select("doc_id", "text"), crowd.union(paired)).distinct())
     components = components_of(materialize(_confirm(pairs, texts, resemblance)))
 
-    crowd_texts = with_component(texts.join(crowd, "doc_id", "left_semi"), components)
-    still_open = materialize(crowds.open_pairs(crowd_texts, resemblance))
+    texts = with_ids(texts, crowd)
+    still_open = materialize(crowds.open_pairs(with_component(texts, components), resemblance))
     bridges, found = materialize_counted(_confirm(still_open, texts, resemblance))
     return components_of(components.union(bridges)) if found else components
 
