@@ -105,22 +105,28 @@ def _credits(index: LinkIndex, pivots: DataFrame) -> DataFrame:
 
 
 def _layers(index: LinkIndex, pivots: DataFrame) -> Iterator[DataFrame]:
-    """For each distance from 1, the nodes that far from a ``pivot``, by so many ``paths``."""
+    """For each distance from 1, the nodes that far from a ``pivot``, by so many ``paths``.
+
+    Which pivots have reached a node is kept as bits, 64 to a row.
+    """
     key = ["node", "pivot", "outward"]
+    word, bit = F.shiftright("pivot", 6), F.expr("shiftleft(1L, int(pivot % 64))")
     layer = materialize(pivots.withColumn("paths", F.lit(1.0)))
-    visited = Pile(layer.select(*key))
+    marks, checkpoint = ["node", word.alias("word"), bit.alias("bits")], Checkpoint()
+    visited = layer.select(*marks).limit(0)
     while True:
+        both = visited.union(layer.select(*marks))
+        visited = checkpoint.save(both.groupBy("node", "word").agg(F.bit_or("bits").alias("bits")))
         layer, size = materialize_counted(
             index.follow(layer)
             .where(F.col("forward") == F.col("outward"))
-            .select(*key, "paths")
-            .union(visited.rows.withColumn("paths", F.lit(0.0)))
             .groupBy(*key)
-            .agg(F.sum("paths").alias("paths"), (F.min("paths") > 0).alias("fresh"))
-            .where("fresh")
-            .drop("fresh")
+            .agg(F.sum("paths").alias("paths"))
+            .withColumn("word", word)
+            .join(visited, ["node", "word"], "left")
+            .where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0)
+            .select(*key, "paths")
         )
         if not size:
             return
-        visited.add(layer)
         yield layer

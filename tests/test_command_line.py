@@ -54,6 +54,11 @@ def test_every_letter_writes_and_prints_its_own_output(project, capsys):
         assert lines_in(project / f"{letter}-output") == [lines]
 
 
+def test_a_quiet_launch_only_writes(project, capsys):
+    assert run("launch", "D", project, "--quiet") == 0
+    assert capsys.readouterr().out == "" and lines_in(project / "D-output") == [LAUNCHED["D"]]
+
+
 @pytest.mark.parametrize("letter", ["G", "a", "AB", ""])
 def test_an_unknown_letter_fails_and_writes_nothing(project, letter):
     before = sorted(project.rglob("*"))
