@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from linklex.llm.shingles import PATH_DEPTH, REGION_DEPTH, Resemblance
 from linklex.operators.ranking import first_per_group
-from linklex.operators.skew import join_skewed
+from linklex.operators.skew import SHARD, deal_to_shards, hot_keys, join_skewed
 from linklex.scratch import materialize
 
 # A document is *in a crowd* if its region is crowded in more than so many trees. Two documents that
 # share more regions than that either share a leaf or are both in a crowd.
 _STRAY_CROWDS = 2
 
-# A larger region is dealt into runs of about this length, which are sorted apart from each other.
-_RUN_LENGTH = 512
+# A region of more leaves than this is dealt into runs that are sorted apart, each still crowded.
+_LEAVES_PER_RUN = 64
 
 # How many neighbours, and how many centres, a document in a crowd is first compared with.
 _FIRST_TRIES = 2
@@ -55,13 +55,12 @@ def plant(signed: DataFrame, resemblance: Resemblance, leaf_size: int) -> DataFr
 
     Returns a row for each tree in which a document is not alone in its ``region``, with the
     ``neighbours`` that follow it in its leaf, or else the one next to it. Its ``centrality`` is its
-    depth summed over all trees, which is greatest for the text that a crowd are copies of.
+    depth summed over all trees, which is greatest for the original within a crowd of copies.
     """
     entries = signed.select("doc_id", "size", F.inline(F.arrays_zip("region", "path")))
-    populations = materialize(entries.groupBy("region").count().where(F.col("count") > 1))
-    run = F.pmod(F.xxhash64("doc_id", "region"), F.ceil(F.col("count") / _RUN_LENGTH))
-    in_order = Window.partitionBy("region", "run").orderBy("path", "doc_id")
-    by_document = Window.partitionBy("doc_id")
+    hot = hot_keys(entries, ["region"], rows_per_shard=_LEAVES_PER_RUN * leaf_size)
+    by_run, by_document = Window.partitionBy("region", SHARD), Window.partitionBy("doc_id")
+    in_order = by_run.orderBy("path", "doc_id")
 
     # A prefix is too common for a leaf if the document a whole leaf further on still has it.
     too_common = _common_prefix(F.col("path"), F.col("far_path"))
@@ -76,8 +75,10 @@ def plant(signed: DataFrame, resemblance: Resemblance, leaf_size: int) -> DataFr
         return F.when(is_near & fits, F.struct(other["doc_id"].alias("other_id"), prefix))
 
     return materialize(
-        join_skewed(entries, populations, ["region"], size="count")
-        .withColumns({"run": run, "crowded": F.col("count") > leaf_size})
+        deal_to_shards(entries, hot, ["region"])
+        .withColumn("count", F.count("*").over(by_run))
+        .where(F.col("count") > 1)
+        .withColumn("crowded", F.col("count") > leaf_size)
         .withColumn("far_path", F.lead("path", leaf_size).over(in_order))
         .withColumn("depth", depth)
         .withColumn("following", following.over(in_order.rowsBetween(1, max(leaf_size - 1, 1))))
