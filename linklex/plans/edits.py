@@ -57,7 +57,8 @@ def apply_page_updates(
     # Only a source that has several lines in the dump needs its targets brought together.
     lines = pages.table.as_of(DUMP_BATCH).groupBy("src").count()
     scattered, current = materialize(lines.where(F.col("count") > 1).select("src")), pages.read()
-    edges = current.join(scattered, "src").withColumn("dst", F.explode_outer("dsts")).drop("dsts")
+    parts = materialize(current.join(scattered, "src"))
+    edges = parts.withColumn("dst", F.explode_outer("dsts")).drop("dsts")
     return (
         current.join(scattered, "src", "left_anti")
         .select("src", join_ids(F.sort_array("dsts")).alias("targets"), "update_id")
