@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.components import connected_components, name_groups
@@ -33,14 +33,14 @@ def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     ``verdicts`` has a row for each row of ``docs``, with its ``doc_id`` and, as ``text_hash``, the
     ``xxhash64`` of its text, which tells apart rows whose id is null or used twice.
     """
-    kept = verdicts.where("kept").select("doc_id", "text_hash")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
 
-    def keyed(table: DataFrame) -> DataFrame:
-        return table.withColumn("key", F.struct("doc_id", "text_hash"))
+    def key(text_hash: Column | str) -> Column:
+        return F.struct("doc_id", text_hash).cast("struct<id: bigint, hash: bigint>").alias("key")
 
-    chosen = keyed(rows).join(keyed(kept), "key", "left_semi")
-    return chosen.dropDuplicates(["key"]).select("row.*")
+    # Repeats go before the join, which then finds the texts partitioned and does not move them.
+    rows = docs.select(key(F.xxhash64("text")), F.struct("*").alias("row")).dropDuplicates(["key"])
+    kept = verdicts.where("kept").select(key("text_hash")).distinct()
+    return rows.join(kept, "key").select("row.*")
 
 
 def components_of(links: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linklex.llm import queries, queries_sql
 from linklex.llm.digest_index import DigestIndex, digest_documents
+from linklex.llm.documents import keep_marked
+from linklex.scratch import materialize
 from tests.llm.corpus import cluttered, odd_rows
 from tests.support import assert_same_rows, rows_of, run_sql, sample_site, write_site
 
@@ -56,12 +59,18 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path, capsys):
         DigestIndex(spark, str(tmp_path), buckets=4)
 
 
-def test_the_filter_keeps_one_of_each_odd_text_with_all_columns(spark, tmp_path):
+def test_the_filter_keeps_one_of_each_odd_text_with_all_columns(spark, as_if_large, tmp_path):
     rows = odd_rows()
     kept = DigestIndex(spark, str(tmp_path)).keep_new(cluttered(spark, rows))
     assert Counter(rows_of(kept)) == Counter(rows_of(cluttered(spark, rows[2:5] + rows[7:])))
 
 
+def test_filtering_shuffles_each_side_once(spark, as_if_large, capsys):
+    docs = materialize(cluttered(spark, [(1, "a")]))
+    keep_marked(docs, digest_documents(docs).withColumn("kept", F.lit(True))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_the_query_matches_its_sql(spark, as_if_large, tmp_path):
     rows = [(number, text, None) for number, (_, text) in enumerate(odd_rows() * 2)]
     rows += [(100 + n, "hot" + " " * (n % 3), None) for n in range(30)]
