@@ -1,8 +1,9 @@
-"""Betweenness, estimated from the shortest paths that start or end at a sample of nodes.
+"""Betweenness, estimated from the shortest paths between sampled pairs of nodes.
 
-See Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality" (2008). A
-path can be found from either end, and each end credits the nodes on it by how far away they are. So
-a node does not look important just because it lies next to a sampled one.
+Every pair credits a node with its share of their shortest paths (Riondato and Upfal, "ABRA", 2016).
+The paths are found from both ends, growing the side that has fewer links to follow (Borassi and
+Natale, "KADABRA", 2016). Where distances are short, the two sides meet after about the root of the
+number of links, while a search from one end follows them all. A grid or a ring gains nothing.
 """
 
 from __future__ import annotations
@@ -10,21 +11,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.graph.propagation import LinkIndex
-from linklex.graph.views import both_ways
 from linklex.operators.numbering import number_rows
 from linklex.operators.ranking import require_positive
+from linklex.operators.skew import hot_keys, join_skewed
 from linklex.scratch import Checkpoint, Pile, materialize, materialize_counted, scratch_scope
 
-# Distances are shortened by this at both ends of a path, which leaves next to no credit for the
-# first node after a pivot, while the two credits of every node still add up to 1.
-_MARGIN = 0.9
+# So many pairs at most are searched together, which bounds disk space and all that is broadcast.
+_LARGEST_BATCH = 65_536
 
-# So many pivots at most are searched from together, which bounds the disk space of a batch.
-_LARGEST_BATCH = 256
+# A side with no more links than this to follow never waits for the other, which saves steps.
+_FEW_LINKS = 32
+
+_SIDE = ["pair", "outward"]
+_REACHED = [*_SIDE, "node", "distance", "paths"]
 
 
 def betweenness(
@@ -32,101 +35,206 @@ def betweenness(
     links: DataFrame,
     max_error: float = 0.2,
     leaders: int = 100,
-    pivots: int = 64,
+    pairs: int = 8192,
+    min_share: float = 1e-4,
     seed: int = 0,
 ) -> DataFrame:
     """Every ``node`` with an estimate of its ``betweenness`` and that one's ``standard_error``.
 
     Betweenness is the sum, over all ordered pairs of other nodes, of the share of their shortest
-    directed paths that pass through the node. After the first ``pivots``, more are added until the
+    directed paths that pass through the node. After the first ``pairs``, more are drawn until the
     standard errors of the ``leaders`` are at most the fraction ``max_error`` of their estimates, on
-    average. If all nodes have been used by then, the result is exact.
+    average. An estimate counts there as at least ``min_share`` of all pairs, so the sample need not
+    grow with the graph. If all pairs have been used by then, the result is exact.
+
+    A node on no sampled path gets 0 with the error of a single hit. ``links`` must be distinct.
     """
-    require_positive(pivots=pivots, leaders=leaders)
-    if max_error <= 0:
-        raise ValueError("max_error must be positive")
-    with LinkIndex(both_ways(links.where(F.col("src") != F.col("dst")))) as index:
-        starts = index.links.select(F.col("src").alias("node"), F.col("forward").alias("outward"))
-        drawn = [F.xxhash64(F.lit(seed), "node", "outward"), "node", "outward"]
-        pool, population = materialize_counted(number_rows(starts.distinct(), drawn, "pivot"))
-
-        sums = nodes.withColumns({"total": F.lit(0.0), "squares": F.lit(0.0)})
-        checkpoint, used, wanted = Checkpoint(), 0, pivots
+    require_positive(pairs=pairs, leaders=leaders)
+    if max_error <= 0 or min_share <= 0:
+        raise ValueError("max_error and min_share must be positive")
+    links = materialize(links.select("src", "dst").where(F.col("src") != F.col("dst")))
+    degrees = materialize(_degrees(links))
+    sources, source_count = _shuffled(degrees.where("outward"), seed)
+    targets, target_count = _shuffled(degrees.where("not outward"), seed)
+    population = source_count * target_count
+
+    sums = nodes.withColumns({"total": F.lit(0.0), "squares": F.lit(0.0)})
+    checkpoint, used, wanted = Checkpoint(), 0, pairs
+    with _index(links, degrees, True) as forward, _index(links, degrees, False) as backward:
         while used < min(wanted, population):
             end = min(wanted, population, used + _LARGEST_BATCH)
             with scratch_scope(nodes.sparkSession):
-                credits = _credits(index, pool.where(F.col("pivot").between(used, end - 1)))
+                drawn = _draw(nodes.sparkSession.range(used, end), source_count, target_count)
+                ends = materialize(_ends(drawn, sources.union(targets)))
+                credits = _credits(ends, list(_layers(forward, backward, ends)))
                 more = sums.union(credits.withColumn("squares", F.col("credit") ** 2))
                 added = more.groupBy("node").sum("total", "squares")
                 sums = checkpoint.save(added.toDF("node", "total", "squares"))
             used = end
-            error = _relative_error(_estimates(sums, used, population), leaders)
-            # The error falls with the root of the sample. A tenth more makes another batch rare.
-            wanted = math.ceil(1.1 * used * (error / max_error) ** 2) if error > max_error else used
+            estimates = _estimates(sums, used, population)
+            error = _relative_error(estimates, leaders, min_share * population)
+            # The error falls with the root of the sample. A fifth more makes another batch rare.
+            wanted = math.ceil(1.2 * used * (error / max_error) ** 2) if error > max_error else used
     return _estimates(sums, used, population)
 
 
 def _estimates(sums: DataFrame, used: int, population: int) -> DataFrame:
     mean = F.col("total") / max(used, 1)
-    variance = F.greatest(F.col("squares") - used * mean**2, F.lit(0.0)) / max(used - 1, 1)
+    squares = F.when(F.col("total") > 0, F.col("squares") - used * mean**2).otherwise(1.0)
+    variance = F.greatest(squares, F.lit(0.0)) / max(used - 1, 1)
     error = F.sqrt(variance * (population * (population - used) / max(used, 1)))
-    estimates = sums.select("node", population * mean, error)
+    estimates = sums.select("node", float(population) * mean, error)
     return estimates.toDF("node", "betweenness", "standard_error")
 
 
-def _relative_error(estimates: DataFrame, leaders: int) -> float:
-    leading = estimates.orderBy(F.desc("betweenness"), "node").limit(leaders)
-    (error,) = leading.agg(F.avg(F.try_divide("standard_error", "betweenness"))).first()
+def _relative_error(estimates: DataFrame, leaders: int, floor: float) -> float:
+    found = estimates.where(F.col("betweenness") > 0)
+    leading = found.orderBy(F.desc("betweenness"), "node").limit(leaders)
+    relative = F.col("standard_error") / F.greatest("betweenness", F.lit(floor))
+    (error,) = leading.agg(F.avg(relative)).first()
     return round(error or 0, 6)
 
 
-def _credits(index: LinkIndex, pivots: DataFrame) -> DataFrame:
-    """A ``node``, ``credit`` row for every pivot on whose shortest paths the node lies.
+def _degrees(links: DataFrame) -> DataFrame:
+    """For a ``node`` and a direction, ``outward`` or not, the links to follow as its ``cost``."""
+    ends = links.select(F.expr("stack(2, src, true, dst, false) as (node, outward)"))
+    return ends.groupBy("node", "outward").agg(F.count("*").alias("cost"))
+
+
+def _index(links: DataFrame, degrees: DataFrame, outward: bool) -> LinkIndex:
+    """The links in one direction, each with the ``cost`` of going on from its far end."""
+    directed = links if outward else links.toDF("dst", "src")
+    degrees = degrees.withColumnRenamed("node", "dst")
+    onward = degrees.where(F.col("outward") == outward).drop("outward")
+    hot = hot_keys(degrees.where(F.col("outward") != outward), ["dst"], "cost")
+    return LinkIndex(join_skewed(directed, onward, ["dst"], "left", hot=hot).fillna({"cost": 0}))
+
+
+def _shuffled(ends: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    order = [F.xxhash64(F.lit(seed), "node", "outward"), "node"]
+    return materialize_counted(number_rows(ends, order, "place"))
+
 
-    ``beyond`` sums, over the targets behind a node, its share of their paths by their distance.
+def _draw(ids: DataFrame, sources: int, targets: int) -> DataFrame:
+    """The ``place`` of both ends of each ``pair`` in the shuffled sources and targets.
+
+    Both lists are walked in step, and one is shifted whenever they would repeat together. So all
+    nodes are drawn equally often, and no pair twice.
     """
-    layers, key = list(_layers(index, pivots)), ["node", "pivot", "outward"]
-    credits = Pile(pivots.select("node", F.lit(0.0).alias("credit")))
-    outer = layers.pop().withColumn("beyond", F.lit(0.0))
-    while distance := len(layers):
-        per_path = (1 / (distance + 1 - 2 * _MARGIN) + F.col("beyond")) / F.col("paths")
-        beyond = F.coalesce(F.max("paths") * F.sum("per_path"), F.lit(0.0))
-        outer = materialize(
-            index.follow(outer.select(*key, per_path.alias("per_path")))
-            .where(F.col("forward") != F.col("outward"))
-            .unionByName(layers.pop(), allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.max("paths").alias("paths"), beyond.alias("beyond"))
-            .where(F.col("paths").isNotNull())
-        )
-        credit = (distance - _MARGIN) * F.col("beyond")
-        credits.add(outer.where(F.col("beyond") > 0).withColumn("credit", credit))
-    return credits.rows
+    period = min(math.lcm(sources, targets), 2**62)
+    places = f"true, id % {sources}, false, (id + id div {period}) % {targets}"
+    both = F.expr(f"stack(2, {places}) as (outward, place)")
+    return ids.select(F.col("id").alias("pair"), both)
+
+
+def _ends(drawn: DataFrame, shuffled: DataFrame) -> DataFrame:
+    """The ``node`` at both ends of each pair, unless it is the same one."""
+    ends = shuffled.join(F.broadcast(drawn), ["outward", "place"])
+    times = F.count("*").over(Window.partitionBy("pair", "node"))
+    return ends.withColumn("times", times).where("times = 1").select(*_SIDE, "node", "cost")
+
+
+def _open_sides(sides: DataFrame) -> DataFrame:
+    """The sides of the pairs that can still meet, and whether each is ``growing`` next."""
+    by_pair = Window.partitionBy("pair")
+    return (
+        sides.withColumn("open", F.count_if(F.col("cost") > 0).over(by_pair))
+        .withColumn("least", F.min("cost").over(by_pair))
+        .where(F.col("open") == 2)
+        .withColumn("growing", F.col("cost") <= F.greatest("least", F.lit(_FEW_LINKS)))
+        .drop("open", "least")
+    )
 
 
-def _layers(index: LinkIndex, pivots: DataFrame) -> Iterator[DataFrame]:
-    """For each distance from 1, the nodes that far from a ``pivot``, by so many ``paths``.
+def _layers(forward: LinkIndex, backward: LinkIndex, ends: DataFrame) -> Iterator[DataFrame]:
+    """Step by step, the links over which the sides of all pairs reach new nodes, until they meet.
 
-    Which pivots have reached a node is kept as bits, 64 to a row.
+    What finished pairs have reached is shed whenever the number of open ones has halved.
     """
-    key = ["node", "pivot", "outward"]
-    word, bit = F.shiftright("pivot", 6), F.expr("shiftleft(1L, int(pivot % 64))")
-    layer = materialize(pivots.withColumn("paths", F.lit(1.0)))
-    marks, checkpoint = ["node", word.alias("word"), bit.alias("bits")], Checkpoint()
-    visited = layer.select(*marks).limit(0)
-    while True:
-        both = visited.union(layer.select(*marks))
-        visited = checkpoint.save(both.groupBy("node", "word").agg(F.bit_or("bits").alias("bits")))
-        layer, size = materialize_counted(
-            index.follow(layer)
-            .where(F.col("forward") == F.col("outward"))
-            .groupBy(*key)
-            .agg(F.sum("paths").alias("paths"))
-            .withColumn("word", word)
-            .join(visited, ["node", "word"], "left")
-            .where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0)
-            .select(*key, "paths")
+    ends = ends.withColumns({"distance": F.lit(0), "paths": F.lit(1.0)})
+    reached = Pile(ends.select(*_REACHED))
+    sides, count = materialize_counted(_open_sides(ends.select(*_SIDE, "distance", "cost")))
+    count_at_shedding = count
+    while count:
+        radii = F.broadcast(sides.select(*_SIDE, F.col("distance").alias("radius"), "growing"))
+        known = reached.rows.join(radii, _SIDE)
+        if 2 * count <= count_at_shedding:
+            known, count_at_shedding = materialize(known), count
+            reached = Pile(known.select(*_REACHED))
+        front = known.where("growing and distance = radius").select(*_REACHED)
+        arrivals = forward.follow(front.where("outward")).unionByName(
+            backward.follow(front.where("not outward"))
         )
-        if not size:
-            return
+        layer = materialize(_first_arrivals(arrivals, known.select(*_REACHED)))
         yield layer
+
+        new = layer.where("is_first")
+        reached.add(new)
+        cost = F.when(F.count("length") == 0, F.sum("cost")).alias("cost")
+        waiting = sides.where("not growing").drop("growing")
+        grown = new.groupBy(*_SIDE, "distance").agg(cost)
+        sides, count = materialize_counted(_open_sides(grown.union(waiting)))
+
+
+def _first_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrivals at nodes that are new to their side, with their ``part`` of its ``paths``.
+
+    One of each node ``is_first``. Where both sides have reached it, ``through`` paths of that
+    ``length`` pass it, ``out_distance`` links after their source.
+    """
+    by_node = Window.partitionBy("pair", "node")
+    outward, arrived = F.col("outward"), F.col("src").isNotNull()
+
+    def side(is_on_it: Column) -> Column:
+        earlier, now = (
+            F.sum(F.when(is_on_it & when, F.col("paths"))).over(by_node)
+            for when in (~arrived, arrived)
+        )
+        least = (
+            F.min(F.when(is_on_it, F.col(name))).over(by_node).alias(name)
+            for name in ("distance", "src")
+        )
+        return F.struct(F.coalesce(earlier, now).alias("paths"), *least)
+
+    return (
+        arrivals.withColumn("distance", F.col("distance") + 1)
+        .unionByName(known, allowMissingColumns=True)
+        .withColumns({"out": side(outward), "back": side(~outward)})
+        .withColumn("own", F.when(outward, F.col("out")).otherwise(F.col("back")))
+        .where(arrived & (F.col("distance") == F.col("own.distance")))
+        .selectExpr(
+            *[*_SIDE, "node", "src", "distance", "cost", "own.paths"],
+            "paths / own.paths as part",
+            "src = own.src as is_first",
+            "out.distance + back.distance as length",
+            "out.paths * back.paths as through",
+            "out.distance as out_distance",
+        )
+    )
+
+
+def _credits(ends: DataFrame, layers: list[DataFrame]) -> DataFrame:
+    """A ``node``, ``credit`` row for every pair on whose shortest paths the node lies.
+
+    Every path crosses the meeting nodes of one distance once. From those, their shares flow back to
+    both ends, through the layers in reverse.
+    """
+    if not layers:
+        return ends.select("node", F.lit(0.0).alias("credit"))
+    level = ["pair", "length", "out_distance"]
+    meetings = Pile(layers[0].select(*level, "node", "through").limit(0))
+    for layer in layers:
+        meetings.add(layer.where(F.col("length").isNotNull()))
+    met = materialize(meetings.rows.distinct())
+    levels = met.groupBy(*level).agg(F.sum("through").alias("total"))
+    cuts = levels.groupBy("pair").agg(F.min(F.struct(*level, "total")).alias("cut")).select("cut.*")
+    flows = met.join(F.broadcast(cuts), level).selectExpr(
+        "pair", "explode(array(true, false)) as outward", "node", "through / total as share"
+    )
+    checkpoint = Checkpoint()
+    for layer in reversed(layers):
+        passed = layer.where(F.col("distance") > 1).join(flows, [*_SIDE, "node"])
+        back = passed.groupBy(*_SIDE, "src").agg(F.sum(F.col("share") * F.col("part")))
+        flows = checkpoint.save(flows.union(back))
+    inner = flows.join(F.broadcast(ends), ["pair", "node"], "left_anti")
+    return inner.groupBy("pair", "node").agg(F.max("share").alias("credit")).drop("pair")

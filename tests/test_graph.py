@@ -133,8 +133,8 @@ def test_orphan_cascade_stops_at_cycles(spark, tmp_path, edges, as_if_large):
     assert dict(rows_of(dump.orphan_cascade(spark, site))) == waves
 
 
-def test_betweenness_is_exact_when_every_source_is_a_pivot(spark, site, edges):
-    result = structure.approx_betweenness(spark, site, pivots=1000)
+def test_betweenness_is_exact_when_every_pair_is_drawn(spark, site, edges):
+    result = structure.approx_betweenness(spark, site, pairs=1000**2)
     scores = rows_of(result)
     assert dict(row[:2] for row in scores) == pytest.approx(brute_force.betweenness(edges))
     assert {error for *_, error in scores} == {0}
@@ -145,7 +145,7 @@ def test_sampled_betweenness_finds_the_bridge(spark, tmp_path):
     halves = [(low + rng.randrange(30), low + rng.randrange(30)) for low in (0, 30) * 150]
     edges = halves + [(0, 99), (99, 0), (30, 99), (99, 30)]
     site = write_site(tmp_path, crawl_links=[(*edge, None) for edge in edges])
-    result = structure.approx_betweenness(spark, site, pivots=16)
+    result = structure.approx_betweenness(spark, site, pairs=16 * 30)
     estimates = dict(rows_of(result.drop("standard_error")))
     assert set(sorted(estimates, key=estimates.get)[-3:]) == {0, 30, 99}
     assert estimates[99] == pytest.approx(brute_force.betweenness(edges)[99], rel=0.15)
