@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.propagation import LinkIndex, own, received, settle
+from linklex.graph.propagation import STEPS_BEFORE_SHEDDING, LinkIndex, Step, own, received, settle
 from linklex.graph.views import neighbour_links
 from linklex.operators.skew import join_skewed
-from linklex.scratch import materialize
+from linklex.scratch import Pile, materialize
 
 # Scores are added as whole multiples of this fraction, so that their order of addition is moot.
 _RESOLUTION = 1_000_000
@@ -67,12 +67,32 @@ def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
     In each step the unlabelled pages adopt the topic with the most votes among their neighbours.
     A vote weighs less the more neighbours the voter has, since a page that everything links to says
     little, and double if the voter's topic is a label. Voting ends when it reaches no further page.
+
+    If that takes long, the pages reached so far keep their topics and voting goes on over the links
+    to the others alone. So the steps along a long chain do not pay for the body behind it.
     """
     neighbours = neighbour_links(edges)
     degrees = neighbours.groupBy("src").count()
     say = F.ceil(_RESOLUTION / F.sqrt("count")).alias("say")
     links = join_skewed(neighbours, degrees, ["src"], size="count").select("src", "dst", say)
 
+    state = labels.select(F.col("page_id").alias("node"), "topic", F.lit(True).alias("labelled"))
+    decided = Pile(state.select("node", "topic").limit(0))
+    while True:
+        with LinkIndex(links) as index:
+            state, is_over = settle(state, _voting(index), F.col("is_new"), STEPS_BEFORE_SHEDDING)
+        if is_over:
+            decided.add(state)
+            return decided.rows.toDF("page_id", "topic")
+        reached = state.select(F.col("node").alias("dst"), "labelled")
+        marked = join_skewed(index.links, reached, ["dst"], "left")
+        links = materialize(marked.where(F.col("labelled").isNull()).drop("labelled"))
+        border = links.select(F.col("src").alias("node")).distinct()
+        decided.add(state.join(border, "node", "left_anti"))
+        state = state.join(border, "node", "left_semi")
+
+
+def _voting(index: LinkIndex) -> Step:
     vote = received(F.col("say") * F.when(F.col("labelled"), 2).otherwise(1))
     tally = [own("labelled").alias("held"), F.sum(vote).alias("votes")]
     labelled = F.coalesce("held", F.lit(False))
@@ -81,12 +101,7 @@ def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
         F.bool_or(labelled).alias("labelled"),
         (F.count("held") == 0).alias("is_new"),
     ]
-    start = labels.select(F.col("page_id").alias("node"), "topic", F.lit(True).alias("labelled"))
-    with LinkIndex(links) as index:
-        relay = index.relay(F.lit(True))
-
-        def step(state: DataFrame) -> DataFrame:
-            return relay(state).groupBy("node", "topic").agg(*tally).groupBy("node").agg(*decision)
-
-        topics, _ = settle(start, step, F.col("is_new"))
-    return topics.select(F.col("node").alias("page_id"), "topic")
+    relay = index.relay(F.lit(True))
+    return lambda state: (
+        relay(state).groupBy("node", "topic").agg(*tally).groupBy("node").agg(*decision)
+    )

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linklex.graph.propagation import LinkIndex
 from linklex.learning import link_prediction
 from linklex.learning.neighbours import nearest_vectors
 from linklex.learning.themes import fit_themes
-from linklex.learning.topics import classify_by_words
+from linklex.learning.topics import classify_by_neighbours, classify_by_words
 from linklex.plans import models
 from tests import brute_force
 from tests.support import at, frame, rows_of, run_sql, sample_site, write_site
@@ -89,6 +90,22 @@ def test_a_label_reaches_the_end_of_a_long_chain(spark, tmp_path):
     assert sorted(rows_of(models.topic_from_links(spark, site))) == expected
 
 
+def test_voting_along_a_chain_leaves_the_body_behind(spark, monkeypatch):
+    sizes, relay = [], LinkIndex.relay
+
+    def watched(index, sending):
+        sizes.append(index.size)
+        return relay(index, sending)
+
+    monkeypatch.setattr(LinkIndex, "relay", watched)
+    body = [(src, dst) for src in range(20) for dst in range(src)]
+    edges = frame(spark, body + list(pairwise(range(19, 40))), "src bigint, dst bigint")
+    labels = frame(spark, [(0, "art")], "page_id bigint, topic string")
+    found = classify_by_neighbours(edges, labels)
+    assert sorted(rows_of(found)) == [(page, "art") for page in range(40)]
+    assert sizes[0] > len(body) and sizes[1:] == [9]
+
+
 def test_a_topic_can_win_without_having_been_seen_with_any_of_the_words(spark):
     labels = [(0, "rare")] + [(page, "usual") for page in range(1, 60)]
     words = [(0, f"word{number}") for number in range(9)] + [(1, "other"), (99, "word0")]
