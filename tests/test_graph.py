@@ -151,6 +151,15 @@ def test_sampled_betweenness_finds_the_bridge(spark, tmp_path):
     assert estimates[99] == pytest.approx(brute_force.betweenness(edges)[99], rel=0.15)
 
 
+def test_betweenness_shares_tied_paths_and_splits_hubs(spark, tmp_path, as_if_large):
+    spokes = range(10, 50)
+    fans = [(0, spoke) for spoke in spokes] + [(spoke, 1 + spoke % 2) for spoke in spokes]
+    edges = fans + [(1, 3), (2, 3), (3, 0), (4, 0), (10, 11), (3, 3), (5, None)]
+    site = write_site(tmp_path, crawl_links=[(*edge, None) for edge in edges])
+    scores = rows_of(structure.approx_betweenness(spark, site).drop("standard_error"))
+    assert dict(scores) == pytest.approx(brute_force.betweenness(edges))
+
+
 def test_communities_split_cliques_and_never_span_islands(spark, tmp_path, as_if_large):
     cliques = [pair for low in (0, 10, 20) for pair in combinations(range(low, low + 6), 2)]
     edges = cliques + [(0, 10), (11, 20), (40, 41), (50, 50), (51, None)]
