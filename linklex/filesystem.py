@@ -36,6 +36,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name, or raise ``OSError``."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder with all that it holds."""
     system, location = _resolve(spark, path)
