@@ -6,6 +6,7 @@ written, and its content ``block`` as bytes.
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import re
 from collections.abc import Iterable, Iterator
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklex.llm.batches import SLICE_BYTES
+from linklex import filesystem
+from linklex.llm.batches import SLICE_BYTES, apply_in_slices
 
 VERSION = "WARC/1.1"
 
@@ -88,13 +90,40 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = False) -> None:
-    """Write records into a new folder, a WARC file for each partition, gzipped if ``compress``.
+    """Write records into a new folder, a WARC file for each partition.
 
-    A null block is written as empty. A row without headers is no record and is left out.
+    With ``compress`` the files are ``.warc.gz`` and every record is a gzip member of its own, so a
+    reader can start at any record. A null block is written as empty. A row without headers is no
+    record and is left out.
     """
     record = F.concat(
         F.col("headers").cast("binary"), F.lit(_BLANK_LINE), F.coalesce("block", F.lit(b""))
     )
-    records.where(F.col("headers").isNotNull()).select(record.cast("string")).write.text(
-        path, compression="gzip" if compress else "none", lineSep=_BLANK_LINE.decode()
-    )
+    records = records.where(F.col("headers").isNotNull())
+    if compress:
+        _write_members(records, record, path)
+    else:
+        texts = records.select(record.cast("string"))
+        texts.write.text(path, compression="none", lineSep=_BLANK_LINE.decode())
+
+
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record gzipped, less a final zero byte that the text writer adds as its separator.
+
+    A member ends with the highest byte of its size. From 16 MiB on, an empty member supplies it.
+    """
+    members = (gzip.compress(record + _BLANK_LINE, 6, mtime=0) for record in records.to_pylist())
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([(one + empty if one[-1] else one)[:-1] for one in members], pa.binary())
+
+
+def _write_members(records: DataFrame, record: Column, path: str) -> None:
+    spark = records.sparkSession
+    members = apply_in_slices(record, lambda: _gzip_members, "binary").cast("string")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    records.select(members).write.options(**unmarked).text(path, compression="none", lineSep="\0")
+    for name in filesystem.list_names(spark, path):
+        if name.endswith(".txt"):
+            stem = f"{path}/{name.removesuffix('.txt')}"
+            filesystem.rename(spark, f"{stem}.txt", f"{stem}.warc.gz")
+    filesystem.create_marker(spark, f"{path}/_SUCCESS")

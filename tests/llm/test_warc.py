@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 from collections import Counter
 
 import pytest
@@ -89,6 +90,28 @@ def test_records_come_back_from_files_byte_for_byte(spark, tmp_path, compress):
     assert rows_of(read) == [(*one, None) for one in records]
 
 
+def test_every_compressed_record_can_be_unpacked_alone(spark, tmp_path):
+    records = [record("a", b"one"), record("huge", b"z" * (1 << 24)), record("b", b"")]
+    write_warc(table(spark, records).coalesce(1), str(tmp_path / "out"), compress=True)
+
+    (rest,), members = [file.read_bytes() for file in tmp_path.glob("out/*.warc.gz")], []
+    while rest:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS + 16)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == [archive(one) for one in records]
+    assert (tmp_path / "out" / "_SUCCESS").exists()
+    read = read_warc(spark, str(tmp_path / "out")).select(F.octet_length("block"), "fault")
+    assert rows_of(read) == [(len(block), None) for _, block in records]
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_an_archive_without_records_reads_back_empty(spark, tmp_path, compress):
+    write_warc(table(spark, []), str(tmp_path / "out"), compress)
+    assert rows_of(read_warc(spark, str(tmp_path / "out"))) == []
+
+
 def test_split_files_gzip_members_and_damage(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     records = [record(str(number), b"body %d" % number) for number in range(60)]
