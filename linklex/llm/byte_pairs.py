@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with the ``tiktoken`` library.
 
 A null text is encoded like the empty text, to no ids, and null ids decode to no bytes. Rows are
-independent of each other, so repeated rows get equal results and an empty table an empty one.
+independent of each other, so repeated rows get equal results and an empty table an empty one. A
+very long text is encoded in segments that end between pieces, which changes no id.
 """
 
 from __future__ import annotations
@@ -11,28 +12,25 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linklex.llm.batches import apply_in_slices, list_array, struct_array, text_or_empty
+from linklex.llm.pieces import PieceCutter
 from linklex.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
 # The library is handed at most so many characters at once. Its pattern matcher overflows its stack
 # on long runs of white space.
 SEGMENT_CHARS = 1 << 16
 
-# No piece goes on from a visible character into white space, so a cut there changes no token.
-_LAST_SAFE_CUT = r"(?r)(?<=\S)[ \t\r\n]"
-
 
 class Codec:
     """Encodes and decodes single texts inside a task."""
 
     def __init__(self, vocabulary: Vocabulary, segment_chars: int = SEGMENT_CHARS) -> None:
         self._vocabulary, self._segment_chars = vocabulary, segment_chars
-        self._splitting = self._encoding(SPLIT_PATTERN)
+        self._splitting, self._cutter = self._encoding(SPLIT_PATTERN), PieceCutter()
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         ranks, specials = self._vocabulary.ranks, self._vocabulary.specials
@@ -46,17 +44,20 @@ class Codec:
 
     def _segments(self, text: str) -> Iterator[tuple[tiktoken.Encoding, str]]:
         """Parts that encode as they would within the whole, each with the encoding to use."""
-        start = 0
-        while (limit := start + self._segment_chars) < len(text):
-            if cut := regex.search(_LAST_SAFE_CUT, text, pos=start + 1, endpos=limit):
-                yield self._splitting, text[start : cut.start()]
-                start = cut.start()
+        start, reach = 0, self._segment_chars
+        while len(text) - start > self._segment_chars:
+            window = text[start : start + reach]
+            cuts = self._cutter.safe_cuts(window)
+            if not len(cuts) and start + reach < len(text):
+                reach *= 2
                 continue
-            # Without a safe cut in reach, the pieces are matched here and merged one at a time.
-            for piece in regex.finditer(SPLIT_PATTERN, text, pos=start):
-                yield self._unsplit, piece[0]
-                if (start := piece.end()) >= limit:
-                    break
+            if reach == self._segment_chars:
+                yield self._splitting, (segment := window[: cuts[-1]])
+            else:
+                # A piece that is longer than a segment goes past the matcher and is only merged.
+                segment = window[: cuts.min(initial=len(window))]
+                yield from ((self._unsplit, piece) for piece in self._cutter.split(segment))
+            start, reach = start + len(segment), self._segment_chars
         yield self._splitting, text[start:]
 
     def encode(self, text: str) -> np.ndarray:

@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 import re
+import sys
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from linklex.llm.batches import CharacterTable, binary_array, code_points
+from linklex.llm.batches import binary_array, code_points
 
 _OTHER, _LETTER, _DIGIT, _WHITE, _END = range(5)
 
-# Which characters are letters depends on the version of Unicode, so a tokenizer's own matcher is
-# asked. With one of these patterns, it encodes the characters of that kind and skips all others.
-_BYTES = {bytes([byte]): byte for byte in range(256)}
-_MATCHERS = {
-    kind: tiktoken.Encoding("kind", pat_str=pattern, mergeable_ranks=_BYTES, special_tokens={})
-    for kind, pattern in {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _WHITE: r"\s"}.items()
-}
-
-
-def _kind_of(character: str) -> int:
-    return next((kind for kind, by in _MATCHERS.items() if by.encode_ordinary(character)), _OTHER)
+_CLASSES = {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _WHITE: r"\s"}
 
 
 class Pieces(NamedTuple):
@@ -39,17 +31,31 @@ class Pieces(NamedTuple):
 
 
 class PieceCutter:
-    """Cuts batches of texts inside a task."""
-
-    def __init__(self) -> None:
-        self._kinds = CharacterTable(_kind_of, np.uint8)
-
-    def cut(self, texts: list[str]) -> Pieces:
-        """The pieces of all texts."""
-        joined = "\0".join([*texts, ""])
+    """Cuts texts inside a task."""
+
+    @cached_property
+    def _kinds(self) -> np.ndarray:
+        """The kind of every code point.
+
+        Which characters are letters depends on the version of Unicode, so a tokenizer's own matcher
+        is asked. With a class as its pattern, it encodes those characters and skips all others.
+        """
+        points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+        characters = points.tobytes().decode("utf-32-le")
+        ranks = {bytes([byte]): byte for byte in range(256)}
+        kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+        for kind, members in _CLASSES.items():
+            matcher = tiktoken.Encoding(
+                "kind", pat_str=f"{members}+", mergeable_ranks=ranks, special_tokens={}
+            )
+            kinds[code_points(bytes(matcher.encode_ordinary(characters)).decode())] = kind
+        return kinds
+
+    def _mark(self, joined: str, ends: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Which characters start a piece and which are white. Those at ``ends`` close a text."""
         points = code_points(joined)
-        kinds = self._kinds.look_up(points)
-        kinds[np.cumsum([len(text) + 1 for text in texts]) - 1] = _END
+        kinds = self._kinds[points]
+        kinds[ends] = _END
 
         starts, white = kinds == _END, kinds == _WHITE
         visible = ~(starts | white)
@@ -61,6 +67,12 @@ class PieceCutter:
         for contraction in re.finditer("'(?:s|t|re|ve|m|ll|d)", joined):
             if starts[contraction.start()]:
                 starts[contraction.start() + 1], starts[contraction.end()] = False, True
+        return starts, white
+
+    def cut(self, texts: list[str]) -> Pieces:
+        """The pieces of all texts."""
+        joined = "\0".join([*texts, ""])
+        starts, white = self._mark(joined, np.cumsum([len(text) + 1 for text in texts]) - 1)
 
         data = np.frombuffer(joined.encode(), np.uint8)
         leading, cuts = data & 0xC0 != 0x80, np.zeros(len(data) + 1, bool)
@@ -69,3 +81,19 @@ class PieceCutter:
 
         edges = np.flatnonzero(np.diff(white[:-1] & white[1:], prepend=False))
         return Pieces(spellings, leading, (edges.reshape(-1, 2) + [0, 1]).tolist())
+
+    def split(self, text: str) -> list[str]:
+        """The pieces of a single text."""
+        bounds = np.flatnonzero(self._mark(text + "\0", len(text))[0]).tolist()
+        return [text[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    def safe_cuts(self, window: str) -> np.ndarray:
+        """Where a text that begins with ``window`` can be cut without changing any of its pieces.
+
+        That is between any two pieces, except after the last character of a longer white run: at
+        the end of a text, that one would no longer leave its run.
+        """
+        starts, white = self._mark(window + "\0", len(window))
+        starts[2:] &= ~(white[:-2] & white[1:-1] & ~white[2:])
+        # Whether the last character starts a piece can depend on the one after it.
+        return np.flatnonzero(starts[1:-2]) + 1

@@ -19,7 +19,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from linklex.llm.batches import (
     text_or_empty,
 )
 from linklex.llm.pieces import PieceCutter
-from linklex.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from linklex.llm.vocabulary import Vocabulary
 
 # The larger a slice, the more of its pieces share their rows of the table.
 _SLICE_BYTES = 1 << 23
@@ -127,8 +126,8 @@ class PrefixCounter:
 
     def _special_table(self, before: str, special: str) -> np.ndarray:
         """What a special string adds: it is ordinary text until its last character is there."""
-        tail = "".join(regex.findall(SPLIT_PATTERN, before)[-2:])
-        begun = [regex.findall(SPLIT_PATTERN, tail + special[:end]) for end in range(len(special))]
+        tail = "".join(self._cutter.split(before)[-2:])
+        begun = [self._cutter.split(tail + special[:end]) for end in range(len(special))]
         counts = [sum(map(self._count_piece, pieces)) for pieces in begun]
         return np.array([*counts, counts[0] + 1], np.int32) - counts[0]
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linklex.llm import queries
 from linklex.llm.byte_pairs import Codec, decode, encode
+from linklex.llm.pieces import PieceCutter
 from linklex.llm.vocabulary import SPLIT_PATTERN, Vocabulary, tokenizer_file
 from tests.llm.corpus import cluttered, odd_rows, tricky_texts, write_corpus
 from tests.support import frame, rows_of
@@ -27,11 +31,36 @@ def test_cutting_into_segments_changes_no_id(short_segments, ids_of, text):
     assert short_segments.encode(text).tolist() == ids_of(text)
 
 
-@pytest.mark.parametrize("unit", [" ", "ab", "中文。"])
-def test_a_million_characters_without_a_safe_cut_come_back_exactly(vocabulary, unit):
+@pytest.fixture(scope="module")
+def library(vocabulary):
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+
+
+@pytest.mark.parametrize("unit", [" ", "\n", "ab", "中文。"])
+def test_a_million_characters_without_a_break_come_back_exactly(vocabulary, ids_of, unit):
     text = unit * (1_000_000 // len(unit)) + "x"
     coded = Codec(vocabulary).round_trip_batch(pa.array([text]))
     assert coded.field("decoded").to_pylist() == [text.encode()]
+    assert coded.field("ids").to_pylist() == [ids_of(text)]
+
+
+@pytest.mark.parametrize("recent_letter", ["\u088f", "\u0558"])
+def test_long_texts_do_not_depend_on_a_unicode_version(vocabulary, library, ids_of, recent_letter):
+    text = f"a{recent_letter}'s," * 20_000
+    assert Codec(vocabulary).encode(text).tolist() == library.encode_ordinary(text) == ids_of(text)
+
+
+def test_every_code_point_is_cut_as_both_libraries_cut_it(vocabulary, library):
+    codec, cutter = Codec(vocabulary, segment_chars=999), PieceCutter()
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    splitter = ByteLevel(add_prefix_space=False)
+    for some in batched(points, 20_000):
+        text = "".join(f"a{chr(point)}1" for point in some)
+        pieces = [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
+        assert cutter.split(text) == pieces
+        assert codec.encode(text).tolist() == library.encode_ordinary(text)
 
 
 def test_both_file_formats_hold_the_same_ranks_and_other_models_are_refused(vocabulary):
@@ -54,11 +83,7 @@ def test_decoding_gives_raw_bytes_even_within_a_character(spark, vocabulary):
     assert rows_of(lists.select(decode("ids", vocabulary))) == [(b"\xc3",), (b"",), (b"",)]
 
 
-def test_the_query_digests_the_ids_without_special_tokens(spark, tmp_path, vocabulary):
-    library = tiktoken.Encoding(
-        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
-    )
-
+def test_the_query_digests_the_ids_without_special_tokens(spark, tmp_path, library):
     def digests(text: str) -> tuple:
         ids = library.encode_ordinary(text)
         listed = " ".join(map(str, ids))
