@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -76,6 +76,21 @@ def lines_in(folder: Path) -> list[list[str]]:
     return [part.read_bytes().decode("utf-8-sig").split("\n")[:-1] for part in parts]
 
 
+def _rows_read_by_stage(spark: SparkSession) -> dict[int, int]:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jvm, no_quantiles = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
+    listed = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): stage.inputRecords() for stage in listed}
+
+
+def count_rows_read(spark: SparkSession) -> Callable[[], int]:
+    """A function that tells how many rows the session has taken from files from now on."""
+    last = max(_rows_read_by_stage(spark), default=-1)
+    return lambda: sum(rows for stage, rows in _rows_read_by_stage(spark).items() if stage > last)
+
+
 class Interrupted(Exception):
     """Stands for a crash."""
 

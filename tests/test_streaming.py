@@ -17,7 +17,7 @@ from linklex.functions.lexicon import DELIMITERS
 from linklex.functions.text import PADDING
 from linklex.sources.tables import SCHEMAS
 from tests.awkward_site import awkward_tables
-from tests.support import arrow_table, at, frame, interrupt_commit, rows_of
+from tests.support import arrow_table, at, count_rows_read, frame, interrupt_commit, rows_of
 from tests.test_records import parse_by_hand
 
 TABLES = awkward_tables()
@@ -215,16 +215,6 @@ def test_with_an_interval_the_stream_runs_until_stopped(spark, tmp_path):
     assert rows_of(live.read()) == [("late", 1, None, None)]
 
 
-def _rows_read(spark) -> dict[int, int]:
-    """For each recent stage of the session, the rows that it took from files."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    jvm, no_quantiles = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
-    listed = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    return {stage.stageId(): stage.inputRecords() for stage in listed}
-
-
 @pytest.mark.parametrize("definition", [distinct_links, link_bursts, live_in_degree])
 def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, configure, tmp_path, definition):
     configure("parquet.page.row.count.limit", "200")
@@ -239,9 +229,9 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, configure, tmp
     feeds.deliver(feed, list(map(row, range(size))))
     feeds.start().wait()
     feeds.deliver(feed, list(map(row, range(size - 2, size + 3))))
-    last_before = max(_rows_read(spark))
+    rows_read = count_rows_read(spark)
     live = feeds.start().wait()
-    read = sum(rows for stage, rows in _rows_read(spark).items() if stage > last_before)
+    read = rows_read()
 
     result = sorted(rows_of(live.read()))
     assert result == sorted(definition(feeds.delivered))
