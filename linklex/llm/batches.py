@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Working arrays are many times the size of their text, so a batch is handled in slices.
 SLICE_BYTES = 1 << 20
@@ -45,6 +46,26 @@ def apply_in_slices(
     return F.arrow_udf(run, returns)(values)
 
 
+def map_rows(
+    table: DataFrame, transform: Callable[[Iterable[tuple]], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition's rows, in order, through ``transform``, a bounded amount at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part.to_pydict().values() for batch in batches for part in slices(batch))
+        rows, size = [], 0
+        for row in transform(row for columns in parts for row in zip(*columns)):
+            rows.append(row)
+            size += sum(len(value) if isinstance(value, (str, bytes)) else 8 for value in row)
+            if size > SLICE_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema)
+
+    return table.mapInArrow(run, from_arrow_schema(schema))
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

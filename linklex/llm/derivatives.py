@@ -10,16 +10,15 @@ import base64
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from linklex.llm.batches import slices
+from linklex.llm.batches import map_rows, text_or_empty
 from linklex.llm.warc import VERSION, header, parse_fields
-from linklex.llm.web_pages import parse_response, read_page
+from linklex.llm.web_pages import MAX_INFLATED_BYTES, Page, parse_response, read_page
 
 _SCHEMA = pa.schema(
     {
@@ -31,6 +30,7 @@ _SCHEMA = pa.schema(
         "source_payload_digest": "string",
         "source_intact": "bool",
         "source_headers": "string",
+        "fault": "string",
         "headers": "string",
         "block": "binary",
     }
@@ -59,7 +59,9 @@ def _record_id(*names: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(names)).urn}>"
 
 
-def _derive(source_headers: str, source_block: bytes) -> Iterator[tuple]:
+def _derive(
+    source_headers: str, source_block: bytes, damage: str | None, max_inflated_bytes: int
+) -> Iterator[tuple]:
     _, fields = parse_fields(source_headers)
     source = {name.lower(): value for name, value in reversed(fields) if value}
     block_digest = source.get("warc-block-digest") or _digest(source_block)
@@ -67,18 +69,21 @@ def _derive(source_headers: str, source_block: bytes) -> Iterator[tuple]:
     uri, date = source.get("warc-target-uri"), source.get("warc-date")
     intact = _matches(source.get("warc-block-digest"), source_block)
 
-    response = parse_response(source_block)
+    response = None if damage else parse_response(source_block)
     payload_digest = source.get("warc-payload-digest") or (response and _digest(response.payload))
-    page = read_page(response) if response and 200 <= response.status < 300 else None
+    page = read_page(response, max_inflated_bytes) if response else Page.unread(damage or "not_http")
+    doubts = {"truncated": "warc-truncated" in source, "bad_digest": intact is False}
+    fault = page.fault or next(filter(doubts.get, doubts), None)
     description = {
         "warc": {"headers": fields, "block_digest": block_digest, "intact": intact},
         "http": response and {"status": response.status, "headers": response.fields},
         "payload": response and {"length": len(response.payload), "digest": payload_digest},
-        "page": page and {"title": page.title, "links": page.links},
+        "page": None if page.text is None else {"title": page.title, "links": page.links},
+        "fault": fault,
     }
 
     blocks = {"metadata": ("application/json", json.dumps(description).encode())}
-    if page:
+    if page.text is not None:
         blocks["conversion"] = ("text/plain; charset=utf-8", page.text.encode())
     ids = {kind: _record_id(kind, source_id) for kind in blocks}
     for kind, (content_type, block) in blocks.items():
@@ -92,23 +97,16 @@ def _derive(source_headers: str, source_block: bytes) -> Iterator[tuple]:
             "WARC-Block-Digest": (digest := _digest(block)),
             "Source-Block-Digest": block_digest,
             "Source-Payload-Digest": payload_digest,
+            "Source-Fault": fault,
             "Content-Type": content_type,
             "Content-Length": str(len(block)),
         }
         lines = [VERSION, *(f"{name}: {value}" for name, value in own.items() if value)]
         about = (kind, ids[kind], source_id, uri, digest, payload_digest, intact, source_headers)
-        yield *about, "\r\n".join(lines), block
+        yield *about, fault, "\r\n".join(lines), block
 
 
-def _derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            responses = zip(part["headers"].to_pylist(), part["block"].to_pylist())
-            records = [record for response in responses for record in _derive(*response)]
-            yield pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_SCHEMA)))
-
-
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
     """A ``metadata`` record for every response, and a ``conversion`` for every one with a page.
 
     The metadata is JSON with all WARC and HTTP header fields in their order, the digests, and the
@@ -118,13 +116,28 @@ def derive_records(records: DataFrame) -> DataFrame:
     response's ``source_headers``, ``source_payload_digest`` and ``source_intact``, which says
     whether its block still matches its digest.
 
-    Other records and rows without headers give nothing. A null block counts as empty. A response
-    that is no HTTP, no success, no text or cannot be unpacked gets metadata only; an empty page
-    gets an empty conversion. Missing ids and digests are computed. New ids follow from the
-    response's id, so repeated rows and retried tasks give the same records. Nothing is shuffled.
+    Every missing or doubtful text has its reason in ``fault``, which the metadata repeats:
+
+    - No conversion is made for ``not_http``, ``no_success``, ``not_text``, ``unknown_encoding``,
+      ``too_large`` (beyond ``max_inflated_bytes``) or a fault that the row has from ``read_warc``.
+    - What can be read is converted, and marked, for ``truncated``, ``bad_chunks``,
+      ``corrupt_encoding`` and ``bad_digest``.
+
+    Other records and rows without headers give nothing, unless they have a fault. A null block
+    counts as empty, an empty page gets an empty conversion, and a very long one is converted whole.
+    Missing ids and digests are computed. New ids follow from the response's id, so repeated rows
+    and retried tasks give the same records. An empty table gives none. Nothing is shuffled.
     """
-    responses = records.where(F.lower(F.trim(header("WARC-Type"))) == "response").select(
-        F.make_valid_utf8("headers").alias("headers"),
+
+    def derive(sources: Iterable[tuple]) -> Iterator[tuple]:
+        return (record for source in sources for record in _derive(*source, max_inflated_bytes))
+
+    given = (F.col("fault") if "fault" in records.columns else F.lit(None)).cast("string")
+    damage = F.when(given.isin("bad_length", "bad_header"), given)
+    is_response = F.lower(F.trim(header("WARC-Type"))) == "response"
+    sources = records.where(is_response | damage.isNotNull()).select(
+        text_or_empty("headers").alias("headers"),
         F.coalesce("block", F.lit(b"")).alias("block"),
+        damage.alias("damage"),
     )
-    return responses.mapInArrow(_derive_batches, from_arrow_schema(_SCHEMA))
+    return map_rows(sources, derive, _SCHEMA)

@@ -7,25 +7,18 @@ written, and its content ``block`` as bytes.
 from __future__ import annotations
 
 import gzip
-import itertools
 import re
-from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex import filesystem
-from linklex.llm.batches import SLICE_BYTES, apply_in_slices
+from linklex.llm.batches import apply_in_slices
+from linklex.llm.warc_framing import BLANK_LINE, read_records
 
 VERSION = "WARC/1.1"
 
-_MAGIC = b"WARC/1."
-_BLANK_LINE = b"\r\n\r\n"
-_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
-
-_READ_SCHEMA = "file string, headers string, block binary, fault string"
-
 
 def header(name: str, headers: Column | str = "headers") -> Column:
     """The value of a record's first header field of that name, in any case, or null."""
@@ -40,53 +33,18 @@ def parse_fields(head: str) -> tuple[str, list[tuple[str, str]]]:
     return first.strip(), [(name.strip(), value.strip()) for name, colon, value in fields if colon]
 
 
-def _parse_records(fragments: Iterable[bytes]) -> Iterator[tuple[str | None, bytes, str | None]]:
-    """Records from the consecutive fragments of a file that was cut at each line of ``_MAGIC``."""
-    fragments = iter(fragments)
-    for fragment in fragments:
-        data = fragment if fragment.startswith(_MAGIC) else _MAGIC + fragment
-        head, blank_line, rest = data.partition(_BLANK_LINE)
-        declared = _CONTENT_LENGTH.search(head + blank_line)
-        if not (blank_line and declared and head[len(_MAGIC) :][:1].isdigit()):
-            if fragment.strip():
-                yield None, fragment, "bad_header"
-            continue
-        # A block that quotes a WARC header was cut there too, so its length decides where it ends.
-        block, length = bytearray(rest), int(declared[1])
-        while len(block) < length and (more := next(fragments, None)) is not None:
-            block += b"\n" + _MAGIC + more
-        if len(block) < length or block[length:].strip(b"\r\n"):
-            yield head.decode(errors="replace"), bytes(block), "bad_length"
-        else:
-            yield head.decode(errors="replace"), bytes(block[:length]), None
-
-
-def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"file": "string", "headers": "string", "block": "binary", "fault": "string"}
-    record_type, records, size = pa.struct(pa.schema(kinds)), [], 0
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for (file, _), split in itertools.groupby(rows, key=lambda row: row[:2]):
-        for headers, block, fault in _parse_records(fragment for *_, fragment in split):
-            records.append((file, headers, block, fault))
-            if (size := size + len(block) + len(headers or "")) > SLICE_BYTES:
-                yield pa.RecordBatch.from_struct_array(pa.array(records, record_type))
-                records, size = [], 0
-    if records:
-        yield pa.RecordBatch.from_struct_array(pa.array(records, record_type))
-
-
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of WARC files, plain or ``.gz``: ``file``, ``headers``, ``block`` and ``fault``.
 
-    Files are streamed, not loaded whole, and plain ones are split among tasks. Damage drops nothing
-    silently: what is no record has the fault ``bad_header``, and a record that does not end where
-    it says has ``bad_length``. In a plain file, so has a record that quotes another WARC record
-    across the end of a task's split.
+    Files are streamed, not loaded whole, and plain ones are split among tasks. The call reads them
+    once to find the records that quote others, so every split size gives the same rows.
+
+    Damage costs only the record that it hits, and drops nothing silently. A record that does not
+    end where it says has the fault ``bad_length``, and reading goes on at the next header. What is
+    no record at all has ``bad_header``. Only a wrong length that leads exactly to the end of a later
+    record goes unnoticed here, since it looks like a quotation; the block's digest then tells.
     """
-    fragments = spark.read.text(path, lineSep="\n" + _MAGIC.decode()).select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
-    )
-    return fragments.mapInArrow(_read_splits, _READ_SCHEMA)
+    return read_records(spark, path)
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = False) -> None:
@@ -97,14 +55,14 @@ def write_warc(records: DataFrame, path: str, compress: bool = False) -> None:
     record and is left out.
     """
     record = F.concat(
-        F.col("headers").cast("binary"), F.lit(_BLANK_LINE), F.coalesce("block", F.lit(b""))
+        F.col("headers").cast("binary"), F.lit(BLANK_LINE), F.coalesce("block", F.lit(b""))
     )
     records = records.where(F.col("headers").isNotNull())
     if compress:
         _write_members(records, record, path)
     else:
         texts = records.select(record.cast("string"))
-        texts.write.text(path, compression="none", lineSep=_BLANK_LINE.decode())
+        texts.write.text(path, compression="none", lineSep=BLANK_LINE.decode())
 
 
 def _gzip_members(records: pa.Array) -> pa.Array:
@@ -112,7 +70,7 @@ def _gzip_members(records: pa.Array) -> pa.Array:
 
     A member ends with the highest byte of its size. From 16 MiB on, an empty member supplies it.
     """
-    members = (gzip.compress(record + _BLANK_LINE, 6, mtime=0) for record in records.to_pylist())
+    members = (gzip.compress(record + BLANK_LINE, 6, mtime=0) for record in records.to_pylist())
     empty = gzip.compress(b"", mtime=0)
     return pa.array([(one + empty if one[-1] else one)[:-1] for one in members], pa.binary())
 

@@ -13,9 +13,12 @@ from typing import NamedTuple
 
 from linklex.llm.warc import parse_fields
 
-# A compressed body that would grow beyond this is reported as unreadable.
+# By default, a compressed body that would grow beyond this is reported as ``too_large``.
 MAX_INFLATED_BYTES = 1 << 28
 
+# Compressed bodies are unpacked so many bytes at a time, which keeps the text before any damage.
+_INFLATE_STEP = 1 << 14
+
 # The HTML elements that begin a new line.
 _BLOCKS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|header"
@@ -34,15 +37,22 @@ _LINK = re.compile(
     r"""<a(?=\s)[^<>]*?\shref\s*+=\s*+(?:"([^<"]*+)"|'([^<']*+)'|([^\s<>]++))""", re.IGNORECASE
 )
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:[ ;][^\r\n]*)?\r?\n")
+_CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
+_CHUNK_END = re.compile(rb"\r?\n")
+_TRAILER = re.compile(rb"(?:[\w-]++:[^\r\n]*+\r?\n)*+[\r\n]*+")
+_BEGUN_CHUNK_HEAD = re.compile(rb"[0-9a-fA-F]{0,15}\r?")
 
 
 class Response(NamedTuple):
-    """An HTTP response. The ``payload`` is the body as sent, with its chunks joined."""
+    """An HTTP response. The ``payload`` is the body as sent, with its chunks joined.
+
+    Its ``fault`` is ``truncated`` if it ends early, and ``bad_chunks`` if those could not be joined.
+    """
 
     status: int
     fields: list[tuple[str, str]]
     payload: bytes
+    fault: str | None = None
 
     def field(self, name: str) -> str:
         """The first header field of that lowercase name, lowercased, or the empty string."""
@@ -50,11 +60,20 @@ class Response(NamedTuple):
 
 
 class Page(NamedTuple):
-    """What a reader sees of a page, a line for each block, and where its links lead."""
+    """What a reader sees of a page, a line for each block, and where its links lead.
+
+    Whenever the ``text`` is missing or may not be whole, ``fault`` says why.
+    """
 
     title: str | None
     links: list[str]
-    text: str
+    text: str | None
+    fault: str | None = None
+
+    @classmethod
+    def unread(cls, fault: str) -> Page:
+        """A page without any text."""
+        return cls(None, [], None, fault)
 
 
 def parse_response(block: bytes) -> Response | None:
@@ -64,34 +83,60 @@ def parse_response(block: bytes) -> Response | None:
         return None
     response = Response(int(status[1]), parse_fields(head.decode("latin-1"))[1], b"".join(body))
     if "chunked" in response.field("transfer-encoding"):
-        return response._replace(payload=_join_chunks(response.payload))
-    return response
+        return Response(response.status, response.fields, *_join_chunks(response.payload))
+    declared = re.fullmatch("[0-9]{1,18}", response.field("content-length"))
+    is_short = declared and int(declared[0]) > len(response.payload)
+    return response._replace(fault="truncated" if is_short else None)
 
 
-def _join_chunks(body: bytes) -> bytes:
-    """Crawlers often join the chunks but keep the header, so a body without any stays as it is."""
+def _join_chunks(body: bytes) -> tuple[bytes, str | None]:
+    """Crawlers often join the chunks but keep the header, so the framing must hold to the end."""
     chunks, place = [], 0
     while head := _CHUNK_HEAD.match(body, place):
-        place = head.end() + int(head[1], 16)
-        chunks.append(body[head.end() : place])
-    return b"".join(chunks) if chunks else body
+        end = head.end() + int(head[1], 16)
+        if end == head.end() and _TRAILER.fullmatch(body, end):
+            return b"".join(chunks), None
+        # A first chunk that breaks off may as well be a text whose first line is a number.
+        if chunks and body[end : end + 2] in (b"", b"\r"):
+            return b"".join([*chunks, body[head.end() : end]]), "truncated"
+        if not (closing := _CHUNK_END.match(body, end)):
+            return body, "bad_chunks"
+        chunks.append(body[head.end() : end])
+        place = closing.end()
+    if chunks and _BEGUN_CHUNK_HEAD.fullmatch(body, place):
+        return b"".join(chunks), "truncated"
+    return body, "bad_chunks" if chunks else None
+
+
+def _inflate(data: bytes, window_bits: int, limit: int) -> tuple[bytes | None, str | None]:
+    """All members of a compressed stream, as far as they can be read."""
+    body, unpacker = bytearray(), None
+    for start in range(0, len(data), _INFLATE_STEP):
+        rest = data[start : start + _INFLATE_STEP]
+        while rest and (unpacker or rest.strip(b"\0\r\n")):
+            unpacker = unpacker or zlib.decompressobj(window_bits)
+            try:
+                body += unpacker.decompress(rest, limit + 1 - len(body))
+            except zlib.error:
+                return bytes(body) or None, "corrupt_encoding"
+            if len(body) > limit:
+                return None, "too_large"
+            rest, unpacker = unpacker.unused_data, None if unpacker.eof else unpacker
+    return (bytes(body) or None, "truncated") if unpacker else (bytes(body), None)
 
 
-def _inflate(response: Response) -> bytes | None:
+def _unpack(response: Response, limit: int) -> tuple[bytes | None, str | None]:
     encoding = response.field("content-encoding")
     if encoding in ("", "identity"):
-        return response.payload
-    if encoding in ("gzip", "x-gzip", "deflate"):
-        # A gzip or zlib wrapper, then the bare stream that some servers send instead.
-        for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-            try:
-                body = zlib.decompressobj(window_bits).decompress(
-                    response.payload, MAX_INFLATED_BYTES + 1
-                )
-            except zlib.error:
-                continue
-            return body if len(body) <= MAX_INFLATED_BYTES else None
-    return None
+        return response.payload, None
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return None, "unknown_encoding"
+    # A gzip or zlib wrapper, or else the bare stream that some servers send instead.
+    wrapped = _inflate(response.payload, 32 + zlib.MAX_WBITS, limit)
+    if wrapped == (None, "corrupt_encoding"):
+        bare = _inflate(response.payload, -zlib.MAX_WBITS, limit)
+        return bare if bare[1] in (None, "too_large") else wrapped
+    return wrapped
 
 
 def _decode(body: bytes, content_type: str) -> str:
@@ -107,16 +152,21 @@ def _decode(body: bytes, content_type: str) -> str:
     return body.decode("utf-8-sig", "replace")
 
 
-def read_page(response: Response) -> Page | None:
-    """The page in an HTML or plain-text response; ``None`` for other or unreadable bodies."""
+def read_page(response: Response, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> Page:
+    """The page in a successful HTML or plain-text response, or else the reason for having none."""
     content_type = response.field("content-type") or "text/html"
     is_html = "html" in content_type.partition(";")[0]
-    body = _inflate(response) if is_html or content_type.startswith("text/plain") else None
+    if not 200 <= response.status < 300:
+        return Page.unread("no_success")
+    if not (is_html or content_type.startswith("text/plain")):
+        return Page.unread("not_text")
+    body, fault = _unpack(response, max_inflated_bytes)
     if body is None:
-        return None
+        return Page.unread(fault)
+    fault = fault or response.fault or ("truncated" if response.status == 206 else None)
     source = _decode(body, content_type)
     if not is_html:
-        return Page(None, [], source)
+        return Page(None, [], source, fault)
 
     markup = _HIDDEN.sub("", source).replace("\n", " ")
     title = _TITLE.search(markup)
@@ -125,4 +175,5 @@ def read_page(response: Response) -> Page | None:
         title and " ".join(html.unescape(title[1]).split()),
         [html.unescape("".join(target)).strip() for target in _LINK.findall(markup)],
         "\n".join(line for block in blocks if (line := " ".join(block.split()))),
+        fault,
     )

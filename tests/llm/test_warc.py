@@ -6,17 +6,22 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import re
 import time
 import zlib
 from collections import Counter
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from linklex.llm import warc_framing
 from linklex.llm.derivatives import derive_records
 from linklex.llm.warc import header, parse_fields, read_warc, write_warc
 from linklex.llm.web_pages import Page, parse_response, read_page
-from tests.support import rows_of
+from tests.support import rows_of, sample_site
 
 PAGE = (
     '<html><head><title>Fish &amp; chips</title><script>var end = "</p>";</script></head><body>'
@@ -126,6 +131,119 @@ def test_split_files_gzip_members_and_damage(spark, configure, tmp_path):
     assert found == Counter([(block, None) for _, block in records] + faults)
 
 
+def with_length(one: tuple[str, bytes], length: int) -> tuple[str, bytes]:
+    return re.sub(r"Content-Length: \d+", f"Content-Length: {length}", one[0]), one[1]
+
+
+def read_from_the_start(data: bytes) -> list[tuple]:
+    """The headers and block of each record in turn; no block where the length is wrong."""
+    records = []
+    while data:
+        head, _, rest = data.partition(b"\r\n\r\n")
+        length = int(re.search(rb"Content-Length: (\d+)", head)[1])
+        if re.match(rb"\r\n\r\n(WARC/1\.|\Z)", rest[length:]):
+            block, data = rest[:length], rest[length + 4 :]
+        else:
+            block, data = None, b"".join(rest.partition(b"\nWARC/1.")[1:])[1:]
+        records.append((head.decode(), block))
+    return records
+
+
+@pytest.mark.parametrize(("split_bytes", "broadcast"), [(701, 999), (2000, 0), (10**6, 999)])
+def test_every_split_size_gives_the_records_of_a_sequential_reader(
+    spark, configure, monkeypatch, tmp_path, split_bytes, broadcast
+):
+    configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    monkeypatch.setattr(warc_framing, "MAX_BROADCAST_FRAGMENTS", broadcast)
+    plain = [record(str(number), b"\xff body %d" % number) for number in range(20)]
+    quoting = record("quoting", http(b"<pre>\n" + archive(*plain) + b"</pre>"))
+    nested = record("nested", archive(plain[0], record("deep", archive(*plain[:3]))))
+    damaged = [with_length(plain[1], length) for length in (2, 1000, 10**15)]
+    data = archive(plain[0], quoting, *plain[:4], *damaged, nested, damaged[1], plain[5], nested)
+    (tmp_path / "a.warc").write_bytes(data)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(data))
+
+    records = read_warc(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    found = rows_of(records.select("headers", F.when(F.col("fault").isNull(), F.col("block"))))
+    assert Counter(found) == Counter(read_from_the_start(data) * 2) and len(found) == 26
+    assert records.sparkSession is spark
+
+
+@pytest.mark.parametrize("damage", ["too long", "broken off", "no version"])
+def test_one_damaged_record_costs_one_conversion(spark, tmp_path, damage):
+    records = [record(str(number), http(b"page %d" % number)) for number in range(100)]
+    spoiled, fault = {
+        "too long": (archive(with_length(records[3], 10**6)), "bad_length"),
+        "broken off": (archive(records[3])[:-9], "bad_length"),
+        "no version": (b"#" + archive(records[3])[1:], "bad_header"),
+    }[damage]
+    (tmp_path / "a.warc").write_bytes(archive(*records[:3]) + spoiled + archive(*records[4:]))
+    derived = derive_records(read_warc(spark, str(tmp_path))).collect()
+
+    texts = {row.refers_to: row.block for row in derived if row.record_type == "conversion"}
+    assert texts == {f"<urn:{number}>": b"page %d" % number for number in range(100) if number != 3}
+    (faulted,) = [row for row in derived if row.fault]
+    assert faulted.fault == json.loads(faulted.block)["fault"] == fault
+
+
+def test_every_missing_or_partial_text_has_its_reason(spark):
+    long, plain = random.Random(1).randbytes(60_000).hex().encode(), "Content-Type: text/plain"
+    zipped, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    report, bare = b"2024 annual report\n" + long, zlib.compress(b"bare", wbits=-15)
+    cases = [
+        (gzip.compress(b"one ") + gzip.compress(long), zipped, b"one " + long, None),
+        (bare, "Content-Encoding: deflate", b"bare", None),
+        (gzip.compress(long)[:-3], zipped, long, "truncated"),
+        (gzip.compress(b"one") + b"junk", zipped, b"one", "corrupt_encoding"),
+        (b"never packed", zipped, None, "corrupt_encoding"),
+        (gzip.compress(long * 2), zipped, None, "too_large"),
+        (b"any", "Content-Encoding: br", None, "unknown_encoding"),
+        (report, chunked, report, None),
+        (b"12\n" + long, chunked, b"12\n" + long, "bad_chunks"),
+        (b"2024\nshort", chunked, b"2024\nshort", "bad_chunks"),
+        (b"3\r\none\r\n9\r\n tw", chunked, b"one tw", "truncated"),
+        (b"3\r\none\r\n0\r\nX-Sum: 1\r\n\r\n", chunked, b"one", None),
+        (b"half", "Content-Length: 8", b"half", "truncated"),
+    ]
+    blocks = [(http(body, plain, field), *outcome) for body, field, *outcome in cases]
+    blocks += [(http(b"gone", status=404), None, "no_success"), (b"ftp", None, "not_http")]
+    blocks += [(http(b"\x89PNG", "Content-Type: image/png"), None, "not_text")]
+    records = [record(str(number), block) for number, (block, *_) in enumerate(blocks)]
+    derived = derive_records(table(spark, records), max_inflated_bytes=200_000).collect()
+
+    found = {(row.refers_to, row.record_type): row for row in derived}
+    for number, (_, text, fault) in enumerate(blocks):
+        conversion = found.get((f"<urn:{number}>", "conversion"))
+        assert (conversion and conversion.block) == text, number
+        assert found[f"<urn:{number}>", "metadata"].fault == fault, number
+        if conversion:
+            assert dict(parse_fields(conversion.headers)[1]).get("Source-Fault") == fault
+
+
+class PlainReader(HTMLParser):
+    """What the standard library's parser finds in a page."""
+
+    def __init__(self, page: str) -> None:
+        super().__init__()
+        self.text, self.links = "", []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.links += [value.strip() for name, value in attrs if (tag, name) == ("a", "href")]
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem in ("script", "style") else data
+
+
+def test_sample_pages_have_the_characters_and_links_that_another_parser_finds():
+    for source in pq.read_table(f"{sample_site('sf0.01')}/pages.parquet")["html"].to_pylist():
+        page, expected = read_page(parse_response(http(source.encode()))), PlainReader(source)
+        assert "".join(page.text.split()) == "".join(expected.text.split())
+        assert page.links == expected.links
+
+
 def test_derived_records_are_linked_and_keep_their_source(spark, tmp_path):
     head, block = record("page", http(PAGE.encode(), "Set-Cookie: a", "Set-Cookie: b"))
     derived = derive_records(table(spark, [(head, block)]))
