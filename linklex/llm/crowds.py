@@ -4,6 +4,10 @@ This is prefix filtering with positions (Xiao et al., "Efficient similarity join
 detection", 2008). With every set ordered from its rarest shingle to its commonest, two sets share
 at most what is left of each from their first common shingle on. So a linked pair must meet in one
 of the first few shingles of both, where boilerplate and the common core of many copies are not.
+
+Pages that fill one template with the same few values do meet there, but in too few shingles. So the
+meetings are also counted, over longer prefixes where that is cheap (Wang, Li and Feng, "Can we beat
+the prefix filtering?", 2012). All that happens on ids; only the pairs that pass get their sets.
 """
 
 from __future__ import annotations
@@ -12,52 +16,119 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.llm.shingles import Resemblance, shingle_set
-from linklex.operators.skew import join_skewed
-from linklex.scratch import materialize
+from linklex.operators.skew import hot_keys, join_skewed
+from linklex.scratch import materialize, materialize_counted
 
+# A prefix is lengthened by shingles that are up to so many times as common as those that it needs.
+_LONGER_PREFIX = 2
 
-def _leading_shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The shingles that can be the first in common with a partner of a size up to ``reach``."""
-    percent = resemblance.percent
-    sets = materialize(
-        texts.select("doc_id", "component_id", shingle_set("text", resemblance.width).alias("set"))
+
+def store_sets(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """A scratch table of distinct ``doc_id``, ``text``, ``component_id`` rows as sets."""
+    return materialize(
+        texts.select(
+            F.xxhash64("doc_id", "text").alias("set_id"),
+            "doc_id",
+            "component_id",
+            shingle_set("text", resemblance.width).alias("set"),
+        )
     )
+
+
+def _prefixes(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The passages that can be the first in common with a partner of a size up to ``reach``.
+
+    A *passage* stands for all shingles that occur in exactly the same sets, and its ``weight`` is
+    their number. Where a row ``is_indexed``, larger sets can find its set by it. ``unseen`` and
+    ``unindexed`` count the set's shingles after its last row and after its last indexed one.
+    """
+    percent = resemblance.percent
     sized = sets.withColumn("size", F.size("set").cast("bigint"))
-    shingles = sized.select("doc_id", "component_id", "size", F.explode("set").alias("shingle"))
-    shared = materialize(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    from_commonest = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), "shingle")
+    shingles = sized.select("set_id", "component_id", "size", F.explode("set").alias("shingle"))
+    shared = materialize(
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("count"), F.bit_xor("set_id").alias("passage"))
+        .where(F.col("count") > 1)
+    )
+    whole_set = Window.partitionBy("set_id")
+    needed = F.max(F.when(F.col("reach") >= F.col("size"), F.col("count"))).over(whole_set)
     return materialize(
         join_skewed(shingles, shared, ["shingle"], size="count")
-        .withColumn("rest", F.row_number().over(from_commonest).cast("bigint"))
+        .groupBy("set_id", "component_id", "size", "count", "passage")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("rest", F.sum("weight").over(whole_set.orderBy(F.desc("count"), "passage")))
         .where(100 * F.col("rest") >= percent * F.col("size"))
         .withColumn("reach", F.expr(f"rest * {100 + percent} div {percent} - size"))
-        .drop("count", "rest")
+        .withColumn("beyond", F.col("rest") - F.col("weight"))
+        .withColumn("is_indexed", F.col("count") <= _LONGER_PREFIX * needed)
+        .select(
+            *["set_id", "component_id", "size", "passage", "weight", "reach", "is_indexed"],
+            F.min("beyond").over(whole_set).alias("unseen"),
+            F.min(F.when(F.col("is_indexed"), F.col("beyond"))).over(whole_set).alias("unindexed"),
+        )
     )
 
 
-def open_pairs(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Distinct ``doc_id``, ``other_id`` pairs that include every link between two components.
+def _promising(meetings: DataFrame, other: str) -> DataFrame:
+    """The sets and ``other`` sides that meet early enough, and in enough shingles, to be linked.
 
-    ``texts`` has ``doc_id``, ``text`` and the ``component_id`` found so far. The larger set of a
-    pair looks up *cells*, which stand for all sets of one size in one component that lead with a
-    shingle. Copies that are connected already are thus never paired with each other.
+    Whatever they share outside their prefixes lies in the ``unseen`` rest of one of them.
     """
-    probes = _leading_shingles(texts, resemblance)
-    cell = ["shingle", "other_component", "other_size"]
+    in_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+    most_shared = F.sum("weight") + F.max(F.greatest("unseen", "other_unseen"))
+    return (
+        meetings.groupBy("set_id", "other_size", other)
+        .agg((F.bool_or(in_reach) & (most_shared >= F.min("required"))).alias("may_link"))
+        .where("may_link")
+        .drop("may_link")
+    )
+
+
+def open_pairs(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Distinct ``set_id``, ``other_id`` pairs that include every link between two components.
+
+    The larger set of a pair first looks up *cells*, which stand for all sets of one size in one
+    component that lead with a passage, and then the members of the promising ones. Copies that are
+    connected already are thus never paired with each other.
+    """
+    prefixes, percent = _prefixes(sets, resemblance), resemblance.percent
+    cell = ["passage", "other_component", "other_size"]
     members = (
-        probes.where(F.col("reach") >= F.col("size"))
-        .select("shingle", "component_id", "size", "reach", "doc_id")
-        .toDF(*cell, "other_reach", "other_id")
+        prefixes.where("is_indexed")
+        .select("passage", "component_id", "size", "reach", "unindexed", "set_id")
+        .toDF(*cell, "other_reach", "other_unseen", "other_id")
     )
-    cells = members.groupBy(*cell).agg(F.max("other_reach").alias("other_reach"))
+    extremes = (F.max(name).alias(name) for name in ("other_reach", "other_unseen"))
+    cells = materialize(members.groupBy(*cell).agg(*extremes))
 
+    required = F.expr(f"({percent} * (size + other_size) - 1) div {100 + percent} + 1")
     is_smaller = (F.col("other_size") < F.col("size")) | (
         (F.col("other_size") == F.col("size")) & (F.col("other_component") < F.col("component_id"))
     )
-    in_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
-    hits = materialize(
-        join_skewed(probes, cells, ["shingle"])
-        .where((F.col("other_component") != F.col("component_id")) & is_smaller & in_reach)
-        .drop("other_reach", "component_id")
+    # Where Spark finds the cells small enough to broadcast, no meeting is shuffled.
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_set, hot = prefixes.repartition(partitions, "set_id"), hot_keys(prefixes, ["passage"])
+    meetings = (
+        join_skewed(by_set, cells, ["passage"], hot=hot)
+        .where((F.col("other_component") != F.col("component_id")) & is_smaller)
+        .where(resemblance.sizes_allow(F.col("size"), F.col("other_size")))
+        .withColumn("required", required)
     )
-    return join_skewed(members, hits, cell).where(in_reach).select("doc_id", "other_id").distinct()
+    hits, found = materialize_counted(_promising(meetings, "other_component"))
+    if not found:
+        return hits.selectExpr("set_id", "set_id as other_id")
+    probes = join_skewed(hits, prefixes, ["set_id"]).withColumn("required", required)
+    return _promising(join_skewed(members, probes, cell), "other_id").select("set_id", "other_id")
+
+
+def open_links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The pairs of ``doc_id`` that link two components, confirmed on the stored sets."""
+    pairs, found = materialize_counted(open_pairs(sets, resemblance))
+    if not found:
+        return pairs
+    sets = sets.select("set_id", "doc_id", "set")
+    halves = join_skewed(pairs, sets.toDF("other_id", "other_doc_id", "other_set"), ["other_id"])
+    both = join_skewed(halves, sets, ["set_id"], hot=hot_keys(pairs, ["set_id"]))
+    shared = F.size(F.array_intersect("set", "other_set")).cast("bigint")
+    sizes, percent = F.size("set").cast("bigint") + F.size("other_set"), resemblance.percent
+    return both.where((100 + percent) * shared >= percent * sizes).select("doc_id", "other_doc_id")

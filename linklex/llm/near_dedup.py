@@ -35,7 +35,8 @@ def near_copy_groups(
 
     A text that is null or has no word is linked with nothing. Rows with the same id are one
     document. A row without an id joins the documents that have exactly its set; if there are none,
-    it is kept, with a null ``component_id``. An empty table gives an empty result.
+    it is kept, with a null ``component_id``. A very long text takes part with all its shingles. An
+    empty table gives an empty result.
     """
     require_positive(leaf_size=leaf_size)
     signed = signature("text", resemblance.width, forest.trees_needed(resemblance, miss_rate), seed)
@@ -78,9 +79,8 @@ def _connect(docs: DataFrame, trees: DataFrame, resemblance: Resemblance) -> Dat
     texts = materialize(with_ids(docs.select("doc_id", "text"), crowd.union(paired)).distinct())
     components = components_of(materialize(_confirm(pairs, texts, resemblance)))
 
-    texts = with_ids(texts, crowd)
-    still_open = materialize(crowds.open_pairs(with_component(texts, components), resemblance))
-    bridges, found = materialize_counted(_confirm(still_open, texts, resemblance))
+    sets = crowds.store_sets(with_component(with_ids(texts, crowd), components), resemblance)
+    bridges, found = materialize_counted(crowds.open_links(sets, resemblance))
     return components_of(components.union(bridges)) if found else components
 
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from linklex.llm import crowds, documents, forest, queries, queries_sql
@@ -78,10 +79,40 @@ def test_a_crowd_gets_a_bounded_number_of_candidates_and_is_not_paired_once_conn
     trees = forest.plant(materialize(signed), Resemblance(), leaf_size=8)
     assert forest.candidates(trees, Resemblance()).count() < 8 * 1500
 
-    connected = docs.withColumn("component_id", F.lit(0))
+    connected = crowds.store_sets(docs.withColumn("component_id", F.lit(0)), Resemblance())
     assert crowds.open_pairs(connected, Resemblance()).isEmpty()
 
 
+def templated_pages(rng: random.Random, count: int) -> list[tuple]:
+    """Pages that fill the 14 slots of a template of 400 words with one of 8 values each."""
+    template, pages = words(rng, 400), []
+    for number in range(count):
+        template[10::28] = [f"slot{slot}value{rng.randrange(8)}" for slot in range(14)]
+        pages.append((number, " ".join(template)))
+    return pages
+
+
+def test_few_pairs_of_templated_pages_are_verified_and_no_link_is_lost(spark):
+    rows, resemblance = templated_pages(random.Random(10), 500), Resemblance(85)
+    docs, links = frame(spark, rows, SCHEMA), links_among(rows, 85)
+    apart = crowds.store_sets(docs.withColumn("component_id", F.col("doc_id")), resemblance)
+    assert 0 < len(links) <= crowds.open_pairs(apart, resemblance).count() < 0.01 * 500 * 499 / 2
+
+    found = near_copy_groups(docs, resemblance).select("doc_id", "component_id")
+    assert dict(rows_of(found)) == least_reachable(list(range(500)), links)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_exact_search_alone_finds_every_link(spark, as_if_large, percent):
+    rng, resemblance = random.Random(percent), Resemblance(percent)
+    texts = [text for length in (12, 40, 90) for text in edited_copies(rng, 40, length)]
+    rows = list(enumerate([*texts, texts[0].upper()]))
+    docs = frame(spark, rows, SCHEMA).withColumn("component_id", F.col("doc_id") % 50)
+    found = rows_of(crowds.open_links(crowds.store_sets(docs, resemblance), resemblance))
+    across = [(one, other) for one, other in links_among(rows, percent) if (one - other) % 50]
+    assert sorted(tuple(sorted(link)) for link in found) == across
+
+
 def test_a_lower_threshold_or_miss_rate_takes_more_trees():
     assert forest.trees_needed(Resemblance(85), 1e-4) == 20
     assert forest.trees_needed(Resemblance(80), 1e-4) > 20
