@@ -12,19 +12,48 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Longer chains are cut into blocks of so many items, which then advance side by side.
+BLOCK_ITEMS = 1024
+
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _message(odds: np.ndarray, cohesion: float) -> np.ndarray:
+    """What an item's log-odds add to those of the next."""
+    return np.logaddexp(odds + cohesion, 0) - np.logaddexp(odds, cohesion)
+
+
+def _transfers(evidence: np.ndarray, cohesion: float, starts: np.ndarray) -> np.ndarray:
+    """By full block, last label and first label: the log-weight of all labellings between them."""
+    negative, positive = np.full((2, 2, len(starts)), -np.inf)
+    negative[0], positive[1] = 0, evidence[starts]
+    for step in range(1, BLOCK_ITEMS):
+        negative, positive = (
+            np.logaddexp(negative + cohesion, positive),
+            np.logaddexp(negative, positive + cohesion) + evidence[starts + step],
+        )
+    return np.moveaxis([negative, positive], 2, 0)
+
+
 def _forward(evidence: np.ndarray, cohesion: float, sizes: np.ndarray) -> np.ndarray:
-    """Each item's log-odds given its chain up to itself. All chains advance together."""
+    """Each item's log-odds given its chain up to itself.
+
+    A message first hops from block to block of a long chain. Then all blocks advance together.
+    """
     odds, ends = evidence.copy(), np.cumsum(sizes)
-    items = ends - sizes
+    items, is_long = ends - sizes, sizes > BLOCK_ITEMS
+    if is_long.any():
+        chains = zip(items[is_long], ends[is_long] - BLOCK_ITEMS)
+        full = np.concatenate([np.arange(start, end, BLOCK_ITEMS) for start, end in chains])
+        for start, weights in zip(full, _transfers(evidence, cohesion, full)):
+            last = np.logaddexp(weights[:, 0], weights[:, 1] + odds[start] - evidence[start])
+            odds[start + BLOCK_ITEMS] += _message(last[1] - last[0], cohesion)
+        items, ends = np.union1d(items, full + BLOCK_ITEMS), np.union1d(ends, full + BLOCK_ITEMS)
     while (going := items + 1 < ends).any():
         items, ends = items[going] + 1, ends[going]
-        previous = odds[items - 1]
-        odds[items] += np.logaddexp(previous + cohesion, 0) - np.logaddexp(previous, cohesion)
+        odds[items] += _message(odds[items - 1], cohesion)
     return odds
 
 
@@ -47,7 +76,10 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The chance that each item is positive, given its whole chain."""
-        evidence = features @ self.weights
+        return self.marginals_of(features @ self.weights, sizes)
+
+    def marginals_of(self, evidence: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The same from each item's weighted features, which take far less memory."""
         forward, backward = _forward_backward(evidence, self.cohesion, sizes)
         return _sigmoid(forward + backward - evidence)
 

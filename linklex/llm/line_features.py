@@ -33,6 +33,9 @@ _PAUSE_MARKS = ".,;:،।、。，"
 # A short line says little, so its features are scaled down: to a half at this length.
 _HALF_CERTAIN_CHARS = 40
 
+# Lines are described in blocks of about so many characters, where a line counts for some more.
+_BLOCK_CHARS, _CHARS_PER_LINE = 1 << 21, 32
+
 _KINDS = _LETTER, _CAPITAL, _DIGIT, _SPACE, _PAUSE, _SYMBOL = range(6)
 
 
@@ -47,13 +50,25 @@ def _kind_of(character: str) -> int:
 
 
 class Lines(NamedTuple):
-    """The lines of some texts: a row of ``features`` and a length each, and how many a text has."""
+    """The lines of some texts, and in ``sizes`` how many each text has."""
 
-    features: np.ndarray
+    contents: pa.Array
     lengths: np.ndarray
+    is_repeated: np.ndarray
     sizes: np.ndarray
 
 
+def split_lines(texts: pa.Array) -> Lines:
+    """Cut texts at line feeds. An empty text has one empty line."""
+    by_text = pc.split_pattern(texts, "\n")
+    contents, sizes = by_text.flatten(), by_text.value_lengths().to_numpy().astype(np.int64)
+    lengths = pc.utf8_length(contents).to_numpy().astype(np.int64)
+    keys = np.repeat(np.arange(len(texts)) << 32, sizes)
+    keys |= contents.dictionary_encode().indices.to_numpy()
+    kinds = pa.array(keys).dictionary_encode().indices.to_numpy()
+    return Lines(contents, lengths, (np.bincount(kinds) > 1)[kinds] & (lengths > 0), sizes)
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """The root of a share, which tells small shares apart better than the share does."""
     return np.sqrt(part / np.maximum(whole, 1))
@@ -80,27 +95,21 @@ def _word_features(lines: pa.Array) -> dict[str, np.ndarray]:
 
 
 class LineReader:
-    """Cuts texts at line feeds and describes each line by the ``FEATURES``."""
+    """Describes lines by the ``FEATURES``."""
 
     def __init__(self) -> None:
         self._kinds = CharacterTable(_kind_of)
 
-    def read(self, texts: pa.Array) -> Lines:
-        """The lines of all texts. An empty text has one empty line."""
-        by_text = pc.split_pattern(texts, "\n")
-        lines, sizes = by_text.flatten(), by_text.value_lengths().to_numpy().astype(np.int64)
-        lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-
-        kinds = self._kinds.look_up(code_points("\n".join([*texts.to_pylist(), ""])))
-        cells = np.repeat(np.arange(len(lines)) * len(_KINDS), lengths + 1) + kinds
-        counts = np.bincount(cells, minlength=len(lines) * len(_KINDS)).reshape(len(lines), -1).T
+    def describe(self, lines: Lines, chosen: np.ndarray) -> np.ndarray:
+        """A row of features for each of the lines at the ``chosen`` places."""
+        contents, lengths = lines.contents.take(chosen), lines.lengths[chosen]
+        kinds = self._kinds.look_up(code_points("\n".join([*contents.to_pylist(), ""])))
+        cells = np.repeat(np.arange(len(chosen)) * len(_KINDS), lengths + 1) + kinds
+        counts = np.bincount(cells, minlength=len(chosen) * len(_KINDS)).reshape(-1, len(_KINDS)).T
         feeds = np.cumsum(lengths + 1) - 1
 
-        owners = np.repeat(np.arange(len(texts)), sizes)
-        keys = owners << 32 | lines.dictionary_encode().indices.to_numpy()
-        _, places, uses = np.unique(keys, return_inverse=True, return_counts=True)
-        features = _word_features(lines) | {
-            "certainty": np.ones(len(lines)),
+        features = _word_features(contents) | {
+            "certainty": np.ones(len(chosen)),
             "length": np.log1p(lengths) / 8,
             "capitals": counts[_CAPITAL] / (counts[_CAPITAL] + counts[_LETTER] + 2),
             "digits": _share(counts[_DIGIT], lengths),
@@ -108,11 +117,25 @@ class LineReader:
             "symbols": _share(counts[_SYMBOL], lengths),
             "opens_with_capital": kinds[feeds - lengths] == _CAPITAL,
             "ends_in_pause": kinds[feeds - 1] == _PAUSE,
-            "repeated_line": (uses[places] > 1) & (lengths > 0),
+            "repeated_line": lines.is_repeated[chosen],
         }
         certainty = lengths / (lengths + _HALF_CERTAIN_CHARS)
-        scaled = [certainty * features[name] for name in FEATURES]
-        return Lines(np.column_stack(scaled), lengths, sizes)
+        return np.column_stack([certainty * features[name] for name in FEATURES])
+
+    def weigh(self, lines: Lines, weights: np.ndarray) -> np.ndarray:
+        """What :func:`with_neighbours` times ``weights`` would give, without ever building it.
+
+        Lines are described a block at a time. Of each, only three numbers are kept: what it adds to
+        itself, to the line after it and to the line before it.
+        """
+        weights, places = weights.reshape(3, -1), np.arange(len(lines.lengths))
+        cuts = np.flatnonzero(np.diff(np.cumsum(lines.lengths + _CHARS_PER_LINE) // _BLOCK_CHARS))
+        own, to_next, to_previous = added = np.empty((3, len(places)))
+        for block in np.split(places, cuts + 1):
+            added[:, block] = weights[:, :-1] @ self.describe(lines, block).T + weights[:, -1:]
+        ends = np.cumsum(lines.sizes)
+        to_next[ends - 1], to_previous[ends - lines.sizes] = 0, 0
+        return own + np.roll(to_next, 1) + np.roll(to_previous, -1)
 
 
 def with_neighbours(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:

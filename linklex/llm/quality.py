@@ -5,7 +5,8 @@ document's score is the mean of its lines' chances of being good, weighted by th
 share of its text that is expected to be good.
 
 A text that is null or has only empty lines scores 0. Rows are scored independently of each other,
-so repeated rows get equal scores and an empty table an empty result.
+so repeated rows get equal scores and an empty table an empty result. A very long text is scored
+whole, as one chain; its lines are described in blocks, so each costs only a few numbers of memory.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linklex.llm.batches import apply_in_slices, list_array, struct_array, text_or_empty
 from linklex.llm.crf import ChainModel, fit_chains
-from linklex.llm.line_features import FEATURES, LineReader, with_neighbours
+from linklex.llm.line_features import FEATURES, LineReader, split_lines, with_neighbours
 from linklex.operators.ranking import require_positive
 
 # Labels are per document, so within one the label never changes. Every fourth training chain joins
@@ -40,10 +41,12 @@ def fit_quality_model(
     require_positive(max_documents=max_documents, max_lines=max_lines)
 
     def middle_lines(reader: LineReader, texts: pa.Array) -> pa.Array:
-        lines = reader.read(texts)
+        lines = split_lines(texts)
         counts = np.minimum(lines.sizes, max_lines)
         starts = np.cumsum(lines.sizes) - (lines.sizes + counts + 1) // 2
-        return list_array([lines.features[at : at + n].ravel() for at, n in zip(starts, counts)])
+        middles = np.concatenate([np.arange(at, at + count) for at, count in zip(starts, counts)])
+        by_text = np.split(reader.describe(lines, middles), np.cumsum(counts)[:-1])
+        return list_array([features.ravel() for features in by_text])
 
     drawn = [F.xxhash64("doc_id"), "doc_id"]
     chosen = (
@@ -77,23 +80,24 @@ def fit_quality_model(
     return fit_chains(matrix, chains, np.repeat(sample["good"].to_numpy(), sizes).astype(float))
 
 
-def assess_quality(text: Column | str, model: ChainModel) -> Column:
-    """A struct of a whole text's ``score`` and its ``line_scores``: the chances of being good."""
+def score_texts(texts: pa.Array, model: ChainModel, reader: LineReader) -> pa.StructArray:
+    """What :func:`assess_quality` gives, for a batch inside a task."""
+    lines = split_lines(texts)
+    chances = model.marginals_of(reader.weigh(lines, model.weights), lines.sizes)
+    lengths, starts = lines.lengths, np.cumsum(lines.sizes) - lines.sizes
+    good, total = np.add.reduceat(chances * lengths, starts), np.add.reduceat(lengths, starts)
+    # Rounding hides the last bits, which depend on a row's place in its batch.
+    return struct_array(
+        score=np.round(good / np.maximum(total, 1), 9),
+        line_scores=list_array(np.split(np.round(chances, 9), starts[1:])),
+    )
 
-    def assess(reader: LineReader, texts: pa.Array) -> pa.Array:
-        features, lengths, sizes = reader.read(texts)
-        chances = model.marginals(with_neighbours(features, sizes), sizes)
-        starts = np.cumsum(sizes) - sizes
-        good, total = np.add.reduceat(chances * lengths, starts), np.add.reduceat(lengths, starts)
-        # Rounding hides the last bits, which depend on a row's place in its batch.
-        return struct_array(
-            score=np.round(good / np.maximum(total, 1), 9),
-            line_scores=list_array(np.split(np.round(chances, 9), starts[1:])),
-        )
 
+def assess_quality(text: Column | str, model: ChainModel) -> Column:
+    """A struct of a whole text's ``score`` and its ``line_scores``: the chances of being good."""
     return apply_in_slices(
         text_or_empty(text),
-        lambda: partial(assess, LineReader()),
+        lambda: partial(score_texts, model=model, reader=LineReader()),
         "score double, line_scores array<double>",
     )
 
