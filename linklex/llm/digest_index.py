@@ -22,7 +22,8 @@ _FOLDER_PREFIX = "buckets-"
 def digest_documents(docs: DataFrame) -> DataFrame:
     """A scratch table with each row's ``doc_id``, ``text_hash``, ``n_chars`` and ``digest``.
 
-    The digest is the SHA-256 of the text without its ASCII white space. Null counts as empty.
+    The digest is the SHA-256 of the text without its ASCII white space, however long it is. Null
+    counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
     normalized = F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")
@@ -91,13 +92,13 @@ class DigestIndex:
             )
         )
         with self.as_table() as table:
-            new = groups.join(self._spark.table(table).hint("merge"), "digest", "left_anti")
+            # The index is read once, for those of its entries that the delivery repeats.
+            index = self._spark.table(table).hint("merge")
+            known = materialize(groups.drop("keep_id").join(index, "digest"))
+            new = materialize(groups.join(known.hint("merge"), "digest", "left_anti"))
             by_bucket = new.select("digest", "keep_id").repartition(self._buckets, "digest")
             by_bucket.write.insertInto(table)
-            keepers = materialize(
-                groups.drop("keep_id").join(self._spark.table(table).hint("merge"), "digest")
-            )
-        verdicts = join_skewed(digests, keepers, ["digest"], size="group_size")
+        verdicts = join_skewed(digests, known.unionByName(new), ["digest"], size="group_size")
         return verdicts.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
     def keep_new(self, docs: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
 
     A null or empty text is one empty line. A line that repeats within a single document stays.
     Rows with the same id count as one document. A row without an id keeps all its lines and does
-    not count. Only hashes and positions are shuffled by line; each text is shuffled once, by id.
+    not count. A very long text is handled whole, and an empty table gives an empty result. Only
+    hashes and positions are shuffled by line; each text is shuffled once, by id.
     """
     require_positive(min_documents=min_documents)
     # The hash tells apart the texts of rows that share an id.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -13,7 +14,14 @@ from linklex.llm.digest_index import DigestIndex, digest_documents
 from linklex.llm.documents import keep_marked
 from linklex.scratch import materialize
 from tests.llm.corpus import cluttered, odd_rows
-from tests.support import assert_same_rows, rows_of, run_sql, sample_site, write_site
+from tests.support import (
+    assert_same_rows,
+    count_rows_read,
+    rows_of,
+    run_sql,
+    sample_site,
+    write_site,
+)
 
 
 @pytest.fixture
@@ -48,6 +56,25 @@ def test_a_delivery_that_was_cut_short_is_completed_without_repeats(deliver, tmp
     assert all(digests == sorted(digests) for digests in files)
 
 
+def test_random_deliveries_are_judged_as_a_plain_dictionary_judges_them(deliver):
+    rng, keepers = random.Random(3), {}
+    for first_id in (200, 0, 100):
+        texts = ["".join(rng.choices("ab \n\xa0", k=rng.randint(0, 5))) for _ in range(60)]
+        rows = [(n, text, b"".join(text.encode().split())) for n, text in enumerate(texts, first_id)]
+        for doc_id, _, key in sorted(rows, key=lambda row: (-len(row[1]), row[0])):
+            keepers.setdefault(key, doc_id)
+        sizes = Counter(key for *_, key in rows)
+        expected = [(n, keepers[key], sizes[key], keepers[key] == n) for n, _, key in rows]
+        assert deliver([row[:2] for row in rows]) == Counter(expected)
+
+
+def test_a_delivery_reads_a_large_index_only_once(spark, deliver):
+    deliver([(number, f"text {number}") for number in range(20_000)])
+    read = count_rows_read(spark)
+    verdicts = deliver([(-number, f"text {number}") for number in range(19_950, 20_050)])
+    assert sum(kept for *_, kept in verdicts) == 50 and 20_000 < read() < 22_000
+
+
 def test_the_index_is_merged_without_being_shuffled(spark, tmp_path, capsys):
     digests = digest_documents(cluttered(spark, [(1, "a"), (2, "b")]))
     DigestIndex(spark, str(tmp_path), buckets=16).add(digests)

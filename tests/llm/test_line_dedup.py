@@ -1,4 +1,4 @@
-"""Removing shared lines: by hand and against SQL."""
+"""Removing shared lines: by hand, against plain Python and against SQL."""
 
 from __future__ import annotations
 
@@ -45,6 +45,20 @@ def test_a_document_of_very_many_lines_is_reassembled_in_order(spark):
     assert max(rows_of(drop_shared_lines(docs))) == (2, "\n".join(lines[1::2]), 100_000, 50_000)
 
 
+def test_random_texts_lose_the_lines_that_an_earlier_document_has(spark, as_if_large):
+    rng = random.Random(6)
+    pool = [f"{pad}{line}" for pad in ("", " ", "\v", "\xa0") for line in (SHARED, SHARED.upper())]
+    pool += [f"Élan {number}" * (1 + number % 2) for number in range(20)] + [""]
+    rows = [(n, "\n".join(rng.choices(pool, k=rng.randint(1, 8)))) for n in range(-20, 60)]
+    seen, expected = set(), []
+    for doc_id, text in rows:
+        keys = [(line, line.encode().strip().lower().decode()) for line in text.split("\n")]
+        kept = [line for line, key in keys if len(key) < 10 or key not in seen]
+        expected.append((doc_id, "\n".join(kept), len(keys), len(keys) - len(kept)))
+        seen.update(key for _, key in keys)
+    assert sorted(rows_of(drop_shared_lines(cluttered(spark, rows[::-1])))) == expected
+
+
 def test_the_query_matches_its_sql(spark, as_if_large, tmp_path):
     rng = random.Random(5)
     lines = [SHARED, f" {SHARED}\v", f"\xa0{SHARED}", "ten chars.", "nine char", "", "Other\rline"]
