@@ -10,7 +10,6 @@ Zhang, "EmbedJoin", 2017).
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -104,39 +103,3 @@ class EditEmbedding:
             places = np.where(trail(passed) <= steps, passed + 1, places)
         characters = points[np.arange(len(points))[:, None, None], places]
         return scramble(steps << 21 | characters).astype(np.uint8)
-
-
-def _common_length(one: str, other: str, start: int, other_start: int) -> int:
-    """For how many characters two texts agree from the given places on."""
-    length, stride, most = 0, 1, min(len(one) - start, len(other) - other_start)
-    while stride := min(stride, most - length):
-        at, other_at = start + length, other_start + length
-        if one[at : at + stride] == other[other_at : other_at + stride]:
-            length, stride = length + stride, stride * 2
-        else:
-            stride //= 2
-    return length
-
-
-def edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance of two whole texts, or ``None`` if it is above ``limit``.
-
-    Follows each diagonal of the table only as far as so many edits reach (Ukkonen, 1985).
-    """
-    if one == other:
-        return 0
-    goal = len(other) - len(one)
-    if abs(goal) > limit or (Counter(one) - Counter(other)).total() > limit:
-        return None
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        before, reached, spare = reached, {}, limit - edits
-        lowest, highest = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
-        for diagonal in range(lowest, highest + 1):
-            replaced, deleted = before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1
-            row = max(replaced, deleted, before.get(diagonal - 1, -1))
-            row = min(row, len(one), len(other) - diagonal)
-            reached[diagonal] = row + _common_length(one, other, row, row + diagonal)
-        if reached.get(goal) == len(one):
-            return edits
-    return None

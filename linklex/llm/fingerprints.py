@@ -1,19 +1,22 @@
 """Document fingerprints for edit distance: making them, comparing them and finding close texts.
 
 Texts whose fingerprints agree in a whole band are candidates, and a candidate is verified by its
-exact edit distance. Equal texts have equal fingerprints, and a null text counts as empty.
+exact edit distance. Equal texts have equal fingerprints, and a null text counts as empty. A very
+long text is walked to its end, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linklex.llm.batches import apply_in_slices, struct_array, text_or_empty
+from linklex.llm.banding import Closeness, plan_banding
+from linklex.llm.batches import apply_in_slices, list_array, struct_array, text_or_empty
 from linklex.llm.documents import components_of, with_component, with_ids
-from linklex.llm.edit_embedding import EditEmbedding, edit_distance
+from linklex.llm.edit_distance import TOO_FAR, edit_distances
+from linklex.llm.edit_embedding import EditEmbedding
 from linklex.operators.ranking import first_per_group
 from linklex.operators.skew import hot_keys, join_skewed
 from linklex.scratch import materialize, materialize_counted
@@ -21,8 +24,11 @@ from linklex.scratch import materialize, materialize_counted
 # Large slices have enough texts of similar length to walk side by side.
 _SLICE_BYTES = 1 << 24
 
-# A bucket is compared with at most so many of its members in one pass.
-_MOST_PIVOTS = 256
+# Shorter bands than those of a single comparison reach a recall with half as many fingerprints.
+_FOR_A_CORPUS = EditEmbedding(bands_per_walk=4, band_size=8)
+
+# A text is first compared with so many of the most central texts of its buckets.
+_FIRST_TRIES = 2
 
 
 def _as_hex(prints: np.ndarray) -> pa.Array:
@@ -55,15 +61,14 @@ def compare_texts(
         prints, first = embedding.fingerprints(distinct), np.repeat(own[::width], width)
         equal = prints[own] == prints[first]
         shared_bands = equal.all(axis=2).sum(axis=1, dtype=np.int32)
-        edits = [
-            edit_distance(distinct[one], distinct[other], max_edits) if shared else None
-            for one, other, shared in zip(first, own, shared_bands)
-        ]
+        edits, candidates = np.full(len(own), TOO_FAR, np.int32), shared_bands > 0
+        pairs = np.column_stack([first, own])[candidates]
+        edits[candidates] = edit_distances(distinct, pairs, max_edits)
         results = struct_array(
             fingerprint=_as_hex(prints).take(own),
             likeness=equal.mean(axis=(1, 2)),
             shared_bands=shared_bands,
-            edits=pa.array(edits, pa.int32()),
+            edits=pa.array(edits, mask=edits == TOO_FAR),
         )
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * width, results)
 
@@ -76,79 +81,128 @@ def compare_texts(
 
 
 def edit_groups(
-    docs: DataFrame, embedding: EditEmbedding = EditEmbedding(), max_edits: int = 32
+    docs: DataFrame,
+    embedding: EditEmbedding = _FOR_A_CORPUS,
+    max_edits: int = 32,
+    chars_per_edit: int = 8,
+    miss_rate: float = 0.03,
 ) -> DataFrame:
     """Every row's ``doc_id`` and ``fingerprint``, and the least id it reaches as ``component_id``.
 
-    Two texts are linked if they share a band and are at most ``max_edits`` edits apart. Equal texts
-    are merged first, empty ones too. Rows with the same id are one document. A row without an id
-    joins the documents with exactly its text, if there are any.
+    Two texts are linked if they are at most ``max_edits`` edits apart, and at most one for every
+    ``chars_per_edit`` characters of the longer. No link is false. One at the very limit is
+    overlooked with a chance of about ``miss_rate``, which sets the number of bands for each length
+    of text, and a closer one far more rarely.
+
+    Equal texts are merged first, null and empty ones too. Very long texts are walked and verified
+    whole. Rows with the same id are one document. A row without an id joins the documents with
+    exactly its text, if there are any. An empty table gives an empty result.
     """
-    digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
-    length = F.length(text_or_empty()).alias("length")
+    closeness = Closeness(max_edits, chars_per_edit)
+    banding = plan_banding(embedding, closeness, miss_rate)
+
+    def sign(texts: pa.Array) -> pa.Array:
+        prints, buckets = banding.buckets(texts.to_pylist())
+        return struct_array(fingerprint=_as_hex(prints), buckets=list_array(buckets))
+
+    text, returns = text_or_empty(), "fingerprint string, buckets array<bigint>"
     rows = materialize(
-        docs.select("doc_id", digest, length, fingerprint("text", embedding).alias("fingerprint"))
+        docs.select(
+            "doc_id",
+            F.unhex(F.sha2(text, 256)).alias("digest"),
+            F.length(text).alias("length"),
+            apply_in_slices(text, lambda: sign, returns, _SLICE_BYTES).alias("signed"),
+        ).select("doc_id", "digest", "length", "signed.*")
     )
     classes = materialize(
-        rows.groupBy("digest", "length", "fingerprint")
+        rows.groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .dropna()
     )
-    digits = 2 * embedding.band_size
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("fingerprint", band * digits + 1, digits))
-        for band in range(embedding.bands)
-    ]
-    members = classes.select("doc_id", "length", F.explode(F.array(*bands)).alias("bucket"))
-    components = _connect(docs, members, max_edits)
+    # Of equal texts, only the first enters the buckets.
+    repeated = materialize(classes.where(F.col("copies") > 1).toDF("digest", "first_id", "copies"))
+    members = (
+        join_skewed(rows.drop("fingerprint"), repeated, ["digest"], "left", size="copies")
+        .where(F.col("doc_id") == F.coalesce("first_id", "doc_id"))
+        .select("doc_id", "length", F.explode("buckets").alias("bucket"))
+    )
+    components = _connect(docs, _in_shared_buckets(members), closeness)
     groups = with_component(classes.select("doc_id", "digest", "copies"), components)
-    joined = join_skewed(rows, groups.drop("doc_id"), ["digest"], "left", size="copies")
+    joined = join_skewed(rows.drop("buckets"), groups.drop("doc_id"), ["digest"], "left", "copies")
     return joined.select("doc_id", "fingerprint", "component_id")
 
 
-def _in_mixed_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of the buckets that hold more than one component, and their number."""
-    mixed = members.groupBy("bucket").agg(
-        F.count("*").alias("count"), (F.min("component_id") < F.max("component_id")).alias("mixed")
-    )
-    return materialize_counted(
-        join_skewed(members, mixed.where("mixed"), ["bucket"], "left_semi", size="count")
-    )
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The members that are not alone, with a ``centrality`` that is greatest for an original."""
+    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
+    centrality = F.sum("count").over(Window.partitionBy("doc_id"))
+    joined = join_skewed(members, shared, ["bucket"], size="count")
+    return materialize(joined.withColumn("centrality", centrality).drop("count"))
 
 
-def _connect(docs: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
+def _connect(docs: DataFrame, members: DataFrame, closeness: Closeness) -> DataFrame:
     """The components under all links within buckets, without pairing out a bucket of copies.
 
-    Each pass compares a bucket with a few of its members, the pivots, which then leave it. A bucket
-    is done as soon as the rest are connected, which for copies of one text is after a pass or two.
-    Only a bucket of many texts that are of one length and yet too far apart takes quadratic work.
+    Every text first tries the centres of its buckets, which connects most copies of an original.
+    Then only those outside a bucket's largest component are compared with the rest of it. So the
+    work is quadratic only in texts that share bands and a length, and yet are too far apart.
     """
+    texts = materialize(with_ids(docs.select("doc_id", text_or_empty()), members).distinct())
+    may_be_close = F.abs(F.col("length") - F.col("other.length")) <= closeness.max_edits
+    pair = ["doc_id", F.col("other.doc_id").alias("other_id")]
 
-    def verify(pairs: pa.ListArray) -> pa.Array:
-        distances = (edit_distance(one, other, max_edits) for one, other in pairs.to_pylist())
-        return pa.array([distance is not None for distance in distances])
-
-    is_close = apply_in_slices(F.array("text", "pivot_text"), lambda: verify, "boolean")
-    members, remaining = _in_mixed_buckets(members.withColumn("component_id", F.col("doc_id")))
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    texts = materialize(with_ids(texts, members).distinct())
-    components, pivots_per_bucket = members.select("doc_id", "component_id").limit(0), 1
-    while remaining:
-        pivots = materialize(first_per_group(members, ["bucket"], ["doc_id"], pivots_per_bucket))
-        named = pivots.select("bucket", F.struct("doc_id", "component_id", "length").alias("pivot"))
-        pairs = materialize(
-            join_skewed(members, named, ["bucket"])
-            .where(F.col("component_id") != F.col("pivot.component_id"))
-            .where(F.abs(F.col("length") - F.col("pivot.length")) <= max_edits)
-            .select("doc_id", F.col("pivot.doc_id").alias("pivot_id"))
-            .distinct()
-        )
-        halves = join_skewed(pairs, texts.toDF("pivot_id", "pivot_text"), ["pivot_id"])
-        both = join_skewed(halves, texts, ["doc_id"], hot=hot_keys(pairs, ["doc_id"]))
-        links, found = materialize_counted(both.where(is_close).select("doc_id", "pivot_id"))
-        if found:
-            components = components_of(components.union(links))
-        rest = members.drop("component_id").join(pivots, ["bucket", "doc_id"], "left_anti")
-        members, remaining = _in_mixed_buckets(materialize(with_component(rest, components)))
-        pivots_per_bucket = min(4 * pivots_per_bucket, _MOST_PIVOTS)
-    return components
+    centres = members.groupBy("bucket").agg(
+        F.max(F.struct("centrality", "doc_id", "length")).alias("other"), F.count("*").alias("size")
+    )
+    offers = (
+        join_skewed(members, centres, ["bucket"], size="size")
+        .where((F.col("doc_id") != F.col("other.doc_id")) & may_be_close)
+        .groupBy(*pair)
+        .count()
+    )
+    tries = first_per_group(offers, ["doc_id"], [F.desc("count"), "other_id"], _FIRST_TRIES)
+    components = components_of(materialize(_verify(tries, texts, closeness)))
+
+    members = materialize(with_component(members.drop("centrality"), components))
+    others = _outsiders(members).select("bucket", F.struct("*").alias("other"))
+    still_open = (
+        join_skewed(members, others, ["bucket"])
+        .where((F.col("component_id") != F.col("other.component_id")) & may_be_close)
+        .select(F.least(*pair).alias("doc_id"), F.greatest(*pair).alias("other_id"))
+        .distinct()
+    )
+    bridges, found = materialize_counted(_verify(still_open, texts, closeness))
+    return components_of(components.union(bridges)) if found else components
+
+
+def _outsiders(members: DataFrame) -> DataFrame:
+    """The members that do not belong to the largest component of their bucket."""
+    largest = (
+        members.groupBy("bucket", "component_id")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component_id")).alias("main"), F.sum("count").alias("size"))
+        .where(F.col("main.count") < F.col("size"))
+    )
+    joined = join_skewed(members, largest, ["bucket"], size="size")
+    outside = joined.where(F.col("component_id") != F.col("main.component_id"))
+    return materialize(outside.select(*members.columns))
+
+
+def _verify(pairs: DataFrame, texts: DataFrame, closeness: Closeness) -> DataFrame:
+    """Those ``doc_id``, ``other_id`` pairs whose texts are linked."""
+
+    def compute(twos: pa.ListArray) -> pa.Array:
+        encoded = twos.flatten().dictionary_encode()
+        distinct, places = encoded.dictionary.to_pylist(), encoded.indices.to_numpy().reshape(-1, 2)
+        allowances = np.array([closeness.allowance(len(text)) for text in distinct])
+        return pa.array(edit_distances(distinct, places, allowances[places].max(axis=1)) != TOO_FAR)
+
+    is_close = apply_in_slices(F.array("one", "other"), lambda: compute, "boolean", _SLICE_BYTES)
+    # Pairs are small but dear, so they are spread over more tasks than their size would call for.
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = ["doc_id", "other_id"]
+    both = pairs = materialize(pairs.select(*ids).repartition(partitions, *ids))
+    for key, name in zip(ids, ("one", "other")):
+        both = join_skewed(both, texts.toDF(key, name), [key], hot=hot_keys(pairs, [key]))
+    return both.where(is_close).select(*ids)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linklex.llm.byte_pairs import round_trip
 from linklex.llm.crf import ChainModel
 from linklex.llm.digest_index import DigestIndex, digest_documents
+from linklex.llm.fingerprints import edit_groups
 from linklex.llm.language import LanguageProfiles, fit_profiles, identify_language
 from linklex.llm.line_dedup import drop_shared_lines
 from linklex.llm.near_dedup import near_copy_groups
@@ -132,6 +133,11 @@ def near_copies(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFr
     return near_copy_groups(read_corpus(spark, data_dir), Resemblance(percent)).drop("text_hash")
 
 
+def edited_copies(spark: SparkSession, data_dir: str, max_edits: int = 32) -> DataFrame:
+    """Every document's ``fingerprint``, and the ``component_id`` of those a few edits from it."""
+    return edit_groups(read_corpus(spark, data_dir), max_edits=max_edits)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -7,14 +7,18 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from linklex.llm import queries
+from linklex.llm.banding import Closeness, plan_banding
 from linklex.llm.batches import random_numbers, scramble
-from linklex.llm.edit_embedding import EditEmbedding, edit_distance
+from linklex.llm.edit_distance import TOO_FAR, edit_distance, edit_distances
+from linklex.llm.edit_embedding import EditEmbedding
 from linklex.llm.fingerprints import compare_texts, edit_groups, fingerprint
-from tests.llm.corpus import cluttered, least_reachable, odd_rows, prose
+from tests.llm.corpus import cluttered, least_reachable, odd_rows, prose, write_corpus
 from tests.support import rows_of
 
 
@@ -39,12 +43,22 @@ def likeness(one: str, other: str) -> float:
     return np.mean(first == second)
 
 
+@settings(deadline=None)
 @given(st.text("abé", max_size=12), st.text("abé", max_size=12), st.integers(0, 9))
 def test_the_bounded_edit_distance_is_exact(one, other, limit):
     distance = levenshtein(one, other)
     assert edit_distance(one, other, limit) == (distance if distance <= limit else None)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("a\0😀", max_size=20), min_size=2, max_size=6))
+def test_pairs_with_unequal_limits_are_measured_side_by_side(texts):
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    limits = np.arange(len(pairs)) * 5 % 14
+    exact = np.array([levenshtein(texts[one], texts[other]) for one, other in pairs])
+    assert (edit_distances(texts, pairs, limits) == np.where(exact <= limits, exact, TOO_FAR)).all()
+
+
 def test_each_sample_is_a_step_of_the_plain_walk():
     texts, coins = ["a", "banana 😀", "abracadabra"], random_numbers(0, 50_000) >> 63
     for text, by_walk in zip(texts, EditEmbedding(3, 1, 40).fingerprints(texts)):
@@ -102,5 +116,46 @@ def test_groups_are_those_of_all_pairs_within_the_distance(spark):
     assert Counter(rows_of(result)) == Counter((n, least.get(n, n)) for n, _ in rows)
 
 
+def links_among(texts: list[str]) -> list[list[int]]:
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    limits = np.minimum(np.array(list(map(len, texts)))[pairs].max(axis=1) // 8, 32)
+    return pairs[edit_distances(texts, pairs, limits) != TOO_FAR].tolist()
+
+
+def test_nine_in_ten_links_at_the_default_limit_are_found_at_every_length(spark, tmp_path):
+    rng, lengths = random.Random(5), (60, 150, 270, 500, 1200, 4000)
+    originals = [prose(rng, 60)[:length] for length in lengths for _ in range(50)]
+    texts = originals + [with_typos(rng, text, min(len(text) // 8, 32)) for text in originals]
+    folder = write_corpus(tmp_path, [(number, text, None) for number, text in enumerate(texts)])
+    found = dict(rows_of(queries.edited_copies(spark, folder).drop("fingerprint")))
+
+    links = links_among(texts)
+    for length in lengths:
+        joined = [found[one] == found[other] for one, other in links if len(texts[one]) == length]
+        assert len(joined) == 50 and np.mean(joined) >= 0.9
+    least = least_reachable(list(found), links)
+    assert all(least[doc_id] == least[group] for doc_id, group in found.items())
+
+
+def test_a_crowd_is_grouped_as_all_pairs_group_it_also_without_its_original(spark, as_if_large):
+    rng = random.Random(6)
+    original, chain = prose(rng, 9), [prose(rng, 9)]
+    for _ in range(25):
+        chain.append(with_typos(rng, chain[-1], 12))
+    texts = chain + [with_typos(rng, original, rng.choice([3, 6, 9, 60])) for _ in range(70)]
+    least = least_reachable(list(range(len(texts))), links_among(texts))
+    result = edit_groups(cluttered(spark, list(enumerate(texts)))).drop("fingerprint")
+    assert dict(rows_of(result)) == least
+
+
+def test_more_edits_or_fewer_misses_take_more_bands():
+    def most_repeats(max_edits: int, miss_rate: float) -> int:
+        return max(plan_banding(EditEmbedding(), Closeness(max_edits), miss_rate).repeats)
+
+    assert most_repeats(2, 0.2) < most_repeats(8, 0.2) < most_repeats(8, 0.02)
+    with pytest.raises(ValueError, match="miss_rate"):
+        most_repeats(8, 0)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert edit_groups(cluttered(spark, [])).collect() == []
