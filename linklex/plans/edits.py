@@ -14,15 +14,16 @@ from linklex.operators.ranking import require_positive
 from linklex.plans.site import Site
 from linklex.scratch import materialize, scratch_path
 from linklex.sources.tables import write_table
-from linklex.stores.pages import DUMP_BATCH, PageStore, in_degree_table
+from linklex.stores.keyed_table import checksum
+from linklex.stores.pages import PageStore, in_degree_table
 
 
 def _in_batches(updates: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut the updates into ranges of ids. The names recur only if the same updates do."""
     require_positive(batches=batches)
     update_id = F.col("update_id")
-    checksum = F.sum(F.xxhash64(update_id).cast("decimal(20,0)"))
-    first, last, digest = updates.agg(F.min(update_id), F.max(update_id), checksum).first()
+    extent = updates.agg(F.min(update_id), F.max(update_id), checksum(update_id))
+    first, last, digest = extent.first()
     if digest is None:
         return
     width = (last - first) // batches + 1
@@ -32,9 +33,9 @@ def _in_batches(updates: DataFrame, batches: int) -> Iterator[tuple[str, DataFra
 
 
 def _load_dump(site: Site, output: str) -> PageStore:
-    write_table(invalid_link_lines(site.table("link_lines"), "line"), f"{output}/rejected")
     pages = PageStore(site.spark, f"{output}/pages")
     pages.load(site.adjacency)
+    write_table(invalid_link_lines(site.table("link_lines"), "line"), f"{output}/rejected")
     return pages
 
 
@@ -44,7 +45,8 @@ def apply_page_updates(
     """Merge edits, creations and deletions into the stored dump and list every page's targets.
 
     ``output`` holds the table ``pages`` and the ``rejected`` lines. Running again on the same
-    ``output``, also after a stop, merges only what is missing.
+    ``output``, also after a stop, merges only what is missing. The dump is known by its content: if
+    that has changed, ``ValueError`` is raised before anything is written.
 
     A page's latest edit decides, by ``edited_at`` and then ``update_id``. Returns ``src``, its
     ascending ``targets`` and that ``update_id``, which is null for an unedited page.
@@ -55,7 +57,7 @@ def apply_page_updates(
         pages.apply(batch, updates)
 
     # Only a source that has several lines in the dump needs its targets brought together.
-    lines = pages.table.as_of(DUMP_BATCH).groupBy("src").count()
+    lines = pages.table.as_of(pages.dump_batch).groupBy("src").count()
     scattered, current = materialize(lines.where(F.col("count") > 1).select("src")), pages.read()
     parts = materialize(current.join(scattered, "src"))
     edges = parts.withColumn("dst", F.explode_outer("dsts")).drop("dsts")
@@ -71,7 +73,8 @@ def refresh_in_degree(
 ) -> DataFrame:
     """Merge the effect of the edits into the dump's stored link counts and list what changed.
 
-    ``output`` holds the tables ``in_degree`` and ``pages``, and the ``rejected`` lines.
+    ``output`` holds the tables ``in_degree`` and ``pages``, and the ``rejected`` lines. As in
+    :func:`apply_page_updates`, a rerun merges what is missing and refuses a changed dump.
 
     Returns ``page_id``, ``old_cnt`` and ``new_cnt`` where the two differ.
     """
@@ -83,7 +86,7 @@ def refresh_in_degree(
         pages.apply(batch, updates)
         pages.refresh_in_degree(counts)
 
-    old = counts.as_of(DUMP_BATCH).select("page_id", F.col("cnt").alias("old_cnt"))
+    old = counts.as_of(pages.dump_batch).select("page_id", F.col("cnt").alias("old_cnt"))
     new = counts.read().select("page_id", F.col("cnt").alias("new_cnt"))
     both = old.join(new, "page_id", "full").fillna(0, ["old_cnt", "new_cnt"])
     return both.where(F.col("old_cnt") != F.col("new_cnt"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklex.functions.records import parse_id
@@ -12,7 +12,7 @@ from linklex.operators.ranking import rank_by_count
 from linklex.plans.site import Site
 from linklex.scratch import scratch_path
 from linklex.sources.tables import write_table
-from linklex.stores.keyed_table import KeyedTable, RunningTotals
+from linklex.stores.keyed_table import KeyedTable, RunningTotals, checksum
 
 
 def saved_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +41,6 @@ def league_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select("run_no", "page_id", "cnt", "rank", previous.alias("prev_rank"))
 
 
-def _checksum(*columns: str) -> Column:
-    """Aggregate: a number that depends on all rows, with their repeats, but not on their order."""
-    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
-
-
 def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of word totals: merge in each saved run, then the words of the titles.
 
@@ -62,16 +57,16 @@ def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None =
 
     lines = site.table("saved_counts").where(F.col("kind") == "word")
     saved = parse_counts(lines, "line").withColumnRenamed("key", "word")
-    runs = sorted(saved.groupBy("run_no").agg(_checksum("word", "cnt")).collect())
+    runs = sorted(saved.groupBy("run_no").agg(checksum("word", "cnt")).collect())
     merged = dict(batch.split("_") for batch in totals.batches)
-    for run_no, checksum in runs:
-        if merged.get(f"run-{run_no}", str(checksum)) != str(checksum):
+    for run_no, content in runs:
+        if merged.get(f"run-{run_no}", str(content)) != str(content):
             raise ValueError(f"run {run_no} was merged before, with other counts")
 
     write_table(invalid_count_lines(lines, "line"), f"{output}/rejected")
-    for run_no, checksum in runs:
+    for run_no, content in runs:
         run = saved.where(F.col("run_no") == run_no)
-        totals.add(f"run-{run_no}_{checksum}", run.withColumns({"saved_cnt": cnt, "new_cnt": none}))
+        totals.add(f"run-{run_no}_{content}", run.withColumns({"saved_cnt": cnt, "new_cnt": none}))
     titles = _enter_titles(site, f"{output}/titles")
     for batch in titles.batches:
         if batch not in totals.batches:
@@ -84,8 +79,8 @@ def _enter_titles(site: Site, path: str) -> KeyedTable:
     """The table of all title rows seen so far, in which the site's new ones are now a batch."""
     seen = KeyedTable(site.spark, path, "line_no bigint, text string", ["line_no", "text"])
     delivered = site.titles.select("line_no", F.col("title").alias("text")).dropna()
-    checksum, first = delivered.agg(_checksum("line_no", "text"), F.min("line_no")).first()
-    if checksum is not None:
+    content, first = delivered.agg(checksum("line_no", "text"), F.min("line_no")).first()
+    if content is not None:
         known = seen.read(where=F.col("line_no") >= first)
-        seen.merge(f"titles_{checksum}", delivered.join(known, delivered.columns, "left_anti"))
+        seen.merge(f"titles_{content}", delivered.join(known, delivered.columns, "left_anti"))
     return seen

@@ -21,6 +21,11 @@ from linklex import filesystem
 _MAX_LISTED_CLUSTERS = 1_000
 
 
+def checksum(*columns: Column | str) -> Column:
+    """Aggregate to name a batch by: it depends on all rows and repeats, but not on their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+
 class _Commit(NamedTuple):
     """A written folder, which takes the place of all versions from ``since`` up to its own."""
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from linklex.operators.links import explode_links
 from linklex.operators.ranking import first_per_group
 from linklex.sources.tables import SCHEMAS
-from linklex.stores.keyed_table import KeyedTable, RunningTotals
+from linklex.stores.keyed_table import KeyedTable, RunningTotals, checksum
 
 IN_DEGREE_SCHEMA = "page_id bigint, cnt bigint, referrers bigint"
 
-DUMP_BATCH = "dump"
+_DUMP_PREFIX = "dump_"
 
 # Pages are stored in so many slots by a hash of their id, so that a few edits read a few slots.
 _SLOTS = 1 << 16
@@ -25,6 +25,11 @@ def in_degree_table(spark: SparkSession, path: str) -> RunningTotals:
     return RunningTotals(spark, path, IN_DEGREE_SCHEMA, ["page_id"], sums, is_void)
 
 
+def updated_targets() -> Column:
+    """The links that an update leaves its page with."""
+    return F.coalesce(F.when(~F.col("removed"), F.array_compact("dsts")), F.array())
+
+
 def _with_slot(pages: DataFrame) -> DataFrame:
     return pages.withColumn("slot", F.pmod(F.xxhash64("src"), F.lit(_SLOTS)))
 
@@ -39,12 +44,26 @@ class PageStore:
         schema = f"{SCHEMAS['page_updates']}, slot bigint"
         self.table = KeyedTable(spark, path, schema, ["slot", "src"], cluster="slot")
 
+    @property
+    def dump_batch(self) -> str | None:
+        """The name of the batch that the dump was loaded as, which tells its content."""
+        return next((name for name in self.table.batches if name.startswith(_DUMP_PREFIX)), None)
+
     def load(self, adjacency: DataFrame) -> None:
-        """Start from a dump, which is older than any edit. Loading again changes nothing."""
-        if self.table.batches and DUMP_BATCH not in self.table.batches:
+        """Start from a dump, which is older than any edit.
+
+        Loading the same lines again, in any order, changes nothing. Another dump raises
+        ``ValueError``, since nothing tells which of the merged edits it holds already. So does a
+        first dump that comes after an edit.
+        """
+        (content,) = adjacency.agg(checksum("src", F.sort_array("dsts"))).first()
+        batch = f"{_DUMP_PREFIX}{content or 0}"
+        if self.dump_batch not in (None, batch):
+            raise ValueError("the stored pages come from another dump; give this one a new output")
+        if self.table.batches and not self.dump_batch:
             raise ValueError("a dump can only be loaded before the first edit")
         unedited = {"removed": F.lit(False), "edited_at": F.lit(None), "update_id": F.lit(None)}
-        self.table.merge(DUMP_BATCH, _with_slot(adjacency).withColumns(unedited))
+        self.table.merge(batch, _with_slot(adjacency).withColumns(unedited))
 
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Merge each page's latest update, unless the stored version is as late or later."""
@@ -59,8 +78,7 @@ class PageStore:
         newer = latest.join(stored, "src", "left").where(
             F.col("stored_version").isNull() | (version > F.col("stored_version"))
         )
-        targets = F.coalesce(F.when(~F.col("removed"), F.array_compact("dsts")), F.array())
-        self.table.merge(batch, newer.withColumn("dsts", targets))
+        self.table.merge(batch, newer.withColumn("dsts", updated_targets()))
 
     def read(self) -> DataFrame:
         """The adjacency table, with the ``update_id`` of each edited page."""
@@ -75,12 +93,17 @@ class PageStore:
         counted = set(counts.batches)
         for batch in self.table.batches:
             if batch not in counted:
-                counts.add(batch, _link_differences(*self.table.changes(batch)))
+                old, new = self.table.changes(batch)
+                taken_back = old.withColumn("is_new", F.lit(False))
+                versions = taken_back.union(new.withColumn("is_new", F.lit(True)))
+                counts.add(batch, link_differences(versions))
+
 
+def link_differences(versions: DataFrame) -> DataFrame:
+    """For each pair whose links differ, what its target gains in ``cnt`` and in ``referrers``.
 
-def _link_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """For each pair whose links differ, what its target gains in ``cnt`` and in ``referrers``."""
-    versions = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    ``versions`` are adjacency rows, marked with whether each ``is_new`` or is being replaced.
+    """
     before, after = F.count_if(~F.col("is_new")), F.count_if("is_new")
     return (
         explode_links(versions)

@@ -16,7 +16,7 @@ from linklex.scratch import Checkpoint, materialize, scratch_path, scratch_scope
 from linklex.session import preferring
 from linklex.stores.keyed_table import KeyedTable, RunningTotals
 from tests.awkward_site import awkward_tables
-from tests.support import Interrupted, frame, interrupt_commit, lines_in, rows_of, write_site
+from tests.support import Interrupted, at, frame, interrupt_commit, lines_in, rows_of, write_site
 
 SCHEMA = "key string, value bigint"
 
@@ -146,6 +146,22 @@ def test_merging_reports_resume_after_a_stop_and_ignore_repeats(spark, site, tmp
     assert rejected and all(line.strip() for line in rejected)
 
 
+@pytest.mark.parametrize("report", [edits.apply_page_updates, edits.refresh_in_degree])
+def test_a_changed_dump_is_refused_before_anything_is_written(spark, tmp_path, report):
+    def run(name: str, *lines: str) -> list[tuple]:
+        edit = [(1, 3, [2], False, at())]
+        site = write_site(tmp_path / name, link_lines=list(enumerate(lines)), page_updates=edit)
+        return sorted(rows_of(report(spark, site, str(tmp_path / "out"))))
+
+    first = run("first", "1: 2 4", "3: 1", "broken")
+    assert run("reordered", "3:  1", "broken", "1: 4 2") == first
+    stored = sorted((tmp_path / "out").rglob("*"))
+    for number, lines in enumerate([("1: 2 4 3", "3: 1"), ("1: 2 4", "3: 1", "3: 1"), ()]):
+        with pytest.raises(ValueError, match="another dump"):
+            run(f"changed {number}", *lines)
+    assert sorted((tmp_path / "out").rglob("*")) == stored
+
+
 def test_updates_that_come_again_in_other_batches_change_nothing(spark, site, tmp_path):
     first = sorted(rows_of(edits.refresh_in_degree(spark, site, str(tmp_path), batches=1)))
     assert sorted(rows_of(edits.refresh_in_degree(spark, site, str(tmp_path), batches=2))) == first
