@@ -22,8 +22,9 @@ from linklex.operators.links import (
 from linklex.operators.ranking import rank_by_count
 from linklex.scratch import materialize
 from linklex.stores.keyed_table import KeyedTable, RunningTotals
-from linklex.stores.pages import IN_DEGREE_SCHEMA, PageStore, in_degree_table
+from linklex.stores.pages import IN_DEGREE_SCHEMA, in_degree_table, link_differences
 from linklex.streaming.live_table import LiveTable, LiveTopLists
+from linklex.streaming.versions import replaced_versions
 
 
 def _timed_sightings(links: DataFrame) -> DataFrame:
@@ -163,7 +164,11 @@ class DistinctLinks(LiveTable):
 
 
 class LiveInDegree(LiveTable):
-    """Incoming links and referrers under a stream of page edits, starting from an empty graph."""
+    """Incoming links and referrers under a stream of page edits, starting from an empty graph.
+
+    A batch looks up only the edited pages in the stream's state, and appends the differences to
+    the counts. It reads no stored table.
+    """
 
     FEEDS = ("page_updates",)
     SCHEMA = IN_DEGREE_SCHEMA
@@ -171,21 +176,13 @@ class LiveInDegree(LiveTable):
 
     def follow(self, updates: DataFrame) -> Self:
         """Follow a stream of page updates."""
-        return self._follow(updates)
-
-    @cached_property
-    def _pages(self) -> PageStore:
-        return PageStore(self._spark, f"{self._folder}/pages")
-
-    def _helpers(self) -> Sequence[KeyedTable]:
-        return [self._pages.table]
+        return self._follow(replaced_versions(updates))
 
     def _open(self) -> RunningTotals:
         return in_degree_table(self._spark, f"{self._folder}/table")
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
-        self._pages.apply(batch, rows)
-        self._pages.refresh_in_degree(self._table)
+        self._table.add(batch, link_differences(rows))
 
 
 class LinkBursts(LiveTable):

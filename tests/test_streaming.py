@@ -236,3 +236,18 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, configure, tmp
     result = sorted(rows_of(live.read()))
     assert result == sorted(definition(feeds.delivered))
     assert 0 < read < len(result) / 5
+
+
+def test_a_batch_of_ten_thousand_edits_reads_nothing_but_itself(spark, tmp_path):
+    feeds = Feeds(spark, tmp_path, "live_in_degree")
+    feeds.deliver("page_updates", [(n, n, [n + 1, 2**62 + 1], False, at()) for n in range(15_000)])
+    feeds.start().wait()
+    edited = [
+        (-n, n if n % 3 else 1, [n, n, None], n % 7 == 0, at(days=n % 5 - 1))
+        for n in range(1, 10_001)
+    ]
+    feeds.deliver("page_updates", edited)
+    rows_read = count_rows_read(spark)
+    live = feeds.start().wait()
+    assert rows_read() == 10_000
+    assert sorted(rows_of(live.read())) == sorted(live_in_degree(feeds.delivered))
