@@ -1,58 +1,77 @@
-"""The most frequent word one edit away from each word, without comparing pairs of words."""
+"""The most frequent word one edit away from each word, without comparing pairs of words.
 
-from __future__ import annotations
+Words meet on what is left after deleting a character, so no key is shared by more words than there
+are characters and places to insert them. That rest is never spelled out. Its key is the exclusive
+or of a hash of each character with its place, which two running totals give for all deletions of a
+word at once. So a word costs in proportion to its length.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklex.operators.numbering import number_rows
+from linklex.operators.ranking import frequency_order
 from linklex.operators.skew import join_skewed
 from linklex.scratch import materialize
 
+# A key is two independent 64-bit hashes, far too wide for two spellings to share one by chance.
+_HALVES = ("high", "low")
+
 
 def likelier_spellings(counts: DataFrame, factor: int) -> DataFrame:
     """Add each ``word``'s ``suggestion``, where one has at least ``factor`` times its ``cnt``.
 
     That is the most frequent word, then the smallest, that inserting, deleting or replacing one
-    character makes of it. Words meet on what is left after deleting a character, so no key is
-    shared by more words than there are characters and places to insert them.
+    character makes of it. The empty word takes no part.
     """
     if factor < 2:
         raise ValueError("factor must be at least 2")
-    words = materialize(_with_possible_partner(materialize(counts), factor))
-    rank = F.struct((-F.col("cnt")).alias("rarity"), "word")
-    holes = words.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("word")))).withColumn(
-        "rest", F.overlay("word", F.lit(""), "place", 1)
-    )
-    fillings = materialize(holes.groupBy("rest", "place").agg(F.min(rank).alias("best")))
+    # Ids follow the order of preference, so the best of some words is the one with the least.
+    present = materialize(counts.where(F.col("word") != "").select("word", "cnt"))
+    words = materialize(number_rows(present, frequency_order(), "id"))
+    keys = materialize(_keys(words))
+    wholes, holes = keys.where(F.col("place").isNull()), keys.where(F.col("place").isNotNull())
 
-    replaced = holes.join(fillings, ["rest", "place"])
-    shortened = holes.join(words.select(F.col("word").alias("rest"), rank.alias("best")), "rest")
-    lengthened = words.join(fillings.withColumnRenamed("rest", "word"), "word")
-    close = [way.select("word", "cnt", "best") for way in (replaced, shortened, lengthened)]
-    return (
-        reduce(DataFrame.union, close)
-        .where(-F.col("best.rarity") >= factor * F.col("cnt"))
-        .groupBy("word", "cnt")
+    replaced = holes.withColumn("best", F.min("id").over(Window.partitionBy(*_HALVES, "place")))
+    shorter = wholes.select(*_HALVES, F.col("id").alias("shorter"))
+    resized = holes.join(shorter, list(_HALVES)).selectExpr("stack(2, id, shorter, shorter, id)")
+    closest = (
+        replaced.select("id", "best")
+        .union(resized)
+        .where(F.col("best") < F.col("id"))
+        .groupBy("id")
         .agg(F.min("best").alias("best"))
-        .selectExpr("word", "cnt", "best.word as suggestion", "-best.rarity as suggestion_cnt")
+    )
+    suggestions = words.toDF("best", "suggestion", "suggestion_cnt")
+    return (
+        join_skewed(materialize(closest.join(words, "id")), suggestions, ["best"])
+        .where(F.col("suggestion_cnt") >= factor * F.col("cnt"))
+        .select("word", "cnt", "suggestion", "suggestion_cnt")
     )
 
 
-def _with_possible_partner(counts: DataFrame, factor: int) -> DataFrame:
-    """The words for which some word of about their length is rare or frequent enough.
+def _keys(words: DataFrame) -> DataFrame:
+    """The key of each ``id`` without the character at each ``place``; whole where that is null."""
+    in_order = Window.partitionBy("id").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    A word costs the square of its length, and this spares the odd enormous one.
-    """
-    length = F.length("word")
-    extremes = (
-        counts.select(F.explode(F.array(length - 1, length, length + 1)).alias("length"), "cnt")
-        .groupBy("length")
-        .agg(F.min("cnt").alias("rarest"), F.max("cnt").alias("commonest"))
-    )
+    def hashed(half: str, shift: int = 0) -> Column:
+        return F.xxhash64(F.lit(half), "character", F.col("place") - shift)
+
+    def without(half: str) -> Column:
+        before = F.bit_xor(hashed(half)).over(so_far).bitwiseXOR(hashed(half))
+        moved_up = F.bit_xor(hashed(half, 1))
+        return before.bitwiseXOR(moved_up.over(everywhere)).bitwiseXOR(moved_up.over(so_far))
+
+    wholly = (F.bit_xor(hashed(half)).over(everywhere).alias(half) for half in _HALVES)
+    whole = F.struct(F.lit(None).cast("int").alias("place"), *wholly)
+    hole = F.struct("place", *(without(half).alias(half) for half in _HALVES))
     return (
-        join_skewed(counts.withColumn("length", length).where("length > 0"), extremes, ["length"])
-        .where(f"commonest >= {factor} * cnt or cnt >= {factor} * rarest")
-        .select("word", "cnt")
+        words.repartition("id")
+        .select("id", F.posexplode(F.split("word", "")).alias("place", "character"))
+        .select("id", hole.alias("hole"), F.when(F.col("place") == 0, whole).alias("whole"))
+        .select("id", F.inline(F.array_compact(F.array("hole", "whole"))))
     )
