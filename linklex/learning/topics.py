@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linklex.graph.propagation import STEPS_BEFORE_SHEDDING, LinkIndex, Step, own, received, settle
 from linklex.graph.views import neighbour_links
+from linklex.operators.ranking import require_positive
 from linklex.operators.skew import join_skewed
 from linklex.scratch import Pile, materialize
 
@@ -61,44 +62,50 @@ def classify_by_words(words: DataFrame, labels: DataFrame, smoothing: float = 0.
     )
 
 
-def classify_by_neighbours(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def classify_by_neighbours(edges: DataFrame, labels: DataFrame, ballots: int = 6) -> DataFrame:
     """Label propagation: a ``topic`` for each ``page_id`` that any path joins to a labelled page.
 
-    In each step the unlabelled pages adopt the topic with the most votes among their neighbours.
-    A vote weighs less the more neighbours the voter has, since a page that everything links to says
-    little, and double if the voter's topic is a label. Voting ends when it reaches no further page.
+    In each step an unlabelled page adopts the topic with the most votes among its neighbours. A
+    vote weighs less the more neighbours the voter has, since a page that everything links to says
+    little, and double if the voter's topic is a label. From the step that first reaches it, a page
+    holds so many ``ballots`` and then keeps its topic. Voting ends when all reached pages do.
 
-    If that takes long, the pages reached so far keep their topics and voting goes on over the links
-    to the others alone. So the steps along a long chain do not pay for the body behind it.
+    Links to such settled pages no longer matter, so a long run drops them now and then. That
+    changes no result, and the steps along a long chain do not pay for the body behind it.
     """
+    require_positive(ballots=ballots)
     neighbours = neighbour_links(edges)
     degrees = neighbours.groupBy("src").count()
     say = F.ceil(_RESOLUTION / F.sqrt("count")).alias("say")
     links = join_skewed(neighbours, degrees, ["src"], size="count").select("src", "dst", say)
 
-    state = labels.select(F.col("page_id").alias("node"), "topic", F.lit(True).alias("labelled"))
-    decided = Pile(state.select("node", "topic").limit(0))
+    state = labels.selectExpr("page_id as node", "topic", "true as labelled", f"{ballots} as held")
+    # The step after a page's first ballot may reach others, also if that was its only one.
+    is_open = F.col("held") < ballots
+    decided, busy = Pile(state.select("node", "topic").limit(0)), is_open | F.col("is_new")
     while True:
         with LinkIndex(links) as index:
-            state, is_over = settle(state, _voting(index), F.col("is_new"), STEPS_BEFORE_SHEDDING)
+            state, is_over = settle(state, _voting(index, ballots), busy, STEPS_BEFORE_SHEDDING)
         if is_over:
             decided.add(state)
             return decided.rows.toDF("page_id", "topic")
-        reached = state.select(F.col("node").alias("dst"), "labelled")
-        marked = join_skewed(index.links, reached, ["dst"], "left")
-        links = materialize(marked.where(F.col("labelled").isNull()).drop("labelled"))
-        border = links.select(F.col("src").alias("node")).distinct()
-        decided.add(state.join(border, "node", "left_anti"))
-        state = state.join(border, "node", "left_semi")
+        settled = state.where(~is_open)
+        deaf = settled.select(F.col("node").alias("dst"), "held")
+        marked = join_skewed(index.links, deaf, ["dst"], "left")
+        links = materialize(marked.where(F.col("held").isNull()).drop("held"))
+        voters = links.select(F.col("src").alias("node")).distinct()
+        decided.add(materialize(settled.join(voters, "node", "left_anti")))
+        state = settled.join(voters, "node", "left_semi").unionByName(state.where(is_open))
 
 
-def _voting(index: LinkIndex) -> Step:
+def _voting(index: LinkIndex, ballots: int) -> Step:
     vote = received(F.col("say") * F.when(F.col("labelled"), 2).otherwise(1))
-    tally = [own("labelled").alias("held"), F.sum(vote).alias("votes")]
-    labelled = F.coalesce("held", F.lit(False))
+    tally = [*(own(name).alias(name) for name in ("labelled", "held")), F.sum(vote).alias("votes")]
+    is_settled = F.col("held").eqNullSafe(ballots)
     decision = [
-        F.max_by("topic", F.struct(labelled, "votes", "topic")).alias("topic"),
-        F.bool_or(labelled).alias("labelled"),
+        F.max_by("topic", F.struct(is_settled, "votes", "topic")).alias("topic"),
+        (F.count_if("labelled") > 0).alias("labelled"),
+        F.least(F.coalesce(F.max("held"), F.lit(0)) + 1, F.lit(ballots)).alias("held"),
         (F.count("held") == 0).alias("is_new"),
     ]
     relay = index.relay(F.lit(True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from itertools import islice, permutations
 
@@ -149,3 +150,20 @@ def most_popular_suggestions(known, n):
         for src, targets in known.items()
         for dst in islice((page for page in popular if page != src and page not in targets), n)
     }
+
+
+def voted_topics(edges, labels, ballots):
+    neighbours, topics, held = neighbours_of(edges), dict(labels), Counter()
+    while True:
+        decided = {}
+        for page in neighbours.keys() - labels.keys():
+            votes = Counter()
+            for voter in neighbours[page] & topics.keys():
+                say = math.ceil(1e6 / math.sqrt(len(neighbours[voter])))
+                votes[topics[voter]] += say * (2 if voter in labels else 1)
+            if votes and held[page] < ballots:
+                decided[page] = max(zip(votes.values(), votes))[1]
+        if not decided:
+            return topics
+        topics |= decided
+        held.update(decided.keys())

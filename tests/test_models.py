@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linklex.graph import propagation
 from linklex.graph.propagation import LinkIndex
-from linklex.learning import link_prediction
+from linklex.learning import link_prediction, topics
 from linklex.learning.neighbours import nearest_vectors
 from linklex.learning.themes import fit_themes
 from linklex.learning.topics import classify_by_neighbours, classify_by_words
@@ -103,7 +104,25 @@ def test_voting_along_a_chain_leaves_the_body_behind(spark, monkeypatch):
     labels = frame(spark, [(0, "art")], "page_id bigint, topic string")
     found = classify_by_neighbours(edges, labels)
     assert sorted(rows_of(found)) == [(page, "art") for page in range(40)]
-    assert sizes[0] > len(body) and sizes[1:] == [9]
+    # Nine links lead to unreached pages, and two to each of the five that still hold ballots.
+    assert sizes[0] > len(body) and sizes[1:] == [9 + 2 * 5]
+
+
+@pytest.mark.parametrize(
+    ("ballots", "per_save", "before_shedding"), [(4, 4, 99), (4, 3, 3), (1, 2, 6)]
+)
+def test_topics_follow_the_ballots_whenever_states_are_saved_and_links_shed(
+    spark, monkeypatch, ballots, per_save, before_shedding
+):
+    rng = random.Random(2)
+    links = [(page, page + rng.randint(1, 9)) for page in range(70) for _ in range(2)]
+    labels = {0: "art", 2: "food", 5: "sport", 7: "art", 11: "food", 60: "art", 64: "sport"}
+    monkeypatch.setattr(propagation, "STEPS_PER_SAVE", per_save)
+    monkeypatch.setattr(topics, "STEPS_BEFORE_SHEDDING", before_shedding)
+    edges = frame(spark, links, "src bigint, dst bigint")
+    given = frame(spark, list(labels.items()), "page_id bigint, topic string")
+    expected = sorted(brute_force.voted_topics(links, labels, ballots).items())
+    assert sorted(rows_of(classify_by_neighbours(edges, given, ballots))) == expected
 
 
 def test_a_topic_can_win_without_having_been_seen_with_any_of_the_words(spark):
@@ -201,7 +220,21 @@ def test_a_shared_hub_counts_without_being_paired_out(spark):
     model = link_prediction.LinkModel(per_share=1.0, per_link_back=0.0, per_closeness=1e-5)
     best = {src: dst for src, dst, _ in rows_of(link_prediction.best_new_links(known, model, 1))}
     assert (best[1], best[2000]) == (7, 500)
-    assert link_prediction._candidates(known, known.limit(0), 1).count() < 5 * len(around_hub)
+    assert link_prediction._candidates(known, known.limit(0), 1, 2).count() < 5 * len(around_hub)
+
+
+def test_without_a_number_of_favourites_every_path_of_two_links_counts(spark, as_if_large):
+    rng = random.Random(3)
+    scattered = {tuple(rng.sample(range(70), 2)) for _ in range(60)}
+    links = sorted(scattered | {(0, page) for page in range(1, 40)})
+    near, known = brute_force.neighbours_of(links), frame(spark, links, "src bigint, dst bigint")
+    paths = {(src, dst) for src in near for _, dst in links if src != dst and near[src] & near[dst]}
+
+    def recommended(favourites: int | None) -> set[tuple]:
+        candidates = link_prediction._candidates(known, known.limit(0), 1, favourites)
+        return set(rows_of(candidates.where("closeness > 0").select("src", "dst")))
+
+    assert recommended(20) < recommended(None) == paths - set(links)
 
 
 def test_suggestions_use_only_what_was_known_before_the_cutoff(spark, tmp_path):
