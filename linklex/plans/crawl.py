@@ -1,10 +1,11 @@
-"""Reports on the crawled links that need no iteration."""
+"""Reports on the crawled links themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex.graph.cover import covering_links
 from linklex.graph.triangles import count_triangles
 from linklex.graph.views import distinct_links, nodes_of
 from linklex.operators.links import edge_degrees, list_targets
@@ -87,3 +88,14 @@ def write_adjacency_lines(
     lines = materialize(lists.select("src", line.alias("line")))
     write_keys(lines.select("line"), output or scratch_path(spark))
     return lines
+
+
+def recrawl_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Choose few pages to crawl again whose links reach every linked page, and write their ids.
+
+    Returns each linked ``page_id`` with a chosen ``src`` that links to it. If those links are still
+    there, no page has become an orphan.
+    """
+    cover = covering_links(distinct_links(Site(spark, data_dir).crawl))
+    write_keys(cover.select("src").distinct(), output or scratch_path(spark))
+    return cover.select(F.col("dst").alias("page_id"), "src")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linklex.functions import records
 from linklex.functions.text import join_ids
+from linklex.graph.boxes import closed_sets
 from linklex.graph.peeling import peel
 from linklex.graph.views import distinct_links
 from linklex.operators import links
@@ -191,3 +192,23 @@ def popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("cnt").alias("cnt"), F.max(F.col("rank") / pages).alias("standing"))
         .withColumn("move", F.col("new_standing") - F.col("old_standing"))
     )
+
+
+def navigation_boxes(
+    spark: SparkSession, data_dir: str, min_referrers: int = 20, min_pages: int = 3
+) -> DataFrame:
+    """The sets of pages that many sources link to together, which inflates their link counts.
+
+    A set is listed if adding any page would cost it a referrer. Returns its ascending ``page_ids``
+    as text, ``n_pages``, its ``referrers``, and as ``cohesion`` their share of the referrers of its
+    most linked page.
+    """
+    pairs = materialize(distinct_links(Site(spark, data_dir).dump_edges))
+    found = closed_sets(pairs, min_referrers, min_pages)
+    boxes = materialize(found.withColumn("page_ids", join_ids(F.col("pages"))))
+    members = boxes.select(F.md5("page_ids").alias("box"), F.explode("pages").alias("page_id"))
+    counted = join_skewed(members, links.in_degree(pairs), ["page_id"])
+    most = counted.groupBy("box").agg(F.max("cnt").alias("most"))
+    return boxes.join(most, F.md5("page_ids") == F.col("box")).selectExpr(
+        "page_ids", "size(pages) as n_pages", "referrers", "referrers / most as cohesion"
+    )

@@ -11,6 +11,7 @@ from linklex.functions.text import join_ids
 from linklex.operators.intervals import link_periods
 from linklex.operators.links import invalid_link_lines, list_targets
 from linklex.operators.ranking import require_positive
+from linklex.operators.reverts import find_reverts
 from linklex.plans.site import Site
 from linklex.scratch import materialize, scratch_path
 from linklex.sources.tables import write_table
@@ -100,3 +101,14 @@ def link_history(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     site = Site(spark, data_dir)
     return write_table(link_periods(site.adjacency, site.table("page_updates")), output)
+
+
+def edit_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that put a page back to an earlier version, and those that they undo.
+
+    Link spam and edit wars show that way. Returns each edit's ``update_id``, ``src`` and
+    ``version_no``, where the dump is 0, the version that it ``restores``, and the first one that it
+    is ``undone_by``. Versions are compared as sets of targets.
+    """
+    site = Site(spark, data_dir)
+    return find_reverts(site.adjacency, site.table("page_updates"))

@@ -42,3 +42,29 @@ SELECT src, dst, (row_number() OVER (PARTITION BY src, dst ORDER BY missed))::IN
     first(edited_at ORDER BY number) AS valid_from, last(replaced_at ORDER BY number) AS valid_to
 FROM held GROUP BY src, dst, missed
 """
+
+EDIT_REVERTS = f"""
+WITH edits AS (
+    SELECT update_id, src,
+        row_number() OVER (PARTITION BY src ORDER BY edited_at, update_id) AS version_no,
+        CASE WHEN NOT removed THEN list_sort(list_distinct(coalesce(dsts, []))) END AS targets
+    FROM (SELECT DISTINCT * FROM page_updates)
+),
+dumped AS (
+    SELECT src, list_sort(list_distinct(flatten(list(dsts)))) AS targets
+    FROM {ADJACENCY} GROUP BY src
+),
+versions AS (
+    SELECT *, nullif(
+        lag(version_no) OVER (PARTITION BY src, targets ORDER BY version_no), version_no - 1
+    ) AS restores
+    FROM (
+        FROM edits UNION SELECT NULL, src, 0, dumped.targets FROM edits LEFT JOIN dumped USING (src)
+    )
+)
+SELECT update_id, src, version_no, restores, (
+    SELECT min(later.version_no) FROM versions later
+    WHERE later.src = own.src AND own.version_no BETWEEN later.restores + 1 AND later.version_no - 1
+) AS undone_by
+FROM versions own WHERE version_no > 0
+"""

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex.functions.text import join_ids
+from linklex.graph.views import distinct_links
 from linklex.operators.links import edge_degrees, in_degree
+from linklex.operators.mentions import find_mentions
 from linklex.operators.numbering import running_totals
 from linklex.operators.ranking import first_per_group
 from linklex.operators.skew import join_skewed
 from linklex.operators.titles import current_titles, distinct_title_words, title_words
+from linklex.operators.tokens import word_lists
 from linklex.plans.site import Site
 from linklex.scratch import materialize
 from linklex.sources.tables import write_table
@@ -101,3 +104,16 @@ def orphan_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     suggested = pages.where(is_orphan).join(choices, "page_id", "left")
     return suggested.select("page_id", "choice.word", "choice.suggested_id")
+
+
+def title_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose title holds another page's whole title, and whether they link to that page.
+
+    Titles are compared by their words, without stop words; one that several pages share names none
+    of them. Returns ``src``, ``dst``, the word ``pos`` from 1 at which the first mention begins,
+    its ``n_words``, and whether the crawl saw the two ``linked``.
+    """
+    site = Site(spark, data_dir)
+    names = word_lists(current_titles(site.titles), "page_id", site.stop_words, "title")
+    links = distinct_links(site.crawl).withColumn("linked", F.lit(True))
+    return find_mentions(names).join(links, ["src", "dst"], "left").fillna(False, ["linked"])

@@ -47,3 +47,22 @@ SELECT page_id, word, suggested_id
 FROM (SELECT src AS page_id FROM crawl_links EXCEPT SELECT dst FROM crawl_links)
     LEFT JOIN choices USING (page_id)
 """
+
+TITLE_MENTIONS = f"""
+WITH names AS (
+    SELECT page_id, list(word ORDER BY pos) AS words
+    FROM {tokens_of(CURRENT_TITLES, "title")} WHERE {NOT_STOPPED} GROUP BY page_id
+),
+mentioned AS (SELECT words AS name, max(page_id) AS dst FROM names GROUP BY 1 HAVING count(*) = 1),
+places AS (
+    SELECT page_id AS src, words, unnest(words) AS word, generate_subscripts(words, 1) AS pos
+    FROM names
+),
+mentions AS (
+    SELECT src, dst, min(pos)::INT AS pos, len(name)::INT AS n_words
+    FROM places JOIN mentioned ON word = name[1]
+    WHERE src <> dst AND words[pos : pos + len(name) - 1] = name GROUP BY ALL
+)
+SELECT *, EXISTS (FROM crawl_links WHERE src = mentions.src AND dst = mentions.dst) AS linked
+FROM mentions
+"""
