@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever those are named. In
+every stage a very long text counts whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,27 +20,48 @@ from linklex.scratch import Checkpoint, scratch_path, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or resemble none of the corpus's languages."""
+    """Drop the documents that have no letter or resemble none of the corpus's languages.
+
+    So null and empty texts go. A row without ``lang`` or ``doc_id`` teaches nothing, but is judged
+    like any other. Repeated rows share their fate, which a tie between languages does not affect.
+    """
     return keep_known_languages(docs, queries.learn_languages(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are mostly bad lines, by a model of the folder's labels."""
+    """Drop the documents that are mostly bad lines, by a model of the folder's labels.
+
+    Null and empty texts score 0 and go; a score at the very threshold stays. A row without an id or
+    a label is judged like any other, and repeated rows share their fate.
+    """
     return keep_good_documents(docs, queries.learn_quality(docs, sf_dir), queries.MIN_QUALITY)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those that differ only in white space."""
+    """Keep one document of those that differ only in white space.
+
+    That is the longest, on a tie the one with the least id, where null is last. Null, empty and
+    blank texts are all equal. Of repeated rows, one stays.
+    """
     return DigestIndex(spark, scratch_path(spark, "index")).keep_new(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles, link by link."""
+    """Keep one document of each group that shares 80% of its five-word shingles, link by link.
+
+    That is the one with the least id; exactly 80% is a link. A null, empty or blank text is linked
+    with nothing and stays. A row without an id goes only if a document has exactly its shingles. Of
+    repeated rows, one stays.
+    """
     return drop_near_copies(docs, Resemblance(percent=80, width=5))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ``ids``, its ``sequence_id`` and ``offset``."""
+    """Every piece of every document with its token ``ids``, its ``sequence_id`` and ``offset``.
+
+    A null or empty text is the end token alone. Every row is packed, also a repeated one or one
+    without an id. Pieces of equal length are placed in the order of their ids.
+    """
     pieces = cut_documents(docs, queries.standard_vocabulary(), queries.CONTEXT_TOKENS)
     return place_pieces(pieces, queries.CONTEXT_TOKENS)
 
