@@ -3,7 +3,7 @@
 The share of samples that survive some edits has no closed form: it depends on how soon two walks
 meet again, and grows with the length of the texts. So it is measured. For a ladder of lengths,
 random texts get as many random edits as a link allows, and are fingerprinted under one seed after
-another until few enough of those pairs still lack a common band. Nothing is learned from the corpus.
+another until few enough of those pairs still lack a common band. The corpus plays no part.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from linklex.llm.edit_embedding import EditEmbedding
 # Each length is tried on so many pairs that this number of them may be missed.
 _MISSES_PER_LENGTH = 8
 
-# Texts that need more fingerprints than this are too different for banding to tell them from chance.
+# Pairs that need more fingerprints than this are too different for bands to tell from chance.
 _MOST_REPEATS = 500
 
 
@@ -49,7 +49,7 @@ class Closeness:
 
 @dataclass(frozen=True)
 class Banding:
-    """For some ``lengths``, under how many seeds a text is fingerprinted; in between, as implied."""
+    """For some ``lengths``, under how many seeds a text is fingerprinted. Others interpolate."""
 
     embedding: EditEmbedding
     lengths: tuple[int, ...]
@@ -64,7 +64,8 @@ class Banding:
             embedding, chosen = _reseeded(self.embedding, repeat), np.flatnonzero(repeats > repeat)
             prints = embedding.fingerprints([texts[place] for place in chosen])
             factors = random_numbers(embedding.seed, prints[0].size).reshape(shape)
-            keys[starts[chosen] + repeat] = scramble(((prints + np.uint64(1)) * factors).sum(axis=2))
+            mixed = ((prints + np.uint64(1)) * factors).sum(axis=2)
+            keys[starts[chosen] + repeat] = scramble(mixed)
         return prints, np.split(keys.view(np.int64).ravel(), starts[1:] * self.embedding.bands)
 
 
@@ -95,7 +96,7 @@ def _repeats_needed(embedding: EditEmbedding, length: int, edits: int, miss_rate
 
 @cache
 def plan_banding(embedding: EditEmbedding, closeness: Closeness, miss_rate: float) -> Banding:
-    """The banding that overlooks about ``miss_rate`` of the pairs at the very limit of closeness."""
+    """The banding that overlooks about ``miss_rate`` of the pairs at the limit of closeness."""
     if not 0 < miss_rate < 1:
         raise ValueError("miss_rate must lie between 0 and 1")
     # The hardest texts are the shortest that may have all the edits. The ladder runs both ways.

@@ -71,7 +71,8 @@ def _derive(
 
     response = None if damage else parse_response(source_block)
     payload_digest = source.get("warc-payload-digest") or (response and _digest(response.payload))
-    page = read_page(response, max_inflated_bytes) if response else Page.unread(damage or "not_http")
+    unread = Page.unread(damage or "not_http")
+    page = read_page(response, max_inflated_bytes) if response else unread
     doubts = {"truncated": "warc-truncated" in source, "bad_digest": intact is False}
     fault = page.fault or next(filter(doubts.get, doubts), None)
     description = {

@@ -41,8 +41,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Damage costs only the record that it hits, and drops nothing silently. A record that does not
     end where it says has the fault ``bad_length``, and reading goes on at the next header. What is
-    no record at all has ``bad_header``. Only a wrong length that leads exactly to the end of a later
-    record goes unnoticed here, since it looks like a quotation; the block's digest then tells.
+    no record at all has ``bad_header``. Only a wrong length that leads exactly to the end of a
+    later record goes unnoticed here, since it looks like a quotation; the block's digest then tells.
     """
     return read_records(spark, path)
 

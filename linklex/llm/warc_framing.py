@@ -70,16 +70,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     """A copy of the session that splits a file alike in every scan, however many executors run."""
     fixed, split_size = spark.newSession(), spark.conf.get("spark.sql.files.maxPartitionBytes")
-    for name, value in (spark.conf.getAll | {"spark.sql.files.openCostInBytes": split_size}).items():
+    settings = spark.conf.getAll | {"spark.sql.files.openCostInBytes": split_size}
+    for name, value in settings.items():
         if fixed.conf.get(name, None) != value:
             fixed.conf.set(name, value)
     return fixed
 
 
 def _fragments(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n" + _MAGIC.decode()).selectExpr(
-        "_metadata.file_path as file", "_metadata.file_block_start as split", "binary(value) as data"
-    )
+    lines = spark.read.text(path, lineSep="\n" + _MAGIC.decode())
+    origins = lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return origins.withColumn("value", F.col("value").cast("binary")).toDF("file", "split", "data")
 
 
 def _locate(rows: Iterable[tuple]) -> Iterator[tuple]:

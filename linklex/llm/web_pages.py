@@ -46,7 +46,7 @@ _BEGUN_CHUNK_HEAD = re.compile(rb"[0-9a-fA-F]{0,15}\r?")
 class Response(NamedTuple):
     """An HTTP response. The ``payload`` is the body as sent, with its chunks joined.
 
-    Its ``fault`` is ``truncated`` if it ends early, and ``bad_chunks`` if those could not be joined.
+    Its ``fault`` is ``truncated`` if it ends early, and ``bad_chunks`` if they cannot be joined.
     """
 
     status: int

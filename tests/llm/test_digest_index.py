@@ -58,9 +58,9 @@ def test_a_delivery_that_was_cut_short_is_completed_without_repeats(deliver, tmp
 
 def test_random_deliveries_are_judged_as_a_plain_dictionary_judges_them(deliver):
     rng, keepers = random.Random(3), {}
-    for first_id in (200, 0, 100):
+    for first in (200, 0, 100):
         texts = ["".join(rng.choices("ab \n\xa0", k=rng.randint(0, 5))) for _ in range(60)]
-        rows = [(n, text, b"".join(text.encode().split())) for n, text in enumerate(texts, first_id)]
+        rows = [(n, text, b"".join(text.encode().split())) for n, text in enumerate(texts, first)]
         for doc_id, _, key in sorted(rows, key=lambda row: (-len(row[1]), row[0])):
             keepers.setdefault(key, doc_id)
         sizes = Counter(key for *_, key in rows)

@@ -6,13 +6,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from linklex.scratch import materialize
 from tests.llm.corpus import SCHEMA, SYLLABLES, cluttered, junk, prose, write_corpus
 
 
-def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_path, ids_of):
+@pytest.fixture
+def planted(tmp_path):
+    """A data folder, all its rows, the clean ones, and the faulty ones by their stage."""
     rng = random.Random(4)
     clean = [(n, prose(rng, 8, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 40)]
     clean += [(150, prose(rng, 2000), None), (None, prose(rng, 8), "north")]
@@ -22,9 +25,20 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
         "exact_dedup": [clean[0][:2], (400, clean[3][1]), (401, clean[6][1].replace("\n", ""))],
         "near_dedup": [(500, clean[9][1] + " Ther."), (501, clean[9][1] + " Anst ing.")],
     }
-    rows = clean + [(*row, "north") for planted in faults.values() for row in planted]
+    rows = clean + [(*row, "north") for some in faults.values() for row in some]
     labels = [(row[0], 1) for row in clean] + [(row[0], 0) for row in faults["quality"]]
-    folder = write_corpus(tmp_path, rows, labels)
+    return write_corpus(tmp_path, rows, labels), rows, clean, faults
+
+
+def ids_by_document(pieces) -> dict:
+    packed = defaultdict(list)
+    for piece in pieces.orderBy("start").collect():
+        packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    return packed
+
+
+def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, planted, ids_of):
+    folder, rows, clean, faults = planted
     docs = cluttered(spark, rows, f"{SCHEMA}, lang string")
 
     *filters, (_, pack) = corpus_pipeline.STAGES
@@ -36,11 +50,19 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
         assert docs.columns == columns
         assert sorted(docs.toArrow()["doc_id"].to_pylist(), key=str) == sorted(remaining, key=str)
 
-    packed = defaultdict(list)
-    for piece in pack(spark, docs, folder).orderBy("start").collect():
-        packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    packed = ids_by_document(pack(spark, docs, folder))
     assert packed == {doc_id: [*ids_of(text), 0] for doc_id, text, _ in clean}
 
 
+def test_a_whole_run_packs_exactly_the_clean_documents_without_gaps(spark, planted, ids_of):
+    folder, _, clean, _ = planted
+    pieces, filled = corpus_pipeline.run(spark, folder), defaultdict(int)
+    assert ids_by_document(pieces) == {doc_id: [*ids_of(text), 0] for doc_id, text, _ in clean}
+    for piece in pieces.orderBy("offset").collect():
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) == 1024
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []

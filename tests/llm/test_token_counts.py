@@ -43,7 +43,7 @@ def test_characters_are_classed_as_the_library_classes_them(counter, ids_of):
 
 
 def test_a_recent_letter_before_a_special_string_is_classed_alike(counter, ids_of):
-    texts = [f"a{letter}{sign}<|endoftext|>" for letter in "\u088f\u0558" for sign in ("", "'s", ".")]
+    texts = [f"a{new}{sign}<|endoftext|>" for new in "\u088f\u0558" for sign in ("", "'s", ".")]
     for text, table in zip(texts, counter.tables(texts), strict=True):
         assert table.tolist() == [len(ids_of(text[:end])) for end in range(len(text) + 1)]
 

@@ -95,7 +95,8 @@ def test_the_query_whitens_every_row_by_the_distinct_vectors(spark, tmp_path):
     result = whitened_embeddings(spark, write_embeddings(tmp_path, embeddings))
     table = result.toArrow().sort_by([("vec_id", "ascending"), ("component", "ascending")])
     found = {name: table[name].to_numpy().reshape(-1, 16) for name in table.column_names}
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", *["bigint"] * 2, *["double"] * 3]
+    kinds = [kind for _, kind in result.dtypes]
+    assert kinds == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
 
     rows = sorted(quantized(embeddings, 64, 1_000_000))
     points = np.array([vector + [1_000_000] * (64 - len(vector)) for _, vector in rows])
