@@ -1,9 +1,12 @@
 """How many bands a text needs, so that its close partners are found with a wanted recall.
 
-The share of samples that survive some edits has no closed form: it depends on how soon two walks
-meet again, and grows with the length of the texts. So it is measured. For a ladder of lengths,
-random texts get as many random edits as a link allows, and are fingerprinted under one seed after
-another until few enough of those pairs still lack a common band. The corpus plays no part.
+Walks take very long to meet again after a passage was inserted or cut. So a text is walked from
+both ends to its middle, and such a passage spoils only one half.
+
+The share of samples that survive scattered edits has no closed form, and grows with the length of
+the texts. So it is measured. For a ladder of lengths, random texts get as many random edits as a
+link allows, and are fingerprinted under one seed after another until few enough of those pairs
+still lack a common band. The corpus plays no part in that.
 """
 
 from __future__ import annotations
@@ -58,40 +61,44 @@ class Banding:
     def buckets(self, texts: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each text's first fingerprint, and a 64-bit key for each band of all its fingerprints."""
         repeats = np.ceil(np.interp(list(map(len, texts)), self.lengths, self.repeats)).astype(int)
-        starts, shape = np.cumsum(repeats) - repeats, (self.embedding.bands, -1)
-        keys = np.empty((repeats.sum(), self.embedding.bands), np.uint64)
+        starts, bands = np.cumsum(repeats) - repeats, 2 * self.embedding.bands
+        keys = np.empty((repeats.sum(), bands), np.uint64)
         for repeat in reversed(range(repeats.max())):
-            embedding, chosen = _reseeded(self.embedding, repeat), np.flatnonzero(repeats > repeat)
-            prints = embedding.fingerprints([texts[place] for place in chosen])
-            factors = random_numbers(embedding.seed, prints[0].size).reshape(shape)
+            chosen = np.flatnonzero(repeats > repeat)
+            prints = _from_both_ends(self.embedding, repeat, [texts[place] for place in chosen])
+            factors = random_numbers(repeat, prints[0].size).reshape(bands, -1)
             mixed = ((prints + np.uint64(1)) * factors).sum(axis=2)
             keys[starts[chosen] + repeat] = scramble(mixed)
-        return prints, np.split(keys.view(np.int64).ravel(), starts[1:] * self.embedding.bands)
+        return prints, np.split(keys.view(np.int64).ravel(), starts[1:] * bands)
 
 
-def _reseeded(embedding: EditEmbedding, repeat: int) -> EditEmbedding:
-    return replace(embedding, seed=embedding.seed + repeat)
+def _from_both_ends(embedding: EditEmbedding, repeat: int, texts: Sequence[str]) -> np.ndarray:
+    """By text, the bands of its first half and those of its second half read backwards."""
+    halves = [way[: (len(text) + 1) // 2] for text in texts for way in (text, text[::-1])]
+    prints = replace(embedding, seed=embedding.seed + repeat).fingerprints(halves)
+    return prints.reshape(len(texts), -1, embedding.band_size)
 
 
-def _edited_pair(rng: random.Random, length: int, edits: int) -> tuple[str, str]:
-    original = rng.choices(string.ascii_lowercase, k=length)
-    edited = list(original)
-    for place in rng.sample(range(length), edits):
+def _with_typos(rng: random.Random, text: str, edits: int) -> str:
+    edited = list(text)
+    for place in rng.sample(range(len(text)), edits):
         new = rng.choice(string.ascii_uppercase)
-        edited[place] = rng.choice(["", new, new + original[place]])
-    return "".join(original), "".join(edited)
+        edited[place] = rng.choice(["", new, new + text[place]])
+    return "".join(edited)
 
 
 def _repeats_needed(embedding: EditEmbedding, length: int, edits: int, miss_rate: float) -> int:
     rng, trials = random.Random(length), math.ceil(_MISSES_PER_LENGTH / miss_rate)
-    missed = [_edited_pair(rng, length, edits) for _ in range(trials)]
+    letters = (random_numbers(length, trials * length) % 26 + ord("a")).astype(np.uint8)
+    texts = [row.tobytes().decode() for row in letters.reshape(trials, length)]
+    missed = [(text, _with_typos(rng, text, edits)) for text in texts]
     for repeat in range(_MOST_REPEATS):
-        prints = _reseeded(embedding, repeat).fingerprints([text for two in missed for text in two])
+        prints = _from_both_ends(embedding, repeat, [text for two in missed for text in two])
         met = (prints[::2] == prints[1::2]).all(axis=2).any(axis=1)
         missed = [pair for pair, has_met in zip(missed, met) if not has_met]
         if len(missed) <= _MISSES_PER_LENGTH:
             return repeat + 1
-    raise ValueError(f"no bands find {edits} edits in {length} characters; allow fewer")
+    raise ValueError("bands cannot find texts that differ so much; raise chars_per_edit")
 
 
 @cache

@@ -25,7 +25,7 @@ from linklex.scratch import materialize, materialize_counted
 _SLICE_BYTES = 1 << 24
 
 # Shorter bands than those of a single comparison reach a recall with half as many fingerprints.
-_FOR_A_CORPUS = EditEmbedding(bands_per_walk=4, band_size=8)
+_FOR_A_CORPUS = EditEmbedding(walks=3, bands_per_walk=4, band_size=8)
 
 # A text is first compared with so many of the most central texts of its buckets.
 _FIRST_TRIES = 2
@@ -92,7 +92,8 @@ def edit_groups(
     Two texts are linked if they are at most ``max_edits`` edits apart, and at most one for every
     ``chars_per_edit`` characters of the longer. No link is false. One at the very limit is
     overlooked with a chance of about ``miss_rate``, which sets the number of bands for each length
-    of text, and a closer one far more rarely.
+    of text, and a closer one far more rarely. That holds for scattered edits and for one inserted
+    or cut passage. Short texts with such a passage near both ends are overlooked more often.
 
     Equal texts are merged first, null and empty ones too. Very long texts are walked and verified
     whole. Rows with the same id are one document. A row without an id joins the documents with

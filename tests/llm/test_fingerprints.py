@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linklex.llm import queries
+from linklex.llm import fingerprints, queries
 from linklex.llm.banding import Closeness, plan_banding
 from linklex.llm.batches import random_numbers, scramble
 from linklex.llm.edit_distance import TOO_FAR, edit_distance, edit_distances
@@ -148,11 +148,21 @@ def test_a_crowd_is_grouped_as_all_pairs_group_it_also_without_its_original(spar
     assert dict(rows_of(result)) == least
 
 
+@pytest.mark.parametrize("place", [0, 0.2, 0.45, 0.8])
+def test_nine_in_ten_texts_still_share_a_band_without_a_passage(place):
+    rng, banding = random.Random(7), plan_banding(fingerprints._FOR_A_CORPUS, Closeness(), 0.03)
+    for length in (300, 1500, 6000):
+        texts, at = [prose(rng, 80)[:length] for _ in range(60)], int(place * length)
+        edited = [with_typos(rng, text[:at] + text[at + 26 :], 6) for text in texts]
+        whole, cut = (banding.buckets(side)[1] for side in (texts, edited))
+        assert np.mean([bool(set(one) & set(other)) for one, other in zip(whole, cut)]) >= 0.9
+
+
 def test_more_edits_or_fewer_misses_take_more_bands():
     def most_repeats(max_edits: int, miss_rate: float) -> int:
         return max(plan_banding(EditEmbedding(), Closeness(max_edits), miss_rate).repeats)
 
-    assert most_repeats(2, 0.2) < most_repeats(8, 0.2) < most_repeats(8, 0.02)
+    assert most_repeats(8, 0.2) < most_repeats(32, 0.2) < most_repeats(32, 0.02)
     with pytest.raises(ValueError, match="miss_rate"):
         most_repeats(8, 0)
 
