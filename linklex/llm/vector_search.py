@@ -23,7 +23,7 @@ from linklex.llm.batches import list_array
 from linklex.llm.mtree import Entries, Search, bulk_load
 from linklex.llm.vectors import as_matrix, whole_vectors
 from linklex.operators.ranking import first_per_group, require_positive
-from linklex.scratch import materialize, materialize_counted
+from linklex.scratch import Checkpoint, materialize
 
 _ENTRY_SCHEMA = (
     "tree bigint, page bigint, child bigint, radius double, parent_distance double,"
@@ -31,6 +31,9 @@ _ENTRY_SCHEMA = (
 )
 _HIT_COLUMNS = ["query_id", "vec_id", "score"]
 
+# By default a tree, and a block of queries, holds so many numbers: 32,768 vectors of 64.
+NUMBERS_PER_PART = 1 << 21
+
 # As many queries search side by side as have so many places in their queues together.
 _QUEUE_PLACES = 1 << 21
 
@@ -43,8 +46,12 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("bigint")))
 
 
-def _identified(vectors: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counted(whole_vectors(vectors).where(F.col("vec_id").isNotNull()))
+def _in_parts(vectors: DataFrame, numbers_per_part: int) -> tuple[DataFrame, int]:
+    """The vectors that have an id, and into how many matrices of about that size they go."""
+    checkpoint = Checkpoint()
+    rows = checkpoint.save(vectors.dropna(), rows=F.count("*"), width=F.max(F.size("vector")))
+    numbers = checkpoint.metrics["rows"] * (checkpoint.metrics["width"] or 1)
+    return rows, max(math.ceil(numbers / numbers_per_part), 1)
 
 
 @dataclass(frozen=True)
@@ -56,10 +63,10 @@ class MetricForest:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, rows_per_tree: int = 32_768, page_size: int = 256
+        cls, vectors: DataFrame, numbers_per_tree: int = NUMBERS_PER_PART, page_size: int = 256
     ) -> MetricForest:
         """Index every whole-number vector that has an id. A repeated row is indexed once."""
-        require_positive(rows_per_tree=rows_per_tree)
+        require_positive(numbers_per_tree=numbers_per_tree)
         if page_size < 2:
             raise ValueError("a page must hold at least two entries")
 
@@ -70,8 +77,7 @@ class MetricForest:
             tree = np.full(len(entries["page"]), key[0].as_py())
             return pa.table({"tree": tree, **entries, "vector": list_array(entries["vector"])})
 
-        rows, count = _identified(vectors)
-        trees = max(math.ceil(count / rows_per_tree), 1)
+        rows, trees = _in_parts(whole_vectors(vectors), numbers_per_tree)
         dealt = rows.withColumn("tree", _dealt_into(trees))
         return cls(materialize(dealt.groupBy("tree").applyInArrow(load, _ENTRY_SCHEMA)), trees)
 
@@ -80,7 +86,9 @@ class MetricForest:
         """The forest whose ``entries`` were stored earlier."""
         return cls(entries, (entries.agg(F.max("tree")).first()[0] or 0) + 1)
 
-    def search(self, queries: DataFrame, k: int = 10, queries_per_block: int = 32_768) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, numbers_per_block: int = NUMBERS_PER_PART
+    ) -> DataFrame:
         """Each query's ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score``.
 
         Queries are vectors too, and none finds a vector of its own id. The smaller ``vec_id`` wins
@@ -89,7 +97,7 @@ class MetricForest:
         is left out and a repeated one is answered once; different queries of one id share a list.
         A score that does not fit into a bigint fails the job.
         """
-        require_positive(k=k, queries_per_block=queries_per_block)
+        require_positive(k=k, numbers_per_block=numbers_per_block)
 
         def search_block(stored: pa.Table, asked: pa.Table) -> pa.Table:
             hits = [np.empty((3, 0), np.int64)]
@@ -104,8 +112,7 @@ class MetricForest:
                     hits.append(np.array(Search(tree, ids, vectors, k).run()))
             return pa.table(list(np.hstack(hits)), names=_HIT_COLUMNS)
 
-        queries, count = _identified(queries.select("vec_id", "vector").distinct())
-        blocks = max(math.ceil(count / queries_per_block), 1)
+        queries, blocks = _in_parts(whole_vectors(queries).distinct(), numbers_per_block)
         stored = self.entries.withColumn("block", _each_of(blocks))
         asked = queries.select("*", _each_of(self.trees).alias("tree"))
         hits = (

@@ -85,10 +85,10 @@ def test_radii_and_parent_distances_each_spare_products_on_clustered_vectors():
 
 def test_many_trees_and_blocks_give_one_answer_from_a_stored_forest(spark, as_if_large, tmp_path):
     rows = list(enumerate(blobs(3, 400, 4, 5, 300).tolist() + [[900, 900, 900, 900]] * 200))
-    built = MetricForest.build(vector_table(spark, rows), rows_per_tree=70, page_size=6)
+    built = MetricForest.build(vector_table(spark, rows), numbers_per_tree=70 * 4, page_size=6)
     built.entries.write.parquet(str(tmp_path / "forest"))
     forest = MetricForest.from_table(spark.read.parquet(str(tmp_path / "forest")))
-    found = forest.search(vector_table(spark, rows[::9]), k=4, queries_per_block=20)
+    found = forest.search(vector_table(spark, rows[::9]), k=4, numbers_per_block=20 * 4)
     assert forest.trees == 9 and sorted(rows_of(found)) == best_of_all(rows, rows[::9], 4)
 
 
