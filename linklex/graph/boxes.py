@@ -13,12 +13,14 @@ Each is a bit in the ``giants`` of its targets. They are too few to make a box b
 from __future__ import annotations
 
 import operator
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,6 +29,9 @@ from linklex.operators.ranking import require_positive
 from linklex.operators.skew import join_skewed, shard_size
 from linklex.scratch import Checkpoint, Pile, materialize
 
+# Task code travels with the job, so executors need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ``mark`` is the exclusive or of a hash of each referrer, so it tells sets of referrers apart.
 _FOUND = pa.schema({"pages": pa.list_(pa.int64()), "referrers": "int64", "mark": "int64"})
 _BRANCH = [*_FOUND.names, "giants"]
