@@ -12,7 +12,7 @@ the prefix filtering?", 2012). All that happens on ids; only the pairs that pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.llm.shingles import Resemblance, shingle_set
@@ -69,29 +69,26 @@ def _prefixes(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
 
 
-def _promising(meetings: DataFrame, other: str) -> DataFrame:
-    """The sets and ``other`` sides that meet early enough, and in enough shingles, to be linked.
+def _may_link(shared: Column, resemblance: Resemblance) -> Column:
+    """Whether sets of ``size`` and ``other_size`` are linked if they share so many shingles."""
+    percent = resemblance.percent
+    return (100 + percent) * shared.cast("bigint") >= percent * F.expr("size + other_size")
 
-    Whatever they share outside their prefixes lies in the ``unseen`` rest of one of them.
-    """
-    in_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
-    most_shared = F.sum("weight") + F.max(F.greatest("unseen", "other_unseen"))
-    return (
-        meetings.groupBy("set_id", "other_size", other)
-        .agg((F.bool_or(in_reach) & (most_shared >= F.min("required"))).alias("may_link"))
-        .where("may_link")
-        .drop("may_link")
-    )
 
+def _beside(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair with the columns of both its sets; those of the second begin with ``other_``."""
+    others = sets.toDF("other_id", *(f"other_{name}" for name in sets.columns[1:]))
+    halves = join_skewed(pairs, others, ["other_id"])
+    return join_skewed(halves, sets, ["set_id"], hot=hot_keys(pairs, ["set_id"]))
 
-def open_pairs(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Distinct ``set_id``, ``other_id`` pairs that include every link between two components.
+
+def _meeting_pairs(prefixes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The pairs that meet early enough, if one also meets the other's component often enough.
 
     The larger set of a pair first looks up *cells*, which stand for all sets of one size in one
     component that lead with a passage, and then the members of the promising ones. Copies that are
     connected already are thus never paired with each other.
     """
-    prefixes, percent = _prefixes(sets, resemblance), resemblance.percent
     cell = ["passage", "other_component", "other_size"]
     members = (
         prefixes.where("is_indexed")
@@ -101,34 +98,49 @@ def open_pairs(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     extremes = (F.max(name).alias(name) for name in ("other_reach", "other_unseen"))
     cells = materialize(members.groupBy(*cell).agg(*extremes))
 
-    required = F.expr(f"({percent} * (size + other_size) - 1) div {100 + percent} + 1")
     is_smaller = (F.col("other_size") < F.col("size")) | (
         (F.col("other_size") == F.col("size")) & (F.col("other_component") < F.col("component_id"))
     )
+    in_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+    most_shared = F.sum("weight") + F.max(F.greatest("unseen", "other_unseen"))
     # Where Spark finds the cells small enough to broadcast, no meeting is shuffled.
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_set, hot = prefixes.repartition(partitions, "set_id"), hot_keys(prefixes, ["passage"])
-    meetings = (
+    promising = materialize(
         join_skewed(by_set, cells, ["passage"], hot=hot)
         .where((F.col("other_component") != F.col("component_id")) & is_smaller)
         .where(resemblance.sizes_allow(F.col("size"), F.col("other_size")))
-        .withColumn("required", required)
+        .groupBy("set_id", "size", "other_component", "other_size")
+        .agg(F.bool_or(in_reach).alias("is_early"), most_shared.alias("most_shared"))
+        .where(F.col("is_early") & _may_link(F.col("most_shared"), resemblance))
+        .select("set_id", "other_component", "other_size")
     )
-    hits, found = materialize_counted(_promising(meetings, "other_component"))
+    probes = join_skewed(promising, prefixes, ["set_id"]).where("other_size <= reach")
+    early = members.where("other_size <= other_reach")
+    return join_skewed(early, probes, cell).where(in_reach).select("set_id", "other_id").distinct()
+
+
+def open_pairs(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Distinct ``set_id``, ``other_id`` pairs that include every link between two components.
+
+    Whatever two sets share outside their prefixes lies in the ``unseen`` rest of one of them.
+    """
+    prefixes = _prefixes(sets, resemblance)
+    pairs, found = materialize_counted(_meeting_pairs(prefixes, resemblance))
     if not found:
-        return hits.selectExpr("set_id", "set_id as other_id")
-    probes = join_skewed(hits, prefixes, ["set_id"]).withColumn("required", required)
-    return _promising(join_skewed(members, probes, cell), "other_id").select("set_id", "other_id")
+        return pairs
+    listed = F.collect_list(F.struct("passage", "weight")).alias("prefix")
+    both = _beside(pairs, materialize(prefixes.groupBy("set_id", "size", "unseen").agg(listed)))
+    weights = F.array_intersect("prefix", "other_prefix")["weight"]
+    most_shared = F.aggregate(weights, F.greatest("unseen", "other_unseen"), lambda a, b: a + b)
+    return both.where(_may_link(most_shared, resemblance)).select("set_id", "other_id")
 
 
 def open_links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The pairs of ``doc_id`` that link two components, confirmed on the stored sets."""
     pairs, found = materialize_counted(open_pairs(sets, resemblance))
     if not found:
-        return pairs
-    sets = sets.select("set_id", "doc_id", "set")
-    halves = join_skewed(pairs, sets.toDF("other_id", "other_doc_id", "other_set"), ["other_id"])
-    both = join_skewed(halves, sets, ["set_id"], hot=hot_keys(pairs, ["set_id"]))
-    shared = F.size(F.array_intersect("set", "other_set")).cast("bigint")
-    sizes, percent = F.size("set").cast("bigint") + F.size("other_set"), resemblance.percent
-    return both.where((100 + percent) * shared >= percent * sizes).select("doc_id", "other_doc_id")
+        return pairs.toDF("doc_id", "other_doc_id")
+    both = _beside(pairs, sets.selectExpr("set_id", "doc_id", "set", "bigint(size(set)) as size"))
+    shared = F.size(F.array_intersect("set", "other_set"))
+    return both.where(_may_link(shared, resemblance)).select("doc_id", "other_doc_id")
