@@ -39,6 +39,8 @@ def edit_distances(texts: Sequence[str], pairs: np.ndarray, limits: np.ndarray |
     Follows each diagonal of the table only as far as so many edits reach (Ukkonen, 1985), and only
     while the remaining edits can still lead from it to the last cell.
     """
+    used, places = np.unique(pairs, return_inverse=True)
+    texts, pairs = [texts[place] for place in used], places.reshape(-1, 2)
     points = code_points("".join(texts) + "\0" * (_LONGEST_STRIDE + 1))
     lengths = np.array([len(text) for text in texts], np.int64)
     length, other_length = lengths[pairs.T]

@@ -61,7 +61,8 @@ def compare_texts(
         prints, first = embedding.fingerprints(distinct), np.repeat(own[::width], width)
         equal = prints[own] == prints[first]
         shared_bands = equal.all(axis=2).sum(axis=1, dtype=np.int32)
-        edits, candidates = np.full(len(own), TOO_FAR, np.int32), shared_bands > 0
+        edits = np.where(own == first, 0, TOO_FAR).astype(np.int32)
+        candidates = (own != first) & (shared_bands > 0)
         pairs = np.column_stack([first, own])[candidates]
         edits[candidates] = edit_distances(distinct, pairs, max_edits)
         results = struct_array(
