@@ -16,14 +16,15 @@ WHITE_SPACE = " \t\n\v\f\r"
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def _id_list(ids: DataFrame) -> DataFrame:
+def id_list(ids: DataFrame) -> DataFrame:
+    """Each ``doc_id`` once, ready to be joined: marked for a broadcast if they are few enough."""
     saved, count = materialize_counted(ids.select("doc_id").distinct())
     return F.broadcast(saved) if count <= MAX_BROADCAST_IDS else saved
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``."""
-    listed = _id_list(ids)
+    listed = id_list(ids)
     return docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_semi")
 
 

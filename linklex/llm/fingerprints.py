@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from linklex.llm.banding import Closeness, plan_banding
 from linklex.llm.batches import apply_in_slices, list_array, struct_array, text_or_empty
-from linklex.llm.documents import components_of, with_component, with_ids
+from linklex.llm.documents import components_of, id_list, with_component, with_ids
 from linklex.llm.edit_distance import TOO_FAR, edit_distances
 from linklex.llm.edit_embedding import EditEmbedding
 from linklex.operators.ranking import first_per_group
-from linklex.operators.skew import hot_keys, join_skewed
+from linklex.operators.skew import SHARD, deal_to_shards, hot_keys, join_skewed, shard_size
 from linklex.scratch import materialize, materialize_counted
 
 # Large slices have enough texts of similar length to walk side by side.
@@ -30,6 +30,9 @@ _FOR_A_CORPUS = EditEmbedding(walks=3, bands_per_walk=4, band_size=8)
 # A text is first compared with so many of the most central texts of its buckets.
 _FIRST_TRIES = 2
 
+# The sizes of the largest buckets are estimated from one in so many texts.
+_SAMPLE_EVERY = 64
+
 
 def _as_hex(prints: np.ndarray) -> pa.Array:
     return pa.array([one.tobytes().hex() for one in prints], pa.string())
@@ -122,10 +125,13 @@ def edit_groups(
         .dropna()
     )
     # Of equal texts, only the first enters the buckets.
-    repeated = materialize(classes.where(F.col("copies") > 1).toDF("digest", "first_id", "copies"))
+    repeated = classes.where(F.col("copies") > 1).withColumnRenamed("doc_id", "first_id")
+    copies = join_skewed(rows.select("doc_id", "digest"), repeated, ["digest"], size="copies")
+    row_key = F.xxhash64("doc_id", "digest")
+    later = id_list(copies.where("doc_id > first_id").select(row_key.alias("doc_id"))).toDF("key")
     members = (
-        join_skewed(rows.drop("fingerprint"), repeated, ["digest"], "left", size="copies")
-        .where(F.col("doc_id") == F.coalesce("first_id", "doc_id"))
+        rows.where(F.col("doc_id").isNotNull())
+        .join(later, row_key == F.col("key"), "left_anti")
         .select("doc_id", "length", F.explode("buckets").alias("bucket"))
     )
     components = _connect(docs, _in_shared_buckets(members), closeness)
@@ -136,10 +142,19 @@ def edit_groups(
 
 def _in_shared_buckets(members: DataFrame) -> DataFrame:
     """The members that are not alone, with a ``centrality`` that is greatest for an original."""
-    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
-    centrality = F.sum("count").over(Window.partitionBy("doc_id"))
-    joined = join_skewed(members, shared, ["bucket"], size="count")
-    return materialize(joined.withColumn("centrality", centrality).drop("count"))
+    # The bands are shuffled only once: a sample finds the buckets to split, and decides no result.
+    sample = members.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_EVERY)) == 0)
+    rows_per_shard = shard_size(members.sparkSession) // _SAMPLE_EVERY + 1
+    hot = materialize(hot_keys(sample, ["bucket"], rows_per_shard=rows_per_shard))
+    return materialize(
+        deal_to_shards(members, hot, ["bucket"])
+        .withColumn("count", F.count("*").over(Window.partitionBy("bucket", SHARD)))
+        .join(F.broadcast(hot), "bucket", "left")
+        .withColumn("count", F.col("count") * F.coalesce("_shards", F.lit(1)))
+        .where(F.col("count") > 1)
+        .withColumn("centrality", F.sum("count").over(Window.partitionBy("doc_id")))
+        .select(*members.columns, "centrality")
+    )
 
 
 def _connect(docs: DataFrame, members: DataFrame, closeness: Closeness) -> DataFrame:
