@@ -33,7 +33,7 @@ def title_count(
     Stop words are removed after counting, which tests each word once instead of each occurrence.
     """
     words = normalize_tokens(tokenize_delimiters(docs, delimiters))
-    return exclude_words(count_tokens(words), stop_words)
+    return exclude_words(count_tokens(words), stop_words, counted=True)
 
 
 def top_titles(

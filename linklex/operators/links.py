@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linklex.functions import records
 from linklex.functions.text import join_ids
-from linklex.operators.skew import hot_keys
+from linklex.operators.skew import hot_keys, join_list
 from linklex.scratch import materialize_counted
 
 # A long target list is put in order in runs of 2 ** 16 consecutive ids.
@@ -111,10 +111,11 @@ def edge_degrees(edges: DataFrame) -> DataFrame:
 def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
     """The edges whose target is a ``page_id`` of the league. Repeated members change nothing.
 
-    Spark broadcasts a league of ordinary size, so other edges are dropped before any shuffle.
+    Spark broadcasts a league of ordinary size, so other edges are dropped before any shuffle. With
+    a larger one, the edges to much linked pages are not shuffled either.
     """
     members = league.select(F.col("page_id").alias("dst"))
-    return edges.join(members, "dst", "left_semi").select(*edges.columns)
+    return join_list(edges, members, "dst", "left_semi").select(*edges.columns)
 
 
 def league_in_degree(edges: DataFrame, league: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex.scratch import materialize_counted
+
 SHARD = "_shard"
 
 # The session setting for the number of rows above which a key is split.
@@ -83,3 +85,34 @@ def join_skewed(
         .join(copy_to_shards(lookup, hot, keys), [*keys, SHARD], how)
         .drop(SHARD)
     )
+
+
+def join_list(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    """Join ``rows``, which may repeat, to a list of any size with one distinct row per ``key``.
+
+    ``how`` is ``left_semi``, ``left_anti`` or ``left``. A list within the session's threshold is
+    broadcast. Of a larger one only the entries of the hot keys are, null among them, so the rows of
+    those keys stay where they are and all others are shuffled. A stream cannot be counted ahead and
+    is joined plainly.
+    """
+    if how not in ("left_semi", "left_anti", "left"):
+        raise ValueError(f"a {how} join is no lookup in a list")
+    entries = listed.distinct() if how == "left" else listed
+    if rows.isStreaming or _is_broadcast(listed):
+        return rows.join(entries, key, how)
+    hot, count = materialize_counted(hot_keys(rows, [key]).select(F.col(key).alias("_hot_key")))
+    if not count:
+        return rows.join(entries, key, how)
+
+    def by_heat(table: DataFrame, side: str) -> DataFrame:
+        return table.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), side)
+
+    hot_entries = F.broadcast(by_heat(listed, "left_semi").distinct())
+    in_place = by_heat(rows, "left_semi").join(hot_entries, key, how)
+    return by_heat(rows, "left_anti").join(entries, key, how).union(in_place)
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark broadcasts a table of its own accord, judging by its estimated size."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

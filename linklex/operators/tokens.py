@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linklex.functions.lexicon import DELIMITERS, STOP_WORDS, STRICT_SEPARATORS, WHITESPACE
 from linklex.functions.text import normalize, split_at, trim_padding
+from linklex.operators.skew import join_list
 
 # A stop list is a collection of strings or a table with a ``word`` column.
 StopWords = Collection[str] | DataFrame
@@ -63,14 +64,19 @@ def drop_stop_words_cased(tokens: DataFrame, words: Collection[str]) -> DataFram
     return tokens.where(~_is_listed(normalize("word"), words))
 
 
-def exclude_words(tokens: DataFrame, stop_words: StopWords) -> DataFrame:
+def exclude_words(tokens: DataFrame, stop_words: StopWords, counted: bool = False) -> DataFrame:
     """Drop the rows whose ``word`` equals a stop entry. Entries are taken exactly as written.
 
-    A stop table is anti-joined; Spark broadcasts it when its measured size allows.
+    A stop table is anti-joined; Spark broadcasts it when its measured size allows. Beyond that, the
+    frequent words are found first and kept out of the shuffle. Tokens that are ``counted`` already,
+    with one row per word, are spared that pass.
     """
     if not isinstance(stop_words, DataFrame):
         return drop_stop_words(tokens, stop_words)
-    return tokens.join(stop_words.select("word"), "word", "left_anti").select(*tokens.columns)
+    entries = stop_words.select("word")
+    if counted:
+        return tokens.join(entries, "word", "left_anti").select(*tokens.columns)
+    return join_list(tokens, entries, "word", "left_anti").select(*tokens.columns)
 
 
 def count_tokens(

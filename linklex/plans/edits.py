@@ -12,6 +12,7 @@ from linklex.operators.intervals import link_periods
 from linklex.operators.links import invalid_link_lines, list_targets
 from linklex.operators.ranking import require_positive
 from linklex.operators.reverts import find_reverts
+from linklex.operators.skew import join_list
 from linklex.plans.site import Site
 from linklex.scratch import materialize, scratch_path
 from linklex.sources.tables import write_table
@@ -60,10 +61,10 @@ def apply_page_updates(
     # Only a source that has several lines in the dump needs its targets brought together.
     lines = pages.table.as_of(pages.dump_batch).groupBy("src").count()
     scattered, current = materialize(lines.where(F.col("count") > 1).select("src")), pages.read()
-    parts = materialize(current.join(scattered, "src"))
+    parts = materialize(join_list(current, scattered, "src", "left_semi"))
     edges = parts.withColumn("dst", F.explode_outer("dsts")).drop("dsts")
     return (
-        current.join(scattered, "src", "left_anti")
+        join_list(current, scattered, "src", "left_anti")
         .select("src", join_ids(F.sort_array("dsts")).alias("targets"), "update_id")
         .unionByName(list_targets(edges))
     )

@@ -11,7 +11,7 @@ from linklex.jobs.words import title_count
 from linklex.operators.numbering import running_totals
 from linklex.operators.partners import top_partners
 from linklex.operators.ranking import first_per_group, frequency_order, sort_by_frequency
-from linklex.operators.skew import join_skewed
+from linklex.operators.skew import join_list, join_skewed
 from linklex.operators.spelling import likelier_spellings
 from linklex.operators.titles import daily_words, distinct_title_words
 from linklex.operators.tokens import (
@@ -36,13 +36,11 @@ def tokenize_titles(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     site = Site(spark, data_dir)
     pieces = F.posexplode(split_at("title", DELIMITERS)).alias("place", "token")
-    stopped = site.stop_words.distinct().withColumn("is_stop", F.lit(True))
-    tokens = (
-        site.titles.select("line_no", pieces)
-        .withColumns({"pos": F.col("place") + 1, "word": normalize("token")})
-        .join(stopped, "word", "left")
-        .fillna(False, ["is_stop"])
+    words = site.titles.select("line_no", pieces).withColumns(
+        {"pos": F.col("place") + 1, "word": normalize("token")}
     )
+    stopped = site.stop_words.withColumn("is_stop", F.lit(True))
+    tokens = join_list(words, stopped, "word", "left").fillna(False, ["is_stop"])
     return write_table(tokens.select("line_no", "pos", "token", "word", "is_stop"), output)
 
 
@@ -79,7 +77,8 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("strict").alias("strict_cnt"),
         )
     )
-    return exclude_words(counts.where(F.col("plain_cnt") != F.col("strict_cnt")), site.stop_words)
+    different = counts.where(F.col("plain_cnt") != F.col("strict_cnt"))
+    return exclude_words(different, site.stop_words, counted=True)
 
 
 def word_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def word_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("form", F.struct(-F.col("cnt"), "form")).alias("usual_form"),
         F.max("cnt").alias("usual_cnt"),
     )
-    return exclude_words(variants.where(F.col("forms") > 1), site.stop_words)
+    return exclude_words(variants.where(F.col("forms") > 1), site.stop_words, counted=True)
 
 
 def stop_list_review(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:

@@ -102,16 +102,38 @@ class Checkpoint:
 
 
 class Pile:
-    """A union that is saved now and then as it grows, so that its plan stays small."""
+    """A union that is saved now and then as it grows, so that its plan stays small.
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows, self._parts, self._checkpoint = rows, 1, Checkpoint()
+    Every ``fan_in`` parts are saved as one, and so are every ``fan_in`` of those. So a row is
+    written once for each such tier, however many parts follow it.
+    """
+
+    def __init__(self, rows: DataFrame, fan_in: int = 12) -> None:
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        self._scope, self._fan_in = _paths_in_scope.get(), fan_in
+        self._columns, self._parts, self._added = rows.columns, [rows], 1
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows so far."""
+        return functools.reduce(lambda rows, part: rows.union(part), self._parts)
 
     def add(self, rows: DataFrame) -> None:
         """Append those columns of ``rows`` that the pile has."""
-        self.rows, self._parts = self.rows.union(rows.select(*self.rows.columns)), self._parts + 1
-        if self._parts % 12 == 0:
-            self.rows = self._checkpoint.save(self.rows)
+        self._parts.append(rows.select(*self._columns))
+        self._added = in_tier = self._added + 1
+        while in_tier % self._fan_in == 0:
+            self._save_last_parts()
+            in_tier //= self._fan_in
+
+    def _save_last_parts(self) -> None:
+        rows = self._parts.pop()
+        for _ in range(self._fan_in - 1):
+            rows = self._parts.pop().union(rows)
+        path = _new_path(rows.sparkSession, "table", self._scope)
+        rows.write.parquet(path)
+        self._parts.append(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

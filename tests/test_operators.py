@@ -15,12 +15,13 @@ from linklex.functions.times import utc_date
 from linklex.operators import partners, tokens
 from linklex.operators.counts import count_statistics
 from linklex.operators.intervals import count_following, merge_spells
-from linklex.operators.links import list_targets
+from linklex.operators.links import league_links, list_targets
 from linklex.operators.numbering import explode_range, number_rows, running_totals
 from linklex.operators.partners import top_partners
 from linklex.operators.ranking import rank_by_count
-from linklex.operators.skew import SHARD, deal_to_shards, hot_keys, join_skewed
-from tests.support import at, frame, rows_of
+from linklex.operators.skew import SHARD, deal_to_shards, hot_keys, join_list, join_skewed
+from linklex.scratch import Pile, materialize
+from tests.support import at, count_rows_read, frame, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -175,3 +176,36 @@ def test_a_range_includes_its_start_but_not_its_end(spark, as_if_large):
     )
     expected = [(2, at(hours=1)), (4, at(hours=25)), (0, None), (0, None)]
     assert [row[3:] for row in sorted(rows_of(counted))] == expected
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti", "left"])
+def test_a_lookup_in_a_large_list_equals_the_plain_join(spark, as_if_large, how):
+    keys = [1] * 40 + [2, 3, 3] + [4] * 9 + [None] * 9
+    rows = frame(spark, [("same", key) for key in keys], "text string, key bigint")
+    entries = [(1, "a"), (1, "a"), (3, "c"), (3, "c"), (5, "e"), (None, "d")]
+    listed = frame(spark, entries, "key bigint, name string")
+    joined, expected = join_list(rows, listed, "key", how), rows.join(listed.distinct(), "key", how)
+    assert joined.columns == expected.columns
+    assert Counter(rows_of(joined)) == Counter(rows_of(expected))
+
+
+@pytest.mark.parametrize(
+    ("look_up", "key", "entry", "listed"),
+    [(league_links, "dst", "page_id", range(100)), (tokens.exclude_words, "word", "word", [7])],
+)
+def test_a_large_list_leaves_the_rows_of_a_hot_key_spread_out(
+    spark, as_if_large, look_up, key, entry, listed
+):
+    rows = spark.range(0, 1200, 1, 4).select(F.expr("string(if(id % 3 = 0, 0, id))").alias(key))
+    kept = look_up(rows, frame(spark, [(str(value),) for value in listed], f"{entry} string"))
+    places = rows_of(kept.select(key, F.spark_partition_id()))
+    assert list(Counter(place for value, place in places if value == "0").values()) == [100] * 4
+
+
+def test_a_pile_writes_a_row_once_for_each_tier(spark):
+    part, read = materialize(spark.range(100)), count_rows_read(spark)
+    pile = Pile(part, fan_in=3)
+    for number in range(1, 29):
+        pile.add(part.select(F.lit("ignored"), (F.col("id") + 100 * number).alias("id")))
+    assert read() == 3 * 2700
+    assert sorted(rows_of(pile.rows)) == [(number,) for number in range(2900)]
