@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,37 @@ from linklex.llm.documents import WHITE_SPACE, keep_marked
 from linklex.operators.ranking import require_positive
 from linklex.operators.skew import join_skewed
 from linklex.scratch import materialize
+from linklex.session import overriding, preferring
 
 _SCHEMA = "digest binary, keep_id bigint"
 _FOLDER_PREFIX = "buckets-"
 
+# A compacted folder counts only once it holds this file.
+_COMPLETE = "_COMPLETE"
+
+# Lets Spark rely on the stored order, which it does only where each bucket is a single file.
+_STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
+# Without this, Spark drops a shuffle into the same buckets as needless and then reads file by file.
+_BUCKET_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
+
+class _Folder(NamedTuple):
+    """A folder of an index. The first has ``generation`` 0, and every compaction adds one."""
+
+    generation: int
+    buckets: int
+
+    @property
+    def name(self) -> str:
+        suffix = f".{self.generation}" if self.generation else ""
+        return f"{_FOLDER_PREFIX}{self.buckets}{suffix}"
+
+    @classmethod
+    def from_name(cls, name: str) -> _Folder:
+        buckets, _, generation = name.removeprefix(_FOLDER_PREFIX).partition(".")
+        return cls(int(generation or 0), int(buckets))
+
 
 def digest_documents(docs: DataFrame) -> DataFrame:
     """A scratch table with each row's ``doc_id``, ``text_hash``, ``n_chars`` and ``digest``.
@@ -41,38 +69,24 @@ class DigestIndex:
     """The digest of every text seen so far and the document that was kept for it, under ``path``.
 
     The index is a Parquet table that is bucketed and sorted by digest, so a delivery is merged
-    against it without shuffling it. It is only ever appended to, by one writer at a time. The
-    number of ``buckets`` is fixed with the first delivery, by default to the session's shuffle
-    partitions, and is remembered in a folder name: no metastore has to outlive the session.
+    against it without shuffling it. Deliveries are appended by one writer at a time. The number of
+    ``buckets`` is set with the first delivery, by default to the session's shuffle partitions, and
+    is remembered in a folder name: no metastore has to outlive the session.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        for name in filesystem.list_names(spark, path):
-            if name.startswith(_FOLDER_PREFIX):
-                stored = int(name.removeprefix(_FOLDER_PREFIX))
-                if buckets not in (None, stored):
-                    raise ValueError(f"the index at {path} has {stored} buckets, not {buckets}")
-                buckets = stored
+        self._spark, self._path = spark, path
+        stored = max(filter(self._is_complete, self._folders()), default=None)
+        if stored and buckets not in (None, stored.buckets):
+            raise ValueError(f"the index at {path} has {stored.buckets} buckets, not {buckets}")
         if buckets is None:
             buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         require_positive(buckets=buckets)
-        self._spark, self._buckets = spark, buckets
-        self._folder = f"{path}/{_FOLDER_PREFIX}{buckets}"
+        self._folder = stored or _Folder(0, buckets)
 
-    @contextmanager
-    def as_table(self) -> Iterator[str]:
+    def as_table(self) -> AbstractContextManager[str]:
         """Within the block, a catalog name for the index. Dropping the name leaves the files."""
-        name = f"digest_index_{uuid.uuid4().hex}"
-        location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
-        filesystem.make_folder(self._spark, self._folder)
-        self._spark.sql(
-            f"CREATE EXTERNAL TABLE {name} ({_SCHEMA}) USING parquet CLUSTERED BY (digest)"
-            f" SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
+        return self._registered(self._folder)
 
     def add(self, digests: DataFrame) -> DataFrame:
         """Enter a delivery, as :func:`digest_documents` gives it, and judge each of its rows.
@@ -91,12 +105,12 @@ class DigestIndex:
                 F.min_by("doc_id", rank).alias("keep_id"), F.count("*").alias("group_size")
             )
         )
-        with self.as_table() as table:
+        with self.as_table() as table, preferring(self._spark, _STORED_ORDER):
             # The index is read once, for those of its entries that the delivery repeats.
             index = self._spark.table(table).hint("merge")
             known = materialize(groups.drop("keep_id").join(index, "digest"))
             new = materialize(groups.join(known.hint("merge"), "digest", "left_anti"))
-            by_bucket = new.select("digest", "keep_id").repartition(self._buckets, "digest")
+            by_bucket = new.select("digest", "keep_id").repartition(self._folder.buckets, "digest")
             by_bucket.write.insertInto(table)
         verdicts = join_skewed(digests, known.unionByName(new), ["digest"], size="group_size")
         return verdicts.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
@@ -104,3 +118,56 @@ class DigestIndex:
     def keep_new(self, docs: DataFrame) -> DataFrame:
         """Enter the documents and return those that stay; of repeated rows, one."""
         return keep_marked(docs, self.add(digest_documents(docs)))
+
+    def files_per_bucket(self) -> float:
+        """The mean number of files in a bucket. A delivery adds at most one."""
+        names = filesystem.list_names(self._spark, self._location(self._folder))
+        return sum(name.startswith("part-") for name in names) / self._folder.buckets
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Write the index anew with one sorted file per bucket; in other ``buckets``, if given.
+
+        The next delivery then merges against it without sorting it. The new folder takes over only
+        when it is complete, so a crash half way changes nothing. No folder is removed here; see
+        :meth:`superseded`. Other objects that have this index open must open it again.
+        """
+        buckets = self._folder.buckets if buckets is None else buckets
+        require_positive(buckets=buckets)
+        target = _Folder(max(self._folders(), default=self._folder).generation + 1, buckets)
+        with (
+            self.as_table() as old,
+            self._registered(target) as new,
+            overriding(self._spark, _BUCKET_BY_BUCKET),
+        ):
+            self._spark.table(old).repartition(buckets, "digest").write.insertInto(new)
+        filesystem.create_marker(self._spark, f"{self._location(target)}/{_COMPLETE}")
+        self._folder = target
+
+    def superseded(self) -> list[str]:
+        """The folders that a compaction has replaced. They may be removed."""
+        return [self._location(folder) for folder in self._folders() if folder < self._folder]
+
+    def _folders(self) -> list[_Folder]:
+        names = filesystem.list_names(self._spark, self._path)
+        return [_Folder.from_name(name) for name in names if name.startswith(_FOLDER_PREFIX)]
+
+    def _location(self, folder: _Folder) -> str:
+        return f"{self._path}/{folder.name}"
+
+    def _is_complete(self, folder: _Folder) -> bool:
+        marker = f"{self._location(folder)}/{_COMPLETE}"
+        return not folder.generation or filesystem.exists(self._spark, marker)
+
+    @contextmanager
+    def _registered(self, folder: _Folder) -> Iterator[str]:
+        name = f"digest_index_{uuid.uuid4().hex}"
+        location = self._location(folder).replace("\\", "\\\\").replace("'", "\\'")
+        filesystem.make_folder(self._spark, self._location(folder))
+        self._spark.sql(
+            f"CREATE EXTERNAL TABLE {name} ({_SCHEMA}) USING parquet CLUSTERED BY (digest)"
+            f" SORTED BY (digest) INTO {folder.buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
