@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ _SIDE = ["pair", "outward"]
 _REACHED = [*_SIDE, "node", "distance", "paths"]
 
 
+class _Layer(NamedTuple):
+    """One step of a search: the ``sides`` that grew, to which ``distance``, and over what links."""
+
+    sides: DataFrame
+    arrivals: DataFrame
+
+
 def betweenness(
     nodes: DataFrame,
     links: DataFrame,
@@ -146,7 +154,7 @@ def _open_sides(sides: DataFrame) -> DataFrame:
     )
 
 
-def _layers(forward: LinkIndex, backward: LinkIndex, ends: DataFrame) -> Iterator[DataFrame]:
+def _layers(forward: LinkIndex, backward: LinkIndex, ends: DataFrame) -> Iterator[_Layer]:
     """Step by step, the links over which the sides of all pairs reach new nodes, until they meet.
 
     What finished pairs have reached is shed whenever the number of open ones has halved.
@@ -166,7 +174,7 @@ def _layers(forward: LinkIndex, backward: LinkIndex, ends: DataFrame) -> Iterato
             backward.follow(front.where("not outward"))
         )
         layer = materialize(_first_arrivals(arrivals, known.select(*_REACHED)))
-        yield layer
+        yield _Layer(sides.where("growing").selectExpr(*_SIDE, "distance + 1 as distance"), layer)
 
         new = layer.where("is_first")
         reached.add(new)
@@ -213,7 +221,7 @@ def _first_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _credits(ends: DataFrame, layers: list[DataFrame]) -> DataFrame:
+def _credits(ends: DataFrame, layers: list[_Layer]) -> DataFrame:
     """A ``node``, ``credit`` row for every pair on whose shortest paths the node lies.
 
     Every path crosses the meeting nodes of one distance once. From those, their shares flow back to
@@ -222,19 +230,40 @@ def _credits(ends: DataFrame, layers: list[DataFrame]) -> DataFrame:
     if not layers:
         return ends.select("node", F.lit(0.0).alias("credit"))
     level = ["pair", "length", "out_distance"]
-    meetings = Pile(layers[0].select(*level, "node", "through").limit(0))
+    meetings = Pile(layers[0].arrivals.select(*level, "node", "through").limit(0))
     for layer in layers:
-        meetings.add(layer.where(F.col("length").isNotNull()))
+        meetings.add(layer.arrivals.where(F.col("length").isNotNull()))
     met = materialize(meetings.rows.distinct())
     levels = met.groupBy(*level).agg(F.sum("through").alias("total"))
     cuts = levels.groupBy("pair").agg(F.min(F.struct(*level, "total")).alias("cut")).select("cut.*")
-    flows = met.join(F.broadcast(cuts), level).selectExpr(
-        "pair", "explode(array(true, false)) as outward", "node", "through / total as share"
+    on_cuts = met.join(F.broadcast(cuts), level)
+    starts = on_cuts.withColumn("outward", F.expr("explode(array(true, false))")).selectExpr(
+        *_SIDE,
+        "node",
+        "if(outward, out_distance, length - out_distance) as distance",
+        "through / total as share",
     )
-    checkpoint = Checkpoint()
-    for layer in reversed(layers):
-        passed = layer.where(F.col("distance") > 1).join(flows, [*_SIDE, "node"])
-        back = passed.groupBy(*_SIDE, "src").agg(F.sum(F.col("share") * F.col("part")))
-        flows = checkpoint.save(flows.union(back))
-    inner = flows.join(F.broadcast(ends), ["pair", "node"], "left_anti")
+    inner = _flows(starts, layers).join(F.broadcast(ends), ["pair", "node"], "left_anti")
     return inner.groupBy("pair", "node").agg(F.max("share").alias("credit")).drop("pair")
+
+
+def _flows(starts: DataFrame, layers: list[_Layer]) -> DataFrame:
+    """The ``starts`` and every ``share`` that flows from them to a ``node`` nearer its side's end.
+
+    A step writes only the front: what it has moved, and what is under way on a side that waits.
+    """
+    starts = materialize(starts)
+    flows, front = Pile(starts), starts.limit(0)
+    # The first layer leads to the ends themselves, which get no credit.
+    for sides, arrivals in reversed(layers[1:]):
+        under_way = front.where(F.col("distance") > 1).select(*starts.columns)
+        waiting = under_way.join(F.broadcast(sides), [*_SIDE, "distance"], "left_anti")
+        moved = (
+            arrivals.where(F.col("distance") > 1)
+            .join(under_way.union(starts), [*_SIDE, "node", "distance"])
+            .groupBy(*_SIDE, F.col("src").alias("node"), (F.col("distance") - 1).alias("distance"))
+            .agg(F.sum(F.col("share") * F.col("part")).alias("share"), F.lit(True).alias("moved"))
+        )
+        front = materialize(moved.unionByName(waiting, allowMissingColumns=True))
+        flows.add(front.where("moved"))
+    return flows.rows

@@ -9,10 +9,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from linklex.graph import propagation
+from linklex.graph import betweenness, propagation
 from linklex.graph.components import connected_components, name_groups
 from linklex.graph.views import nodes_of
 from linklex.plans import dump, structure
+from linklex.scratch import materialize_counted
 from tests import brute_force
 from tests.support import frame, rows_of, run_sql, sample_site, write_site
 
@@ -160,6 +161,23 @@ def test_betweenness_shares_tied_paths_and_splits_hubs(spark, tmp_path, as_if_la
     assert dict(scores) == pytest.approx(brute_force.betweenness(edges))
 
 
+def test_betweenness_writes_each_flow_along_a_ring_once(spark, tmp_path, monkeypatch):
+    flows = []
+
+    def counted(rows):
+        saved, count = materialize_counted(rows)
+        flows.extend([count] if "share" in rows.columns else [])
+        return saved
+
+    monkeypatch.setattr(betweenness, "materialize", counted)
+    edges = list(pairwise([*range(12), 0]))
+    site = write_site(tmp_path, crawl_links=[(*edge, None) for edge in edges])
+    scores = dict(rows_of(structure.approx_betweenness(spark, site).drop("standard_error")))
+    assert scores == pytest.approx(brute_force.betweenness(edges))
+    # A row for each inner page of each path, and at most two for the page where its sides meet.
+    assert 0 < sum(flows) <= sum(scores.values()) + 2 * 12 * 11
+
+
 def test_communities_split_cliques_and_never_span_islands(spark, tmp_path, as_if_large):
     cliques = [pair for low in (0, 10, 20) for pair in combinations(range(low, low + 6), 2)]
     edges = cliques + [(0, 10), (11, 20), (40, 41), (50, 50), (51, None)]
