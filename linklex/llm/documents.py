@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linklex.graph.components import connected_components, name_groups
 from linklex.graph.views import nodes_of
-from linklex.scratch import materialize, materialize_counted
+from linklex.scratch import Checkpoint, materialize, materialize_counted
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -33,8 +33,34 @@ def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     ``verdicts`` has a row for each row of ``docs``, with its ``doc_id`` and, as ``text_hash``, the
     ``xxhash64`` of its text, which tells apart rows whose id is null or used twice.
-    """
 
+    Only the texts of such rows are shuffled, as long as the ids to drop can be broadcast. Beyond
+    that, all texts are shuffled once. The result is the same.
+    """
+    by_id = verdicts.groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"),
+        (F.col("doc_id").isNull() | (F.count("*") > 1)).alias("ambiguous"),
+    )
+    checkpoint = Checkpoint()
+    listed = checkpoint.save(
+        by_id.where("ambiguous or not kept"), ids=F.count("*"), ambiguous=F.count_if("ambiguous")
+    )
+    if checkpoint.metrics["ids"] > MAX_BROADCAST_IDS:
+        return _keep_by_content(docs, verdicts)
+
+    def against(ids: DataFrame, how: str) -> DataFrame:
+        identified = docs.where(docs["doc_id"].isNotNull())
+        return identified.join(F.broadcast(ids), docs["doc_id"] == ids["doc_id"], how)
+
+    untouched = against(listed, "left_anti")
+    if not checkpoint.metrics["ambiguous"]:
+        return untouched
+    nameless = docs.where(docs["doc_id"].isNull())
+    ambiguous = against(listed.where("ambiguous"), "left_semi").union(nameless)
+    return untouched.union(_keep_by_content(ambiguous, verdicts))
+
+
+def _keep_by_content(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     def key(text_hash: Column | str) -> Column:
         return F.struct("doc_id", text_hash).cast("struct<id: bigint, hash: bigint>").alias("key")
 

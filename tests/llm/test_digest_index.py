@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linklex.llm import queries, queries_sql
+from linklex.llm import digest_index, documents, queries, queries_sql
 from linklex.llm.digest_index import DigestIndex, digest_documents
 from linklex.llm.documents import keep_marked
 from linklex.scratch import materialize
 from tests.llm.corpus import cluttered, odd_rows
 from tests.support import (
+    Interrupted,
     assert_same_rows,
     count_rows_read,
+    interrupt_commit,
     rows_of,
     run_sql,
     sample_site,
@@ -92,7 +94,81 @@ def test_the_filter_keeps_one_of_each_odd_text_with_all_columns(spark, as_if_lar
     assert Counter(rows_of(kept)) == Counter(rows_of(cluttered(spark, rows[2:5] + rows[7:])))
 
 
-def test_filtering_shuffles_each_side_once(spark, as_if_large, capsys):
+@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
+def test_both_plans_of_the_filter_keep_the_marked_rows_once(
+    spark, as_if_large, monkeypatch, max_broadcast_ids
+):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    rng = random.Random(8)
+    ids, texts = [None, None, 0, 0, 0, *range(40)], ["stay", "stay too", "go", None]
+    rows = [(rng.choice(ids), rng.choice(texts)) for _ in range(90)]
+    docs = cluttered(spark, rows)
+    verdicts = digest_documents(docs).withColumn("kept", F.col("n_chars") != len("go"))
+    kept = keep_marked(docs, verdicts)
+    expected = cluttered(spark, list({row for row in rows if row[1] != "go"}))
+    assert kept.columns == docs.columns and Counter(rows_of(kept)) == Counter(rows_of(expected))
+
+
+def test_dropping_a_short_list_of_ids_shuffles_no_text(spark, as_if_large, capsys):
+    docs = materialize(cluttered(spark, [(1, "a"), (2, "a"), (3, "b")]))
+    kept = keep_marked(docs, digest_documents(docs).withColumn("kept", F.col("doc_id") != 2))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert sorted(rows_of(kept.select("doc_id"))) == [(1,), (3,)]
+
+
+def test_compaction_keeps_all_verdicts_also_after_a_crash_and_with_more_buckets(spark, tmp_path):
+    def opened() -> DigestIndex:
+        return DigestIndex(spark, str(tmp_path))
+
+    def keepers(numbers: range, offset: int = 0) -> dict:
+        rows = [(number + offset, f"text {number}") for number in numbers]
+        verdicts = opened().add(digest_documents(cluttered(spark, rows)))
+        return dict(rows_of(verdicts.select(F.col("doc_id") - offset, "keep_id")))
+
+    keepers(range(100))
+    keepers(range(100, 200))
+    with pytest.raises(Interrupted), interrupt_commit(1):
+        opened().compact(buckets=5)
+    assert opened().files_per_bucket() == 2 and opened().superseded() == []
+    keepers(range(200, 300))
+
+    opened().compact()
+    assert opened().files_per_bucket() == 1
+    opened().compact(buckets=12)
+    names = ["buckets-5.1", "buckets-8", "buckets-8.2"]
+    assert opened().superseded() == [f"{tmp_path}/{name}" for name in names]
+    files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("*-12.3/part-*")]
+    assert sum(map(len, files)) == 300 and len(files) == 12
+    assert all(digests == sorted(digests) for digests in files)
+
+    expected = {number: number if number < 300 else number + 1000 for number in range(320)}
+    assert keepers(range(320), 1000) == expected == keepers(range(320), 2000)
+
+
+def test_a_compacted_index_is_merged_without_being_sorted(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    def sorts_of_the_merge(first: int) -> int:
+        rows = [(number, f"text {number}") for number in range(first, first + 20)]
+        index.add(digest_documents(cluttered(spark, rows)))
+        plans = capsys.readouterr().out.split("== Physical Plan ==")
+        (merge,) = (plan for plan in plans if "Bucketed: true" in plan)
+        return merge.count("Sort [")
+
+    monkeypatch.setattr(digest_index, "materialize", explained)
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    index.compact()
+    assert [sorts_of_the_merge(first) for first in (0, 20, 40)] == [1, 1, 2]
+    index.compact()
+    assert sorts_of_the_merge(60) == 1
+
+
+def test_filtering_by_a_long_list_shuffles_each_side_once(spark, as_if_large, monkeypatch, capsys):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_IDS", -1)
     docs = materialize(cluttered(spark, [(1, "a")]))
     keep_marked(docs, digest_documents(docs).withColumn("kept", F.lit(True))).explain()
     assert capsys.readouterr().out.count("Exchange") == 2
