@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linklex.llm import digest_index, documents, queries, queries_sql
+from linklex.llm import digest_index, queries, queries_sql
 from linklex.llm.digest_index import DigestIndex, digest_documents
 from linklex.llm.documents import keep_marked
 from linklex.scratch import materialize
@@ -94,11 +94,7 @@ def test_the_filter_keeps_one_of_each_odd_text_with_all_columns(spark, as_if_lar
     assert Counter(rows_of(kept)) == Counter(rows_of(cluttered(spark, rows[2:5] + rows[7:])))
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
-def test_both_plans_of_the_filter_keep_the_marked_rows_once(
-    spark, as_if_large, monkeypatch, max_broadcast_ids
-):
-    monkeypatch.setattr(documents, "MAX_BROADCAST_IDS", max_broadcast_ids)
+def test_the_filter_keeps_the_marked_rows_once(spark, as_if_large):
     rng = random.Random(8)
     ids, texts = [None, None, 0, 0, 0, *range(40)], ["stay", "stay too", "go", None]
     rows = [(rng.choice(ids), rng.choice(texts)) for _ in range(90)]
@@ -109,15 +105,6 @@ def test_both_plans_of_the_filter_keep_the_marked_rows_once(
     assert kept.columns == docs.columns and Counter(rows_of(kept)) == Counter(rows_of(expected))
 
 
-def test_dropping_a_short_list_of_ids_shuffles_no_text(spark, as_if_large, capsys):
-    docs = materialize(cluttered(spark, [(1, "a"), (2, "a"), (3, "b")]))
-    kept = keep_marked(docs, digest_documents(docs).withColumn("kept", F.col("doc_id") != 2))
-    kept.explain()
-    plan = capsys.readouterr().out
-    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
-    assert sorted(rows_of(kept.select("doc_id"))) == [(1,), (3,)]
-
-
 def test_compaction_keeps_all_verdicts_also_after_a_crash_and_with_more_buckets(spark, tmp_path):
     def opened() -> DigestIndex:
         return DigestIndex(spark, str(tmp_path))
@@ -167,8 +154,7 @@ def test_a_compacted_index_is_merged_without_being_sorted(spark, tmp_path, monke
     assert sorts_of_the_merge(60) == 1
 
 
-def test_filtering_by_a_long_list_shuffles_each_side_once(spark, as_if_large, monkeypatch, capsys):
-    monkeypatch.setattr(documents, "MAX_BROADCAST_IDS", -1)
+def test_filtering_shuffles_each_side_once(spark, as_if_large, capsys):
     docs = materialize(cluttered(spark, [(1, "a")]))
     keep_marked(docs, digest_documents(docs).withColumn("kept", F.lit(True))).explain()
     assert capsys.readouterr().out.count("Exchange") == 2
