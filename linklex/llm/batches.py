@@ -8,16 +8,28 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 # Working arrays are many times the size of their text, so a batch is handled in slices.
 SLICE_BYTES = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 BatchFunction = Callable[[pa.Array], pa.Array]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send Python a few slices at a time, unless the session names a size itself.
+
+    A batch is held several times over outside the heap, by the JVM and by the worker. At Spark's
+    own size, that takes hundreds of megabytes for each running task. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null as the empty text and U+FFFD for bytes that are no UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
