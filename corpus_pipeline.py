@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with the columns that they were given, whatever those are named. In
 every stage a very long text counts whole, and an empty table gives an empty result.
+
+The stages that send texts to Python leave the session with small Arrow batches, unless it names a
+size itself. The setting has to outlast the call, since the result is computed only when written.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linklex.llm import queries
+from linklex.llm.batches import prefer_small_batches
 from linklex.llm.digest_index import DigestIndex
 from linklex.llm.language import keep_known_languages
 from linklex.llm.near_dedup import drop_near_copies
@@ -25,6 +29,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     So null and empty texts go. A row without ``lang`` or ``doc_id`` teaches nothing, but is judged
     like any other. Repeated rows share their fate, which a tie between languages does not affect.
     """
+    prefer_small_batches(spark)
     return keep_known_languages(docs, queries.learn_languages(docs))
 
 
@@ -34,6 +39,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and empty texts score 0 and go; a score at the very threshold stays. A row without an id or
     a label is judged like any other, and repeated rows share their fate.
     """
+    prefer_small_batches(spark)
     return keep_good_documents(docs, queries.learn_quality(docs, sf_dir), queries.MIN_QUALITY)
 
 
@@ -53,6 +59,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     with nothing and stays. A row without an id goes only if a document has exactly its shingles. Of
     repeated rows, one stays.
     """
+    prefer_small_batches(spark)
     return drop_near_copies(docs, Resemblance(percent=80, width=5))
 
 
@@ -62,6 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is the end token alone. Every row is packed, also a repeated one or one
     without an id. Pieces of equal length are placed in the order of their ids.
     """
+    prefer_small_batches(spark)
     pieces = cut_documents(docs, queries.standard_vocabulary(), queries.CONTEXT_TOKENS)
     return place_pieces(pieces, queries.CONTEXT_TOKENS)
 
