@@ -85,10 +85,18 @@ class Search:
     can have. The queries advance side by side, so that those which want the same page share one
     matrix product, and they take ever more pages at a turn, so that the turns stay few.
 
-    ``computed`` counts the inner products so far. A query never finds the vectors of its own id.
+    ``computed`` counts the inner products so far. A query never finds the vectors of its own id,
+    and does not look for those that score less than its entry in ``floors``.
     """
 
-    def __init__(self, tree: Entries, ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+    def __init__(
+        self,
+        tree: Entries,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray | float = -np.inf,
+    ) -> None:
         self._tree, self._ids, self.computed = tree, ids, 0
         self._vectors, self._queries = for_exact_products(tree.vector, queries)
         self._page_starts = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
@@ -101,6 +109,9 @@ class Search:
         self._best_scores = np.full((len(ids), k), -np.inf, self._queries.dtype)
         self._best_ids = np.zeros((len(ids), k), np.int64)
         self._reach = np.full(len(ids), np.finfo(np.float64).max)
+        # A large floor may have been rounded up on becoming a double, so it is taken a step lower.
+        self._floors = np.nextafter(np.broadcast_to(floors, len(ids)), -np.inf)
+        self._narrow(np.arange(len(ids)), self._floors)
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The id of the query, the id found and the score, for the best ``k`` of every query."""
@@ -112,7 +123,7 @@ class Search:
             for turn in np.split(order, np.flatnonzero(np.diff(pages[order])) + 1):
                 self._visit(pages[turn[0]], visitors[turn])
             width *= 1.6
-        found = self._best_scores > -np.inf
+        found = self._best_scores > self._floors[:, None]
         askers = np.repeat(self._ids, found.sum(axis=1))
         return askers, self._best_ids[found], self._best_scores[found].astype(np.int64)
 
@@ -154,7 +165,8 @@ class Search:
 
     def _admit(self, visitors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Enter the scores of a leaf in the lists that they may change, and narrow the reach."""
-        concerned = scores.max(axis=1) >= self._best_scores[visitors, -1]
+        best = scores.max(axis=1)
+        concerned = (best >= self._best_scores[visitors, -1]) & (best > self._floors[visitors])
         visitors, scores = visitors[concerned], scores[concerned]
         scores[self._ids[visitors, None] == ids] = -np.inf
 
@@ -163,7 +175,10 @@ class Search:
         ranked = np.lexsort((ids, -scores))[:, : self._best_ids.shape[1]]
         self._best_ids[visitors] = np.take_along_axis(ids, ranked, axis=1)
         self._best_scores[visitors] = scores = np.take_along_axis(scores, ranked, axis=1)
+        self._narrow(visitors, scores[:, -1])
 
-        last = self._distances(visitors, scores[:, -1:])[:, 0]
+    def _narrow(self, visitors: np.ndarray, scores: np.ndarray) -> None:
+        """Look no farther than where these scores lie."""
+        last = self._distances(visitors, scores[:, None])[:, 0]
         widened = last + _SLACK * np.sqrt(self._squares[visitors])
         self._reach[visitors] = np.minimum(self._reach[visitors], widened)

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from linklex.llm import vector_search
 from linklex.llm.mtree import NO_CHILD, Search, bulk_load
 from linklex.llm.vector_queries import best_matches
-from linklex.llm.vector_search import MetricForest
+from linklex.llm.vector_search import TOP_PAGE, MetricForest
+from linklex.scratch import materialize_counted
 from tests.llm.embeddings import blobs, odd_embeddings, quantized, vector_table, write_embeddings
 from tests.support import rows_of
 
@@ -45,6 +47,21 @@ def test_a_tree_loses_neither_a_tie_nor_a_digit(vectors, scale, page_size, k):
     search_locally(bulk_load(np.arange(len(vectors)), vectors, page_size), vectors, slice(None), k)
 
 
+@settings(max_examples=150, deadline=None)
+@given(
+    arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(0, 3)), elements=st.integers(-4, 4)),
+    st.sampled_from([1, 10**8]),
+)
+def test_a_floor_keeps_every_score_that_reaches_it(vectors, scale):
+    vectors, ids = vectors * scale + vectors[::-1] % 2, np.arange(len(vectors))
+    rows, floors = list(enumerate(vectors.tolist())), vectors @ vectors[0]
+    search = Search(bulk_load(ids, vectors, 3), ids, vectors, 5, floors.astype(np.float64))
+    found = list(zip(*(column.tolist() for column in search.run())))
+    best = [(query, n, score) for query, _, n, score in best_of_all(rows, rows, 5)]
+    assert {hit for hit in best if hit[2] >= floors[hit[0]]} <= set(found) <= set(best)
+    assert all(score >= floors[query] - abs(floors[query]) // 10**15 for query, _, score in found)
+
+
 def test_pages_are_bounded_and_their_radii_and_parent_distances_hold():
     vectors = np.vstack([blobs(1, 600, 5, 8, 50), np.ones((300, 5), np.int64)])
     tree = bulk_load(np.arange(900), vectors, page_size=8)
@@ -92,6 +109,47 @@ def test_many_trees_and_blocks_give_one_answer_from_a_stored_forest(spark, as_if
     assert forest.trees == 9 and sorted(rows_of(found)) == best_of_all(rows, rows[::9], 4)
 
 
+def test_queries_skip_most_trees_of_clustered_vectors(spark, monkeypatch):
+    def counted(forest, visits, *arguments):
+        hits, found = materialize_counted(hits_of(forest, visits, *arguments))
+        waves.append((visits.count(), found))
+        return hits
+
+    waves, hits_of = [], MetricForest._hits
+    monkeypatch.setattr(MetricForest, "_hits", counted)
+    vectors = blobs(5, 6000, 8, 60, 25)
+    vectors = (2000 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.int64)
+    rows = list(enumerate(vectors.tolist()))
+    forest = MetricForest.build(vector_table(spark, rows), numbers_per_tree=200 * 8, page_size=16)
+    found = forest.search(vector_table(spark, rows[::100]))
+    assert sorted(rows_of(found)) == best_of_all(rows, rows[::100], 10)
+    visits, hits = map(sum, zip(*waves))
+    assert forest.trees == 30 and visits < 0.1 * 60 * 30 and hits < 2 * 60 * 10
+
+
+def test_a_crowded_region_is_spread_over_trees_and_loses_no_tie_or_digit(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_MAX_BLOCK_COUNTS", 3)
+    coarse, fine = np.random.default_rng(6).integers(-3, 4, (2, 600, 3))
+    vectors = np.vstack([coarse * 10**8 + fine % 2, np.full((300, 3), 3 * 10**8 + 1)])
+    rows = list(enumerate(vectors.tolist()))
+    queries = [*rows[::20], (900, [0, 0, 0]), (901, [-1]), (902, [1, -1, 2, 9, 9])]
+    table = vector_table(spark, rows + rows[::9])
+    forest = MetricForest.build(table, numbers_per_tree=100 * 3, page_size=8)
+    sizes = dict(rows_of(forest.entries.where(f"child = {NO_CHILD}").groupBy("tree").count()))
+    assert sum(sizes.values()) == 900 and max(sizes.values()) < 130
+    found = forest.search(vector_table(spark, queries), k=7, numbers_per_block=50)
+    assert sorted(rows_of(found)) == best_of_all(rows, queries, 7)
+
+
+def test_a_list_that_the_first_tree_cannot_fill_is_filled_from_all(spark):
+    rows = list(enumerate(blobs(7, 30, 2, 5, 10).tolist()))
+    forest = MetricForest.build(vector_table(spark, rows), numbers_per_tree=4 * 2)
+    found = forest.search(vector_table(spark, rows), k=12)
+    assert sorted(rows_of(found)) == best_of_all(rows, rows, 12)
+    with pytest.raises(ValueError, match="top page"):
+        MetricForest.from_table(forest.entries.where(f"page != {TOP_PAGE}"))
+
+
 def test_odd_vectors_have_defined_results(spark):
     usable = [(1, [3, 4]), (2, []), (3, [1, -2, 5]), (-(2**63), [2**31, 1]), (7, [1] * 5000)]
     rows = [*usable, usable[0], (None, [9, 9]), (5, None), (6, [None, 1])]
