@@ -163,7 +163,10 @@ class KeyedTable:
     def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
         latest = later.withColumn("age", age).where(F.col("age") == 1).drop("age")
-        return oldest.join(later, self._key, "left_anti").unionByName(latest)
+        return self._sift(oldest, later.select(*self._key), "left_anti").unionByName(latest)
+
+    def _sift(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, keys.columns, how)
 
     def _in_clusters_of(self, matching: DataFrame) -> Column:
         wanted = matching.select(self._cluster).dropna().distinct().orderBy(self._cluster)
@@ -183,7 +186,7 @@ class KeyedTable:
 
         def scan(chosen: list[_Commit]) -> DataFrame:
             rows = self._scan(chosen).where(where)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            return rows if matching is None else self._sift(rows, matching, "left_semi")
 
         parts = _in_force(commits)
         oldest = scan(parts[:1])

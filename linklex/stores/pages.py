@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linklex.operators.links import explode_links
 from linklex.operators.ranking import first_per_group
+from linklex.operators.skew import join_list
 from linklex.sources.tables import SCHEMAS
 from linklex.stores.keyed_table import KeyedTable, RunningTotals, checksum
 
@@ -34,6 +35,14 @@ def _with_slot(pages: DataFrame) -> DataFrame:
     return pages.withColumn("slot", F.pmod(F.xxhash64("src"), F.lit(_SLOTS)))
 
 
+class _PageTable(KeyedTable):
+    """A table in which one source may hold any share of the rows, since a dump may repeat it."""
+
+    def _sift(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        # The slot follows from the source, so the source alone decides.
+        return join_list(rows, keys.select("src"), "src", how)
+
+
 class PageStore:
     """The current outgoing links of every page.
 
@@ -42,7 +51,7 @@ class PageStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SCHEMAS['page_updates']}, slot bigint"
-        self.table = KeyedTable(spark, path, schema, ["slot", "src"], cluster="slot")
+        self.table = _PageTable(spark, path, schema, ["slot", "src"], cluster="slot")
 
     @property
     def dump_batch(self) -> str | None:

@@ -14,7 +14,9 @@ from linklex import explode_links, parse_adjacency, read_lines
 from linklex.plans import crawl, dump, edits, history, samples, words
 from linklex.scratch import Checkpoint, materialize, scratch_path, scratch_scope
 from linklex.session import preferring
+from linklex.sources.tables import SCHEMAS
 from linklex.stores.keyed_table import KeyedTable, RunningTotals
+from linklex.stores.pages import PageStore
 from tests.awkward_site import awkward_tables
 from tests.support import Interrupted, at, frame, interrupt_commit, lines_in, rows_of, write_site
 
@@ -162,6 +164,26 @@ def test_a_changed_dump_is_refused_before_anything_is_written(spark, tmp_path, r
     assert sorted((tmp_path / "out").rglob("*")) == stored
 
 
+def test_the_many_lines_of_a_source_are_never_gathered_in_one_task(
+    spark, as_if_large, configure, tmp_path
+):
+    def most_in_a_task(rows) -> int:
+        return max(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+
+    configure("spark.sql.files.maxRecordsPerFile", "25")
+    configure("spark.sql.files.maxPartitionBytes", "100000")
+    lines = [(src, [dst]) for src in (1, 2) for dst in range(100)] + [(3, [1]), (4, [1])]
+    pages = PageStore(spark, str(tmp_path))
+    pages.load(frame(spark, lines, "src bigint, dsts array<bigint>"))
+    updates = [(7, 1, [9], False, at()), (8, 3, None, True, at())]
+    pages.apply("edits", frame(spark, updates, SCHEMAS["page_updates"]))
+
+    current, (replaced, _) = pages.read(), pages.table.changes("edits")
+    assert sorted(rows_of(current.drop("update_id"))) == [(1, [9]), *lines[100:200], (4, [1])]
+    assert sorted(rows_of(replaced.select("src", "dsts"))) == [*lines[:100], (3, [1])]
+    assert most_in_a_task(current) <= 25 and most_in_a_task(replaced) <= 25
+
+
 def test_updates_that_come_again_in_other_batches_change_nothing(spark, site, tmp_path):
     first = sorted(rows_of(edits.refresh_in_degree(spark, site, str(tmp_path), batches=1)))
     assert sorted(rows_of(edits.refresh_in_degree(spark, site, str(tmp_path), batches=2))) == first
