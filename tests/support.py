@@ -91,6 +91,25 @@ def count_rows_read(spark: SparkSession) -> Callable[[], int]:
     return lambda: sum(rows for stage, rows in _rows_read_by_stage(spark).items() if stage > last)
 
 
+def _stages_latest_first(spark: SparkSession) -> Iterator:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    return iter(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages))
+
+
+def count_rows_shuffled(spark: SparkSession) -> Callable[[], int]:
+    """A function that tells how many rows the session has shuffled from now on."""
+    last = next((stage.stageId() for stage in _stages_latest_first(spark)), -1)
+
+    def count() -> int:
+        new = itertools.takewhile(lambda stage: stage.stageId() > last, _stages_latest_first(spark))
+        return sum(stage.shuffleWriteRecords() for stage in new)
+
+    return count
+
+
 class Interrupted(Exception):
     """Stands for a crash."""
 
