@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linklex.learning import embeddings
+from linklex.plans import structure
 from linklex.scratch import materialize
 from tests.support import count_rows_shuffled, frame, rows_of, write_site
 
@@ -68,3 +70,13 @@ def test_vectors_move_between_blocks_and_not_along_every_link(spark, as_if_large
     expected = points / np.linalg.norm(points, axis=1, keepdims=True)
     np.testing.assert_allclose([vector for _, vector in found], expected, atol=1e-6)
     assert shuffled() < 2 * len(weights)
+
+
+def test_a_sweep_of_the_communities_shuffles_nodes_and_not_links(spark, tmp_path, as_if_large):
+    cliques = [pair for low in (0, 150, 300) for pair in combinations(range(low, low + 150), 2)]
+    star = [(1000, page) for page in range(1001, 3500)]
+    site = write_site(tmp_path, crawl_links=[(*link, None) for link in cliques + star])
+    shuffled = count_rows_shuffled(spark)
+    found = {row[1:] for row in rows_of(structure.link_communities(spark, site))}
+    assert found == {(0, 150), (150, 150), (300, 150), (1000, 2500)}
+    assert shuffled() < 5 * len(cliques)
