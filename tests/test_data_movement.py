@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import time
 from collections import Counter
@@ -12,9 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linklex.learning import embeddings
+from linklex.learning import embeddings, link_prediction
 from linklex.plans import structure
 from linklex.scratch import materialize
+from tests import brute_force
 from tests.support import count_rows_shuffled, frame, rows_of, write_site
 
 PAGES = 600
@@ -80,3 +82,28 @@ def test_a_sweep_of_the_communities_shuffles_nodes_and_not_links(spark, tmp_path
     found = {row[1:] for row in rows_of(structure.link_communities(spark, site))}
     assert found == {(0, 150), (150, 150), (300, 150), (1000, 2500)}
     assert shuffled() < 5 * len(cliques)
+
+
+def test_recommendations_travel_as_lists(spark):
+    rng = random.Random(6)
+    links = sorted({tuple(rng.sample(range(3000), 2)) for _ in range(40_000)})
+    known = frame(spark, links, "src bigint, dst bigint")
+    model = link_prediction.LinkModel(per_share=1.0, per_link_back=0.001, per_closeness=1e-8)
+    shuffled = count_rows_shuffled(spark)
+    found = rows_of(link_prediction.best_new_links(known, model, 3).select("src", "pos", "dst"))
+    assert shuffled() < 20 * len(links)
+
+    near, targets = brute_force.neighbours_of(links), brute_force.targets_of(links)
+    popularity = Counter(dst for _, dst in links)
+    for src in range(10):
+        says, ranking = Counter(), []
+        for page in near[src]:
+            for _, dst in sorted((popularity[dst], dst) for dst in near[page])[-20:]:
+                says[dst] += math.ceil(1e6 / math.sqrt(len(near[page])))
+        for dst in popularity.keys() - {src, *targets[src]}:
+            backing = (says[dst] / 1e6) ** 2
+            chance = popularity[dst] / len(links) + 0.001 * (dst in near[src])
+            chance += 1e-8 * int(1e6 * backing / (1 + backing))
+            ranking.append((chance, popularity[dst], dst))
+        expected = [dst for *_, dst in sorted(ranking, reverse=True)[:3]]
+        assert [dst for page, _, dst in sorted(found) if page == src] == expected
