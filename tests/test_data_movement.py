@@ -6,14 +6,15 @@ import math
 import random
 import time
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linklex.learning import embeddings, link_prediction
+from linklex.graph import propagation
+from linklex.learning import embeddings, link_prediction, topics
 from linklex.plans import structure
 from linklex.scratch import materialize
 from tests import brute_force
@@ -107,3 +108,24 @@ def test_recommendations_travel_as_lists(spark):
             ranking.append((chance, popularity[dst], dst))
         expected = [dst for *_, dst in sorted(ranking, reverse=True)[:3]]
         assert [dst for page, _, dst in sorted(found) if page == src] == expected
+
+
+def test_a_page_votes_only_while_its_neighbours_hold_ballots(spark, monkeypatch):
+    votes, relay = [], propagation.LinkIndex.relay
+
+    def watched(index, sending):
+        def step(state):
+            relayed = relay(index, sending)(state)
+            votes.append(relayed.where("arrived").count())
+            return relayed
+
+        return step
+
+    monkeypatch.setattr(propagation.LinkIndex, "relay", watched)
+    monkeypatch.setattr(propagation, "STEPS_PER_SAVE", 1)
+    links, labels = [*combinations(range(10), 2), *pairwise(range(9, 13))], {0: "art", 1: "food"}
+    edges = frame(spark, links, "src bigint, dst bigint")
+    given = frame(spark, list(labels.items()), "page_id bigint, topic string")
+    found = dict(rows_of(topics.classify_by_neighbours(edges, given, ballots=2)))
+    assert found == brute_force.voted_topics(links, labels, 2)
+    assert sum(votes) <= 2 * 2 * len(links)
