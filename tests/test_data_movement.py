@@ -10,11 +10,12 @@ from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linklex.graph import propagation
-from linklex.learning import embeddings, link_prediction, topics
+from linklex.learning import embeddings, link_prediction, neighbours, topics
 from linklex.plans import structure
 from linklex.scratch import materialize
 from tests import brute_force
@@ -129,3 +130,19 @@ def test_a_page_votes_only_while_its_neighbours_hold_ballots(spark, monkeypatch)
     found = dict(rows_of(topics.classify_by_neighbours(edges, given, ballots=2)))
     assert found == brute_force.voted_topics(links, labels, 2)
     assert sum(votes) <= 2 * 2 * len(links)
+
+
+def test_queries_find_their_exact_neighbours_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE_QUERIES", 12)
+    points = np.random.default_rng(2).normal(size=(2000, 8))
+    points[90:120] = points[0]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype("float32")
+    cosines = (points.astype(float) @ points.T).round(5) - 3 * np.eye(2000)
+    expected = [
+        (node, other, cosines[node, other], pos)
+        for node in range(0, 2000, 100)
+        for pos, other in enumerate(np.argsort(-cosines[node], kind="stable")[:5], 1)
+    ]
+    vectors = spark.createDataFrame(pa.table({"node": range(2000), "vector": list(points)}))
+    found = neighbours.nearest_vectors(vectors, queries=vectors.where("node % 100 = 0"))
+    assert sorted(rows_of(found)) == sorted(expected)

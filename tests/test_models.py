@@ -173,7 +173,7 @@ def test_pages_are_nearest_to_pages_of_their_topic(spark, as_if_large, site):
     nearest = (matrix @ matrix.T - 3 * np.eye(len(PAGES))).argmax(axis=1)
     assert np.mean([topic_of(page) == topic_of(nearest[page]) for page in PAGES]) > 0.95
 
-    similar = rows_of(models.similar_pages(spark, site, n=1))
+    similar = rows_of(models.similar_pages(spark, site, n=1, every=1))
     cosines = {page: matrix[page] @ matrix[nearest[page]] for page in PAGES}
     assert {page: cosine for page, _, cosine, _ in similar} == pytest.approx(cosines, abs=1e-4)
 
