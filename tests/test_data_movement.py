@@ -146,3 +146,12 @@ def test_queries_find_their_exact_neighbours_across_tiles(spark, monkeypatch):
     vectors = spark.createDataFrame(pa.table({"node": range(2000), "vector": list(points)}))
     found = neighbours.nearest_vectors(vectors, queries=vectors.where("node % 100 = 0"))
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_page_rank_shuffles_fewer_rows_than_there_are_links(spark, site):
+    clicks = brute_force.click_matrix(LINKS, restart=1)
+    exact = np.linalg.solve(np.eye(PAGES) - 0.85 * clicks.T, np.full(PAGES, 0.15 / PAGES))
+    shuffled = count_rows_shuffled(spark)
+    scores = [score for _, score in sorted(rows_of(structure.page_rank(spark, site)))]
+    np.testing.assert_allclose(scores, exact, rtol=0.01)
+    assert shuffled() < len(LINKS)
