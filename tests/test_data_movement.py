@@ -155,3 +155,15 @@ def test_page_rank_shuffles_fewer_rows_than_there_are_links(spark, site):
     scores = [score for _, score in sorted(rows_of(structure.page_rank(spark, site)))]
     np.testing.assert_allclose(scores, exact, rtol=0.01)
     assert shuffled() < len(LINKS)
+
+
+def test_hubs_and_authorities_shuffle_fewer_rows_than_there_are_links(spark, site):
+    links, hubs = brute_force.link_matrix(LINKS) > 0, np.ones(PAGES)
+    for _ in range(10):
+        authorities = hubs @ links
+        hubs = links @ authorities
+    expected = np.c_[range(PAGES), hubs / hubs.sum(), authorities / authorities.sum()]
+    shuffled = count_rows_shuffled(spark)
+    scores = sorted(rows_of(structure.hubs_and_authorities(spark, site)))
+    np.testing.assert_allclose(scores, expected, rtol=1e-12)
+    assert shuffled() < len(LINKS)
