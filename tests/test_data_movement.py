@@ -167,3 +167,14 @@ def test_hubs_and_authorities_shuffle_fewer_rows_than_there_are_links(spark, sit
     scores = sorted(rows_of(structure.hubs_and_authorities(spark, site)))
     np.testing.assert_allclose(scores, expected, rtol=1e-12)
     assert shuffled() < len(LINKS)
+
+
+def test_league_page_rank_shuffles_fewer_rows_than_there_are_links(spark, site):
+    expected = base = np.isin(range(PAGES), [0, 7, PAGES - 1]) / 3
+    clicks = brute_force.click_matrix(LINKS, base)
+    for _ in range(20):
+        expected = 0.15 * base + 0.85 * expected @ clicks
+    shuffled = count_rows_shuffled(spark)
+    scores = [score for _, score in sorted(rows_of(structure.league_page_rank(spark, site)))]
+    np.testing.assert_allclose(scores, expected, rtol=1e-12)
+    assert shuffled() < len(LINKS)
