@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from linklex.graph import propagation
 from linklex.learning import embeddings, link_prediction, neighbours, topics
-from linklex.plans import structure
+from linklex.plans import edits, structure
 from linklex.scratch import materialize
 from tests import brute_force
-from tests.support import count_rows_shuffled, frame, rows_of, write_site
+from tests.support import at, count_rows_shuffled, frame, rows_of, write_site
 
 PAGES = 600
 
@@ -178,3 +178,16 @@ def test_league_page_rank_shuffles_fewer_rows_than_there_are_links(spark, site):
     scores = [score for _, score in sorted(rows_of(structure.league_page_rank(spark, site)))]
     np.testing.assert_allclose(scores, expected, rtol=1e-12)
     assert shuffled() < len(LINKS)
+
+
+def test_the_links_of_unedited_pages_are_shuffled_once(spark, tmp_path):
+    targets = " ".join(map(str, range(50)))
+    lines = [f"{src}: {targets}" for src in [*range(100), 5]]
+    site = write_site(
+        tmp_path, link_lines=list(enumerate(lines)), page_updates=[(1, 0, [77], False, at())]
+    )
+    shuffled = count_rows_shuffled(spark)
+    history = rows_of(edits.link_history(spark, site))
+    dump = [(src, dst, 1, None, None if src else at()) for src in range(100) for dst in range(50)]
+    assert Counter(history) == Counter([*dump, (0, 77, 1, at(), None)])
+    assert shuffled() < 2 * len(dump)
