@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linklex.graph import propagation
 from linklex.learning import embeddings, link_prediction, neighbours, topics
-from linklex.plans import edits, structure
+from linklex.plans import documents, edits, structure
 from linklex.scratch import materialize
 from tests import brute_force
 from tests.support import at, count_rows_shuffled, frame, rows_of, write_site
@@ -191,3 +191,20 @@ def test_the_links_of_unedited_pages_are_shuffled_once(spark, tmp_path):
     dump = [(src, dst, 1, None, None if src else at()) for src in range(100) for dst in range(50)]
     assert Counter(history) == Counter([*dump, (0, 77, 1, at(), None)])
     assert shuffled() < 2 * len(dump)
+
+
+def test_the_rows_of_common_words_are_not_shuffled(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(documents, "_COMMON_WORDS", 190, raising=False)
+    rng = random.Random(8)
+    texts = [Counter(f"w{rng.randrange(200)}" for _ in range(200)) for _ in range(40)]
+    rows = [(doc, " ".join(text.elements()).upper(), None) for doc, text in enumerate(texts)]
+    site = write_site(tmp_path, documents=[*rows, (98, None, None), (99, " ", None)])
+    spread, expected = Counter(word for text in texts for word in text), set()
+    for doc, text in enumerate(texts):
+        costs = {word: -round(cnt * math.log(40 / spread[word]), 6) for word, cnt in text.items()}
+        best = sorted(sorted(costs), key=costs.get)[:5]
+        expected |= {(doc, word, text[word], spread[word], pos) for pos, word in enumerate(best, 1)}
+    shuffled = count_rows_shuffled(spark)
+    found = rows_of(documents.document_keywords(spark, site).drop("score"))
+    assert sorted(found) == sorted(expected)
+    assert shuffled() < spread.total()
