@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from linklex.graph import components, flooding
+from linklex.graph import components, cuts, flooding
 from linklex.operators.skew import ROWS_PER_SHARD_SETTING
 from linklex.scratch import materialize
 from tests import brute_force
@@ -50,3 +50,9 @@ def test_islands_shuffle_fewer_rows_than_there_are_links(spark, graph):
     labels = components.connected_components(*graph, patience=flooding.STEPS_IN_BLOCKS)
     assert sorted(rows_of(components.name_groups(labels))) == _groups(brute_force.islands(LINKS))
     assert shuffled() < len(LINKS) / 2
+
+
+def test_cuts_shuffle_fewer_rows_than_there_are_links(spark, graph):
+    shuffled = count_rows_shuffled(spark)
+    assert sorted(rows_of(cuts.cut_nodes(graph[1]))) == brute_force.cuts(LINKS)
+    assert shuffled() < len(LINKS) / 2
