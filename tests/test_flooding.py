@@ -56,3 +56,10 @@ def test_cuts_shuffle_fewer_rows_than_there_are_links(spark, graph):
     shuffled = count_rows_shuffled(spark)
     assert sorted(rows_of(cuts.cut_nodes(graph[1]))) == brute_force.cuts(LINKS)
     assert shuffled() < len(LINKS) / 2
+
+
+def test_strong_components_shuffle_fewer_rows_than_there_are_links(spark, graph):
+    shuffled = count_rows_shuffled(spark)
+    found = rows_of(components.name_groups(components.strong_components(*graph)))
+    assert sorted(found) == _groups(brute_force.strong_components(LINKS))
+    assert shuffled() < len(LINKS) / 2
