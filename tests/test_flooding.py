@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from linklex.graph import components, cuts, flooding
+from linklex.graph import components, cuts, flooding, paths
 from linklex.operators.skew import ROWS_PER_SHARD_SETTING
 from linklex.scratch import materialize
 from tests import brute_force
@@ -63,3 +63,15 @@ def test_strong_components_shuffle_fewer_rows_than_there_are_links(spark, graph)
     found = rows_of(components.name_groups(components.strong_components(*graph)))
     assert sorted(found) == _groups(brute_force.strong_components(LINKS))
     assert shuffled() < len(LINKS) / 2
+
+
+def test_the_bow_tie_shuffles_fewer_rows_than_there_are_links(spark, graph):
+    ahead = set(brute_force.distances(5, brute_force.targets_of(LINKS)))
+    behind = set(brute_force.distances(5, brute_force.referrers_of(LINKS)))
+    regions = {"apart": PAGES, "attached": brute_force.islands(LINKS)[5]}
+    regions |= {"out": ahead, "in": behind, "core": ahead & behind}
+    expected = {page: region for region, pages in regions.items() for page in pages}
+    shuffled = count_rows_shuffled(spark)
+    found = paths.bow_tie(*graph, frame(spark, [(5,)], "node bigint"))
+    assert sorted(rows_of(found)) == sorted(expected.items())
+    assert shuffled() < len(LINKS) / 2
