@@ -75,3 +75,14 @@ def test_the_bow_tie_shuffles_fewer_rows_than_there_are_links(spark, graph):
     found = paths.bow_tie(*graph, frame(spark, [(5,)], "node bigint"))
     assert sorted(rows_of(found)) == sorted(expected.items())
     assert shuffled() < len(LINKS) / 2
+
+
+def test_nearest_origins_shuffle_fewer_rows_than_there_are_links(spark, graph):
+    origins, targets = [-(2**63), 7, 9, 200, 2**63 - 1], brute_force.targets_of(LINKS)
+    reach = {origin: brute_force.distances(origin, targets) for origin in origins}
+    ways = {page: [(far[page], o) for o, far in reach.items() if page in far] for page in PAGES}
+    expected = [(page, *min(ways[page])) for page in PAGES if ways[page]] + [(404, 0, 404)]
+    starts = frame(spark, [(origin,) for origin in [*origins, 404]], "node bigint")
+    shuffled = count_rows_shuffled(spark)
+    assert sorted(rows_of(paths.nearest_origins(graph[1], starts))) == sorted(expected)
+    assert shuffled() < len(LINKS) / 2
