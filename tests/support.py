@@ -110,6 +110,17 @@ def count_rows_shuffled(spark: SparkSession) -> Callable[[], int]:
     return count
 
 
+def watch_rows_per_task(spark: SparkSession) -> Callable[[], float]:
+    """A function that tells the most shuffled rows that a stage has read per task from now on."""
+    last = next((stage.stageId() for stage in _stages_latest_first(spark)), -1)
+
+    def most() -> float:
+        new = itertools.takewhile(lambda stage: stage.stageId() > last, _stages_latest_first(spark))
+        return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in new)
+
+    return most
+
+
 class Interrupted(Exception):
     """Stands for a crash."""
 
