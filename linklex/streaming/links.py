@@ -24,7 +24,7 @@ from linklex.scratch import materialize
 from linklex.stores.keyed_table import KeyedTable, RunningTotals
 from linklex.stores.pages import IN_DEGREE_SCHEMA, in_degree_table, link_differences
 from linklex.streaming.live_table import LiveTable, LiveTopLists
-from linklex.streaming.versions import replaced_versions
+from linklex.streaming.versions import SLOTS, replaced_versions
 
 
 def _timed_sightings(links: DataFrame) -> DataFrame:
@@ -166,17 +166,19 @@ class DistinctLinks(LiveTable):
 class LiveInDegree(LiveTable):
     """Incoming links and referrers under a stream of page edits, starting from an empty graph.
 
-    A batch looks up only the edited pages in the stream's state, and appends the differences to
-    the counts. It reads no stored table.
+    A batch looks up only the slots of the edited pages in the stream's state, and appends the
+    differences to the counts. It reads no stored table. A slot is rewritten whole, so a site with
+    many thousands of pages for each should raise ``STATE_SLOTS`` before the first batch.
     """
 
     FEEDS = ("page_updates",)
     SCHEMA = IN_DEGREE_SCHEMA
     KEY = ("page_id",)
+    STATE_SLOTS = SLOTS
 
     def follow(self, updates: DataFrame) -> Self:
         """Follow a stream of page updates."""
-        return self._follow(replaced_versions(updates))
+        return self._follow(replaced_versions(updates, self.STATE_SLOTS))
 
     def _open(self) -> RunningTotals:
         return in_degree_table(self._spark, f"{self._folder}/table")

@@ -1,7 +1,10 @@
 """Each page's current version as keyed streaming state, so that a batch costs what it changes.
 
 A *version* is one list: the instant of the edit, its ``update_id``, and then the targets. Such
-lists compare in the order of the edits, and one column is the cheapest to hand to Python per key.
+lists compare in the order of the edits.
+
+Calling Python for a key costs far more than comparing two versions. So pages are hashed into
+*slots*, and a slot is the key: a batch makes one call for each slot that it touches.
 """
 
 from __future__ import annotations
@@ -18,13 +21,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linklex.stores.pages import updated_targets
 
+SLOTS = 8192
+
 
-def replaced_versions(updates: DataFrame) -> DataFrame:
+def replaced_versions(updates: DataFrame, slots: int = SLOTS) -> DataFrame:
     """From a stream of page updates: the ``dsts`` that each ``src`` had and has, if they differ.
 
     The two rows are told apart by ``is_new``. An update that is no later than the page's state, by
     ``edited_at`` and then ``update_id``, changes nothing. A deleted page keeps its state, so that
-    an older edit cannot bring it back.
+    an older edit cannot bring it back. The number of ``slots`` must not change for a checkpoint.
     """
 
     def latest_per_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,26 +38,47 @@ def replaced_versions(updates: DataFrame) -> DataFrame:
             _, firsts = np.unique(batch["src"].take(newest_first), return_index=True)
             yield batch.take(newest_first[firsts])
 
+    def pack(pages: dict[int, list[int]]) -> bytes:
+        numbers = []
+        for src, version in pages.items():
+            numbers += (src, len(version), *version)
+        return np.array(numbers, "<i8").tobytes()
+
+    def unpack(packed: bytes) -> dict[int, list[int]]:
+        numbers, pages, start = np.frombuffer(packed, "<i8").tolist(), {}, 0
+        while start < len(numbers):
+            end = start + 2 + numbers[start + 1]
+            pages[numbers[start]] = numbers[start + 2 : end]
+            start = end
+        return pages
+
     def advance(
-        key: tuple[int], edits: Iterable[pd.DataFrame], state: GroupState
+        _: tuple[int], edits: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        new = max(version.tolist() for some in edits for version in some["version"].array)
-        (old,) = state.getOption or ([],)
-        if new > old:
-            state.update((new,))
-            if new[2:] != old[2:]:
-                yield pd.Series([[list(key), old[2:], new[2:]]], name="change").to_frame()
+        old, new = unpack(state.get[0]) if state.exists else {}, {}
+        for some in edits:
+            for edit in some["edit"].to_numpy():
+                src, *version = edit.tolist()
+                if version > (new.get(src) or old.get(src, [])):
+                    new[src] = version
+        if new:
+            state.update((pack(old | new),))
+        changes = [[[src], old.get(src, [])[2:], version[2:]] for src, version in new.items()]
+        if changes := [change for change in changes if change[1] != change[2]]:
+            yield pd.Series(changes, name="change").to_frame()
 
+    slot = F.pmod(F.xxhash64("src"), F.lit(slots))
     version = F.concat(F.array(F.unix_micros("edited_at"), "update_id"), updated_targets())
     versions = updates.select("src", version.alias("version"))
     # Superseded edits go before the shuffle, so a page that is edited very often is no hot key.
     return (
         versions.mapInArrow(latest_per_page, versions.schema)
-        .groupBy("src")
+        .select(slot.alias("slot"), F.concat(F.array("src"), "version").alias("edit"))
+        .groupBy("slot")
         .applyInPandasWithState(
             advance,
             outputStructType="change array<array<bigint>>",
-            stateStructType="version array<bigint>",
+            stateStructType="pages binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )

@@ -251,3 +251,18 @@ def test_a_batch_of_ten_thousand_edits_reads_nothing_but_itself(spark, tmp_path)
     live = feeds.start().wait()
     assert rows_read() == 10_000
     assert sorted(rows_of(live.read())) == sorted(live_in_degree(feeds.delivered))
+
+
+def test_many_edited_pages_share_few_keys_of_the_state(spark, tmp_path, monkeypatch):
+    feeds = Feeds(spark, tmp_path, "live_in_degree")
+    monkeypatch.setattr(feeds.kind, "STATE_SLOTS", 16, raising=False)
+    for day in (1, 0, 2):
+        edits = [
+            (1000 * day + n, n, [n + day] * (n % 3), n % 7 == day, at(days=day))
+            for n in range(100 * day, 600)
+        ]
+        feeds.deliver("page_updates", edits)
+        live = feeds.start()
+        (query,) = live._queries
+        assert sorted(rows_of(live.wait().read())) == sorted(live_in_degree(feeds.delivered))
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 16
