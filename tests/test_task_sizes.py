@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from linklex import session as settings
-from linklex.plans import crawl
-from tests.support import rows_of, watch_rows_per_task, write_site
+from linklex.plans import crawl, edits
+from tests.support import at, rows_of, watch_rows_per_task, write_site
 
 ROWS = 12_000
 
@@ -25,3 +25,10 @@ def test_co_citations_are_counted_in_small_tasks(spark, tmp_path, rows_per_task)
     found = crawl.co_cited_pages(spark, write_site(tmp_path, crawl_links=links))
     assert sorted(rows_of(found)) == [(page, page ^ 1, 2, 1) for page in range(ROWS, 2 * ROWS)]
     assert rows_per_task() < ROWS / 2
+
+
+def test_stored_counts_are_refreshed_in_small_tasks(spark, tmp_path, rows_per_task):
+    lines = [(page, f"{page}: {page + 1} {page + 2}") for page in range(ROWS)]
+    site = write_site(tmp_path, link_lines=lines, page_updates=[(1, 5, [6, 9], False, at())])
+    assert sorted(rows_of(edits.refresh_in_degree(spark, site))) == [(7, 2, 1), (9, 2, 3)]
+    assert rows_per_task() < ROWS / 2
