@@ -21,7 +21,7 @@ from linklex.operators.links import (
 )
 from linklex.operators.ranking import rank_by_count
 from linklex.scratch import materialize
-from linklex.stores.keyed_table import KeyedTable, RunningTotals
+from linklex.stores.keyed_table import DeferredTotals, KeyedTable, RunningTotals
 from linklex.stores.pages import IN_DEGREE_SCHEMA, in_degree_table, link_differences
 from linklex.streaming.live_table import LiveTable, LiveTopLists
 from linklex.streaming.versions import SLOTS, replaced_versions
@@ -144,12 +144,21 @@ class DistinctLinks(LiveTable):
             "last_seen": F.max("last_seen"),
             "sightings": F.sum("sightings"),
         }
-        return RunningTotals(self._spark, f"{self._folder}/table", self.SCHEMA, self.KEY, totals)
+        return DeferredTotals(self._spark, f"{self._folder}/table", self.SCHEMA, self.KEY, totals)
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
-        timed = materialize(_with_day(rows.dropna().distinct()))
-        known = self._sightings.read(matching=timed)
-        self._sightings.merge(batch, timed.join(known, timed.columns, "left_anti"))
+        timed = rows.dropna()
+        days = materialize(_with_day(timed).select("day").distinct())
+        known = self._sightings.read(matching=days).select(*timed.columns, F.lit(True))
+        # One shuffle finds the copies within the batch and those of earlier sightings.
+        unseen = (
+            timed.withColumn("is_known", F.lit(False))
+            .union(known)
+            .groupBy(*timed.columns)
+            .agg(F.bool_or("is_known").alias("is_known"))
+            .where(~F.col("is_known"))
+        )
+        self._sightings.merge(batch, _with_day(unseen))
 
         fresh = self._sightings.added(batch)
         untimed = _with_day(rows.where(F.col("seen_at").isNull()))
@@ -160,7 +169,7 @@ class DistinctLinks(LiveTable):
                 "sightings": F.col("seen_at").isNotNull().cast("bigint"),
             }
         )
-        self._table.add(batch, news)
+        self._table.add(batch, news.sortWithinPartitions("src", "dst"))
 
 
 class LiveInDegree(LiveTable):

@@ -17,7 +17,15 @@ from linklex.functions.lexicon import DELIMITERS
 from linklex.functions.text import PADDING
 from linklex.sources.tables import SCHEMAS
 from tests.awkward_site import awkward_tables
-from tests.support import arrow_table, at, count_rows_read, frame, interrupt_commit, rows_of
+from tests.support import (
+    arrow_table,
+    at,
+    count_rows_read,
+    count_rows_shuffled,
+    frame,
+    interrupt_commit,
+    rows_of,
+)
 from tests.test_records import parse_by_hand
 
 TABLES = awkward_tables()
@@ -266,3 +274,13 @@ def test_many_edited_pages_share_few_keys_of_the_state(spark, tmp_path, monkeypa
         (query,) = live._queries
         assert sorted(rows_of(live.wait().read())) == sorted(live_in_degree(feeds.delivered))
         assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 16
+
+
+def test_a_new_sighting_is_shuffled_only_twice(spark, tmp_path):
+    feeds, size = Feeds(spark, tmp_path, "distinct_links"), 5000
+    sightings = [(n, n + 1, at(minutes=n)) for n in range(size)]
+    feeds.deliver("crawl_links", [*sightings, (0, 1, at()), (0, 1, at(days=2)), (0, 1, None)])
+    shuffled = count_rows_shuffled(spark)
+    live = feeds.start().wait()
+    assert shuffled() < 2.1 * size
+    assert sorted(rows_of(live.read())) == sorted(distinct_links(feeds.delivered))
