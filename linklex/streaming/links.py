@@ -21,6 +21,7 @@ from linklex.operators.links import (
 )
 from linklex.operators.ranking import rank_by_count
 from linklex.scratch import materialize
+from linklex.session import small_tasks
 from linklex.stores.keyed_table import DeferredTotals, KeyedTable, RunningTotals
 from linklex.stores.pages import IN_DEGREE_SCHEMA, in_degree_table, link_differences
 from linklex.streaming.live_table import LiveTable, LiveTopLists
@@ -31,6 +32,11 @@ def _timed_sightings(links: DataFrame) -> DataFrame:
     return links.select(F.col("dst").alias("page_id"), "seen_at").dropna()
 
 
+def _as_spells(sightings: DataFrame) -> DataFrame:
+    spell = {"first_seen": F.col("seen_at"), "last_seen": F.col("seen_at"), "cnt": F.lit(1)}
+    return sightings.withColumns(spell).drop("seen_at")
+
+
 def _with_day(rows: DataFrame, instant: str = "seen_at") -> DataFrame:
     return rows.withColumn("day", period_number(instant, DAY))
 
@@ -213,14 +219,20 @@ class LinkBursts(LiveTable):
 
     def follow(self, links: DataFrame) -> Self:
         """Follow a stream of link sightings."""
-        as_spell = {"first_seen": F.col("seen_at"), "last_seen": F.col("seen_at"), "cnt": F.lit(1)}
-        return self._follow(_timed_sightings(links).withColumns(as_spell).drop("seen_at"))
+        return self._follow(_timed_sightings(links))
 
     def read(self) -> DataFrame:
         """The spells that are long enough, after the last finished batch."""
-        return super().read().where(F.col("cnt") >= self.MIN_SIGHTINGS).drop("day")
+        # Spells only grow and a deletion has its spell's count or 0, so the scan skips the rest.
+        matters = (F.col("cnt") >= self.MIN_SIGHTINGS) | (F.col("cnt") == 0)
+        return self._open().read(where=matters).drop("day")
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
+        with small_tasks(rows), small_tasks(rows, self._spark):
+            self._merge_spells(batch, rows)
+
+    def _merge_spells(self, batch: str, sightings: DataFrame) -> None:
+        rows = _as_spells(sightings)
         reach = rows.groupBy("page_id").agg(
             (F.unix_micros(F.min("first_seen")) - micros(self.MAX_GAP)).alias("earliest"),
             (F.unix_micros(F.max("last_seen")) + micros(self.MAX_GAP)).alias("latest"),
@@ -232,10 +244,13 @@ class LinkBursts(LiveTable):
             .where("unix_micros(last_seen) >= earliest and unix_micros(first_seen) <= latest")
             .select(*rows.columns)
         )
-        merged = materialize(merge_spells(near.unionByName(rows), self.MAX_GAP))
-        absorbed = near.join(merged, list(self.KEY), "left_anti").withColumn("cnt", F.lit(0))
-        changed = _with_day(merged.unionByName(absorbed), "last_seen")
-        self._table.merge(batch, changed, delete=F.col("cnt") == 0)
+        # The files of a feed may be of any size, so their rows are dealt out before being added up.
+        dealt = sightings.repartition("page_id", F.spark_partition_id())
+        merged = merge_spells(near.unionByName(_as_spells(dealt)), self.MAX_GAP)
+        # All near spells are deleted. One that kept its start lives on in its new row beside that.
+        old = near.withColumn("is_old", F.lit(True))
+        changed = _with_day(merged.unionByName(old, allowMissingColumns=True), "last_seen")
+        self._table.merge(batch, changed, delete=F.col("is_old"))
 
 
 class EarlyLinks(LiveTable):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linklex import session as settings
+from linklex import streaming
 from linklex.plans import crawl, edits
 from tests.support import at, rows_of, watch_rows_per_task, write_site
 
@@ -32,3 +33,12 @@ def test_stored_counts_are_refreshed_in_small_tasks(spark, tmp_path, rows_per_ta
     site = write_site(tmp_path, link_lines=lines, page_updates=[(1, 5, [6, 9], False, at())])
     assert sorted(rows_of(edits.refresh_in_degree(spark, site))) == [(7, 2, 1), (9, 2, 3)]
     assert rows_per_task() < ROWS / 2
+
+
+def test_the_spells_of_one_large_file_are_merged_in_small_tasks(spark, tmp_path, rows_per_task):
+    links = [(0, page, at(seconds=page)) for page in range(ROWS)] + [(1, 0, at(minutes=9))] * 4
+    site = write_site(tmp_path / "site", crawl_links=links)
+    feed = streaming.read_feed(spark, f"{site}/crawl_links*", "crawl_links")
+    live = streaming.LinkBursts(spark, str(tmp_path / "live")).follow(feed).wait()
+    assert rows_of(live.read()) == [(0, at(), at(minutes=9), 5)]
+    assert rows_per_task() < ROWS * 0.6
