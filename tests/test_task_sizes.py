@@ -6,7 +6,7 @@ import pytest
 
 from linklex import session as settings
 from linklex import streaming
-from linklex.plans import crawl, edits
+from linklex.plans import crawl, edits, models
 from tests.support import at, rows_of, watch_rows_per_task, write_site
 
 ROWS = 12_000
@@ -42,3 +42,12 @@ def test_the_spells_of_one_large_file_are_merged_in_small_tasks(spark, tmp_path,
     live = streaming.LinkBursts(spark, str(tmp_path / "live")).follow(feed).wait()
     assert rows_of(live.read()) == [(0, at(), at(minutes=9), 5)]
     assert rows_per_task() < ROWS * 0.6
+
+
+def test_titles_are_classified_in_small_tasks(spark, tmp_path, rows_per_task):
+    topics = ("art", "food")
+    titles = [(page, page, f"{topics[page % 2]} {page}", None) for page in range(ROWS)]
+    site = write_site(tmp_path, titles=titles, page_topics=[(1, "food"), (2, "art")])
+    expected = [(page, topics[page % 2], False) for page in range(ROWS) if page not in (1, 2)]
+    assert sorted(rows_of(models.title_topic_classifier(spark, site))) == expected
+    assert rows_per_task() < ROWS / 2
