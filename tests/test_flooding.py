@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from linklex.graph import components, cuts, flooding, paths
+from linklex.graph import components, cuts, flooding, paths, peeling
 from linklex.operators.skew import ROWS_PER_SHARD_SETTING
 from linklex.scratch import materialize
 from tests import brute_force
@@ -86,3 +86,12 @@ def test_nearest_origins_shuffle_fewer_rows_than_there_are_links(spark, graph):
     shuffled = count_rows_shuffled(spark)
     assert sorted(rows_of(paths.nearest_origins(graph[1], starts))) == sorted(expected)
     assert shuffled() < len(LINKS) / 2
+
+
+def test_peeling_shuffles_fewer_rows_than_there_are_links(spark, graph):
+    referrers = brute_force.referrers_of(LINKS)
+    waves, core = brute_force.peel(PAGES, referrers, 1)
+    expected = [(page, len(referrers[page] & core), waves.get(page)) for page in PAGES]
+    shuffled = count_rows_shuffled(spark)
+    assert sorted(rows_of(peeling.peel(*graph, minimum=1))) == expected
+    assert shuffled() < len(LINKS) * (0.5 if flooding.STEPS_IN_BLOCKS > 4 else 2)
