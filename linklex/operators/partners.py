Count most pairs of co_cited_pages without shuffling them

Symptom: co_cited_pages shuffled 1,175 MB for 0.06 GB of links.
Evidence: Every pair of pages with a common source was shuffled as a row (33.1M rows, 404 MB), though most share only one; the links were made distinct twice and moved again for each join, and the ranking took two shuffles.
Fix: top_partners gathers small groups into lists and sends them to the item that counts them, in tasks sized by the number of pairs; hot items and members of wide groups keep the tiled join, and one shuffle merges and ranks.
Effect: at 1 GB of input CPU 1973 -> 1659 s, shuffle 11.38 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 3.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 386 -> 171 MB; at 6 GB of input CPU 9401 -> 7596 s, shuffle 74.82 -> 41.51 GB, spill 0.00 -> 0.00 GB, read 17.32 -> 18.94 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 386 -> 185 MB; with hot keys, at 1 GB of input CPU 2407 -> 1952 s, shuffle 14.02 -> 9.82 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.85 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 419 -> 382 MB.

@@ -13,6 +13,10 @@ unrelated profiles over the same few groups, the work is still quadratic in the
 
 An item in too many wide groups for a profile is a *hub*. Its pairs are counted like narrow ones,
 which is quadratic too if a group is full of hubs. Both cases are spread over tasks, in tiles.
+
+An item is *busy* if it is in a wide group, or in too many groups for one task. Only pairs of two
+busy items need profiles and tiles. A *quiet* item is sent the other members of its groups and
+counts them in one task, so a pair that shares too little is never shuffled as a row of its own.
 """
 
 from __future__ import annotations
@@ -23,13 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.operators.ranking import first_per_group
-from linklex.operators.skew import hot_keys, join_skewed
-from linklex.scratch import materialize, materialize_counted
+from linklex.operators.skew import SHARD, copy_to_shards, deal_to_shards, hot_keys, join_skewed
+from linklex.scratch import Checkpoint, materialize, materialize_counted
 from linklex.session import small_tasks
 
 # How many of a group's rows one task pairs with the others.
 _TILE = 256
 
+# How many pairs of quiet items one task counts, and so holds in memory.
+_PAIRS_PER_TASK = 400_000
+
 # To find its bar, an item meets so many of each group's heaviest profiles for each partner wanted.
 _SCOUTS_PER_PARTNER = 6
 
@@ -49,19 +56,40 @@ def top_partners(
     the number of ``shared`` groups and ``pos``.
     """
     with small_tasks(memberships):
-        groups = materialize(_distinct_groups(memberships))
-        sized = join_skewed(memberships, groups, ["group"], size="size")
-        sized = materialize(sized.withColumn("wide", F.col("size") > max_narrow))
-        profiles, profiled = materialize_counted(_profiles(sized.where("wide"), max_profile))
-
-        members = materialize(join_skewed(sized, profiles, ["item"], "left"))
-        candidates = _counted_partners(members, min_shared)
+        rows = materialize(memberships.where(F.col("group").isNotNull()))
+        marked = _mark_wide(rows, max_narrow)
+        narrow, wide = marked.where("not wide"), materialize(marked.where("wide"))
+        groups = materialize(_distinct_groups(wide))
+        sized = materialize(join_skewed(wide, groups, ["group"], size="size"))
+        profiles, profiled = materialize_counted(_profiles(sized, max_profile))
+
+        hot = materialize(hot_keys(rows, ["item"]))
+        lists, quiet_pairs = _member_lists(_mark_busy(narrow, sized, hot))
+        members = materialize(join_skewed(_busy_members(lists, sized), profiles, ["item"], "left"))
+        candidates = _counted_partners(members, min_shared).unionByName(
+            _quiet_partners(lists, quiet_pairs, min_shared)
+        )
         if profiled:
             candidates = _with_profile_partners(candidates, profiles, n, min_shared, tie_break)
         order = [F.desc("shared"), tie_break("partner")]
         return materialize(first_per_group(candidates, ["item"], order, n))
 
 
+def _mark(rows: DataFrame, name: str, keys: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add the column ``name``: whether a row has one of the distinct ``keys``.
+
+    The keys are written first, so that Spark sees their size and moves no row if they are few.
+    """
+    listed = materialize(copy_to_shards(keys, hot, keys.columns)).withColumn(name, F.lit(True))
+    marked = deal_to_shards(rows, hot, keys.columns).join(listed, [*keys.columns, SHARD], "left")
+    return marked.drop(SHARD).fillna(False, [name])
+
+
+def _mark_wide(rows: DataFrame, max_narrow: int) -> DataFrame:
+    wide = materialize(rows.groupBy("group").count().where(F.col("count") > max_narrow))
+    return _mark(rows, "wide", wide.select("group"), hot_keys(wide, ["group"], "count"))
+
+
 def _distinct_groups(memberships: DataFrame) -> DataFrame:
     """One ``group`` for each set of two or more items, with its number of copies as ``weight``.
 
@@ -95,8 +123,69 @@ def _profiles(wide: DataFrame, max_profile: int) -> DataFrame:
     return profiles.where(F.size("profile") <= max_profile)
 
 
+def _mark_busy(narrow: DataFrame, wide: DataFrame, hot: DataFrame) -> DataFrame:
+    return _mark(narrow, "is_busy", wide.select("item").union(hot.select("item")).distinct(), hot)
+
+
+def _member_lists(narrow: DataFrame) -> tuple[DataFrame, int]:
+    """Each different narrow ``group`` with its ``quiet`` and ``busy`` items and its ``weight``.
+
+    Also returns how many pairs with a quiet item those lists hold.
+    """
+    items = [
+        F.sort_array(F.collect_list(F.when(is_kind, F.col("item")))).alias(kind)
+        for kind, is_kind in (("quiet", ~F.col("is_busy")), ("busy", F.col("is_busy")))
+    ]
+    quiet, busy = F.size("quiet").cast("bigint"), F.size("busy")
+    checkpoint = Checkpoint()
+    lists = checkpoint.save(
+        # The rows of a narrow group are scattered, so gathering before the shuffle saves little.
+        narrow.repartition("group")
+        .groupBy("group")
+        .agg(*items)
+        .where(quiet + busy > 1)
+        .groupBy("quiet", "busy")
+        .agg(F.min("group").alias("group"), F.count("*").alias("weight")),
+        pairs=F.sum(quiet * (quiet - 1) / 2 + quiet * busy),
+    )
+    return lists, int(checkpoint.metrics["pairs"] or 0)
+
+
+def _busy_members(lists: DataFrame, wide: DataFrame) -> DataFrame:
+    """A row for every group in which a busy item meets another."""
+    narrow = lists.where(F.size("busy") > 1).select(
+        "group", F.explode("busy").alias("item"), "weight", F.lit(False).alias("wide")
+    )
+    return narrow.unionByName(wide.select(*narrow.columns))
+
+
+def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    both_ways = F.array(
+        F.struct(F.col(one).alias("item"), F.col(other).alias("partner")),
+        F.struct(F.col(other).alias("item"), F.col(one).alias("partner")),
+    )
+    return pairs.select(F.inline(both_ways), "shared")
+
+
+def _quiet_partners(lists: DataFrame, pairs: int, min_shared: int) -> DataFrame:
+    """The full scores of the pairs with a quiet item. Of two such items, the smaller one counts."""
+    partitions = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    greater = F.slice("quiet", F.col("place") + 2, F.size("quiet"))
+    scored = (
+        lists.select("*", F.posexplode("quiet").alias("place", "item"))
+        .select("item", "weight", F.concat(greater, "busy").alias("partners"))
+        .where(F.size("partners") > 0)
+        .repartition(max(partitions, pairs // _PAIRS_PER_TASK), "item")
+        .select("item", "weight", F.explode("partners").alias("partner"))
+        .groupBy("item", "partner")
+        .agg(F.sum("weight").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+    return _both_ways(scored, "item", "partner")
+
+
 def _counted_partners(members: DataFrame, min_shared: int) -> DataFrame:
-    """The full scores of the pairs that meet in a narrow group or include a hub."""
+    """The full scores of the busy pairs that meet in a narrow group or include a hub."""
     counted = ~F.col("wide") | F.col("profile").isNull()
     partners = members.select(
         "group",
@@ -118,11 +207,7 @@ def _counted_partners(members: DataFrame, min_shared: int) -> DataFrame:
         .withColumn("shared", F.col("shared") + _weight_of(F.col("in_profiles")))
         .where(F.col("shared") >= min_shared)
     )
-    both_ways = F.array(
-        F.struct(F.col("low").alias("item"), F.col("high").alias("partner")),
-        F.struct(F.col("high").alias("item"), F.col("low").alias("partner")),
-    )
-    return pairs.select(F.inline(both_ways), "shared")
+    return _both_ways(pairs, "low", "high")
 
 
 def _with_profile_partners(
@@ -157,14 +242,17 @@ def _with_profile_partners(
         scored = pairs.withColumn("shared", _weight_of(F.array_intersect("head", "partner_head")))
         enough = scored.where(F.col("shared") >= min_shared).drop("partner_head", "heft")
         best = first_per_group(enough, probes.columns, order, n + 1)
-        return (
+        both = (
             join_skewed(heads, best, probes.columns)
             .where(F.col("item") != F.col("partner"))
-            .select("item", "partner", "shared")
-            .unionByName(known)
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
+            .unionByName(known)
         )
+        # A pair comes twice at most, so an item's first 2n rows hold its first n partners. Their
+        # shuffle by item serves both to merge and to rank them.
+        leading = first_per_group(both, ["item"], order, 2 * n)
+        return first_per_group(leading, ["item", "partner"], [F.desc("shared")], 1).drop("pos")
 
     scouts = _SCOUTS_PER_PARTNER * (n + 1)
     all_pairs = F.count("*").cast("double") * F.count_if(F.col("pos") == 1)

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from linklex.graph import propagation
 from linklex.learning import embeddings, link_prediction, neighbours, topics
 from linklex.plans import documents, edits, structure
+from linklex.plans.crawl import co_cited_pages
+from linklex.plans.crawl_sql import CO_CITED_PAGES
 from linklex.scratch import materialize
 from tests import brute_force
-from tests.support import at, count_rows_shuffled, frame, rows_of, write_site
+from tests.support import at, count_rows_shuffled, frame, rows_of, run_sql, write_site
 
 PAGES = 600
 
@@ -208,3 +210,29 @@ def test_the_rows_of_common_words_are_not_shuffled(spark, tmp_path, as_if_large,
     found = rows_of(documents.document_keywords(spark, site).drop("score"))
     assert sorted(found) == sorted(expected)
     assert shuffled() < spread.total()
+
+
+def test_pages_that_share_one_source_are_not_shuffled_as_pairs(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rng = random.Random(3)
+    links = [(-src, dst, None) for src in range(1, 200) for dst in rng.sample(range(5000), 60)]
+    site = write_site(tmp_path, crawl_links=links)
+    shuffled = count_rows_shuffled(spark)
+    found = rows_of(co_cited_pages(spark, site))
+    assert found and sorted(found) == sorted(rows_of(run_sql(CO_CITED_PAGES, site)))
+    assert shuffled() < 10 * len(links)
+
+
+def test_co_citations_hold_across_hot_pages_wide_sources_and_odd_rows(spark, tmp_path, as_if_large):
+    rng = random.Random(5)
+    lists = [[0, 1 + src % 2, *rng.sample(range(300), 5)] for src in range(150)]
+    lists += [*lists[:20], range(140), range(140), range(70, 210), [7], [None, None]]
+    links = [(src, dst, None) for src, targets in enumerate(lists) for dst in targets]
+    links += [*links[::9], (3, None, None), (None, 0, None), (None, 299, None)]
+    site = write_site(tmp_path, crawl_links=links)
+    found = rows_of(co_cited_pages(spark, site))
+    assert sorted(found) == sorted(rows_of(run_sql(CO_CITED_PAGES, site)))
+
+
+def test_an_empty_crawl_has_no_co_citations(spark, tmp_path):
+    assert rows_of(co_cited_pages(spark, write_site(tmp_path))) == []
