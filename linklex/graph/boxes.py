Scan the links of navigation_boxes twice instead of eleven times

Symptom: navigation_boxes read 71.9M rows for a dump with 6.2M distinct links.
Evidence: The root of the search, a join of all links with their counts, was computed three times at three scans each, and the in-degrees were counted again for the cohesion.
Fix: In-degrees are counted once and drop the links to pages too rare for a box; the root counts its targets in one aggregation, and branches and their sizes come from tables already written.
Effect: at 1 GB of input CPU 1901 -> 988 s, shuffle 6.22 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 1.95 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 12332 -> 5244 s, shuffle 44.77 -> 22.62 GB, spill 5.46 -> 3.61 GB, read 30.80 -> 11.61 GB, longest task 59 -> 43 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 2036 -> 1210 s, shuffle 6.22 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 1.95 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -50,71 +50,94 @@ def closed_sets(links: DataFrame, min_referrers: int = 20, min_pages: int = 3) -
         sets = (one for one in _grow(branch, min_referrers) if len(one[0]) >= min_pages)
         return pa.Table.from_struct_array(pa.array(sets, pa.struct(_FOUND)))
 
-    targets, large = _root(links, min(min_referrers - 1, 63)), True
+    level, large = _root(links, min(min_referrers - 1, 63)), True
     while large:
-        closures, rows = _split(targets, min_referrers)
+        closures, rows = _split(level, min_referrers)
         found.add(closures.where(F.size("pages") >= min_pages))
         is_large = F.col("cells") > shard_size(spark)
         sizes = checkpoint.save(
-            rows.groupBy("pages")
+            rows.groupBy(*_BRANCH)
             .agg(F.sum(F.size("rest")).alias("cells"), F.max(F.size("rest")).alias("most"))
             .where(F.size("pages") + F.col("most") >= min_pages),
             large=F.count_if(is_large),
         )
-        sized = join_skewed(rows, sizes, ["pages"], size="cells")
+        sized = join_skewed(rows, sizes.select("pages", "cells"), ["pages"], size="cells")
         small, large = sized.where(~is_large).groupBy("pages"), checkpoint.metrics["large"]
         found.add(materialize(small.applyInArrow(finish, from_arrow_schema(_FOUND))))
         if large:
-            targets = materialize(sized.where(is_large)).select("*", F.inline("rest")).drop("rest")
+            level = _level(sizes.where(is_large), materialize(sized.where(is_large)))
     # A branch cannot see the rarer pages that would close its sets, but another branch has those.
     largest = F.sort_array(F.max_by("pages", F.size("pages"))).alias("pages")
     return found.rows.groupBy("referrers", "mark").agg(largest).select("pages", "referrers")
 
 
-def _root(links: DataFrame, giants: int) -> DataFrame:
-    """The targets of the branch without any page."""
+class _Level(NamedTuple):
+    """The ``branches`` to split, each referrer's ``targets`` in them, each target's ``counts``."""
+
+    branches: DataFrame
+    targets: DataFrame
+    counts: DataFrame
+
+
+def _root(links: DataFrame, giants: int) -> _Level:
+    """The branch without any page. One pass finds both the giants and the count of a target."""
+    links = links.dropna(subset=["src", "dst"])
     degrees = links.groupBy("src").count()
     largest = [row.src for row in degrees.orderBy(F.desc("count"), "src").take(giants)]
     listed = F.lit(largest).cast("array<bigint>")
-    placed = links.withColumn("place", F.array_position(listed, F.col("src")))
-    pages = placed.groupBy("dst").agg(
-        F.bit_or(F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)")).alias("dst_giants"),
-        F.count("*").alias("count"),
+    marked = (
+        links.withColumn("place", F.array_position(listed, F.col("src")))
+        .withColumn("bit", F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)"))
+        .withColumn("row_mark", F.expr("if(place > 0, bit, xxhash64(src))"))
     )
-    return join_skewed(placed.where("place = 0"), pages, ["dst"], size="count").selectExpr(
-        "cast(array() as array<bigint>) as pages",
-        *(f"-1L as {name}" for name in _BRANCH[1:]),
-        *["xxhash64(src) as row_mark", "1L as weight", "dst", "dst_giants"],
+    targets = marked.where("place = 0").selectExpr("row_mark", "1L as weight", "dst")
+    counts = marked.groupBy("dst").agg(
+        F.bit_or("bit").alias("dst_giants"),
+        F.count("*").alias("dst_referrers"),
+        F.bit_xor("row_mark").alias("dst_mark"),
+    )
+    root = ["cast(array() as array<bigint>) as pages", *(f"-1L as {name}" for name in _BRANCH[1:])]
+    return _Level(
+        links.sparkSession.range(1, numPartitions=1).selectExpr(*root),
+        targets.selectExpr(*root, "*"),
+        counts.selectExpr(*root, "*"),
     )
 
 
-def _split(targets: DataFrame, min_referrers: int) -> tuple[DataFrame, DataFrame]:
-    """Each branch with the targets that all its referrers have, and the next branches' rows."""
+def _level(branches: DataFrame, rows: DataFrame) -> _Level:
+    """Branches below the root, from their rows."""
+    targets = rows.select("*", F.inline("rest")).drop("rest")
     giants = F.col("giants").bitwiseAND(F.col("dst_giants"))
-    frequent = materialize(
-        targets.groupBy(*_BRANCH, "dst", "dst_giants")
-        .agg(
-            (F.sum("weight") + F.bit_count(giants)).alias("dst_referrers"),
-            F.bit_xor("row_mark").bitwiseXOR(giants).alias("dst_mark"),
-        )
-        .where(F.col("dst_referrers") >= min_referrers)
+    counts = targets.groupBy(*_BRANCH, "dst", "dst_giants").agg(
+        (F.sum("weight") + F.bit_count(giants)).alias("dst_referrers"),
+        F.bit_xor("row_mark").bitwiseXOR(giants).alias("dst_mark"),
     )
+    return _Level(branches.select(*_BRANCH), targets.drop("dst_giants"), counts)
+
+
+def _split(level: _Level, min_referrers: int) -> tuple[DataFrame, DataFrame]:
+    """Each branch with the targets that all its referrers have, and the next branches' rows."""
+    frequent = materialize(level.counts.where(F.col("dst_referrers") >= min_referrers))
     is_everywhere = F.col("dst_referrers") == F.col("referrers")
     closed = F.concat("pages", F.sort_array(F.collect_list(F.when(is_everywhere, F.col("dst")))))
-    branches = targets.select(*_BRANCH).distinct().unionByName(frequent, allowMissingColumns=True)
-    closures = materialize(branches.groupBy(*_BRANCH).agg(closed.alias("closed")))
+    closures = materialize(
+        level.branches.unionByName(frequent, allowMissingColumns=True)
+        .groupBy(*_BRANCH)
+        .agg(closed.alias("closed"), F.sum("dst_referrers").alias("links"))
+    )
 
-    choices = frequent.where(~is_everywhere).select("pages", "dst", "dst_referrers", "dst_mark")
+    choices = frequent.where(~is_everywhere).drop(*_BRANCH[1:])
     choice = F.struct("dst_referrers", "dst", "dst_giants", "dst_mark")
     referrers = materialize(
-        join_skewed(targets, choices, ["pages", "dst"], size="dst_referrers")
+        join_skewed(level.targets, choices, ["pages", "dst"], size="dst_referrers")
         .groupBy("pages", "giants", "row_mark", "weight")
         .agg(F.sort_array(F.collect_list(choice), asc=False).alias("choices"))
     )
     commoner = F.slice("choices", 1, F.col("place"))
     rest = F.transform(commoner, lambda target: target.dropFields("dst_referrers", "dst_mark"))
+    # A branch's frequent links bound its rows here, which spares a pass to find the hot branches.
     rows = materialize(
-        join_skewed(referrers, closures.select("pages", "closed"), ["pages"])
+        join_skewed(referrers, closures.select("pages", "closed", "links"), ["pages"], size="links")
         .select("*", F.posexplode("choices").alias("place", "next"))
         .groupBy(
             F.array_append("closed", F.col("next.dst")).alias("pages"),

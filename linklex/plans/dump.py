@@ -204,10 +204,14 @@ def navigation_boxes(
     most linked page.
     """
     pairs = materialize(distinct_links(Site(spark, data_dir).dump_edges))
-    found = closed_sets(pairs, min_referrers, min_pages)
+    # Only a page with enough referrers of its own can be in a box.
+    popular = materialize(links.in_degree(pairs).where(F.col("cnt") >= min_referrers))
+    targets = popular.withColumnRenamed("page_id", "dst")
+    to_popular = materialize(join_skewed(pairs, targets, ["dst"], "left_semi", size="cnt"))
+    found = closed_sets(to_popular, min_referrers, min_pages)
     boxes = materialize(found.withColumn("page_ids", join_ids(F.col("pages"))))
     members = boxes.select(F.md5("page_ids").alias("box"), F.explode("pages").alias("page_id"))
-    counted = join_skewed(members, links.in_degree(pairs), ["page_id"])
+    counted = join_skewed(members, popular, ["page_id"])
     most = counted.groupBy("box").agg(F.max("cnt").alias("most"))
     return boxes.join(most, F.md5("page_ids") == F.col("box")).selectExpr(
         "page_ids", "size(pages) as n_pages", "referrers", "referrers / most as cohesion"

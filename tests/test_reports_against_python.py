@@ -17,7 +17,16 @@ from linklex.operators.skew import ROWS_PER_SHARD_SETTING
 from linklex.operators.spelling import likelier_spellings
 from linklex.plans import crawl, dump, edits
 from tests.brute_force import targets_of
-from tests.support import at, frame, lines_in, rows_of, run_sql, sample_site, write_site
+from tests.support import (
+    at,
+    count_rows_read,
+    frame,
+    lines_in,
+    rows_of,
+    run_sql,
+    sample_site,
+    write_site,
+)
 
 LINKS = "src bigint, dst bigint"
 
@@ -132,6 +141,26 @@ def test_a_box_is_reported_with_its_cohesion(spark, tmp_path):
     assert sorted(rows_of(result)) == [("-3 9 10", 3, 25, 25 / 40), ("-3 9 10 100", 4, 20, 0.5)]
 
 
+def test_links_to_rare_pages_are_read_only_twice_for_boxes(spark, tmp_path):
+    rare = [" ".join(map(str, range(100 * src, 100 * src + 100))) for src in range(1, 101)]
+    lines = [(src, f"{src}: 1 2 3 {targets}") for src, targets in enumerate(rare)]
+    site = write_site(tmp_path, link_lines=lines)
+    rows_read = count_rows_read(spark)
+    assert rows_of(dump.navigation_boxes(spark, site)) == [("1 2 3", 3, 100, 1.0)]
+    assert rows_read() < 2.5 * 100 * len(lines)
+
+
+@pytest.mark.parametrize("lines", [[], [None, "", "1:", "x: 1 2 3"], ["1: 1 2 3 3"] * 25])
+def test_odd_or_repeated_lines_make_no_box(spark, tmp_path, lines):
+    site = write_site(tmp_path, link_lines=list(enumerate(lines)))
+    assert rows_of(dump.navigation_boxes(spark, site)) == []
+
+
+def test_a_null_is_neither_a_referrer_nor_a_page_of_a_box(spark):
+    links = [(src, dst) for src in (None, 1, 2, 3) for dst in (None, 7, 8, 9)]
+    assert rows_of(closed_sets(frame(spark, links, LINKS), 2)) == [([7, 8, 9], 3)]
+
+
 def greedy_cover_size(links: list[tuple]) -> int:
     queue = [(-len(targets), -src, targets) for src, targets in targets_of(links).items()]
     covered, taken = set(), 0
