@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import cached_property
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -288,15 +289,31 @@ class EarlyLinks(LiveTable):
         return [self._sightings]
 
     def _merge(self, batch: str, rows: DataFrame) -> None:
+        # No filter reaches the files of a batch, so every use of it would read both feeds again.
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            titles, sightings = self._take_in(batch, rows)
+        finally:
+            rows.unpersist()
+        counted = count_following(titles.drop("day"), sightings, DAY)
+        self._table.merge(batch, _with_day(counted))
+
+    def _take_in(self, batch: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a batch's sightings. Returns the titles to count and all sightings near those."""
+
         def days_beside(timed: DataFrame, offset: int) -> DataFrame:
             days = F.explode(F.array("day", F.col("day") + offset)).alias("day")
             return timed.select("page_id", days).distinct()
 
         new_links = rows.where(F.col("line_no").isNull()).withColumn("cnt", F.lit(1))
-        self._sightings.add(batch, new_links)
-
         touched = self._table.read(matching=days_beside(new_links, -1)).select(*rows.columns)
         titles = materialize(touched.union(rows.where(F.col("line_no").isNotNull())))
-        sightings = materialize(self._sightings.read(matching=days_beside(titles, 1)))
-        counted = count_following(titles.drop("day"), sightings.drop("day"), DAY)
-        self._table.merge(batch, _with_day(counted))
+
+        wanted = days_beside(titles, 1)
+        near = self._sightings.read(matching=wanted)
+        # A batch that comes again after a crash may have stored its sightings already.
+        if batch not in self._sightings.batches:
+            near = near.union(new_links.join(wanted, wanted.columns, "semi").select(*near.columns))
+        sightings = materialize(near.groupBy("page_id", "seen_at").agg(F.sum("cnt").alias("cnt")))
+        self._sightings.add(batch, new_links)
+        return titles, sightings

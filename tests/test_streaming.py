@@ -284,3 +284,31 @@ def test_a_new_sighting_is_shuffled_only_twice(spark, tmp_path):
     live = feeds.start().wait()
     assert shuffled() < 2.1 * size
     assert sorted(rows_of(live.read())) == sorted(distinct_links(feeds.delivered))
+
+
+def test_early_links_read_the_files_of_a_batch_once(spark, tmp_path):
+    feeds, size = Feeds(spark, tmp_path, "early_links"), 5000
+    for day in (0, 5):
+        feeds.deliver("titles", [(day, 7, "title", at(days=day))])
+        feeds.deliver("crawl_links", [(0, n, at(days=day, seconds=n)) for n in range(size)])
+        rows_read = count_rows_read(spark)
+        live = feeds.start().wait()
+        assert size < rows_read() < 1.5 * size
+    assert sorted(rows_of(live.read())) == sorted(early_links(feeds.delivered))
+
+
+@pytest.mark.parametrize("table", ["/sightings/", "/table/"])
+def test_early_links_count_odd_rows_once_after_a_crash(spark, tmp_path, table):
+    feeds, kept = Feeds(spark, tmp_path, "early_links"), spark.sparkContext._jsc.getPersistentRDDs
+    kept_before = set(kept())
+    links = [(1, 7, at(hours=30))] * 2 + [(1, None, at()), (1, 7, None), (7, 7, at(hours=44))]
+    feeds.deliver("titles", [(1, 7, None, at(hours=20)), (2, None, "a", at()), (3, 7, "b", None)])
+    feeds.deliver("crawl_links", links)
+    assert feeds.catch_up() == [(1, 7, 2, at(hours=30))]
+
+    feeds.deliver("titles", [(4, 7, "c", at(hours=30))] * 2 + [(5, 8, "d", at())])
+    feeds.deliver("crawl_links", [*links, (2, 7, at(hours=20))])
+    with interrupt_commit(1, table), pytest.raises(StreamingQueryException):
+        feeds.catch_up()
+    assert feeds.catch_up() == [(1, 7, 5, at(hours=20)), (4, 7, 6, at(hours=30)), (5, 8, 0, None)]
+    assert set(kept()) <= kept_before
